@@ -1,0 +1,85 @@
+"""A refresh job's own copy of the sources, reduced to what can still matter."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rosterlake.incremental.state import merge_latest, only
+from rosterlake.models import employees, roster, staging
+from rosterlake.operators.execution import materialize
+from rosterlake.operators.relational import union_all
+from rosterlake.periods import ReportingCalendar
+from rosterlake.sources.raw import RawTables
+from rosterlake.sources.store import Transaction
+
+
+def distinct_values(column: str, *frames: DataFrame) -> DataFrame:
+    """The values of ``column`` in any of ``frames``, saved so that their true size is known."""
+    return materialize(union_all(rows.select(column) for rows in frames).distinct())
+
+
+class Inputs:
+    """Merges a ``batch`` of raw rows into the state that is kept for the table ``owner``."""
+
+    def __init__(self, tables: Transaction, owner: str, batch: RawTables, calendar: ReportingCalendar) -> None:
+        self.spark = batch.spark
+        self._tables = tables
+        self._owner = owner
+        self._batch = batch
+        self._calendar = calendar
+
+    def name(self, part: str) -> str:
+        """The table that holds one part of the state."""
+        return f"{self._owner}__{part}"
+
+    def now(self, part: str) -> DataFrame:
+        """One part of the state, with what has been merged so far."""
+        return self._tables.read(self.name(part))
+
+    def before(self, part: str) -> DataFrame:
+        """One part of the state as it was before this batch."""
+        return self._tables.before.read(self.name(part), like=self.now(part))
+
+    def merge_spells(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Keep each employee's latest spell; return those whose ``columns`` really changed.
+
+        Most snapshots only repeat last month's, and these affect nothing.
+        """
+        order = employees.SNAPSHOT_ORDER
+        latest = employees.latest_snapshots(self._batch["raw_employees"])
+        spells = roster.employment_spells(latest, self._calendar.first_month, keep=order)
+        if columns:
+            spells = spells.select("employee_id", "first_month", *columns, *order)
+        changes = merge_latest(self._tables, self.name("spells"), ["employee_id"], order, spells)
+        return changes.added.drop(*order).subtract(changes.withdrawn.drop(*order))
+
+    def merge_ratings(self) -> DataFrame:
+        """Keep each employee's latest rating; return the new ones."""
+        order = employees.RATING_ORDER
+        ratings = staging.ratings(self._batch["raw_performance"]).select("employee_id", *order)
+        return merge_latest(self._tables, self.name("ratings"), ["employee_id"], order, ratings).added
+
+    def merge_holders(self) -> DataFrame:
+        """Keep who was hired on which requisition; return the new pairs."""
+        holders = staging.requisition_holders(self._batch["raw_employees"])
+        return merge_latest(self._tables, self.name("holders"), holders.columns, [], holders).added
+
+    def merge_hires(self) -> DataFrame:
+        """Keep the last hire of each requisition; return the new ones."""
+        hires = employees.last_hires(staging.applications(self._batch["raw_offers_hires"]))
+        return merge_latest(self._tables, self.name("hires"), ["requisition_id"], employees.HIRE_ORDER, hires).added
+
+    def merge_bands(self) -> DataFrame:
+        """Keep the pay bands, which every batch holds in full; return the titles whose band changed."""
+        bands = employees.title_bands(staging.bands(self._batch["raw_comp_bands"]))
+        now, then = self._tables.replace(self.name("bands"), bands), self.before("bands")
+        return union_all([now.subtract(then), then.subtract(now)])
+
+    def hire_sources(self, wanted: DataFrame | None) -> DataFrame:
+        """The hiring sources of the ``wanted`` employees, or of all."""
+        holders = only(self.now("holders"), wanted, ["employee_id"])
+        return employees.hire_sources(self.now("hires"), holders)
+
+    def joiners(self, previous: ReportingCalendar) -> DataFrame:
+        """The employees who are on the roster only because the calendar has grown."""
+        return roster.on_roster(self.now("spells"), self._calendar).where(f"first_month > DATE '{previous.last_month}'")

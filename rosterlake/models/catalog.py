@@ -179,13 +179,21 @@ class Models:
     def employee_latest_rating(self) -> DataFrame:
         return self._share(employees.latest_ratings(self.ratings))
 
+    @_model
+    def last_hires(self) -> DataFrame:
+        return self._share(employees.last_hires(self.applications))
+
     @_model
     def employee_hire_source(self) -> DataFrame:
-        return self._share(employees.hire_sources(self.applications, self.requisition_holders))
+        return employees.hire_sources(*self.get("last_hires", "requisition_holders").values())
+
+    @_model
+    def spells(self) -> DataFrame:
+        return roster.employment_spells(self.latest_employee_snapshot, self.calendar.first_month)
 
     @_model
     def people(self) -> DataFrame:
-        return roster.people(self.latest_employee_snapshot, self.calendar)
+        return roster.on_roster(self.spells, self.calendar)
 
     @_model
     def rated_people(self) -> DataFrame:
@@ -294,8 +302,9 @@ class Models:
 
     @_model
     def placed_applications(self) -> DataFrame:
-        inputs = self.get("applications", "requisition_holders", "people_places", "title_bands")
-        return recruiting.place_applications(*inputs.values())
+        inputs = self.get("last_hires", "requisition_holders", "people_places")
+        placements = recruiting.placements(*inputs.values())
+        return recruiting.place_applications(self.applications, placements, self.title_bands)
 
     @_model
     def candidate_org_attribution(self) -> DataFrame:

@@ -14,6 +14,7 @@ from rosterlake.operators.relational import latest_per_key
 # Which of an employee's staged rows is the latest. Cycle names sort in the order of time.
 SNAPSHOT_ORDER = ("report_date", "loaded_at")
 RATING_ORDER = ("cycle_name", "loaded_at", "overall_rating_numeric", "overall_rating")
+HIRE_ORDER = ("start_date", "candidate_id")
 
 BAND_POINTS = ("min", "mid", "max")
 ZONE_B_PERCENT = 95
@@ -135,11 +136,18 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def hire_sources(applications: DataFrame, holders: DataFrame) -> DataFrame:
-    """The application that each employee was last hired on, so a rehire has a single source."""
-    # Only a requisition's last hire can win, and picking it first keeps the join one-to-many.
-    order = ["start_date", "candidate_id"]
-    last_hires = latest_per_key(applications.where("outcome = 'Hired'"), ["requisition_id"], order)
-    return latest_per_key(holders.join(last_hires, "requisition_id"), ["employee_id"], order).select(
+def last_hires(applications: DataFrame) -> DataFrame:
+    """The last hired application of each requisition that has one."""
+    hires = applications.where("outcome = 'Hired' AND requisition_id IS NOT NULL")
+    columns = ["requisition_id", *HIRE_ORDER, *HIRE_SOURCE_COLUMNS.values()]
+    return latest_per_key(hires.select(columns), ["requisition_id"], HIRE_ORDER)
+
+
+def hire_sources(hires: DataFrame, holders: DataFrame) -> DataFrame:
+    """The application that each employee was last hired on, so a rehire has a single source.
+
+    Only the ``last_hires`` can win, and starting from them keeps the join one-to-many.
+    """
+    return latest_per_key(holders.join(hires, "requisition_id"), ["employee_id"], HIRE_ORDER).select(
         "employee_id", "candidate_id", "requisition_id", "start_date", *named(**HIRE_SOURCE_COLUMNS)
     )

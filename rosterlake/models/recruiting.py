@@ -52,22 +52,21 @@ _TRAILING_SUMS = {
 }
 
 
-def _placements(applications: DataFrame, holders: DataFrame, people: DataFrame) -> DataFrame:
+def placements(last_hires: DataFrame, holders: DataFrame, people: DataFrame) -> DataFrame:
     """Each requisition's holders with their place, and the sub-departments it was filled in."""
     places = people.select("employee_id", F.struct(*ORG_DIMENSIONS).alias("place"))
     staffed = holders.join(places, "employee_id", "left")
-    filled = applications.where("outcome = 'Hired'").select("requisition_id").distinct()
     sub_departments = (
         staffed.where("place IS NOT NULL")
         .selectExpr("requisition_id", "place.sub_department AS opening_sub_department")
         .distinct()
-        .join(filled, "requisition_id")
+        .join(last_hires, "requisition_id", "left_semi")
     )
     return staffed.join(sub_departments, "requisition_id", "left")
 
 
 def place_applications(
-    applications: DataFrame, holders: DataFrame, people: DataFrame, bands_by_title: DataFrame
+    applications: DataFrame, by_requisition: DataFrame, bands_by_title: DataFrame
 ) -> DataFrame:
     """Give each application its month, dimensions and flags, and the place of its ``opening_``.
 
@@ -76,7 +75,7 @@ def place_applications(
     through one on ``employee_id``, which is null for most of them.
     """
     linked = (
-        applications.join(_placements(applications, holders, people), "requisition_id", "left")
+        applications.join(by_requisition, "requisition_id", "left")
         .join(bands_by_title, "job_title", "left")
         .withColumns(
             {
@@ -201,30 +200,3 @@ def mart(figures: DataFrame, by_month: DataFrame, calendar: ReportingCalendar) -
     # One row per calendar month at most, so this side is always small enough to broadcast.
     company = F.broadcast(by_month.where(calendar.covers()))
     return with_period_columns(figures.join(company, "report_month", "left"), calendar)
-
-
-def dropped_activity(placed: DataFrame, listed: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """The hires and offers that match no row of the grid, and so are missing from the mart."""
-    counted = (
-        placed.where("is_hire OR is_offer_extended OR is_offer_accepted")
-        .groupBy("candidate_id", "requisition_id", "report_month", *DIMENSIONS)
-        .agg(
-            *named(
-                dropped_rows="count(*)",
-                dropped_hires="count_if(is_hire)",
-                dropped_offers="count_if(is_offer_extended)",
-            )
-        )
-    )
-    reason = (
-        F.when(F.isnull("report_month"), "no_month")
-        .when(~calendar.covers(), "outside_calendar")
-        .when(F.isnull("is_listed"), "no_segment")
-    )
-    return (
-        null_safe_join(counted, listed.withColumn("is_listed", F.lit(True)), DIMENSIONS, "left")
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
-        .groupBy("candidate_id", "reason", "requisition_id", "report_month")
-        .agg(*sums(["dropped_rows", "dropped_hires", "dropped_offers"]))
-    )

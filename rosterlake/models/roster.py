@@ -4,6 +4,7 @@ All attributes are the latest known ones. They are therefore joined while an emp
 single row, their *profile*, and the months are generated last, after every shuffle.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,15 @@ _FROM_SNAPSHOT = """employee_id full_name department sub_department team job_tit
     salary no_direct_reports manager_status""".split()
 
 
-def employment_spells(latest_snapshots: DataFrame, since: date) -> DataFrame:
-    """Everyone employed in the month ``since`` or later, as a spell with their roster attributes.
+def employment_spells(snapshots: DataFrame, since: date, keep: Sequence[str] = ()) -> DataFrame:
+    """Each snapshot as a spell with its roster attributes, and with the columns to ``keep``.
 
-    The spell runs from the month of hire, or ``since``, to the month of leaving, which it includes.
+    The spell runs from the month of hire, or the month ``since``, to the month of leaving, which it
+    includes. ``first_month`` is null for someone who was not employed in any month from then on.
     """
-    spells = latest_snapshots.select(
+    described = snapshots.select(
         *_FROM_SNAPSHOT,
+        *keep,
         *named(
             email="work_email",
             level_group=level_group("job_level"),
@@ -63,17 +66,18 @@ def employment_spells(latest_snapshots: DataFrame, since: date) -> DataFrame:
             is_excluded_termination=F.col("termination_reason").isin(*EXCLUDED_REASONS).eqNullSafe(True),
             termination_type="""CASE termination_voluntary WHEN true THEN 'Voluntary'
                                                            WHEN false THEN 'Involuntary' END""",
-            first_month=F.greatest(month_of("hire_date"), F.lit(since)),
             last_month=month_of("termination_date"),
         ),
     )
-    return spells.where("hire_date IS NOT NULL AND coalesce(last_month >= first_month, true)")
+    start = f"greatest(trunc(hire_date, 'month'), DATE '{since}')"
+    return described.selectExpr(
+        "*", f"if(hire_date IS NULL OR last_month < {start}, NULL, {start}) AS first_month"
+    )
 
 
-def people(latest_snapshots: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def on_roster(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """The employment spells that touch the calendar: one row for each person on the roster."""
-    spells = employment_spells(latest_snapshots, calendar.first_month)
-    return spells.where(F.col("first_month") <= calendar.last_month)
+    return spells.where(f"first_month <= DATE '{calendar.last_month}'")
 
 
 def current_staff(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:

@@ -64,3 +64,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent ``jobs`` side by side, and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)

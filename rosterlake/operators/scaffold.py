@@ -17,6 +17,11 @@ from rosterlake.periods import ReportingCalendar
 PERIOD_COLUMNS = ("report_month", "report_quarter", "flag_end_of_quarter", "flag_latest_report")
 
 
+def measures_of(cells: DataFrame, dimensions: Sequence[str]) -> list[str]:
+    """The columns of ``cells`` other than the month and the dimensions."""
+    return [name for name in cells.columns if name not in ("report_month", *dimensions)]
+
+
 def month_grid(segments: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """One row for each calendar month and each of the distinct ``segments``."""
     dimensions = segments.columns
@@ -36,7 +41,7 @@ def fill_months(
     than the calendar allows. A cell whose month is null or outside the calendar is left out, but
     still puts its segment on the grid.
     """
-    measures = [name for name in cells.columns if name not in ("report_month", *dimensions)]
+    measures = measures_of(cells, dimensions)
     cell = F.when(calendar.covers(), F.struct("report_month", *measures))
     present = F.col("cell.report_month")
     months = F.concat(present, F.array_except(calendar.month_array(), present))

@@ -6,13 +6,14 @@ a running sum over the aggregated moves gives the level in every month between.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import Expression, named, rows_of, sums
 from rosterlake.functions.dates import month_boundaries
-from rosterlake.operators.scaffold import fill_months
+from rosterlake.operators.scaffold import fill_months, measures_of
 from rosterlake.periods import ReportingCalendar
 
 _LEVEL_CHANGE = "_change"
@@ -72,8 +73,21 @@ def merge_segments(
     moves: DataFrame, dimensions: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Add up ``moves`` over all of their ``dimensions`` except those to ``keep``."""
-    measures = [name for name in moves.columns if name not in ("report_month", *dimensions)]
-    return moves.groupBy("report_month", *keep).agg(*sums(measures))
+    return moves.groupBy("report_month", *keep).agg(*sums(measures_of(moves, dimensions)))
+
+
+def moves_since(moves: DataFrame, dimensions: Sequence[str], month: date) -> DataFrame:
+    """The moves of the same spells cut to ``month``: earlier level changes become its opening."""
+    measures = {
+        name: f"sum({name})"
+        if name.endswith(_LEVEL_CHANGE)
+        else f"sum(if(report_month < DATE '{month}', 0, {name}))"
+        for name in measures_of(moves, dimensions)
+    }
+    return (
+        moves.groupBy(F.greatest("report_month", F.lit(month)).alias("report_month"), *dimensions)
+        .agg(*named(**measures))
+    )
 
 
 def monthly_totals(
@@ -83,7 +97,7 @@ def monthly_totals(
 
     No move may lie before the calendar: spells are cut to its first month beforehand.
     """
-    measures = [name for name in moves.columns if name not in ("report_month", *dimensions)]
+    measures = measures_of(moves, dimensions)
     so_far = (
         Window.partitionBy(*dimensions)
         .orderBy("report_month")

@@ -71,6 +71,12 @@ class Tables:
         parts = self.manifest["tables"][name]["folders"]
         return [f"{self._store.root}/{name}/{part}" for part in parts]
 
+    def artifact(self, name: str) -> str:
+        """The folder of something other than a table, such as a fitted model."""
+        if name not in self.manifest["artifacts"]:
+            raise LookupError(f"{self._store.root} holds no {name}")
+        return f"{self._store.root}/{name}/{self.manifest['artifacts'][name]}"
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows. Given ``like``, a table not written yet is empty, with its columns."""
         if like is not None and name not in self:
@@ -132,8 +138,16 @@ class Transaction(Tables):
             self.replace(name, self.read(name))
         return written.where("_removed IS NULL").drop("_removed")
 
+    def new_artifact(self, name: str) -> str:
+        """A new folder, for the caller to fill, that becomes ``artifact(name)`` on commit."""
+        self.manifest["artifacts"][name] = self._new_part()
+        return self.artifact(name)
+
+    def _new_part(self) -> str:
+        return f"{self.manifest['commit']:08d}-{uuid.uuid4().hex[:8]}"
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{self.manifest['commit']:08d}-{uuid.uuid4().hex[:8]}"
+        part = self._new_part()
         self._store.file_format.write(rows, f"{self._store.root}/{name}/{part}")
         return part
 
@@ -153,7 +167,7 @@ class TableStore:
         """The tables as of the newest commit."""
         newest = self._files.last_name(f"{self.root}/_commits/*.json")
         if newest is None:
-            return Tables(self, {"commit": 0, "tables": {}, "notes": {}})
+            return Tables(self, {"commit": 0, "tables": {}, "artifacts": {}, "notes": {}})
         return Tables(self, json.loads(self._files.read_text(f"{self.root}/_commits/{newest}")))
 
     def read(self, name: str) -> DataFrame:
