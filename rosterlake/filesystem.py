@@ -27,6 +27,11 @@ class FileSystem:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, location: str) -> int:
+        """The bytes in a file or in all files under a folder; 0 if there is neither."""
+        path = self._path(location)
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(file))

@@ -32,10 +32,10 @@ def sums(names: Iterable[str]) -> list[Column]:
     return named(**{name: f"sum({name})" for name in names})
 
 
-def lookup(key: Expression, mapping: Mapping) -> Column:
-    """The value that ``mapping`` has for ``key``, null for any other key."""
-    entries = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
-    return F.try_element_at(entries, as_column(key))
+def lookup(key: Expression, vocabulary: Mapping[str, str | int]) -> Column:
+    """The value that a fixed ``vocabulary`` has for ``key``, null for any other key."""
+    entries = ", ".join(f"{word!r}, {value!r}" for word, value in vocabulary.items())
+    return F.try_element_at(F.expr(f"map({entries})"), as_column(key))
 
 
 def bucket(value: Expression, upper_bounds: Mapping[int, str], beyond: str) -> Column:
@@ -47,6 +47,7 @@ def bucket(value: Expression, upper_bounds: Mapping[int, str], beyond: str) -> C
     return label
 
 
-def rows_of(*rows: Mapping[str, Expression]) -> Column:
-    """A generator that turns each input row into ``rows``, which all have the same fields."""
-    return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+def rows_of(*rows: Mapping[str, str]) -> Column:
+    """A generator that turns each input row into ``rows``: SQL for the same fields in the same order."""
+    structs = (f"struct({', '.join(f'{sql} AS `{name}`' for name, sql in row.items())})" for row in rows)
+    return F.expr(f"inline(array({', '.join(structs)}))")

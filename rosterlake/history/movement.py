@@ -1,7 +1,6 @@
 """Headcount and attrition with people counted in the department they worked in at the time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of, sums
 from rosterlake.models import attrition
@@ -25,11 +24,14 @@ def restated_attrition(job_states: DataFrame, calendar: ReportingCalendar) -> Da
         job_states.where("is_full_time").groupBy(*_KEYS, "current_department").agg(*named(**measures))
     )
     at_the_time = fill_months(counts.groupBy(*_KEYS).agg(*sums(measures)), ["department"], calendar)
-    today = counts.groupBy("report_month", F.col("current_department").alias("department")).agg(*sums(measures))
+    by_current_department = counts.groupBy("report_month", *named(department="current_department"))
     restated = attrition.with_trailing_rates(at_the_time.fillna(0), ["department"]).selectExpr(
-        *_KEYS, "end_month_headcount", "total_terminations", "ttm_overall_attrition_rate AS ttm_attrition_rate"
+        *_KEYS,
+        "end_month_headcount",
+        "total_terminations",
+        "ttm_overall_attrition_rate AS ttm_attrition_rate",
     )
-    static = attrition.department_trend(today).selectExpr(
+    static = attrition.department_trend(by_current_department.agg(*sums(measures))).selectExpr(
         *_KEYS, "dept_ttm_overall_attrition_rate AS static_ttm_attrition_rate"
     )
     return null_safe_join(restated, static, _KEYS, "left")

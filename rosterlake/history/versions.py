@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of
 from rosterlake.functions.labels import level_rank
+from rosterlake.operators.execution import evaluated_once
 from rosterlake.operators.relational import latest_per_key
 
+EXPORT_KEY = ["employee_id", "report_date"]
+
 # A change in any of these opens a new version.
 TRACKED = "department sub_department job_title job_level manager_id salary employment_status".split()
 JOB_ATTRIBUTES = "department sub_department job_level job_title manager_id".split()
@@ -22,8 +25,8 @@ def corrected_exports(snapshots: DataFrame) -> DataFrame:
     However often a record was repeated, an employee is left with no more rows than there were
     exports, which is what makes a window over their history safe.
     """
-    dated = snapshots.where("employee_id IS NOT NULL AND report_date IS NOT NULL")
-    return latest_per_key(dated, ["employee_id", "report_date"], ["loaded_at"])
+    dated = evaluated_once(snapshots, "report_date").dropna(subset=EXPORT_KEY)
+    return latest_per_key(dated, EXPORT_KEY, ["loaded_at"])
 
 
 def versions(exports: DataFrame) -> DataFrame:
@@ -49,19 +52,21 @@ def versions(exports: DataFrame) -> DataFrame:
 
 def job_events(exports: DataFrame) -> DataFrame:
     """The hires, transfers, manager changes, promotions and demotions that the exports imply."""
-    compared = exports.withColumn("new", F.struct(*JOB_ATTRIBUTES)).withColumn(
-        "old", F.lag("new").over(_own_history())
+    compared = (
+        exports.withColumn("new", F.struct(*JOB_ATTRIBUTES))
+        .withColumn("old", F.lag("new").over(_own_history()))
+        .where("NOT old <=> new")
+        .withColumn("rise", level_rank("new.job_level") - level_rank("old.job_level"))
     )
-    rise = level_rank("new.job_level") - level_rank("old.job_level")
     changes = {
         "Hire": "old IS NULL",
         "Transfer": """old IS NOT NULL AND NOT
             (old.department <=> new.department AND old.sub_department <=> new.sub_department)""",
         "Manager Change": "old IS NOT NULL AND NOT old.manager_id <=> new.manager_id",
-        "Promotion": rise > 0,
-        "Demotion": rise < 0,
+        "Promotion": "rise > 0",
+        "Demotion": "rise < 0",
     }
-    events = rows_of(*({"change_type": F.lit(name), "applies": test} for name, test in changes.items()))
+    events = rows_of(*({"change_type": f"'{name}'", "applies": test} for name, test in changes.items()))
     return (
         compared.select("employee_id", "report_date", "old", "new", events)
         .where("applies")

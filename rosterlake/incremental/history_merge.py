@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.history.versions import TRACKED, versions
-from rosterlake.incremental.inputs import distinct_values
-from rosterlake.incremental.state import merge_latest, only
+from rosterlake.history.versions import EXPORT_KEY, TRACKED, corrected_exports, versions
+from rosterlake.incremental.state import distinct_values, merge_latest, only
 from rosterlake.models import staging
 from rosterlake.sources.store import TableStore
 
@@ -29,12 +28,12 @@ def _contradicting(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_snapshots(raw_employees: DataFrame, store: TableStore) -> None:
     """Merge a batch of HR rows. Only the employees whose history it contradicts are restated."""
-    keys = ["employee_id", "report_date"]
-    batch = staging.snapshots(raw_employees).select(*keys, *TRACKED, "loaded_at").dropna(subset=keys)
+    batch = corrected_exports(staging.snapshots(raw_employees)).select(*EXPORT_KEY, *TRACKED, "loaded_at")
     with store.transaction() as tables:
-        added = merge_latest(tables, _EXPORTS, keys, ["loaded_at"], batch).added
-        if _EXPORTS not in tables.before:
+        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch).added
+        if _EXPORTS in tables.before:
+            affected = distinct_values("employee_id", _contradicting(added, tables.read(TABLE)))
+            exports = only(tables.read(_EXPORTS), affected, "employee_id")
+            tables.patch(TABLE, ["employee_id"], versions(exports))
+        else:
             tables.replace(TABLE, versions(added))
-            return
-        affected = distinct_values("employee_id", _contradicting(added, tables.read(TABLE)))
-        tables.patch(TABLE, ["employee_id"], versions(only(tables.read(_EXPORTS), affected, ["employee_id"])))

@@ -10,6 +10,6 @@ from rosterlake.sources.store import TableStore
 def candidate_change_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The application table in ``output`` after the change files are merged: newest state wins."""
     raw, store = RawTables.from_parquet(spark, data_dir), TableStore(spark, output)
-    candidate_merge.store_applications(raw["raw_offers_hires"], store)
+    candidate_merge.merge_export(raw["raw_offers_hires"], store)
     candidate_merge.merge_change_files(raw["raw_ats_lines"], store)
     return store.read(candidate_merge.TABLE).drop("loaded_at")

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rosterlake.incremental.inputs import Inputs, distinct_values
-from rosterlake.incremental.state import advance_calendar, only, restate
+from rosterlake.incremental.refresh import Refresh, refreshing
+from rosterlake.incremental.state import Changes, differing, distinct_values, only, restate
 from rosterlake.models import employees, roster
 from rosterlake.operators.execution import together
 from rosterlake.operators.relational import union_all
@@ -14,62 +14,54 @@ from rosterlake.periods import ReportingCalendar
 from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
 
-TABLE = "roster_mart"
-_EMPLOYEE = ["employee_id"]
 
-
-def _merge_batch(inputs: Inputs, previous: ReportingCalendar | None) -> DataFrame | None:
+def _merge_batch(run: Refresh) -> DataFrame | None:
     """Merge the batch; return the employees whose profile may have changed, or None for all."""
-    spells, ratings, holders, hires, titles = together(
-        inputs.spark,
-        inputs.merge_spells,
-        inputs.merge_ratings,
-        inputs.merge_holders,
-        inputs.merge_hires,
-        inputs.merge_bands,
-    )
-    if previous is None:
+    merges = (run.merge_spells, run.merge_ratings, run.merge_holders, run.merge_hires, run.merge_bands)
+    spells, ratings, holders, hires, titles = together(run.batch.spark, *merges)
+    if run.previous is None:
         return None
     return distinct_values(
         "employee_id",
         spells,
         ratings,
         holders,
-        only(inputs.now("holders"), hires, ["requisition_id"]),
-        only(inputs.now("spells"), titles, ["job_title"]),
-        inputs.joiners(previous),
+        only(run.now("holders"), hires, "requisition_id"),
+        only(run.now("spells"), titles, "job_title"),
+        run.joiners(),
     )
 
 
-def refresh_roster(batch: RawTables, store: TableStore, calendar: ReportingCalendar) -> None:
-    """Apply a batch of newly loaded rows to the stored roster mart, and extend it to ``calendar``."""
-    with store.transaction() as tables:
-        previous = advance_calendar(tables, TABLE, calendar)
-        inputs = Inputs(tables, TABLE, batch, calendar)
-        touched = _merge_batch(inputs, previous)
-        profiles = roster.profiles(
-            roster.on_roster(only(inputs.now("spells"), touched, _EMPLOYEE), calendar).drop(*employees.SNAPSHOT_ORDER),
-            employees.latest_ratings(only(inputs.now("ratings"), touched, _EMPLOYEE)),
-            inputs.hire_sources(touched),
-            inputs.now("bands"),
-        )
-        added, withdrawn = restate(tables, inputs.name("profiles"), _EMPLOYEE, profiles, touched)
+def _restate_profiles(run: Refresh, touched: DataFrame | None) -> Changes:
+    spells = only(run.now("spells"), touched, "employee_id").drop(*employees.SNAPSHOT_ORDER)
+    profiles = roster.profiles(
+        roster.on_roster(spells, run.calendar),
+        employees.latest_ratings(only(run.now("ratings"), touched, "employee_id")),
+        run.hire_sources(touched),
+        run.now("bands"),
+    )
+    return restate(run.tables, run.name("profiles"), "employee_id", profiles, touched)
+
 
-        latest = roster.latest_month(inputs.now("profiles"), calendar).first()[0] or calendar.last_month
-        was_latest = date.fromisoformat(tables.notes.get(inputs.name("latest_month"), str(latest)))
-        tables.notes[inputs.name("latest_month")] = str(latest)
+def _patch_mart(run: Refresh, profiles: Changes, latest: date, was_latest: date) -> None:
+    changed = distinct_values("employee_id", differing(*profiles))
+    rows = [roster.monthly_roster(only(profiles.added, changed, "employee_id"), run.calendar, latest)]
+    if latest != was_latest:
+        # Everyone else only gains the new months, and has the flag moved to the latest of them.
+        others = run.now("profiles").join(changed, "employee_id", "left_anti")
+        rows.append(roster.monthly_roster(others, run.calendar.since(min(latest, was_latest)), latest))
+    outdated = expand_months(only(profiles.withdrawn, changed, "employee_id"), run.previous)
+    run.tables.patch(run.table, ["employee_id", "report_month"], roster.mart(union_all(rows)), outdated)
 
-        def rows_of(people: DataFrame, months: ReportingCalendar) -> DataFrame:
-            return roster.mart(roster.monthly_roster(people, months, latest))
 
-        if previous is None:
-            tables.replace(TABLE, rows_of(added, calendar))
-            return
-        changed = distinct_values("employee_id", added.subtract(withdrawn), withdrawn.subtract(added))
-        rows = [rows_of(only(added, changed, _EMPLOYEE), calendar)]
-        if latest != was_latest:
-            # Everyone else only gains the new months, and has the flag moved to the latest of them.
-            others = inputs.now("profiles").join(changed, "employee_id", "left_anti")
-            rows.append(rows_of(others, calendar.since(min(latest, was_latest))))
-        outdated = expand_months(only(withdrawn, changed, _EMPLOYEE), previous)
-        tables.patch(TABLE, ["employee_id", "report_month"], union_all(rows), removed=outdated)
+def refresh_roster(batch: RawTables, store: TableStore, calendar: ReportingCalendar) -> None:
+    """Apply a batch of newly loaded rows to the stored roster mart, and extend it to ``calendar``."""
+    with refreshing(store, "roster_mart", batch, calendar) as run:
+        profiles = _restate_profiles(run, _merge_batch(run))
+        latest = roster.latest_month(run.now("profiles"), calendar).first()[0] or calendar.last_month
+        if run.previous is None:
+            rows = roster.monthly_roster(profiles.added, calendar, latest)
+            run.tables.replace(run.table, roster.mart(rows))
+        else:
+            _patch_mart(run, profiles, latest, date.fromisoformat(run.notes["latest_month"]))
+        run.notes["latest_month"] = str(latest)

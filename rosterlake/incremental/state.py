@@ -1,7 +1,6 @@
-"""The two kinds of state that incremental and streaming jobs keep: latest rows, and totals."""
+"""The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them."""
 
 from collections.abc import Sequence
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
-from rosterlake.periods import ReportingCalendar
 from rosterlake.sources.store import Transaction
 
 
@@ -20,35 +18,46 @@ class Changes(NamedTuple):
     withdrawn: DataFrame
 
 
-def only(rows: DataFrame, wanted: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def distinct_values(column: str, *frames: DataFrame) -> DataFrame:
+    """The values of ``column`` in any of ``frames``, saved so that their true size is known."""
+    return materialize(union_all(rows.select(column) for rows in frames).distinct())
+
+
+def only(rows: DataFrame, wanted: DataFrame | None, *keys: str) -> DataFrame:
     """The ``rows`` whose keys occur in ``wanted``; without that, all of them."""
     return rows if wanted is None else null_safe_join(rows, wanted.select(*keys), keys, "left_semi")
 
 
-def restate(
-    tables: Transaction, name: str, keys: Sequence[str], rows: DataFrame, affected: DataFrame | None
-) -> Changes:
+def differing(now: DataFrame, then: DataFrame) -> DataFrame:
+    """The rows that only one of two tables has. Neither may repeat a row."""
+    return union_all([now, then]).groupBy(*now.columns).count().where("count = 1").drop("count")
+
+
+def restate(tables: Transaction, name: str, key: str, rows: DataFrame, affected: DataFrame | None) -> Changes:
     """Replace what a table has for the ``affected`` keys by ``rows``; without them, all it has."""
-    withdrawn = only(tables.read(name, like=rows), affected, keys)
+    withdrawn = only(tables.read(name, like=rows), affected, key)
     if affected is None:
         return Changes(tables.replace(name, rows), withdrawn)
-    return Changes(tables.patch(name, keys, rows, removed=affected), withdrawn)
+    return Changes(tables.patch(name, [key], rows, removed=affected), withdrawn)
 
 
 def merge_latest(
     tables: Transaction, name: str, keys: Sequence[str], order: Sequence[str], rows: DataFrame
 ) -> Changes:
-    """Keep each key's greatest row by ``order``. A row that is older, or a repeat, changes nothing."""
-    arrived = latest_per_key(rows, keys, order) if order else rows.distinct()
+    """Keep each key's greatest row by ``order``. A row that is older, or a repeat, changes nothing.
+
+    Without an ``order``, ``rows`` must be distinct by key, and only new keys are added. The stored
+    table is filtered by the batch's keys, so a small batch never shuffles it.
+    """
+    arrived = latest_per_key(rows, keys, order) if order else rows
     if name not in tables:
         added = tables.replace(name, arrived)
         return Changes(added, added.limit(0))
-    arrived = materialize(arrived)
-    held = materialize(only(tables.read(name), arrived, keys))
-    contest = union_all([arrived, held.withColumn("_is_held", F.lit(True))])
+    arrived, stored = materialize(arrived), tables.read(name)
+    contest = union_all([arrived, only(stored, arrived, *keys).withColumn("_is_held", F.lit(True))])
     winners = latest_per_key(contest, keys, [*order, "_is_held"]).where("_is_held IS NULL")
     added = tables.patch(name, keys, winners.drop("_is_held"))
-    return Changes(added, only(held, added, keys))
+    return Changes(added, only(stored, added, *keys))
 
 
 def merge_totals(
@@ -59,18 +68,6 @@ def merge_totals(
     if name not in tables:
         return tables.replace(name, difference)
     difference = materialize(difference)
-    updated = add_totals([only(tables.read(name), difference, keys), difference], [], keys)
+    updated = add_totals([only(tables.read(name), difference, *keys), difference], [], keys)
     tables.patch(name, keys, updated, removed=difference)
     return difference
-
-
-def advance_calendar(tables: Transaction, name: str, calendar: ReportingCalendar) -> ReportingCalendar | None:
-    """Record that a table now covers ``calendar``; return what it covered before, if anything."""
-    noted = tables.notes.get(f"{name}__calendar")
-    tables.notes[f"{name}__calendar"] = [str(calendar.first_month), str(calendar.last_month)]
-    if noted is None:
-        return None
-    previous = ReportingCalendar(*map(date.fromisoformat, noted))
-    if previous.first_month != calendar.first_month or previous.last_month > calendar.last_month:
-        raise ValueError(f"{name} covers {noted[0]} to {noted[1]}, and a refresh can only add later months")
-    return previous

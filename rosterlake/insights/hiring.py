@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
+from rosterlake.functions.dates import month_of
 from rosterlake.functions.labels import FUNNEL_STAGES, HIGH_RATING, stage_rank
 from rosterlake.operators.windows import carry_forward
 from rosterlake.periods import TRAILING_SPANS, ReportingCalendar
@@ -14,7 +15,10 @@ _SKETCH_SIZE = 2000
 
 
 def hire_quality(
-    hire_sources: DataFrame, latest_snapshots: DataFrame, latest_ratings: DataFrame, calendar: ReportingCalendar
+    hire_sources: DataFrame,
+    latest_snapshots: DataFrame,
+    latest_ratings: DataFrame,
+    calendar: ReportingCalendar,
 ) -> DataFrame:
     """First-year retention and later ratings by origin and channel.
 
@@ -85,14 +89,15 @@ def time_to_fill_trend(applications: DataFrame, calendar: ReportingCalendar) ->
     """
     monthly = (
         applications.where("offer_accepted AND origin != 'internal'")
-        .selectExpr("candidate_id", "origin", "trunc(start_date, 'month') AS report_month", "time_to_fill_days")
+        .select("candidate_id", "origin", "start_date", "time_to_fill_days")
         .where("time_to_fill_days IS NOT NULL")
         .distinct()
-        .groupBy("report_month", "origin")
+        .groupBy(month_of("start_date").alias("report_month"), "origin")
         .agg(*named(hires="count(*)", sketch=f"kll_sketch_agg_bigint(time_to_fill_days, {_SKETCH_SIZE})"))
     )
     return (
-        carry_forward(monthly, TRAILING_SPANS["ttm"], calendar)
+        carry_forward(monthly, TRAILING_SPANS["ttm"])
+        .where(calendar.covers())
         .groupBy("report_month", "origin")
         .agg(*named(hires="sum(hires)", sketch=f"kll_merge_agg_bigint(sketch, {_SKETCH_SIZE})"))
         .selectExpr(

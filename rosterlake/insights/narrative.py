@@ -14,6 +14,7 @@ from rosterlake.operators.relational import latest_per_key, union_all
 from rosterlake.periods import ReportingCalendar, shift_month
 from rosterlake.sources.store import TableStore
 
+TABLE = "narrative_insight_reports"
 SOURCE_MARTS = ("attrition_mart", "engagement_mart", "compensation_mart")
 
 # A topic needs attention beyond these: attrition as a multiple of the company's, the fall of a
@@ -47,7 +48,7 @@ def _report(facts: DataFrame, topic: str, needs_attention: str, *sentences: Colu
 
 def _attrition_report(attrition_mart: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     year_ago = shift_month(calendar.last_month, -12)
-    now, then = "FILTER (WHERE flag_latest_report)", "FILTER (WHERE NOT flag_latest_report)"
+    now, then = (f"FILTER (WHERE report_month = DATE '{month}')" for month in (calendar.last_month, year_ago))
     facts = (
         attrition_mart.where(F.col("report_month").isin(year_ago, calendar.last_month))
         .groupBy("department")
@@ -123,7 +124,8 @@ def _engagement_report(engagement_mart: DataFrame) -> DataFrame:
 
 def _pay_report(compensation_mart: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     facts = (
-        compensation_mart.where(f"report_month = DATE '{calendar.last_month}' AND employment_status = 'Active'")
+        compensation_mart.where(f"report_month = DATE '{calendar.last_month}'")
+        .where("employment_status = 'Active'")
         .groupBy("department", "level_group")
         .agg(
             *named(
@@ -142,7 +144,7 @@ def _pay_report(compensation_mart: DataFrame, calendar: ReportingCalendar) -> Da
                 above="sum(above)",
                 ratio="round(max(ratio), 2)",
                 company_ratio="round(max(company_ratio), 2)",
-                most_below="max(struct(below, level_group)) FILTER (WHERE below > 0)",
+                most="max(struct(below, level_group)) FILTER (WHERE below > 0)",
             )
         )
     )
@@ -157,7 +159,7 @@ def _pay_report(compensation_mart: DataFrame, calendar: ReportingCalendar) -> Da
             "company_ratio",
         ),
         _sentence("Pay lies below band for %,d and above it for %,d of %,d.", "below", "above", "staff"),
-        _sentence("The level group with the most below band is %s (%,d).", "most_below.level_group", "most_below.below"),
+        _sentence("The level group with the most below band is %s (%,d).", "most.level_group", "most.below"),
     )
 
 
@@ -173,7 +175,9 @@ def department_reports(marts: Mapping[str, DataFrame], calendar: ReportingCalend
     return reports.select(F.lit(calendar.last_month).alias("report_month"), "*")
 
 
-def publish_reports(marts: Mapping[str, DataFrame], store: TableStore, calendar: ReportingCalendar) -> DataFrame:
+def publish_reports(
+    marts: Mapping[str, DataFrame], store: TableStore, calendar: ReportingCalendar
+) -> DataFrame:
     """Store the month's reports and return them. Earlier months stay; a rerun replaces its own."""
     with store.transaction() as tables:
-        return tables.patch("narrative_insight_reports", ["report_month"], department_reports(marts, calendar))
+        return tables.patch(TABLE, ["report_month"], department_reports(marts, calendar))

@@ -77,10 +77,11 @@ def compa_ratio_outliers(paid_staff: DataFrame) -> DataFrame:
 def salary_percentiles(months: DataFrame) -> DataFrame:
     """The salary distribution of each month, department and level group, from bounded sketches."""
     keys = ["report_month", "department", "level_group"]
-    fractions = [percent / 100 for percent in PERCENTILES]
+    points = F.percentile_approx("salary", [percent / 100 for percent in PERCENTILES], _PERCENTILE_ACCURACY)
+    columns = [f"points[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES)]
     return (
         months.where("is_full_time AND NOT is_terminated_this_month AND salary IS NOT NULL")
         .groupBy(*keys)
-        .agg(*named(employees="count(*)", points=F.percentile_approx("salary", fractions, _PERCENTILE_ACCURACY)))
-        .selectExpr(*keys, "employees", *(f"points[{i}] AS p{percent}" for i, percent in enumerate(PERCENTILES)))
+        .agg(*named(employees="count(*)", points=points))
+        .selectExpr(*keys, "employees", *columns)
     )

@@ -11,7 +11,7 @@ from rosterlake.sources.store import TableStore
 def attrition_any_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing attrition for every way of slicing by four dimensions, against the company's."""
     models = Models.open(spark, data_dir)
-    return retention.attrition_slices(models.attrition_moves, models.calendar)
+    return retention.attrition_slices(models.rated_people, models.calendar)
 
 
 def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,12 @@ def top_performer_loss_vs_engagement(spark: SparkSession, data_dir: str) -> Data
     return retention.top_performer_loss(months, models.stage_engagement)
 
 
+def leaving_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each department's leavers left, year by year, against the company's mix of reasons."""
+    models = Models.open(spark, data_dir)
+    return retention.reason_mix(models.rated_people, models.calendar)
+
+
 def pay_equity_peer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's and ethnic group's pay against peers of the same department, level and zone."""
     return pay.peer_gaps(Models.open(spark, data_dir).current_staff)
@@ -49,11 +55,20 @@ def representation_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return representation.by_level(models.people, models.calendar)
 
 
+def promotion_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each gender and ethnic group is promoted as often as the company as a whole."""
+    models = Models.open(spark, data_dir)
+    return representation.promotion_rates(models.people, models.job_events, models.calendar)
+
+
 def hire_quality_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recruiting channels produce the best hires, by first-year retention and later ratings."""
     models = Models.open(spark, data_dir)
     return hiring.hire_quality(
-        models.employee_hire_source, models.latest_employee_snapshot, models.employee_latest_rating, models.calendar
+        models.employee_hire_source,
+        models.latest_employee_snapshot,
+        models.employee_latest_rating,
+        models.calendar,
     )
 
 
@@ -107,4 +122,5 @@ def rating_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrative_insight_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """This month's summaries of attrition, engagement and pay for each department, kept in ``output``."""
     models = Models.open(spark, data_dir, shared=True)
-    return narrative.publish_reports(models.get(*narrative.SOURCE_MARTS), TableStore(spark, output), models.calendar)
+    marts = models.get(*narrative.SOURCE_MARTS)
+    return narrative.publish_reports(marts, TableStore(spark, output), models.calendar)

@@ -35,7 +35,7 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
 def rating_mix(performance_mart: DataFrame) -> DataFrame:
     """The distribution of ratings by cycle, department and level group, against the company's."""
     keys = ["review_cycle", "department", "level_group"]
-    distribution = {f"rated_{rating}": f"count_if(overall_rating_numeric = {rating})" for rating in range(1, 6)}
+    distribution = {f"rated_{n}": f"count_if(overall_rating_numeric = {n})" for n in range(1, 6)}
     in_cycle = "OVER (PARTITION BY review_cycle)"
     return (
         performance_mart.where("review_cycle IS NOT NULL AND overall_rating_numeric IS NOT NULL")

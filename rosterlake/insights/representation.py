@@ -1,11 +1,16 @@
-"""Gender and ethnic representation across the organisation."""
+"""Gender and ethnic representation across the organisation, and in its promotions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import named, sums
+from rosterlake.functions.dates import month_of
+from rosterlake.models.roster import employee_months
 from rosterlake.operators.spells import monthly_totals, spell_moves
 from rosterlake.periods import ReportingCalendar
 
+ATTRIBUTES = ["gender", "race_ethnicity"]
+
 _PLACE = ["department", "level_group"]
 
 
@@ -13,7 +18,7 @@ def by_level(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Each group's monthly share of a department's level group, against its share of the company."""
     dimensions = [*_PLACE, "attribute", "group_value"]
     members = spells.where("is_full_time").unpivot(
-        [*_PLACE, "first_month", "last_month"], ["gender", "race_ethnicity"], "attribute", "group_value"
+        [*_PLACE, "first_month", "last_month"], ATTRIBUTES, "attribute", "group_value"
     )
     moves = spell_moves(members, dimensions, levels={"on_roster": "1"}, at_start={}, at_end={"leavers": "1"})
 
@@ -35,3 +40,36 @@ def by_level(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
         .withColumn("parity", F.expr("share / company_share"))
         .drop("company")
     )
+
+
+def promotion_rates(spells: DataFrame, job_events: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Each group's promotions per full-time year on the roster, against the company's, by year.
+
+    A promotion counts if it falls in one of the employee's roster months, and once for that month.
+    """
+    promoted = (
+        job_events.where("change_type = 'Promotion'")
+        .withColumn("report_month", month_of("effective_date"))
+        .where(calendar.covers())
+        .groupBy("employee_id")
+        .agg(F.collect_set("report_month").alias("promoted_in"))
+    )
+    measures = {
+        "employee_months": "count(*)",
+        "promotions": "count_if(array_contains(promoted_in, report_month))",
+    }
+    in_company = "OVER (PARTITION BY report_year, attribute)"
+    return (
+        employee_months(spells.where("is_full_time").join(promoted, "employee_id", "left"), calendar)
+        .groupBy(*named(report_year="bigint(year(report_month))"), *ATTRIBUTES)
+        .agg(*named(**measures))
+        .unpivot(["report_year", *measures], ATTRIBUTES, "attribute", "group_value")
+        .groupBy("report_year", "attribute", "group_value")
+        .agg(*sums(measures))
+        .selectExpr(
+            "*",
+            "12 * promotions / employee_months AS promotion_rate",
+            f"12 * sum(promotions) {in_company} / sum(employee_months) {in_company} AS company_rate",
+        )
+        .withColumn("parity", F.try_divide("promotion_rate", "company_rate"))
+    )

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, sums
+from rosterlake.functions.dates import month_boundaries
 from rosterlake.models import attrition
+from rosterlake.operators.execution import spread
 from rosterlake.operators.scaffold import measures_of
-from rosterlake.operators.spells import merge_segments
 from rosterlake.operators.windows import change
 from rosterlake.periods import ReportingCalendar
 
 SLICE_DIMENSIONS = ["department", "level_group", "tenure_bucket", "top_performer_flag"]
 
 
-def attrition_slices(segment_moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def attrition_slices(rated_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Trailing attrition for every subset of the slice dimensions.
 
     Rates can't be averaged, so each slice is computed from counts. The cube is taken over the
     sparse moves, before the months are filled in.
     """
-    moves = merge_segments(segment_moves, attrition.DIMENSIONS, SLICE_DIMENSIONS)
+    moves = attrition.segment_moves(rated_spells, SLICE_DIMENSIONS)
     sliced_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in SLICE_DIMENSIONS))
     subsets = [
         ["report_month", *subset]
@@ -34,7 +35,8 @@ def attrition_slices(segment_moves: DataFrame, calendar: ReportingCalendar) -> D
     series = ["sliced_by", *SLICE_DIMENSIONS]
     company_rate = """max(if(sliced_by = '', ttm_overall_attrition_rate, NULL))
         OVER (PARTITION BY report_month)"""
-    return attrition.with_trailing_rates(attrition.monthly_counts(sliced, series, calendar), series).selectExpr(
+    counts = attrition.monthly_counts(spread(sliced, *series), series, calendar)
+    return attrition.with_trailing_rates(counts, series).selectExpr(
         "report_month",
         "if(sliced_by = '', 'company', sliced_by) AS sliced_by",
         *SLICE_DIMENSIONS,
@@ -63,6 +65,28 @@ def survival_curve(employee_months: DataFrame) -> DataFrame:
     )
 
 
+def reason_mix(rated_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """The leavers who count as attrition by year, department and reason, with each reason's share."""
+    return (
+        rated_spells.where("is_full_time AND NOT is_excluded_termination")
+        .where(calendar.covers("last_month"))
+        .groupBy(*named(leaving_year="bigint(year(last_month))"), "department", "termination_reason")
+        .agg(
+            *named(
+                leavers="count(*)",
+                top_performers="count_if(top_performer_flag = 'Y')",
+                avg_tenure_months=F.avg(month_boundaries("hire_date", "last_month")),
+            )
+        )
+        .selectExpr(
+            "*",
+            "leavers / sum(leavers) OVER (PARTITION BY leaving_year, department) AS share",
+            """sum(leavers) OVER (PARTITION BY leaving_year, termination_reason)
+               / sum(leavers) OVER (PARTITION BY leaving_year) AS company_share""",
+        )
+    )
+
+
 def top_performer_loss(rated_months: DataFrame, answers: DataFrame) -> DataFrame:
     """Each department's engagement by half-year beside the top performers that it lost in it."""
     keys = ["survey_cycle", "department"]

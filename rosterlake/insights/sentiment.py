@@ -1,6 +1,6 @@
 """What the engagement answers say about segments, teams and events, and whom they reach."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of, sums
@@ -105,6 +105,26 @@ def team_gaps(answers: DataFrame) -> DataFrame:
     )
 
 
+def _scores_around(raw_answers: DataFrame, month: Column) -> DataFrame:
+    """Answers and their mean by department and theme, on either side of ``month``."""
+    sides = {
+        "before": f"FILTER (WHERE distance BETWEEN -{LAYOFF_WINDOW_MONTHS} AND -1)",
+        "after": f"FILTER (WHERE distance BETWEEN 1 AND {LAYOFF_WINDOW_MONTHS})",
+    }
+    counts = {f"{side}_count": f"coalesce(sum(answers) {only}, 0)" for side, only in sides.items()}
+    means = {f"{side}_avg": f"sum(total) {only} / sum(answers) {only}" for side, only in sides.items()}
+    return (
+        raw_answers.dropna(subset=["department", "ees_theme_name", "response_likert"])
+        # Answers are added up by the text of their date, so that each date is parsed once.
+        .groupBy("department", F.col("ees_theme_name").alias("theme"), "ees_submission_date")
+        .agg(*named(total="sum(double(response_likert))", answers="count(*)"))
+        .withColumn("distance", month_boundaries(month, parse_date("ees_submission_date")))
+        .groupBy("department", "theme")
+        .agg(*named(**counts, **means))
+        .where("before_count + after_count > 0")
+    )
+
+
 def layoff_shift(spells: DataFrame, raw_answers: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Theme scores by department in the half-years before and after the month of the largest layoff."""
     layoffs = materialize(
@@ -112,33 +132,10 @@ def layoff_shift(spells: DataFrame, raw_answers: DataFrame, calendar: ReportingC
         .groupBy(F.col("last_month").alias("layoff_month"), "department")
         .count()
     )
-    largest = (
-        layoffs.groupBy("layoff_month")
-        .agg(*sums(["count"]))
-        .agg(F.expr("min_by(layoff_month, struct(-count, layoff_month))"))
-        .first()[0]
-    )
+    by_month = layoffs.groupBy("layoff_month").agg(*sums(["count"]))
+    largest = by_month.agg(F.expr("min_by(layoff_month, struct(-count, layoff_month))")).first()[0]
     layoff_month = F.lit(largest).cast("date")
-    sides = {"before": "months_after < 0", "after": "months_after > 0"}
-    shifts = (
-        # Answers are added up by the text of their date, so that each date is parsed once.
-        raw_answers.where("department IS NOT NULL AND ees_theme_name IS NOT NULL AND response_likert IS NOT NULL")
-        .groupBy("department", F.col("ees_theme_name").alias("theme"), "ees_submission_date")
-        .agg(*named(total="sum(double(response_likert))", answers="count(*)"))
-        .withColumn("months_after", month_boundaries(layoff_month, parse_date("ees_submission_date")))
-        .withColumn("months_after", F.expr(f"if(abs(months_after) <= {LAYOFF_WINDOW_MONTHS}, months_after, NULL)"))
-        .groupBy("department", "theme", layoff_month.alias("layoff_month"))
-        .agg(
-            *named(**{f"{side}_count": f"sum(if({test}, answers, 0))" for side, test in sides.items()}),
-            *named(
-                **{
-                    f"{side}_avg": f"sum(total) FILTER (WHERE {test}) / sum(answers) FILTER (WHERE {test})"
-                    for side, test in sides.items()
-                }
-            ),
-        )
-        .where("before_count + after_count > 0")
-    )
+    shifts = _scores_around(raw_answers, layoff_month).withColumn("layoff_month", layoff_month)
     return shifts.join(layoffs, ["department", "layoff_month"], "left").selectExpr(
         "department",
         "theme",
@@ -157,13 +154,17 @@ def reach(answers: DataFrame) -> DataFrame:
 
     The answers are read once, into a sketch per cycle and department; all else merges those.
     """
+    # Hashing first makes the empty id count, which the sketch would skip.
+    sketch = f"hll_sketch_agg(xxhash64(anonymized_user_id), {_SKETCH_PRECISION})"
     sketches = (
         answers.where("anonymized_user_id IS NOT NULL AND ees_cycle IS NOT NULL")
         .groupBy(F.col("ees_cycle").alias("survey_cycle"), "department")
-        # Hashing first makes the empty id count, which the sketch would skip.
-        .agg(*named(rows="count(*)", ids=f"hll_sketch_agg(xxhash64(anonymized_user_id), {_SKETCH_PRECISION})"))
+        .agg(*named(rows="count(*)", ids=sketch))
+    )
+    scopes = rows_of(
+        {"is_total": "false", "department": "department"},
+        {"is_total": "true", "department": "NULL"},
     )
-    scopes = rows_of({"is_total": "false", "department": "department"}, {"is_total": "true", "department": "NULL"})
     so_far = Window.partitionBy("is_total", "department").orderBy("survey_cycle")
     return (
         sketches.select("survey_cycle", "rows", "ids", scopes)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of
 from rosterlake.functions.labels import LAYOFF_REASON, LONGEST_TENURE_BUCKET, TENURE_BUCKETS
-from rosterlake.operators.relational import null_safe_join
+from rosterlake.models.benchmarks import SCOPE, scope_totals, with_benchmarks
+from rosterlake.operators.execution import spread
 from rosterlake.operators.scaffold import with_period_columns
-from rosterlake.operators.spells import merge_segments, monthly_totals, spell_moves
+from rosterlake.operators.spells import monthly_totals, spell_moves
 from rosterlake.operators.windows import trailing
 from rosterlake.periods import TRAILING_SPANS, ReportingCalendar
 
@@ -53,7 +54,7 @@ def _split_by_tenure(spells: DataFrame) -> DataFrame:
     labels = [*TENURE_BUCKETS.values(), LONGEST_TENURE_BUCKET]
     parts = [
         {
-            "tenure_bucket": F.lit(label),
+            "tenure_bucket": f"'{label}'",
             "first_month": f"greatest(first_month, add_months(hire_month, {start}))",
             "last_month": f"least(last_month, add_months(hire_month, {end}))",
         }
@@ -79,10 +80,10 @@ def _moves(spells: DataFrame, dimensions: Sequence[str], kinds: Sequence[str], l
     )
 
 
-def segment_moves(rated_spells: DataFrame) -> DataFrame:
+def segment_moves(rated_spells: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Arrivals and departures by segment and month; all attrition figures derive from them."""
     leaves = "is_full_time AND last_month = leaving_month"
-    return _moves(_split_by_tenure(rated_spells), DIMENSIONS, list(_TERMINATION_KINDS), leaves)
+    return _moves(_split_by_tenure(rated_spells), dimensions, list(_TERMINATION_KINDS), leaves)
 
 
 def benchmark_moves(spells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -105,7 +106,7 @@ def monthly_counts(moves: DataFrame, dimensions: Sequence[str], calendar: Report
 
 def cell_counts(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """The attrition grid with each cell's headcount and its leavers by kind."""
-    return monthly_counts(moves, DIMENSIONS, calendar).selectExpr(
+    return monthly_counts(spread(moves, *DIMENSIONS), DIMENSIONS, calendar).selectExpr(
         "report_month",
         *DIMENSIONS,
         "end_month_headcount",
@@ -150,14 +151,11 @@ def department_trend(counts: DataFrame) -> DataFrame:
     return with_trailing_rates(staffed, ["department"], prefix="dept_").select(*staffed.columns, *rates)
 
 
-def benchmarks(moves: DataFrame, dimensions: Sequence[str], calendar: ReportingCalendar) -> DataFrame:
-    """The company's and the department's rates, for every department and month."""
-    company = monthly_counts(merge_segments(moves, dimensions), [], calendar)
-    departments = monthly_counts(merge_segments(moves, dimensions, ["department"]), ["department"], calendar)
-    counts = ("end_month_headcount", "total_terminations", "voluntary_terminations")
-    keys = ["report_month", "department"]
-    with_company = departments.select(*keys).join(company_trend(company).drop(*counts), "report_month", "left")
-    return null_safe_join(with_company, department_trend(departments).drop(*counts), keys, "left")
+def benchmarks(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """The trends of the company and of each department, as one table by scope and month."""
+    measures = ["on_roster_change", "leavers", *(f"{kind}_terminations" for kind in _COMPANY_RATES)]
+    staffed = monthly_counts(scope_totals(moves, measures), SCOPE, calendar).where("on_roster > 0")
+    return with_trailing_rates(staffed, SCOPE, _COMPANY_RATES)
 
 
 def segment_figures(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
@@ -165,7 +163,12 @@ def segment_figures(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     return with_trailing_rates(cell_counts(moves, calendar), DIMENSIONS, _SEGMENT_RATES)
 
 
-def mart(figures: DataFrame, by_department: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Segment figures with their benchmarks on every row, so a dashboard needs no second query."""
-    joined = null_safe_join(figures, by_department, ["report_month", "department"], "left")
-    return with_period_columns(joined, calendar)
+def mart(figures: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Segment figures with the company's trailing figures and the department's rates on every row."""
+    rows = with_benchmarks(
+        figures,
+        by_scope,
+        company=[name for name in by_scope.columns if name.startswith(tuple(TRAILING_SPANS))],
+        department=[_rate_name(span, "total") for span in TRAILING_SPANS],
+    )
+    return with_period_columns(rows, calendar)

@@ -259,7 +259,7 @@ class Models:
     @_model
     def attrition_mart(self) -> DataFrame:
         moves = materialize(self.attrition_moves)
-        benchmarks = materialize(attrition.benchmarks(moves, attrition.DIMENSIONS, self.calendar))
+        benchmarks = materialize(attrition.benchmarks(moves, self.calendar))
         return attrition.mart(attrition.segment_figures(moves, self.calendar), benchmarks, self.calendar)
 
     # Workforce
@@ -291,7 +291,7 @@ class Models:
     def compensation_mart(self) -> DataFrame:
         paid = employees.with_pay(self.rated_people, self.title_bands)
         cells = materialize(compensation.cells(paid, self.calendar))
-        benchmarks = materialize(compensation.benchmarks(cells, self.calendar))
+        benchmarks = materialize(compensation.benchmarks(cells))
         return compensation.mart(cells, benchmarks, self.calendar)
 
     # Recruiting
@@ -313,7 +313,8 @@ class Models:
     @_model
     def recruiting_cells(self) -> DataFrame:
         placed = self.placed_applications
-        return recruiting.cells(placed, roster.with_hire_source(self.people_places, self.employee_hire_source))
+        sourced = roster.with_hire_source(self.people_places, self.employee_hire_source)
+        return materialize(recruiting.cells(placed, sourced))
 
     @_model
     def recruiting_segments(self) -> DataFrame:
@@ -329,9 +330,9 @@ class Models:
 
     @_model
     def recruiting_mart(self) -> DataFrame:
-        cells = materialize(self.recruiting_cells)
-        figures = recruiting.segment_figures(cells, self.calendar)
-        return recruiting.mart(figures, recruiting.benchmarks(cells), self.calendar)
+        figures = recruiting.segment_figures(self.recruiting_cells, self.calendar)
+        benchmarks = recruiting.benchmarks(self.recruiting_cells, self.calendar)
+        return recruiting.mart(figures, benchmarks, self.calendar)
 
     @_model
     def requisition_funnel_mart(self) -> DataFrame:

@@ -1,12 +1,13 @@
 """Compensation: salary, compa-ratio and position in band of full-time staff."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import in_order, named, sums
+from rosterlake.functions.columns import in_order, named
 from rosterlake.functions.pay import BAND_CEILING, BAND_FLOOR
+from rosterlake.models.benchmarks import scope_totals, with_benchmarks
 from rosterlake.models.roster import employee_months
-from rosterlake.operators.relational import null_safe_join
+from rosterlake.operators.execution import spread
 from rosterlake.operators.scaffold import fill_months, with_period_columns
 from rosterlake.periods import ReportingCalendar
 
@@ -18,6 +19,11 @@ _MART_COLUMNS = """report_month department sub_department job_level level_group
     avg_band_position count_below_band count_above_band median_compa_ratio orgwide_avg_compa_ratio
     orgwide_avg_salary dept_avg_compa_ratio""".split()
 
+_MEANS = {
+    "avg_compa_ratio": "try_divide(ratio_sum, ratios)",
+    "avg_salary": "try_divide(salary_sum, salaries)",
+}
+
 # The median's rank is off by at most one part in this many.
 _MEDIAN_ACCURACY = 1000
 
@@ -46,34 +52,16 @@ def cells(paid_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     )
 
 
-def benchmarks(pay_cells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Mean pay of the active staff of the company and of the department, by department and month."""
-    active_month = F.expr("if(employment_status = 'Active', report_month, NULL) AS report_month")
-    departments = pay_cells.groupBy(active_month, "department").agg(
-        *sums(["salary_sum", "salaries", "ratio_sum", "ratios"])
-    )
-    month = Window.partitionBy("report_month")
-    return fill_months(departments, ["department"], calendar).select(
-        "report_month",
-        "department",
-        *named(
-            orgwide_avg_compa_ratio=F.try_divide(F.sum("ratio_sum").over(month), F.sum("ratios").over(month)),
-            orgwide_avg_salary=F.try_divide(F.sum("salary_sum").over(month), F.sum("salaries").over(month)),
-            dept_avg_compa_ratio="try_divide(ratio_sum, ratios)",
-        ),
-    )
+def benchmarks(pay_cells: DataFrame) -> DataFrame:
+    """The mean pay of the active staff, by scope and month."""
+    active = pay_cells.where("employment_status = 'Active'")
+    totals = scope_totals(active, ["salary_sum", "salaries", "ratio_sum", "ratios"])
+    return totals.select("*", *named(**_MEANS))
 
 
-def mart(pay_cells: DataFrame, by_department: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def mart(pay_cells: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Every segment and month: a row for its stayers, one for its leavers, or one empty row."""
-    grid = fill_months(pay_cells, DIMENSIONS, calendar)
-    counts = ("employee_count", "count_below_band", "count_above_band")
-    rows = null_safe_join(grid, by_department, ["report_month", "department"], "left").select(
-        in_order(
-            _MART_COLUMNS,
-            avg_salary="try_divide(salary_sum, salaries)",
-            avg_compa_ratio="try_divide(ratio_sum, ratios)",
-            **{name: f"coalesce({name}, 0)" for name in counts},
-        )
-    )
-    return with_period_columns(rows, calendar)
+    grid = fill_months(spread(pay_cells, *DIMENSIONS), DIMENSIONS, calendar)
+    rows = with_benchmarks(grid, by_scope, company=list(_MEANS), department=["avg_compa_ratio"])
+    counts = ["employee_count", "count_below_band", "count_above_band"]
+    return with_period_columns(rows.select(in_order(_MART_COLUMNS, **_MEANS)).fillna(0, counts), calendar)

@@ -1,48 +1,41 @@
 """The wide employee-month table, for dashboards that can't join."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rosterlake.functions.columns import named
 from rosterlake.models import attrition
+from rosterlake.models.benchmarks import SCOPE, scope_totals, with_benchmarks
 from rosterlake.models.roster import employee_months
-from rosterlake.operators.relational import null_safe_join
 from rosterlake.periods import ReportingCalendar
 
-_KEYS = ["report_month", "department"]
+_BENCHMARK_COLUMNS = """orgwide_headcount orgwide_avg_compa_ratio dept_headcount dept_avg_compa_ratio
+    orgwide_ttm_overall_attrition_rate dept_ttm_overall_attrition_rate""".split()
 
 
 def benchmarks(paid_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Headcount, pay and attrition of company and department, wherever the roster has a row."""
+    """Full-time headcount, pay and attrition by scope, for every month in which it has any staff."""
     counted = "is_full_time AND NOT is_terminated_this_month"
-    departments = (
-        employee_months(paid_spells, calendar)
-        .groupBy(*_KEYS)
-        .agg(
-            *named(
-                headcount=f"count_if({counted})",
-                ratio_sum=f"sum(compa_ratio) FILTER (WHERE {counted})",
-                ratios=f"count(compa_ratio) FILTER (WHERE {counted})",
-            )
-        )
+    measures = {
+        "on_roster": "int(is_full_time)",
+        "end_month_headcount": f"int({counted})",
+        "total_terminations": "int(is_full_time AND is_attrition_eligible_term)",
+        "ratio_sum": f"if({counted}, compa_ratio, NULL)",
+        "ratios": f"int({counted} AND compa_ratio IS NOT NULL)",
+    }
+    months = employee_months(paid_spells, calendar).select("report_month", "department", *named(**measures))
+    totals = scope_totals(months, list(measures)).selectExpr("*", "on_roster > 0 AS is_staffed")
+    # As in the attrition trends, a span skips the months that have no full-time staff.
+    return attrition.with_trailing_rates(totals, [*SCOPE, "is_staffed"]).selectExpr(
+        "report_month",
+        *SCOPE,
+        "end_month_headcount AS headcount",
+        "try_divide(ratio_sum, ratios) AS avg_compa_ratio",
+        "ttm_overall_attrition_rate",
     )
-    month = Window.partitionBy("report_month")
-    staffing = departments.select(
-        *_KEYS,
-        *named(
-            orgwide_headcount=F.sum("headcount").over(month),
-            orgwide_avg_compa_ratio=F.try_divide(F.sum("ratio_sum").over(month), F.sum("ratios").over(month)),
-            dept_headcount="headcount",
-            dept_avg_compa_ratio="try_divide(ratio_sum, ratios)",
-        ),
-    )
-    moves = attrition.benchmark_moves(paid_spells, ["department"])
-    rates = attrition.benchmarks(moves, ["department"], calendar).select(
-        *_KEYS, "orgwide_ttm_overall_attrition_rate", "dept_ttm_overall_attrition_rate"
-    )
-    return null_safe_join(staffing, rates, _KEYS, "left")
 
 
-def wide_roster(roster_mart: DataFrame, by_department: DataFrame) -> DataFrame:
+def wide_roster(roster_mart: DataFrame, by_scope: DataFrame) -> DataFrame:
     """The roster mart with the benchmarks of each row's month and department."""
-    return null_safe_join(roster_mart, by_department, _KEYS, "left")
+    figures = ["headcount", "avg_compa_ratio", "ttm_overall_attrition_rate"]
+    wide = with_benchmarks(roster_mart, by_scope, company=figures, department=figures)
+    return wide.select(*roster_mart.columns, *_BENCHMARK_COLUMNS)

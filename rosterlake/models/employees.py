@@ -9,7 +9,7 @@ from rosterlake.functions.labels import top_performer_flag
 from rosterlake.functions.parsing import parse_date
 from rosterlake.functions.pay import compa_ratio
 from rosterlake.models import staging
-from rosterlake.operators.relational import latest_per_key
+from rosterlake.operators.relational import latest_per_key, skewed_join
 
 # Which of an employee's staged rows is the latest. Cycle names sort in the order of time.
 SNAPSHOT_ORDER = ("report_date", "loaded_at")
@@ -148,6 +148,7 @@ def hire_sources(hires: DataFrame, holders: DataFrame) -> DataFrame:
 
     Only the ``last_hires`` can win, and starting from them keeps the join one-to-many.
     """
-    return latest_per_key(holders.join(hires, "requisition_id"), ["employee_id"], HIRE_ORDER).select(
+    hired_on = skewed_join(holders, hires, "requisition_id", "inner")
+    return latest_per_key(hired_on, ["employee_id"], HIRE_ORDER).select(
         "employee_id", "candidate_id", "requisition_id", "start_date", *named(**HIRE_SOURCE_COLUMNS)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterlake.functions.columns import in_order
 from rosterlake.functions.labels import level_group, top_performer_flag
+from rosterlake.operators.relational import skewed_join
 
 _MART_COLUMNS = """employee_id review_cycle full_name department sub_department job_title job_level
     level_group employment_status overall_rating overall_rating_numeric is_top_performer""".split()
@@ -11,7 +12,7 @@ _MART_COLUMNS = """employee_id review_cycle full_name department sub_department
 
 def mart(ratings: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
     """One row per rating, with where the employee works today, whatever the cycle."""
-    return ratings.join(latest_snapshots, "employee_id", "left").select(
+    return skewed_join(ratings, latest_snapshots, "employee_id").select(
         in_order(
             _MART_COLUMNS,
             review_cycle="cycle_name",

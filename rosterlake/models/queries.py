@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.models import employees
 from rosterlake.models.catalog import Models
-from rosterlake.sources.store import TableStore
+from rosterlake.sources.raw import store_for
 
 
 def _publish(spark: SparkSession, data_dir: str, output: str | None, model: str) -> DataFrame:
-    return TableStore(spark, output).publish(model, getattr(Models.open(spark, data_dir), model))
+    return store_for(spark, data_dir, output).publish(model, getattr(Models.open(spark, data_dir), model))
 
 
 def stage_employees(spark: SparkSession, data_dir: str) -> DataFrame:

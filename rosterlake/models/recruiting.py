@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of, sums
 from rosterlake.models.employees import HIRE_SOURCE_COLUMNS
-from rosterlake.operators.relational import null_safe_join, union_all
+from rosterlake.operators.execution import spread
+from rosterlake.operators.relational import skewed_join, union_all
 from rosterlake.operators.scaffold import fill_months, with_period_columns
 from rosterlake.operators.windows import sparse_trailing_sums, trailing
 from rosterlake.periods import TRAILING_SPANS, ReportingCalendar
@@ -55,14 +56,14 @@ _TRAILING_SUMS = {
 def placements(last_hires: DataFrame, holders: DataFrame, people: DataFrame) -> DataFrame:
     """Each requisition's holders with their place, and the sub-departments it was filled in."""
     places = people.select("employee_id", F.struct(*ORG_DIMENSIONS).alias("place"))
-    staffed = holders.join(places, "employee_id", "left")
+    staffed = skewed_join(holders, places, "employee_id")
     sub_departments = (
         staffed.where("place IS NOT NULL")
         .selectExpr("requisition_id", "place.sub_department AS opening_sub_department")
         .distinct()
         .join(last_hires, "requisition_id", "left_semi")
     )
-    return staffed.join(sub_departments, "requisition_id", "left")
+    return skewed_join(staffed, sub_departments, "requisition_id")
 
 
 def place_applications(
@@ -75,7 +76,7 @@ def place_applications(
     through one on ``employee_id``, which is null for most of them.
     """
     linked = (
-        applications.join(by_requisition, "requisition_id", "left")
+        skewed_join(applications, by_requisition, "requisition_id")
         .join(bands_by_title, "job_title", "left")
         .withColumns(
             {
@@ -167,9 +168,9 @@ def company_trend(activity_rows: DataFrame) -> DataFrame:
     )
 
 
-def benchmarks(recruiting_cells: DataFrame) -> DataFrame:
-    """The company trend's trailing ratios, by month."""
-    trend = company_trend(recruiting_cells)
+def benchmarks(recruiting_cells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """The company trend's trailing ratios, for the calendar's months."""
+    trend = company_trend(recruiting_cells).where(calendar.covers())
     return trend.select("report_month", *(name for name in trend.columns if name.startswith("orgwide_")))
 
 
@@ -186,10 +187,13 @@ def segment_figures(recruiting_cells: DataFrame, calendar: ReportingCalendar) ->
             f"try_divide({span}_sum_time_to_fill, {span}_external_hires_for_ttf) AS {span}_avg_time_to_fill",
         ]
     is_listed = F.max(F.isnull("report_month")).over(Window.partitionBy(*DIMENSIONS))
-    counted = recruiting_cells.withColumn("is_listed", is_listed).where(F.col("is_listed") & calendar.covers())
-    reached = sparse_trailing_sums(counted, DIMENSIONS, totals, calendar)
+    counted = (
+        spread(recruiting_cells, *DIMENSIONS)
+        .withColumn("is_listed", is_listed)
+        .where(F.col("is_listed") & (F.isnull("report_month") | calendar.covers()))
+    )
     return (
-        fill_months(union_all([reached, segments(recruiting_cells)]), DIMENSIONS, calendar)
+        fill_months(sparse_trailing_sums(counted, DIMENSIONS, totals), DIMENSIONS, calendar)
         .fillna(0, list(totals))
         .selectExpr("report_month", *DIMENSIONS, *columns)
     )
@@ -198,5 +202,4 @@ def segment_figures(recruiting_cells: DataFrame, calendar: ReportingCalendar) ->
 def mart(figures: DataFrame, by_month: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Segment figures with the company's benchmarks on every row."""
     # One row per calendar month at most, so this side is always small enough to broadcast.
-    company = F.broadcast(by_month.where(calendar.covers()))
-    return with_period_columns(figures.join(company, "report_month", "left"), calendar)
+    return with_period_columns(figures.join(F.broadcast(by_month), "report_month", "left"), calendar)

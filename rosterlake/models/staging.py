@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import in_order, lookup, named
 from rosterlake.functions.labels import RATING_LABELS
 from rosterlake.functions.parsing import parse_date, parse_money, parse_rating
+from rosterlake.operators.relational import skewed_join
 
 SNAPSHOT_COLUMNS = """employee_id work_email position_id requisition_id manager_id manager_name
     report_date employment_status full_name first_name last_name hire_date termination_date
@@ -104,7 +105,7 @@ def link_employees(typed_applications: DataFrame, holders: DataFrame) -> DataFra
     A requisition with several holders repeats its applications, once for each. The uniqueness test
     on ``candidate_id`` exists to show that.
     """
-    return typed_applications.join(holders, "requisition_id", "left").select(
+    return skewed_join(typed_applications, holders, "requisition_id").select(
         "candidate_id",
         "requisition_id",
         F.expr("if(outcome = 'Hired', employee_id, NULL) AS employee_id"),

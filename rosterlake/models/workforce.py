@@ -1,13 +1,16 @@
 """Workforce composition: full-time headcount, hires, leavers, span of control and tenure."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
 from rosterlake.functions.dates import month_number
-from rosterlake.operators.relational import null_safe_join
-from rosterlake.operators.scaffold import with_period_columns
-from rosterlake.operators.spells import merge_segments, monthly_totals, spell_moves
+from rosterlake.models.benchmarks import SCOPE, scope_totals, with_benchmarks
+from rosterlake.operators.execution import spread
+from rosterlake.operators.scaffold import measures_of, with_period_columns
+from rosterlake.operators.spells import monthly_totals, spell_moves
 from rosterlake.periods import ReportingCalendar
 
 DIMENSIONS = """department sub_department job_level level_group gender race_ethnicity
@@ -34,31 +37,30 @@ def segment_moves(spells: DataFrame) -> DataFrame:
     )
 
 
-def benchmarks(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Department and company headcount and the company's span of control, by department and month."""
-    departments = monthly_totals(merge_segments(moves, DIMENSIONS, ["department"]), ["department"], calendar)
-    month = Window.partitionBy("report_month")
-    headcount = F.expr("on_roster - terminations")
-    return departments.select(
-        "report_month",
-        "department",
-        *named(
-            dept_headcount=headcount,
-            orgwide_headcount=F.sum(F.when(F.expr("on_roster > 0"), headcount)).over(month),
-            orgwide_avg_span_of_control=F.try_divide(
-                F.sum("direct_reports").over(month), F.sum("managers").over(month)
-            ),
-        ),
+def _monthly_figures(moves: DataFrame, dimensions: Sequence[str], calendar: ReportingCalendar) -> DataFrame:
+    return monthly_totals(moves, dimensions, calendar).selectExpr(
+        "*",
+        "on_roster - terminations AS headcount",
+        "try_divide(direct_reports, managers) AS avg_span_of_control",
     )
 
 
-def mart(moves: DataFrame, by_department: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def benchmarks(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Headcount and span of control by scope, for the months in which it has full-time staff."""
+    by_scope = scope_totals(moves, measures_of(moves, DIMENSIONS))
+    return _monthly_figures(by_scope, SCOPE, calendar).where("on_roster > 0")
+
+
+def mart(moves: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Every segment and month. Leavers are out of the month's headcount but in its two averages."""
-    cells = monthly_totals(moves, DIMENSIONS, calendar).withColumn(
-        "headcount", F.expr("on_roster - terminations")
+    cells = with_benchmarks(
+        _monthly_figures(spread(moves, *DIMENSIONS), DIMENSIONS, calendar),
+        by_scope,
+        company=["headcount", "avg_span_of_control"],
+        department=["headcount"],
     )
     months_served = month_number("report_month") * F.col("on_roster") - F.col("hire_months")
-    rows = null_safe_join(cells, by_department, ["report_month", "department"], "left").select(
+    rows = cells.select(
         "report_month",
         *DIMENSIONS,
         "headcount",
@@ -70,7 +72,7 @@ def mart(moves: DataFrame, by_department: DataFrame, calendar: ReportingCalendar
             # A segment has one gender and one ethnicity, so its share serves to add up either.
             gender_representation_rate="try_divide(headcount, dept_headcount)",
             race_representation_rate="try_divide(headcount, dept_headcount)",
-            avg_span_of_control="try_divide(direct_reports, managers)",
+            avg_span_of_control="avg_span_of_control",
             avg_tenure_months=F.try_divide(months_served, "on_roster"),
         ),
         "orgwide_headcount",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import Expression, as_column
+from rosterlake.operators.execution import evaluated_once
 from rosterlake.operators.relational import latest_per_key
 from rosterlake.periods import ReportingCalendar
 
@@ -30,9 +31,10 @@ def timelines(
     ``order`` is kept, and likewise only one of all those up to the calendar's first day. However
     many events a key has, its array thus holds at most one for each day of the calendar.
     """
-    since = as_column(since)
-    dated = events.where(since <= calendar.last_day).withColumn(
-        "since", F.greatest(since, F.lit(calendar.first_month))
+    dated = (
+        evaluated_once(events.withColumn("since", as_column(since)), "since")
+        .where(f"since <= DATE '{calendar.last_day}'")
+        .withColumn("since", F.greatest("since", F.lit(calendar.first_month)))
     )
     return (
         latest_per_key(dated, [key, "since"], order)

@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.filesystem import FileSystem
 
@@ -57,6 +58,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def evaluated_once(rows: DataFrame, column: str) -> DataFrame:
+    """Keep a filter on a costly ``column``, such as a parsed date, from computing it a second time.
+
+    Spark pushes a filter below a projection by copying the expression, but not below a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

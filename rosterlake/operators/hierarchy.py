@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import named, sums
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.ranks import with_preceding
-from rosterlake.operators.relational import union_all
+from rosterlake.operators.relational import skewed_join, union_all
 
 
 def _double(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
     """Extend what each node knows from ``span`` steps up and down to twice as many."""
     reaching = state.where(f"steps = {span}")
-    # Only nodes with a full span below them are reached. They are the few near the top, and so
-    # hot keys: adaptive execution broadcasts them if they fit, and splits their partitions if not.
+    # Only nodes with a full span below them are reached: the few near the top, by very many others.
     reached = state.where(f"height = {span - 1}").selectExpr(
         "node AS ahead", "struct(ahead, steps, lowest) AS onward"
     )
-    advanced = reaching.join(reached, "ahead").selectExpr(
+    advanced = skewed_join(reaching, reached, "ahead").selectExpr(
         "node",
         "parent",
         "height",
@@ -105,10 +104,12 @@ def trace_lines(links: DataFrame) -> DataFrame:
     if not has_loops:
         return ending
     # An endless line enters its loop somewhere, circles it, and stops one node short of that entry.
-    members = walked.where("on_loop").selectExpr("parent AS ahead", "node AS last_node", "lowest.node AS loop")
-    laps = members.join(members.groupBy("loop").count(), "loop")
+    members = walked.where("on_loop").selectExpr(
+        "parent AS ahead", "node AS last_node", "lowest.node AS loop"
+    )
+    laps = skewed_join(members, members.groupBy("loop").count(), "loop")
     to_entry, _ = _walk(walked.where("is_endless").selectExpr("node", "if(on_loop, NULL, parent) AS parent"))
-    endless = to_entry.join(laps, "ahead").selectExpr(
+    endless = skewed_join(to_entry, laps, "ahead").selectExpr(
         "node", "steps + count - 1 AS depth", "last_node", "true AS is_endless", "steps = 0 AS on_loop"
     )
     return union_all([ending, endless])
@@ -129,7 +130,7 @@ def _loop_totals(links: DataFrame, walked: DataFrame, measures: Sequence[str]) -
     compared = with_preceding(
         entries.drop(*measures), ["loop"], position="position", value="reach", aggregate=F.max, name="nearer"
     )
-    return compared.join(loops, "loop").selectExpr(
+    return skewed_join(compared, loops, "loop").selectExpr(
         "node", "greatest(longest, nearer + length) - position AS height", *measures
     )
 

@@ -28,11 +28,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def skewed_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, of which one ``key`` value may hold any share, to a ``lookup`` without null keys.
+
+    Adaptive execution splits a hot key over many tasks, but only in a join that reads both sides
+    straight from a shuffle. A lookup that was just aggregated or ranked by ``key`` would be joined
+    in place and rule that out. Null-safe equality hashes the key differently, so it never is.
+    """
+    return null_safe_join(rows, lookup, [key], how)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that one of them lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def with_every_value(rows: DataFrame, column: str, expected: Iterable[str]) -> DataFrame:
+    """Add an otherwise null row for each ``expected`` value, so that a report by ``column`` lacks none."""
+    placeholders = F.explode(F.lit(list(expected))).alias(column)
+    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select(placeholders)])
+
+
 def add_totals(
     added: Iterable[DataFrame], withdrawn: Iterable[DataFrame], keys: Sequence[str]
 ) -> DataFrame:

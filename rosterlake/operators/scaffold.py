@@ -39,15 +39,14 @@ def fill_months(
 
     ``cells`` must be aggregated by segment and month, so that a segment gathers no more of them
     than the calendar allows. A cell whose month is null or outside the calendar is left out, but
-    still puts its segment on the grid.
+    still puts its segment on the grid. For a large grid, ``spread`` the cells by segment first.
     """
     measures = measures_of(cells, dimensions)
     cell = F.when(calendar.covers(), F.struct("report_month", *measures))
     present = F.col("cell.report_month")
     months = F.concat(present, F.array_except(calendar.month_array(), present))
     return (
-        (spread(cells, *dimensions) if dimensions else cells)
-        .groupBy(*dimensions)
+        cells.groupBy(*dimensions)
         .agg(F.collect_list(cell).alias("cell"))
         # The cells run out before the months do, and arrays_zip pads them with nulls.
         .select(*dimensions, F.inline(F.arrays_zip(months.alias("report_month"), "cell")))

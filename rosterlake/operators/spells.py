@@ -69,13 +69,6 @@ def spell_moves(
     )
 
 
-def merge_segments(
-    moves: DataFrame, dimensions: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Add up ``moves`` over all of their ``dimensions`` except those to ``keep``."""
-    return moves.groupBy("report_month", *keep).agg(*sums(measures_of(moves, dimensions)))
-
-
 def moves_since(moves: DataFrame, dimensions: Sequence[str], month: date) -> DataFrame:
     """The moves of the same spells cut to ``month``: earlier level changes become its opening."""
     measures = {
@@ -84,10 +77,8 @@ def moves_since(moves: DataFrame, dimensions: Sequence[str], month: date) -> Dat
         else f"sum(if(report_month < DATE '{month}', 0, {name}))"
         for name in measures_of(moves, dimensions)
     }
-    return (
-        moves.groupBy(F.greatest("report_month", F.lit(month)).alias("report_month"), *dimensions)
-        .agg(*named(**measures))
-    )
+    opening_or_later = F.greatest("report_month", F.lit(month)).alias("report_month")
+    return moves.groupBy(opening_or_later, *dimensions).agg(*named(**measures))
 
 
 def monthly_totals(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
-from rosterlake.periods import ReportingCalendar
 
 
 def trailing(series: Sequence[str], length: int) -> WindowSpec:
@@ -24,23 +23,20 @@ def change(column: str, series: Sequence[str], period: str) -> Column:
     return F.col(column) - previous(column, series, period)
 
 
-def carry_forward(cells: DataFrame, months: int, calendar: ReportingCalendar) -> DataFrame:
-    """Repeat each row in every calendar month whose trailing span of ``months`` holds it.
+def carry_forward(cells: DataFrame, months: int) -> DataFrame:
+    """Repeat each row in every month whose trailing span of ``months`` holds it.
 
-    ``months_ago`` tells how far the row's own month lies before its new ``report_month``.
+    ``months_ago`` tells how far the row's own month lies before its new ``report_month``. A row
+    without a month stays as it is.
     """
-    return (
-        cells.withColumn("months_ago", F.expr(f"explode(sequence(0, {months - 1}))"))
-        .withColumn("report_month", F.add_months("report_month", "months_ago"))
-        .where(calendar.covers())
+    offsets = F.expr(f"explode(sequence(0, if(report_month IS NULL, 0, {months - 1})))")
+    return cells.withColumn("months_ago", offsets).withColumn(
+        "report_month", F.add_months("report_month", "months_ago")
     )
 
 
 def sparse_trailing_sums(
-    cells: DataFrame,
-    series: Sequence[str],
-    totals: Mapping[str, tuple[str, int]],
-    calendar: ReportingCalendar,
+    cells: DataFrame, series: Sequence[str], totals: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
     """Trailing sums for series that are empty in most months.
 
@@ -49,11 +45,6 @@ def sparse_trailing_sums(
     """
     longest = max(months for _, months in totals.values())
     measures = {
-        name: f"sum(if(months_ago < {months}, {column}, 0))"
-        for name, (column, months) in totals.items()
+        name: f"sum(if(months_ago < {months}, {column}, 0))" for name, (column, months) in totals.items()
     }
-    return (
-        carry_forward(cells, longest, calendar)
-        .groupBy("report_month", *series)
-        .agg(*named(**measures))
-    )
+    return carry_forward(cells, longest).groupBy("report_month", *series).agg(*named(**measures))

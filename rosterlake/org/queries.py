@@ -10,7 +10,8 @@ from rosterlake.org import reporting_lines
 def monthly_direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's direct reports month by month, counted from the reporting lines of the time."""
     models = Models.open(spark, data_dir)
-    return reporting_lines.monthly_direct_reports(job_states(models.people, models.job_events, models.calendar))
+    states = job_states(models.people, models.job_events, models.calendar)
+    return reporting_lines.monthly_direct_reports(states)
 
 
 def org_total_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,11 @@ def org_total_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_lines.total_reports(Models.open(spark, data_dir).latest_employee_snapshot)
 
 
+def report_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active employees whose hand-kept report counts disagree with the reporting lines."""
+    return reporting_lines.count_audit(Models.open(spark, data_dir).latest_employee_snapshot)
+
+
 def org_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's depth, and whether their reporting line breaks off or runs in a loop."""
     return reporting_lines.chain_audit(Models.open(spark, data_dir).latest_employee_snapshot)

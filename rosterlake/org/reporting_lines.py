@@ -7,14 +7,15 @@ from rosterlake.functions.columns import Expression, named, rows_of
 from rosterlake.functions.dates import month_boundaries
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.hierarchy import totals_below, trace_lines
+from rosterlake.operators.relational import skewed_join
 from rosterlake.periods import ReportingCalendar
 
 
-def _links(employees: DataFrame, **measures: Expression) -> DataFrame:
-    """Each employee as a node with ``measures``; their parent is their manager, if that is known."""
-    nodes = materialize(employees.select(*named(node="employee_id", manager_id="manager_id", **measures)))
+def _links(employees: DataFrame, **columns: Expression) -> DataFrame:
+    """Each employee as a node with ``columns``; their parent is their manager, if that is known."""
+    nodes = materialize(employees.select(*named(node="employee_id", manager_id="manager_id", **columns)))
     managers = nodes.selectExpr("node AS manager_id", "node AS parent")
-    return materialize(nodes.join(managers, "manager_id", "left"))
+    return materialize(skewed_join(nodes, managers, "manager_id"))
 
 
 def monthly_direct_reports(job_states: DataFrame) -> DataFrame:
@@ -29,7 +30,12 @@ def monthly_direct_reports(job_states: DataFrame) -> DataFrame:
         "reports": "0",
         "has_rank": "left(job_level, 1) IN ('M', 'E')",
     }
-    vote = {"employee_id": "nullif(manager_id, employee_id)", "is_own": "false", "reports": "1", "has_rank": "false"}
+    vote = {
+        "employee_id": "nullif(manager_id, employee_id)",
+        "is_own": "false",
+        "reports": "1",
+        "has_rank": "false",
+    }
     return (
         job_states.select("report_month", rows_of(own, vote))
         .groupBy("employee_id", "report_month")
@@ -62,22 +68,45 @@ def total_reports(employees: DataFrame) -> DataFrame:
     )
 
 
+def count_audit(employees: DataFrame) -> DataFrame:
+    """Active employees whose hand-kept report counts, which span of control rests on, are wrong.
+
+    Only active people count as reports, but a line still runs through a manager who has left.
+    """
+    links = _links(
+        employees,
+        active="bigint(employment_status <=> 'Active')",
+        kept_direct_reports="no_direct_reports",
+        kept_indirect_reports="no_indirect_reports",
+    )
+    teams = links.where("parent != node AND active = 1").groupBy(F.col("parent").alias("node")).count()
+    return (
+        links.where("active = 1")
+        .join(totals_below(links, ["active"]).selectExpr("node", "active AS below"), "node")
+        .join(teams, "node", "left")
+        .selectExpr(
+            "node AS employee_id",
+            "kept_direct_reports",
+            "coalesce(count, 0) AS direct_reports",
+            "kept_indirect_reports",
+            "below - coalesce(count, 0) AS indirect_reports",
+        )
+        .where("NOT (kept_direct_reports <=> direct_reports AND kept_indirect_reports <=> indirect_reports)")
+    )
+
+
 def chain_audit(employees: DataFrame) -> DataFrame:
     """Where each reporting line ends: at the top, at an unknown manager, or in a loop."""
     links = _links(employees)
     ends = links.where("parent IS NULL").selectExpr(
         "node AS last_node", "if(manager_id IS NULL, 'top', 'orphan') AS chain_end"
     )
-    return (
-        trace_lines(links)
-        .join(ends, "last_node", "left")
-        .selectExpr(
-            "node AS employee_id",
-            "depth",
-            "last_node AS last_id",
-            "if(is_endless, 'loop', chain_end) AS chain_end",
-            "on_loop AS in_loop",
-        )
+    return skewed_join(trace_lines(links), ends, "last_node").selectExpr(
+        "node AS employee_id",
+        "depth",
+        "last_node AS last_id",
+        "if(is_endless, 'loop', chain_end) AS chain_end",
+        "on_loop AS in_loop",
     )
 
 
@@ -90,7 +119,9 @@ def leader_attrition(spells: DataFrame, calendar: ReportingCalendar) -> DataFram
     start, end = f"DATE '{year.first_month}'", f"DATE '{year.last_month}'"
     counts = f"is_full_time AND first_month <= {end}"
     left = f"{counts} AND last_month BETWEEN {start} AND {end} AND NOT is_excluded_termination"
-    active_span = month_boundaries(f"greatest(first_month, {start})", f"least(add_months(last_month, -1), {end})")
+    active_span = month_boundaries(
+        f"greatest(first_month, {start})", f"least(add_months(last_month, -1), {end})"
+    )
     measures = {
         "headcount": f"if({counts} AND coalesce(last_month > {end}, true), 1L, 0L)",
         "active_months": F.greatest(F.when(F.expr(counts), active_span + 1), F.lit(0)),

@@ -15,15 +15,16 @@ from rosterlake.sources.store import TableStore
 
 # Hashing needs no pass over the data to learn categories, and takes null and unseen values.
 _HASHED_FEATURES = 4096
+# A light ridge penalty keeps the fit unique where categories overlap, and quick to converge.
+_PENALTY = 0.02
 # Sums of doubles depend on task order in their last digits; scores are cut well above that.
 _SCORE_DECIMALS = 6
 
 
-def train(store: TableStore, name: str, examples: DataFrame, features: Sequence[str], penalty: float) -> None:
+def train(store: TableStore, name: str, examples: DataFrame, features: Sequence[str]) -> None:
     """Fit the boolean ``label`` of ``examples``, and make that the store's model ``name``.
 
-    Text and boolean features are categories; numeric ones should be of the order of one. The ridge
-    ``penalty`` is absolute, so it tames rare categories and fades as the data grows.
+    Text and boolean features are categories. A null number counts as zero.
     """
     # One featureless example of each outcome keeps the fit defined however little history there is.
     prior = store.spark.range(2, numPartitions=1).selectExpr("id = 1 AS label")
@@ -31,7 +32,7 @@ def train(store: TableStore, name: str, examples: DataFrame, features: Sequence[
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-            LogisticRegression(regParam=penalty / training.count(), standardization=False),
+            LogisticRegression(regParam=_PENALTY),
         ]
     )
     with store.transaction() as tables:

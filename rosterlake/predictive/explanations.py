@@ -39,7 +39,8 @@ def adjusted_pay_gap(paid_staff: DataFrame, calendar: ReportingCalendar) -> Data
         )
     )
     coefficients = fit_ridge(observations, list(term_means(observations)), PAY_PENALTY)
-    base_mean = observations.where(F.col("gender") == BASE_GENDER).agg(F.avg("target")).scalar()
+    is_base = F.col("gender") == BASE_GENDER
+    base_mean = observations.where(is_base).agg(F.avg("target")).scalar()
     return (
         observations.groupBy("gender")
         .agg(*named(employees="count(*)", mean="avg(target)"))
@@ -47,7 +48,7 @@ def adjusted_pay_gap(paid_staff: DataFrame, calendar: ReportingCalendar) -> Data
             "gender",
             "employees",
             *named(
-                raw_pay_ratio=F.when(F.col("gender") == BASE_GENDER, 1.0).otherwise(F.exp(F.col("mean") - base_mean)),
+                raw_pay_ratio=F.when(is_base, 1.0).otherwise(F.exp(F.col("mean") - base_mean)),
                 adjusted_pay_ratio=F.exp(term_value("'gender=' || gender", coefficients)),
             ),
         )

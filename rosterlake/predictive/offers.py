@@ -21,7 +21,6 @@ _WAITS = {
     "requisition_age": ("requisition_fill_start_date", "offer_extended_date", 30),
 }
 _BINS = 5
-_PENALTY = 2.0
 
 FEATURES = ["origin", "application_channel", *_WAITS]
 
@@ -48,7 +47,7 @@ def offers(applications: DataFrame) -> DataFrame:
 
 def train(decided_offers: DataFrame, store: TableStore) -> None:
     """Fit and store the model on offers whose outcome is known."""
-    classifier.train(store, MODEL, decided_offers.withColumnRenamed("accepted", "label"), FEATURES, _PENALTY)
+    classifier.train(store, MODEL, decided_offers.withColumnRenamed("accepted", "label"), FEATURES)
 
 
 def score(new_offers: DataFrame, store: TableStore) -> DataFrame:

@@ -38,13 +38,15 @@ def offer_acceptance_model(
     made = offers.offers(Models.open(spark, data_dir).applications)
     is_new = F.col("offer_date") >= score_from
     offers.train(made.where(~is_new), store)
-    return offers.score(made.where(is_new), store).select("candidate_id", "offer_date", "probability", "accepted")
+    scored = offers.score(made.where(is_new), store)
+    return scored.select("candidate_id", "offer_date", "probability", "accepted")
 
 
 def pay_equity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender pay gap that remains after allowing for level, department, pay zone and tenure."""
     models = Models.open(spark, data_dir)
-    return explanations.adjusted_pay_gap(employees.with_pay(models.current_staff, models.title_bands), models.calendar)
+    paid_staff = employees.with_pay(models.current_staff, models.title_bands)
+    return explanations.adjusted_pay_gap(paid_staff, models.calendar)
 
 
 def engagement_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +58,5 @@ def headcount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's headcount twelve months ahead, with a back-test on the last year."""
     models = Models.open(spark, data_dir)
     now = models.calendar.last_month
-    return forecast.forecast(forecast.department_flows(models.people, models.calendar), [shift_month(now, -12), now])
+    flows = forecast.department_flows(models.people, models.calendar)
+    return forecast.forecast(flows, [shift_month(now, -forecast.HORIZON_MONTHS), now])

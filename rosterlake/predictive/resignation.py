@@ -26,9 +26,8 @@ MODEL = "attrition_risk_model"
 FEATURES = """pay_position rating department level_group tenure_bucket employment_type
     critical_talent recent_promotion""".split()
 
-_PENALTY = 20.0
-# Pay position is measured in tenths of the band's midpoint, up to this many either way.
-_PAY_POSITION_LIMIT = 3
+# Pay further than this from the band's midpoint says no more about someone than pay at this limit.
+_PAY_POSITION_LIMIT = 0.3
 
 
 def _with_features(snapshots: DataFrame, known: Models) -> DataFrame:
@@ -47,7 +46,7 @@ def _with_features(snapshots: DataFrame, known: Models) -> DataFrame:
         .join(rating_timelines(known.ratings, known.calendar), "employee_id", "left")
         .join(promotions, "employee_id", "left")
     )
-    pay_position = F.expr(f"greatest(least((compa_ratio - 1) * 10, {_PAY_POSITION_LIMIT}), -{_PAY_POSITION_LIMIT})")
+    pay_position = F.expr(f"greatest(least(compa_ratio - 1, {_PAY_POSITION_LIMIT}), -{_PAY_POSITION_LIMIT})")
     last_promoted = in_force("promotions", "report_date")["effective_date"]
     return histories.select(
         "employee_id",
@@ -84,11 +83,13 @@ def train(known: Models, as_of: date, store: TableStore) -> None:
     )
     staff = corrected_exports(anniversaries).where("employment_status = 'Active'")
     examples = with_outcome(_with_features(staff, known), known.latest_employee_snapshot, "label")
-    classifier.train(store, MODEL, examples, FEATURES, _PENALTY)
+    classifier.train(store, MODEL, examples, FEATURES)
 
 
 def score(known: Models, as_of: date, store: TableStore) -> DataFrame:
     """The ``risk`` of everyone whose latest record is an active one from the export of ``as_of``."""
-    staff = known.latest_employee_snapshot.where(f"report_date = DATE '{as_of}' AND employment_status = 'Active'")
+    staff = known.latest_employee_snapshot.where(
+        f"report_date = DATE '{as_of}' AND employment_status = 'Active'"
+    )
     scored = classifier.score(store, MODEL, _with_features(staff, known), "risk")
     return scored.select("employee_id", "report_date", "risk")

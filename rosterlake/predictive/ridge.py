@@ -10,14 +10,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import Expression, lookup
+from rosterlake.functions.columns import Expression, as_column
 
 MAX_TERMS = 2000
 
 
 def term_value(term: Expression, values: Mapping[str, float]) -> Column:
-    """The number that ``values`` has for a term, or null; ``values`` may be empty."""
-    return lookup(term, values) if values else F.lit(None).cast("double")
+    """The number that ``values`` has for a term, or null."""
+    entries = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return F.try_element_at(entries.cast("map<string, double>"), as_column(term))
 
 
 def term_means(observations: DataFrame) -> dict[str, float]:
@@ -40,7 +41,7 @@ def fit_ridge(observations: DataFrame, terms: list[str], penalty: float) -> dict
     intercept, target = len(terms), len(terms) + 1
     places = {term: place for place, term in enumerate(terms)}
     row = F.map_concat(
-        F.transform_keys("terms", lambda term, _: lookup(term, places)),
+        F.transform_keys("terms", lambda term, _: term_value(term, places).cast("int")),
         F.expr(f"map({intercept}, 1d, {target}, target)"),
     )
     products = (

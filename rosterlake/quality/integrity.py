@@ -1,6 +1,7 @@
 """Integrity of the sources: their grain, their links to one another, and control totals."""
 
 from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ GRAINS = {
     "stage_comp_bands": ("job_title",),
     "stage_job_history": ("employee_id", "effective_date", "change_type"),
 }
+_KEY_PARTS = ("key_1", "key_2", "key_3")
 
 
 def duplicate_keys(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -27,16 +29,14 @@ def duplicate_keys(staged: Mapping[str, DataFrame]) -> DataFrame:
 
     def repeated(name: str) -> DataFrame:
         keys = GRAINS[name]
+        parts = [f"string({key}) AS {part}" for part, key in zip_longest(_KEY_PARTS, keys, fillvalue="NULL")]
         return (
             staged[name]
             .groupBy(*keys)
             .count()
-            .where(" AND ".join(["count > 1", *(f"{key} IS NOT NULL" for key in keys)]))
-            .selectExpr(
-                f"'{name}' AS model_name",
-                *(f"string({key}) AS key_{place}" for place, key in enumerate([*keys, "NULL", "NULL"][:3], 1)),
-                "count AS row_count",
-            )
+            .where("count > 1")
+            .dropna()
+            .selectExpr(f"'{name}' AS model_name", *parts, "count AS row_count")
         )
 
     return union_all(map(repeated, staged))
@@ -69,16 +69,17 @@ def orphans(raw: RawTables, latest_snapshots: DataFrame) -> DataFrame:
 
 def band_violations(current_pay: DataFrame) -> DataFrame:
     """The employees whose salary lies outside their band, or can't be checked against one."""
-    return current_pay.drop("comp_band_mid", "compa_ratio").selectExpr(
-        "*",
-        """CASE WHEN salary IS NULL THEN 'no_salary'
-                WHEN comp_band_min IS NULL OR comp_band_max IS NULL THEN 'no_band'
-                WHEN salary < comp_band_min THEN 'below_min'
-                WHEN salary > comp_band_max THEN 'above_max' END AS problem""",
-    ).where("problem IS NOT NULL").selectExpr(
-        "*",
-        """CASE problem WHEN 'below_min' THEN comp_band_min - salary
-                        WHEN 'above_max' THEN salary - comp_band_max END AS distance""",
+    problem = """CASE WHEN salary IS NULL THEN 'no_salary'
+                      WHEN comp_band_min IS NULL OR comp_band_max IS NULL THEN 'no_band'
+                      WHEN salary < comp_band_min THEN 'below_min'
+                      WHEN salary > comp_band_max THEN 'above_max' END"""
+    distance = """CASE problem WHEN 'below_min' THEN comp_band_min - salary
+                               WHEN 'above_max' THEN salary - comp_band_max END"""
+    return (
+        current_pay.drop("comp_band_mid", "compa_ratio")
+        .withColumn("problem", F.expr(problem))
+        .where("problem IS NOT NULL")
+        .withColumn("distance", F.expr(distance))
     )
 
 

@@ -1,15 +1,15 @@
 """Monitors of the feeds: whether they still arrive, whether they drift, and what can't be read."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of
 from rosterlake.functions.parsing import parse_date, parse_money, parse_rating
 from rosterlake.models.staging import BAND_AMOUNTS, IS_OFFICIAL_RATING
 from rosterlake.operators.execution import materialize
-from rosterlake.operators.relational import union_all
+from rosterlake.operators.relational import union_all, with_every_value
 from rosterlake.operators.windows import previous
 from rosterlake.sources.raw import RawTables
 from rosterlake.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
@@ -20,10 +20,8 @@ FEEDS = [name for name, schema in RAW_SCHEMAS.items() if "loaded_at" in schema.n
 def freshness(raw: RawTables, max_age_days: int) -> DataFrame:
     """How much each feed has loaded and when. Age is measured against the newest load of any feed."""
     loads = [raw[name].selectExpr(f"'{name}' AS table_name", "date(loaded_at) AS day") for name in FEEDS]
-    # A row without a day keeps an empty feed in the report.
-    every_feed = raw.spark.range(1).select(F.explode(F.lit(FEEDS)).alias("table_name"))
     feeds = (
-        union_all([*loads, every_feed])
+        with_every_value(union_all(loads), "table_name", FEEDS)
         .groupBy("table_name", "day")
         .agg(F.count("day").alias("rows"))
         .withColumn("gap", F.datediff("day", previous("day", ["table_name"], "day")))
@@ -61,13 +59,11 @@ def snapshot_drift(exports: DataFrame) -> DataFrame:
         .groupBy("report_date", "department", "is_active", "last_seen", "was_active")
         .count()
     )
-    sizes = (
-        counts.groupBy("report_date")
-        .agg(*named(people="sum(count)", active="sum(if(is_active, count, 0))"))
-        .withColumns(
-            {f"prior_{name}": previous(name, [], "report_date") for name in ("report_date", "people", "active")}
-        )
+    totals = counts.groupBy("report_date").agg(
+        *named(people="sum(count)", active="sum(if(is_active, count, 0))")
     )
+    prior = {f"prior_{name}": previous(name, [], "report_date") for name in totals.columns}
+    sizes = totals.withColumns(prior)
     stayed = "last_seen = prior_report_date"
     departments = (
         counts.join(sizes, "report_date")
@@ -110,23 +106,27 @@ def _value_counts(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFr
 
 def unreadable_values(raw: RawTables) -> DataFrame:
     """The dates, amounts and scores that staging turns into null, so source owners can fix them."""
-
-    def checked(table: str, rows: DataFrame, columns: Sequence[str], parse: Callable[[str], Column]) -> DataFrame:
-        return _value_counts(table, rows, columns).withColumn("is_readable", parse("raw_value").isNotNull())
-
-    dates = [
-        checked(table, raw[table], columns, parse_date)
+    checks = [
+        (table, raw[table], dates, parse_date)
         for table in SOURCE_TABLES
-        if (columns := [name for name in RAW_SCHEMAS[table].names if name.endswith("_date")])
+        if (dates := [name for name in RAW_SCHEMAS[table].names if name.endswith("_date")])
     ]
-    amounts = checked("raw_comp_bands", raw["raw_comp_bands"], BAND_AMOUNTS, parse_money)
-    scores = checked("raw_performance", raw["raw_performance"].where(IS_OFFICIAL_RATING), ["score"], parse_rating)
-    values = materialize(union_all([*dates, amounts, scores]).where("raw_value IS NOT NULL"))
-    totals = values.groupBy("table_name", "column_name").agg(*named(checked_rows="sum(row_count)"))
+    checks += [
+        ("raw_comp_bands", raw["raw_comp_bands"], BAND_AMOUNTS, parse_money),
+        ("raw_performance", raw["raw_performance"].where(IS_OFFICIAL_RATING), ["score"], parse_rating),
+    ]
+    values = materialize(
+        union_all(
+            _value_counts(table, rows, columns).withColumn("is_readable", parse("raw_value").isNotNull())
+            for table, rows, columns, parse in checks
+        ).where("raw_value IS NOT NULL")
+    )
+    column = ["table_name", "column_name"]
+    totals = values.groupBy(*column).agg(*named(checked_rows="sum(row_count)"))
     return (
         values.where("NOT is_readable")
-        .join(totals, ["table_name", "column_name"])
-        .selectExpr("table_name", "column_name", "raw_value", "row_count", "row_count / checked_rows AS share")
+        .join(totals, column)
+        .selectExpr(*column, "raw_value", "row_count", "row_count / checked_rows AS share")
     )
 
 
@@ -134,18 +134,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and characters, to prove that a load lost nothing."""
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        # A row that counts for nothing keeps the columns of an empty table in the report.
-        every_column = rows.sparkSession.range(1).select(
-            *named(table_name=F.lit(table), column_name=F.explode(F.lit(rows.columns)), row_count="0L")
-        )
         is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
         return (
-            union_all([_value_counts(table, rows, rows.columns), every_column])
-            .groupBy("table_name", "column_name")
+            with_every_value(_value_counts(table, rows, rows.columns), "column_name", rows.columns)
+            .groupBy(F.lit(table).alias("table_name"), "column_name")
             .agg(
                 *named(
-                    row_count="sum(row_count)",
-                    null_count="sum(if(raw_value IS NULL, row_count, 0))",
+                    row_count="coalesce(sum(row_count), 0)",
+                    null_count="coalesce(sum(row_count) FILTER (WHERE raw_value IS NULL), 0)",
                     distinct_count="count(raw_value)",
                     total_chars=F.when(is_text, F.expr("coalesce(sum(length(raw_value) * row_count), 0)")),
                 )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.history.versions import corrected_exports
 from rosterlake.models import employees, roster
-from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
+from rosterlake.models.catalog import Models
 from rosterlake.operators.relational import union_all
 from rosterlake.quality import integrity, monitoring, reconciliation
-from rosterlake.quality.rules import run_rules
+from rosterlake.quality.rules import failing_values, run_rules
 from rosterlake.sources.raw import RawTables
 
 
@@ -17,14 +17,21 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the tests that ``quality_rules`` declares for the staged sources."""
     models = Models.open(spark, data_dir)
     rules = models.raw["quality_rules"].where("layer_name = 'staging'")
-    return run_rules(rules, STAGING, partial(getattr, models))
+    return run_rules(rules, partial(getattr, models))
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the tests that ``quality_rules`` declares for intermediate models and marts."""
     models = Models.open(spark, data_dir, shared=True)
     rules = models.raw["quality_rules"].where("layer_name != 'staging'")
-    return run_rules(rules, [*INTERMEDIATE, *MARTS], partial(getattr, models))
+    return run_rules(rules, partial(getattr, models))
+
+
+def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values behind each failed staging test, so that a source's owner knows what to fix."""
+    models = Models.open(spark, data_dir)
+    rules = models.raw["quality_rules"].where("layer_name = 'staging'")
+    return failing_values(rules, partial(getattr, models))
 
 
 def grain_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterlake.functions.dates import month_boundaries
 from rosterlake.functions.pay import PLAUSIBLE_COMPA_RATIOS
 from rosterlake.models import recruiting
 from rosterlake.models.attrition import SEGMENT_RATE_SPANS
-from rosterlake.operators.relational import null_safe_join, union_all
+from rosterlake.operators.relational import null_safe_join, union_all, with_every_value
 from rosterlake.operators.scaffold import fill_months
 from rosterlake.periods import ReportingCalendar
 
@@ -50,10 +50,12 @@ def reconcile(models: Mapping[str, DataFrame], calendar: ReportingCalendar) -> D
         for model, checks in totals.items()
     )
     paired = monthly.groupBy("report_month", "check_name").agg(*sums(sides))
+    check_names = [check for checks in _MART_TOTALS.values() for check in checks]
     return (
-        fill_months(paired, ["check_name"], calendar)
+        fill_months(with_every_value(paired, "check_name", check_names), ["check_name"], calendar)
         .fillna(0)
-        .selectExpr("*", "mart_total - source_total AS difference", "mart_total = source_total AS is_balanced")
+        .withColumn("difference", F.expr("mart_total - source_total"))
+        .withColumn("is_balanced", F.expr("difference = 0"))
     )
 
 
@@ -101,8 +103,9 @@ def metric_bounds(attrition_mart: DataFrame, roster: DataFrame, calendar: Report
         ]
     )
     months_seen = month_boundaries(F.lit(calendar.first_month), "report_month") + 1
+    metrics = [*SEGMENT_RATE_SPANS, "compa_ratio"]
     return (
-        fill_months(tallied, ["metric"], calendar)
+        fill_months(with_every_value(tallied, "metric", metrics), ["metric"], calendar)
         .fillna(0, ["checked_rows", "null_rows", "too_low", "too_high"])
         .withColumn("is_short_span", (months_seen < lookup("metric", SEGMENT_RATE_SPANS)).eqNullSafe(True))
     )

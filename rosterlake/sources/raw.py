@@ -5,9 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.filesystem import FileSystem
 from rosterlake.operators.execution import concurrently
 from rosterlake.sources.schemas import RAW_SCHEMAS, check_schema
-from rosterlake.sources.store import TableStore
+from rosterlake.sources.store import PARQUET, PARQUET_BY_MONTH, TableStore
+
+# With less HR data than this, a folder per month would only make many tiny files.
+_PARTITION_FROM_BYTES = 2 * 2**30
 
 
 def parquet_path(folder: str, table: str) -> str:
@@ -15,6 +19,12 @@ def parquet_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def store_for(spark: SparkSession, data_dir: str, output: str | None) -> TableStore:
+    """The store at ``output`` for tables made from ``data_dir``, partitioned by month if that is large."""
+    hr_bytes = FileSystem(spark, data_dir).size(parquet_path(data_dir, "raw_employees"))
+    return TableStore(spark, output, PARQUET_BY_MONTH if hr_bytes >= _PARTITION_FROM_BYTES else PARQUET)
+
+
 class RawTables:
     """Raw tables by name. A table is opened only when a job asks for it."""
 

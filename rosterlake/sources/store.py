@@ -25,6 +25,8 @@ from rosterlake.operators.relational import null_safe_join, union_all
 # A table with more patches than this is written afresh, which keeps reading it cheap.
 MAX_PATCHES = 8
 
+_PART_PATTERN = "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
+
 
 class FileFormat(NamedTuple):
     """How one folder of rows is written and read."""
@@ -38,7 +40,11 @@ def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def _write_parquet_by_month(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder, partitionBy=[name for name in rows.columns if name == "report_month"])
+    if "report_month" in rows.columns:
+        # Rebalancing gives each month files of a good size, and splits the large months.
+        rows.hint("rebalance", "report_month").write.parquet(folder, partitionBy="report_month")
+    else:
+        rows.write.parquet(folder)
 
 
 PARQUET = FileFormat(lambda rows, folder: rows.write.parquet(folder), _read_parquet)
@@ -55,7 +61,7 @@ class Tables:
 
     @property
     def notes(self) -> dict:
-        """What jobs recorded beside their tables, such as the last batch that they applied."""
+        """What jobs recorded beside their tables, such as the months that these cover."""
         return self.manifest["notes"]
 
     def __iter__(self) -> Iterator[str]:
@@ -71,6 +77,10 @@ class Tables:
         parts = self.manifest["tables"][name]["folders"]
         return [f"{self._store.root}/{name}/{part}" for part in parts]
 
+    def version(self, name: str) -> str | None:
+        """A token that changes with every write to a table; None if there is no such table."""
+        return self.manifest["tables"][name]["folders"][-1] if name in self else None
+
     def artifact(self, name: str) -> str:
         """The folder of something other than a table, such as a fitted model."""
         if name not in self.manifest["artifacts"]:
@@ -188,11 +198,16 @@ class TableStore:
         self._files.create_text(manifest, json.dumps(tables.manifest))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current tables don't need: replaced ones and those of stopped jobs."""
+        """Folders that the current tables don't need: replaced ones and those of stopped jobs.
+
+        A running job's folders look the same, so ask only while none runs.
+        """
         tables = self.current()
-        return [
-            folder
-            for name in tables
-            for part in self._files.names(f"{self.root}/{name}/*")
-            if (folder := f"{self.root}/{name}/{part}") not in tables.folders(name)
+        needed = {folder for name in tables for folder in tables.folders(name)}
+        needed |= {tables.artifact(name) for name in tables.manifest["artifacts"]}
+        written = [
+            f"{self.root}/{name}/{part}"
+            for name in self._files.names(f"{self.root}/[!_]*")
+            for part in self._files.names(f"{self.root}/{name}/{_PART_PATTERN}")
         ]
+        return [folder for folder in written if folder not in needed]

@@ -1,17 +1,17 @@
 """The live tables. Each function takes a raw stream and returns a writer, ready to be started."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake.functions.columns import named
 from rosterlake.incremental.candidate_merge import STATE_ORDER, exported_states
-from rosterlake.incremental.state import advance_calendar, merge_latest, merge_totals
+from rosterlake.incremental.state import merge_latest, merge_totals
 from rosterlake.models import attrition, employees, engagement, funnel, roster, staging
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.sources import change_files
+from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore, Transaction
-from rosterlake.streaming.runner import into_store
+from rosterlake.streaming.runner import FILES_PER_BATCH, into_store, read_stream
 
 CURRENT_EMPLOYEES = "live_employees"
 ATTRITION_TREND = "live_attrition_trend"
@@ -19,9 +19,21 @@ THEME_SCORES = "live_theme_scores"
 CANDIDATE_FUNNEL = "live_candidate_funnel"
 JOB_CHANGE_COUNTS = "live_job_change_counts"
 
+# The raw table that feeds each live table.
+SOURCES = {
+    CURRENT_EMPLOYEES: "raw_employees",
+    ATTRITION_TREND: "raw_employees",
+    THEME_SCORES: "raw_ees_responses",
+    CANDIDATE_FUNNEL: "raw_ats_lines",
+    JOB_CHANGE_COUNTS: "raw_job_history",
+}
+
 # An event is backdated if it was first loaded more than this long after it took effect.
 BACKDATED_DAYS = 30
 
+_TREND_SPELL_COLUMNS = """employee_id department first_month last_month is_full_time termination_type
+    is_excluded_termination""".split()
+
 
 def current_employees(raw_employees: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep each employee's latest HR record. Late and repeated rows never overwrite newer ones."""
@@ -36,24 +48,24 @@ def current_employees(raw_employees: DataFrame, store: TableStore) -> DataStream
 def attrition_trend(
     raw_employees: DataFrame, store: TableStore, calendar: ReportingCalendar = DEFAULT_CALENDAR
 ) -> DataStreamWriter:
-    """Keep department attrition current; a late termination or a transfer restates past months."""
-    order, by_department = employees.SNAPSHOT_ORDER, ["department"]
+    """Keep department attrition current; a late termination or a transfer restates past months.
+
+    A restarted stream may be given a calendar that ends later, but not one that starts elsewhere.
+    """
+    order, since = employees.SNAPSHOT_ORDER, calendar.first_month
     snapshots = staging.snapshots(raw_employees).where("employee_id IS NOT NULL")
-    spells = roster.employment_spells(snapshots, calendar.first_month, keep=order).select(
-        *"employee_id department first_month last_month".split(),
-        *"is_full_time termination_type is_excluded_termination".split(),
-        *order,
-    )
+    spells = roster.employment_spells(snapshots, since, keep=order).select(*_TREND_SPELL_COLUMNS, *order)
+
+    def moves_of(rows: DataFrame) -> DataFrame:
+        return attrition.benchmark_moves(rows.where("first_month IS NOT NULL"), ["department"])
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        advance_calendar(tables, ATTRITION_TREND, calendar)
+        if tables.notes.setdefault(ATTRITION_TREND, str(since)) != str(since):
+            raise ValueError(f"{ATTRITION_TREND} starts in {tables.notes[ATTRITION_TREND]}, not in {since}")
         changes = merge_latest(tables, f"{ATTRITION_TREND}__spells", ["employee_id"], order, batch)
         moves = f"{ATTRITION_TREND}__moves"
-        added, withdrawn = (
-            attrition.benchmark_moves(rows.where("first_month IS NOT NULL"), by_department) for rows in changes
-        )
-        merge_totals(tables, moves, ["report_month", *by_department], added, withdrawn)
-        counts = attrition.monthly_counts(tables.read(moves), by_department, calendar)
+        merge_totals(tables, moves, ["report_month", "department"], *map(moves_of, changes))
+        counts = attrition.monthly_counts(tables.read(moves), ["department"], calendar)
         tables.replace(ATTRITION_TREND, attrition.department_trend(counts))
 
     return into_store(spells, store, ATTRITION_TREND, apply)
@@ -70,26 +82,34 @@ def theme_scores(raw_ees_responses: DataFrame, store: TableStore) -> DataStreamW
         .dropna(subset=[*question, "response_likert"])
     )
 
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(*named(**engagement.LIKERT_TOTALS))
+
     def apply(tables: Transaction, batch: DataFrame) -> None:
         changes = merge_latest(tables, f"{THEME_SCORES}__answers", question, order, batch)
         totals = f"{THEME_SCORES}__totals"
-        added, withdrawn = (rows.groupBy(*group).agg(*named(**engagement.LIKERT_TOTALS)) for rows in changes)
-        merge_totals(tables, totals, group, added, withdrawn)
+        merge_totals(tables, totals, group, *map(totals_of, changes))
         scores = engagement.theme_scores(tables.read(totals), group)
-        tables.replace(THEME_SCORES, scores.select(*group, "response_count", "theme_avg_score", "favorable_pct"))
+        columns = [*group, "response_count", "theme_avg_score", "favorable_pct"]
+        tables.replace(THEME_SCORES, scores.select(columns))
 
     return into_store(answers, store, THEME_SCORES, apply)
 
 
-def candidate_funnel(raw_ats_lines: DataFrame, store: TableStore, raw_offers_hires: DataFrame) -> DataStreamWriter:
+def candidate_funnel(
+    raw_ats_lines: DataFrame, store: TableStore, raw_offers_hires: DataFrame
+) -> DataStreamWriter:
     """Keep each requisition's funnel current, starting from a full export. Bad lines are quarantined."""
+    columns = ["candidate_id", "requisition_id", "furthest_stage_reached", "outcome", *STATE_ORDER]
 
-    def count_states(tables: Transaction, states: DataFrame) -> None:
-        states = states.select("candidate_id", "requisition_id", "furthest_stage_reached", "outcome", *STATE_ORDER)
-        changes = merge_latest(tables, f"{CANDIDATE_FUNNEL}__states", ["candidate_id"], STATE_ORDER, states)
+    def totals_of(rows: DataFrame) -> DataFrame:
         counts = named(**funnel.stage_counts(), total_undecided="count_if(outcome IS NULL)")
-        added, withdrawn = (rows.groupBy("requisition_id").agg(*counts) for rows in changes)
-        merge_totals(tables, CANDIDATE_FUNNEL, ["requisition_id"], added, withdrawn)
+        return rows.groupBy("requisition_id").agg(*counts)
+
+    def count_states(tables: Transaction, states: DataFrame) -> None:
+        name = f"{CANDIDATE_FUNNEL}__states"
+        changes = merge_latest(tables, name, ["candidate_id"], STATE_ORDER, states.select(columns))
+        merge_totals(tables, CANDIDATE_FUNNEL, ["requisition_id"], *map(totals_of, changes))
 
     def apply(tables: Transaction, lines: DataFrame) -> None:
         count_states(tables, change_files.change_records(lines))
@@ -103,13 +123,13 @@ def candidate_funnel(raw_ats_lines: DataFrame, store: TableStore, raw_offers_hir
 
 def job_change_counts(raw_job_history: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count job events by the month they take effect in, however late and often they are sent."""
-    event = ["employee_id", "effective_date", "change_type", "department"]
+    required = ["employee_id", "effective_date", "change_type"]
     group = ["effective_month", "change_type", "department"]
     events = (
         staging.job_events(raw_job_history)
-        .dropna(subset=event[:3])
+        .dropna(subset=required)
         .selectExpr(
-            *event[:3],
+            *required,
             "new_department AS department",
             "trunc(effective_date, 'month') AS effective_month",
             # Greatest for the copy that was loaded first, which is the one to keep.
@@ -117,10 +137,35 @@ def job_change_counts(raw_job_history: DataFrame, store: TableStore) -> DataStre
         )
     )
 
+    def totals_of(rows: DataFrame) -> DataFrame:
+        backdated = f"count_if(days_of_notice < -{BACKDATED_DAYS})"
+        return rows.groupBy(*group).agg(*named(event_count="count(*)", backdated_count=backdated))
+
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        changes = merge_latest(tables, f"{JOB_CHANGE_COUNTS}__events", event, ["days_of_notice"], batch)
-        counts = named(event_count="count(*)", backdated_count=f"count_if(days_of_notice < -{BACKDATED_DAYS})")
-        added, withdrawn = (rows.groupBy(*group).agg(*counts) for rows in changes)
-        merge_totals(tables, JOB_CHANGE_COUNTS, group, added, withdrawn)
+        name = f"{JOB_CHANGE_COUNTS}__events"
+        changes = merge_latest(tables, name, [*required, "department"], ["days_of_notice"], batch)
+        merge_totals(tables, JOB_CHANGE_COUNTS, group, *map(totals_of, changes))
 
     return into_store(events, store, JOB_CHANGE_COUNTS, apply)
+
+
+def open_writer(
+    table: str,
+    data_dir: str,
+    store: TableStore,
+    calendar: ReportingCalendar = DEFAULT_CALENDAR,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataStreamWriter:
+    """The writer of the live table named ``table``, fed by the raw Parquet files in ``data_dir``."""
+    stream = read_stream(store.spark, data_dir, SOURCES[table], files_per_batch)
+    if table == ATTRITION_TREND:
+        return attrition_trend(stream, store, calendar)
+    if table == CANDIDATE_FUNNEL:
+        exported = RawTables.from_parquet(store.spark, data_dir)["raw_offers_hires"]
+        return candidate_funnel(stream, store, exported)
+    others = {
+        CURRENT_EMPLOYEES: current_employees,
+        THEME_SCORES: theme_scores,
+        JOB_CHANGE_COUNTS: job_change_counts,
+    }
+    return others[table](stream, store)

@@ -5,43 +5,37 @@ With an ``output`` that was used before, only the files that have arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
 from rosterlake.streaming import live_tables
-from rosterlake.streaming.runner import drain, read_stream
+from rosterlake.streaming.runner import drain
+
+
+def _drained(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
+    store = TableStore(spark, output)
+    drain(live_tables.open_writer(table, data_dir, store))
+    return store.read(table)
 
 
 def stream_employee_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current-employee table, kept up to date as HR exports arrive."""
-    store = TableStore(spark, output)
-    drain(live_tables.current_employees(read_stream(spark, data_dir, "raw_employees"), store))
-    return store.read(live_tables.CURRENT_EMPLOYEES).drop("loaded_at")
+    return _drained(spark, data_dir, output, live_tables.CURRENT_EMPLOYEES).drop("loaded_at")
 
 
 def stream_attrition_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Department attrition, restated as late terminations and transfers arrive."""
-    store = TableStore(spark, output)
-    drain(live_tables.attrition_trend(read_stream(spark, data_dir, "raw_employees"), store))
-    return store.read(live_tables.ATTRITION_TREND)
+    return _drained(spark, data_dir, output, live_tables.ATTRITION_TREND)
 
 
 def stream_survey_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live theme scores, in which only each respondent's last answer to a question counts."""
-    store = TableStore(spark, output)
-    drain(live_tables.theme_scores(read_stream(spark, data_dir, "raw_ees_responses"), store))
-    return store.read(live_tables.THEME_SCORES)
+    return _drained(spark, data_dir, output, live_tables.THEME_SCORES)
 
 
 def stream_candidate_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each requisition's funnel counts, kept live as the applicant system's change files arrive."""
-    store = TableStore(spark, output)
-    exported = RawTables.from_parquet(spark, data_dir)["raw_offers_hires"]
-    drain(live_tables.candidate_funnel(read_stream(spark, data_dir, "raw_ats_lines"), store, exported))
-    return store.read(live_tables.CANDIDATE_FUNNEL)
+    return _drained(spark, data_dir, output, live_tables.CANDIDATE_FUNNEL)
 
 
 def stream_job_change_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Job events by the month they take effect in, as backdated and repeated events arrive."""
-    store = TableStore(spark, output)
-    drain(live_tables.job_change_counts(read_stream(spark, data_dir, "raw_job_history"), store))
-    return store.read(live_tables.JOB_CHANGE_COUNTS)
+    return _drained(spark, data_dir, output, live_tables.JOB_CHANGE_COUNTS)

@@ -12,6 +12,9 @@ from rosterlake.sources.store import TableStore, Transaction
 # A backlog is worked off in steps of this many files, each of which is saved as progress.
 FILES_PER_BATCH = 1000
 
+# By default Spark skips a file whose timestamp is a week behind the newest, as a restored one's is.
+_ANY_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -19,7 +22,10 @@ def read_stream(
     """A raw table as a stream of its Parquet files, present and future, with its declared schema."""
     # The file source takes only a folder or a glob, and a table may be a single file.
     pattern = parquet_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
+    return reader.parquet(pattern)
 
 
 def into_store(
@@ -31,7 +37,8 @@ def into_store(
         with store.transaction() as tables:
             apply(tables, batch)
 
-    return rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store.root}/_progress/{name}")
+    progress = f"{store.root}/_progress/{name}"
+    return rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -38,10 +38,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(found: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, in order, and the same rows, repeats included."""
-    found = found.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (found, expected))
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
     found, expected = _sorted(found), _sorted(expected)
