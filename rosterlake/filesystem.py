@@ -1,5 +1,9 @@
 """Small-file access through Hadoop, so that any location Spark can write to works here too."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +14,20 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create ``folder``, which must be new, to be removed when the application ends."""
-        path = self._path(folder)
-        if self._fs.exists(path):
-            raise FileExistsError(folder)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
+    def folder_until_exit(self, parent: str) -> str:
+        """Create a folder with a new name in ``parent``; it is removed when the application ends."""
+        folder = self._new_folder(parent)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name in ``parent``; it is removed when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, in order."""
@@ -51,5 +62,10 @@ class FileSystem:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(file)
 
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/rosterlake-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        return folder
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

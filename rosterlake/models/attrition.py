@@ -86,9 +86,14 @@ def segment_moves(rated_spells: DataFrame, dimensions: Sequence[str] = DIMENSION
     return _moves(_split_by_tenure(rated_spells), dimensions, list(_TERMINATION_KINDS), leaves)
 
 
-def benchmark_moves(spells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Moves for the company and department trends alone, which need neither tenure nor ratings."""
-    return _moves(spells, dimensions, _COMPANY_RATES, "is_full_time")
+def company_moves(spells: DataFrame) -> DataFrame:
+    """Moves for the company trend alone, which needs neither tenure nor ratings."""
+    return _moves(spells, [], _COMPANY_RATES, "is_full_time")
+
+
+def department_moves(spells: DataFrame) -> DataFrame:
+    """Moves for the department trend alone."""
+    return _moves(spells, ["department"], ["total"], "is_full_time")
 
 
 def segments(rated_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:

@@ -248,12 +248,12 @@ class Models:
 
     @_model
     def attrition_company_trend(self) -> DataFrame:
-        moves = attrition.benchmark_moves(self.people, [])
+        moves = attrition.company_moves(self.people)
         return attrition.company_trend(attrition.monthly_counts(moves, [], self.calendar))
 
     @_model
     def attrition_department_trend(self) -> DataFrame:
-        moves = attrition.benchmark_moves(self.people, ["department"])
+        moves = attrition.department_moves(self.people)
         return attrition.department_trend(attrition.monthly_counts(moves, ["department"], self.calendar))
 
     @_model

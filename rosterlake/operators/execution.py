@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,10 +33,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/rosterlake-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    parent = _shared_folder(spark)
+    return FileSystem(spark, parent).folder_until_exit(parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends, as a stream must."""
+    parent = _shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

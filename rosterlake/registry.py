@@ -3,18 +3,23 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 _PACKAGES = "plans sources models quality history org insights predictive incremental streaming".split()
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``queries`` module; each takes ``(spark, data_dir)``."""
-    modules = [import_module(f"rosterlake.{package}.queries") for package in _PACKAGES]
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a ``queries`` module defines; each takes ``(spark, data_dir)``."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all packages."""
+    modules = [import_module(f"rosterlake.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -31,7 +31,7 @@ SOURCES = {
 # An event is backdated if it was first loaded more than this long after it took effect.
 BACKDATED_DAYS = 30
 
-_TREND_SPELL_COLUMNS = """employee_id department first_month last_month is_full_time termination_type
+_TREND_SPELL_COLUMNS = """employee_id department first_month last_month is_full_time
     is_excluded_termination""".split()
 
 
@@ -57,7 +57,7 @@ def attrition_trend(
     spells = roster.employment_spells(snapshots, since, keep=order).select(*_TREND_SPELL_COLUMNS, *order)
 
     def moves_of(rows: DataFrame) -> DataFrame:
-        return attrition.benchmark_moves(rows.where("first_month IS NOT NULL"), ["department"])
+        return attrition.department_moves(rows.where("first_month IS NOT NULL"))
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
         if tables.notes.setdefault(ATTRITION_TREND, str(since)) != str(since):

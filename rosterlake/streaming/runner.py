@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rosterlake.operators.execution import scratch_scope
 from rosterlake.sources.raw import parquet_path
 from rosterlake.sources.schemas import RAW_SCHEMAS
 from rosterlake.sources.store import TableStore, Transaction
@@ -34,7 +35,7 @@ def into_store(
     """A writer that applies each micro-batch in a transaction, and saves its progress in the store."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as tables:
+        with scratch_scope(store.spark), store.transaction() as tables:
             apply(tables, batch)
 
     progress = f"{store.root}/_progress/{name}"

@@ -10,6 +10,11 @@ from tests import messy_company
 from tests.builders import write_tables
 from tests.comparison import SqlResults
 
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms3g -XX:+UseParallelGC"
+    " -XX:ParallelGCThreads=2 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +27,8 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, so start-up time matters more than peak speed.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",

@@ -13,12 +13,12 @@ from rosterlake.functions.labels import FUNNEL_STAGES, RATING_LABELS
 from rosterlake.models.staging import BAND_AMOUNTS
 from rosterlake.sources.change_files import FIELDS
 
-PEOPLE = [f"p{number}@staff.example" for number in range(70)] + ["P1@STAFF.EXAMPLE", "", "zoë@staff.example"]
-REQUISITIONS = [f"R{number}" for number in range(110)]
+PEOPLE = [f"p{number}@staff.example" for number in range(140)] + ["P1@STAFF.EXAMPLE", "", "zoë@staff.example"]
+REQUISITIONS = [f"R{number}" for number in range(160)]
 DEPARTMENTS = ["Build"] * 6 + ["Build ", "Care, Études", "", None]
 SUB_DEPARTMENTS = ["Core", "Core", 'The "Edge"', None]
 LEVELS = ["P1", "P1", "P1", "P3", "P4", "M2", "M3", "E6", "p1", "P7", None]
-TITLES = ["Maker", "Maker", "Lead", "Flat", "Free", "Unbanded", None]
+TITLES = ["Maker"] * 6 + ["Lead", "Lead", "Flat", "Free", "Unbanded", None]
 FLAGS = [True, False, None]
 LOADS = [datetime(2021, 2, 2), datetime(2024, 1, 1), datetime(2025, 4, 2), datetime(2026, 1, 31, 23)]
 LOADS += [datetime(2026, 2, 1), datetime(2026, 4, 2, 3, 0, 0, 123456)]
@@ -48,7 +48,7 @@ def _snapshot(dice: _Dice) -> dict:
         employment_status=["Active"] * 4 + ["Terminated", "active", None],
         full_name=[" Ann \\ O'Nym ", 'Line\r\nBreak "Jr", 😀', None],
         hire_date=[dice.date(2015)],
-        termination_date=[None, None, dice.date(2020), dice.date(2025)],
+        termination_date=[None, None, None, dice.date(2020), dice.date(2025)],
         termination_reason=["Reduction in Force", "Relocation", "Workload", "reduction in force", None],
         termination_regrettable=["Regrettable", "Nonregrettable", None],
         termination_voluntary=FLAGS,
@@ -65,7 +65,7 @@ def _snapshot(dice: _Dice) -> dict:
         no_indirect_reports=[0, 0, 5, None],
         manager_status=FLAGS,
         critical_talent=FLAGS,
-        salary=[0, 45, 89_499, 89_500, 100_500, 100_500, 110_499, 110_500, 1_000_000, None],
+        salary=[*[89_499, 89_500, 100_500, 110_499, 110_500] * 3, 0, 45, 1_000_000, None],
     )
 
 
@@ -132,7 +132,7 @@ def _review(dice: _Dice) -> dict:
     cycles = [f"{year} {kind}" for year in (2019, 2020, 2025) for kind in kinds]
     return dice.row(
         question_id=["Q1"],
-        reviewee_email=[*PEOPLE[20:], "gone@staff.example", None],
+        reviewee_email=[*PEOPLE[70:], "gone@staff.example", None],
         cycle_name=[*cycles, "2025 Off-Cycle Check", "2025 Year-End Review Cycle ", None],
         question=["Performance Category"] * 7 + ["Performance Category "],
         response_type=["manager"] * 7 + ["self", None],

@@ -62,7 +62,7 @@ def test_attrition_leaves_out_structural_leavers_and_other_employment_types(mode
         (JANUARY, 3, 0, 0),
         (FEBRUARY, 1, 1 / 2, 4 / 2),
         (MARCH, 1, pytest.approx(3 / 5), pytest.approx(12 / 5)),
-        (APRIL, 1, pytest.approx(4 / 6), 0),
+        (APRIL, 1, pytest.approx(4 / 6), 4),
     ]
 
 

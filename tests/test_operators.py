@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +128,17 @@ def test_materialized_rows_are_computed_once_into_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir", "rosterlake-") in file for file in saved.inputFiles())
 
 
+def test_a_scratch_scope_removes_only_what_was_saved_inside_it(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in execution.materialize(rows).inputFiles()]
+
+    outside = files(spark.range(1))
+    with execution.scratch_scope(spark):
+        inside = files(spark.range(1))
+        assert all(file.exists() for file in inside)
+    assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -54,6 +54,8 @@ def test_one_bad_file_among_good_ones_loads_nothing(store, tmp_path, bad_file):
     (folder / "good.csv").write_text(BAND_HEADER + "\n" + "Maker,,,B1,,,,,,,\n" * 9)
     (folder / "bad.csv").write_text(bad_file)
     with pytest.raises(Exception, match="bad.csv"):
+        csv_files.read_csv(store.spark, str(folder), RAW_SCHEMAS["raw_comp_bands"]).collect()
+    with pytest.raises(Exception, match="raw_comp_bands.csv"):
         csv_files.load_exports(str(tmp_path), store, ["raw_comp_bands"])
     assert list(store.current()) == []
 
