@@ -290,9 +290,9 @@ class Models:
     @_model
     def compensation_mart(self) -> DataFrame:
         paid = employees.with_pay(self.rated_people, self.title_bands)
-        cells = materialize(compensation.cells(paid, self.calendar))
-        benchmarks = materialize(compensation.benchmarks(cells))
-        return compensation.mart(cells, benchmarks, self.calendar)
+        spells = materialize(compensation.pay_spells(paid))
+        benchmarks = materialize(compensation.benchmarks(spells, self.calendar))
+        return compensation.mart(spells, benchmarks, self.calendar)
 
     # Recruiting
 

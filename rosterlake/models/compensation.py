@@ -1,67 +1,106 @@
 """Compensation: salary, compa-ratio and position in band of full-time staff."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import in_order, named
+from rosterlake.functions.columns import named
 from rosterlake.functions.pay import BAND_CEILING, BAND_FLOOR
 from rosterlake.models.benchmarks import scope_totals, with_benchmarks
-from rosterlake.models.roster import employee_months
 from rosterlake.operators.execution import spread
+from rosterlake.operators.relational import union_all
 from rosterlake.operators.scaffold import fill_months, with_period_columns
+from rosterlake.operators.spells import expand_months
 from rosterlake.periods import ReportingCalendar
 
 DIMENSIONS = """department sub_department job_level level_group gender race_ethnicity
     latest_perf_rating""".split()
 
+_CELL = ["report_month", *DIMENSIONS, "employment_status"]
 _MART_COLUMNS = """report_month department sub_department job_level level_group gender
     race_ethnicity employment_status latest_perf_rating employee_count avg_salary avg_compa_ratio
     avg_band_position count_below_band count_above_band median_compa_ratio orgwide_avg_compa_ratio
     orgwide_avg_salary dept_avg_compa_ratio""".split()
 
-_MEANS = {
-    "avg_compa_ratio": "try_divide(ratio_sum, ratios)",
-    "avg_salary": "try_divide(salary_sum, salaries)",
-}
 
-# The median's rank is off by at most one part in this many.
-_MEDIAN_ACCURACY = 1000
+def pay_spells(paid_people: DataFrame) -> DataFrame:
+    """What the mart needs of each person."""
+    return paid_people.selectExpr(
+        *DIMENSIONS,
+        "first_month",
+        "last_month",
+        "is_full_time",
+        "double(salary) AS salary",
+        "compa_ratio",
+        "try_divide(salary - comp_band_min, comp_band_max - comp_band_min) AS band_position",
+    )
+
 
+def _full_time_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    return expand_months(spread(spells.where("is_full_time")), calendar).withColumn(
+        "employment_status", F.expr("if(report_month <=> last_month, 'Terminated', 'Active')")
+    )
 
-def cells(paid_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Pay figures by segment, month and status, with sums from which wider means are exact.
 
-    Staff who aren't full-time go into a cell without a month, which only puts their segment on
-    the grid.
+def _cells(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Pay figures by segment, month and status; other staff only list their segment, without a month.
+
+    Compa-ratios have two decimals, so a cell of any size comes down to a short histogram of them.
+    That is built on the map side, and gives the exact median for less than a sketch would cost.
     """
-    months = employee_months(paid_spells, calendar)
-    return months.groupBy(
-        F.expr("if(is_full_time, report_month, NULL) AS report_month"), *DIMENSIONS, "employment_status"
-    ).agg(
-        *named(
-            employee_count="count(*)",
-            salary_sum="sum(double(salary))",
-            salaries="count(salary)",
-            ratio_sum="sum(compa_ratio)",
-            ratios="count(compa_ratio)",
-            avg_band_position="avg(try_divide(salary - comp_band_min, comp_band_max - comp_band_min))",
-            count_below_band=f"count_if(compa_ratio < {BAND_FLOOR})",
-            count_above_band=f"count_if(compa_ratio > {BAND_CEILING})",
-            median_compa_ratio=f"percentile_approx(compa_ratio, 0.5, {_MEDIAN_ACCURACY})",
+    histogram = (
+        union_all([_full_time_months(spells, calendar), spells.where("NOT is_full_time")])
+        .groupBy(*_CELL, "compa_ratio")
+        .agg(
+            *named(
+                people="count(*)",
+                ratios="count(compa_ratio)",
+                salary_sum="sum(salary)",
+                salaries="count(salary)",
+                position_sum="sum(band_position)",
+                positions="count(band_position)",
+            )
+        )
+    )
+    so_far = Window.partitionBy(*_CELL).orderBy("compa_ratio")
+    whole_cell = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        spread(histogram, *DIMENSIONS)
+        .withColumn("is_past_half", 2 * F.sum("ratios").over(so_far) >= F.sum("ratios").over(whole_cell))
+        .groupBy(*_CELL)
+        .agg(
+            *named(
+                employee_count="sum(people)",
+                avg_salary="try_divide(sum(salary_sum), sum(salaries))",
+                avg_compa_ratio="try_divide(sum(compa_ratio * ratios), sum(ratios))",
+                avg_band_position="try_divide(sum(position_sum), sum(positions))",
+                count_below_band=f"sum(people) FILTER (WHERE compa_ratio < {BAND_FLOOR})",
+                count_above_band=f"sum(people) FILTER (WHERE compa_ratio > {BAND_CEILING})",
+                median_compa_ratio="min(compa_ratio) FILTER (WHERE is_past_half)",
+            )
         )
     )
 
 
-def benchmarks(pay_cells: DataFrame) -> DataFrame:
+def benchmarks(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """The mean pay of the active staff, by scope and month."""
-    active = pay_cells.where("employment_status = 'Active'")
-    totals = scope_totals(active, ["salary_sum", "salaries", "ratio_sum", "ratios"])
-    return totals.select("*", *named(**_MEANS))
+    active = (
+        _full_time_months(spells, calendar)
+        .where("employment_status = 'Active'")
+        .selectExpr("*", "int(salary IS NOT NULL) AS salaries", "int(compa_ratio IS NOT NULL) AS ratios")
+    )
+    return scope_totals(active, ["salary", "salaries", "compa_ratio", "ratios"]).selectExpr(
+        "*",
+        "try_divide(compa_ratio, ratios) AS avg_compa_ratio",
+        "try_divide(salary, salaries) AS avg_salary",
+    )
 
 
-def mart(pay_cells: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def mart(spells: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Every segment and month: a row for its stayers, one for its leavers, or one empty row."""
-    grid = fill_months(spread(pay_cells, *DIMENSIONS), DIMENSIONS, calendar)
-    rows = with_benchmarks(grid, by_scope, company=list(_MEANS), department=["avg_compa_ratio"])
-    counts = ["employee_count", "count_below_band", "count_above_band"]
-    return with_period_columns(rows.select(in_order(_MART_COLUMNS, **_MEANS)).fillna(0, counts), calendar)
+    grid = fill_months(_cells(spells, calendar), DIMENSIONS, calendar).fillna(
+        0, ["employee_count", "count_below_band", "count_above_band"]
+    )
+    rows = with_benchmarks(
+        grid, by_scope, company=["avg_compa_ratio", "avg_salary"], department=["avg_compa_ratio"]
+    )
+    return with_period_columns(rows.select(_MART_COLUMNS), calendar)

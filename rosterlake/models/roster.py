@@ -110,7 +110,7 @@ def profiles(
 def employee_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Expand spells into months, with the tenure in each and the kind of leaving in the last."""
     leaves = "(report_month <=> last_month)"
-    return expand_months(spread(spells, "employee_id"), calendar).select(
+    return expand_months(spread(spells), calendar).select(
         "*",
         *named(
             employment_status=f"if({leaves}, 'Terminated', 'Active')",

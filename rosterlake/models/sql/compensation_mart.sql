@@ -1,4 +1,4 @@
--- The median here is the exact lower one; the job's may differ by a small rank in cells of over 500 people.
+-- Of two middle ratios, the median is the lower.
 WITH cells AS (
     SELECT report_month, employment_status,
            [department, sub_department, job_level, level_group, gender, race_ethnicity, latest_perf_rating]

@@ -66,10 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` over all shuffle partitions, ahead of a step that multiplies them.
+    """Deal ``rows`` over all shuffle partitions, ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by the bytes going into a stage. Where each row is about to
-    become dozens, it would leave too few tasks; an explicit count is exempt from that.
+    become dozens, it would leave too few tasks; an explicit count is exempt from that. Give ``keys``
+    only if the next step groups by them, and the last one didn't.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *keys)

@@ -29,13 +29,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def skewed_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, of which one ``key`` value may hold any share, to a ``lookup`` without null keys.
+    """Join ``rows``, of which one ``key`` value may hold any share, to ``lookup``.
 
     Adaptive execution splits a hot key over many tasks, but only in a join that reads both sides
     straight from a shuffle. A lookup that was just aggregated or ranked by ``key`` would be joined
-    in place and rule that out. Null-safe equality hashes the key differently, so it never is.
+    in place and rule that out, so its key goes through a generator, which hides its partitioning.
     """
-    return null_safe_join(rows, lookup, [key], how)
+    rekeyed = lookup.withColumn("_lookup_key", F.explode(F.array(key))).drop(key)
+    return rows.join(rekeyed, F.expr(f"{key} = _lookup_key"), how).drop("_lookup_key")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

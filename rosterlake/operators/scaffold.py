@@ -26,7 +26,7 @@ def month_grid(segments: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """One row for each calendar month and each of the distinct ``segments``."""
     dimensions = segments.columns
     return (
-        spread(segments, *dimensions)
+        spread(segments)
         .withColumn("report_month", F.explode(calendar.month_array()))
         .select("report_month", *named(report_quarter=quarter_label("report_month")), *dimensions)
     )

@@ -68,6 +68,11 @@ def test_monthly_rows_are_generated_after_the_last_shuffle(shared_models, plan,
     assert "Exchange hashpartitioning" not in above_the_months
 
 
+@pytest.mark.parametrize("name", ["employee_months", "workforce_grid", "attrition_cell_counts"])
+def test_months_are_generated_by_all_tasks_however_few_rows_go_in(messy, name):
+    assert getattr(Models(messy), name).rdd.getNumPartitions() == 8
+
+
 @pytest.mark.parametrize(
     ("model", "table", "column", "join_key"),
     [
@@ -86,4 +91,4 @@ def test_a_hot_join_key_is_split(messy: RawTables, plan, model, table, column, j
     )
     rows = getattr(Models(messy.replacing(table, materialize(hot.drop("copy")))), model)
     rows.toArrow()
-    assert re.search(rf"Join\(skew=true\) \[coalesce\({join_key}", plan(rows))
+    assert re.search(rf"Join\(skew=true\) \[{join_key}", plan(rows))
