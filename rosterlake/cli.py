@@ -12,6 +12,7 @@ from rosterlake.insights import narrative
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.plans import build, export
+from rosterlake.quality.standard_rules import standard_rules
 from rosterlake.registry import all_queries
 from rosterlake.session import build_session
 from rosterlake.sources import csv_files
@@ -40,11 +41,11 @@ class _Context:
         return TableStore(self.spark, self.options.warehouse)
 
     def raw(self, check: Sequence[str] = ()) -> RawTables:
-        """The raw tables in ``--input`` or else in the warehouse, with the rules of ``--rules``."""
+        """The raw tables in ``--input``, or else those in the warehouse with the standard rules."""
         if self.options.input:
             raw = RawTables.from_parquet(self.spark, self.options.input, check)
         else:
-            raw = RawTables.from_store(self.store)
+            raw = RawTables.from_store(self.store).replacing("quality_rules", standard_rules(self.spark))
         if not self.options.rules:
             return raw
         rules = self.spark.read.json(self.options.rules, RAW_SCHEMAS["quality_rules"], mode="FAILFAST")
@@ -156,7 +157,7 @@ _OPTIONS = {
     "warehouse": {"help": "location of the stored tables"},
     "input": {"help": "folder of raw Parquet tables (default: the raw tables loaded into the warehouse)"},
     "exports": {"help": "folder of the source systems' CSV exports"},
-    "rules": {"help": "JSON-lines file of declared tests (default: quality_rules in the input)"},
+    "rules": {"help": "JSON-lines file of declared tests (default: the input's, or the standard ones)"},
     "first-month": {"type": _month, "default": DEFAULT_CALENDAR.first_month, "metavar": "YYYY-MM"},
     "last-month": {"type": _month, "default": DEFAULT_CALENDAR.last_month, "metavar": "YYYY-MM"},
     "by-month": {"action": "store_true", "help": "partition tables by month even if the input is small"},

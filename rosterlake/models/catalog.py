@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import wraps
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from rosterlake.models import (
     staging,
     workforce,
 )
-from rosterlake.operators.execution import concurrently, materialize
+from rosterlake.operators.execution import concurrently, materialize, together
 from rosterlake.operators.scaffold import month_grid
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.sources.raw import RawTables
@@ -67,11 +68,11 @@ def downstream_of(source: str) -> list[str]:
     return reached[1:]
 
 
-def _model(declare: Callable[["Models"], DataFrame]) -> property:
+def _model(declare: Callable[["Models"], Any]) -> property:
     """A property that is evaluated once, even when concurrent jobs ask for it together."""
 
     @wraps(declare)
-    def get(models: "Models") -> DataFrame:
+    def get(models: "Models") -> Any:
         with models._locks.setdefault(declare, Lock()):
             if declare not in models._declared:
                 models._declared[declare] = declare(models)
@@ -93,8 +94,8 @@ class Models:
     ) -> None:
         self.raw = raw
         self.calendar = calendar
-        self._share = materialize if shared else lambda rows: rows
-        self._declared: dict[Callable, DataFrame] = {}
+        self.shared = shared
+        self._declared: dict[Callable, Any] = {}
         self._locks: dict[Callable, Lock] = {}
 
     @classmethod
@@ -106,6 +107,9 @@ class Models:
         """Several models by name, prepared side by side."""
         return dict(zip(names, concurrently(self.raw.spark, lambda name: getattr(self, name), names)))
 
+    def _share(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self.shared else rows
+
     # Staged sources
 
     @_model
@@ -179,13 +183,9 @@ class Models:
     def employee_latest_rating(self) -> DataFrame:
         return self._share(employees.latest_ratings(self.ratings))
 
-    @_model
-    def last_hires(self) -> DataFrame:
-        return self._share(employees.last_hires(self.applications))
-
     @_model
     def employee_hire_source(self) -> DataFrame:
-        return employees.hire_sources(*self.get("last_hires", "requisition_holders").values())
+        return employees.hire_sources(employees.last_hires(self.applications), self.requisition_holders)
 
     @_model
     def spells(self) -> DataFrame:
@@ -297,14 +297,19 @@ class Models:
     # Recruiting
 
     @_model
-    def people_places(self) -> DataFrame:
-        return materialize(self.people.select("employee_id", *recruiting.ORG_DIMENSIONS))
+    def staffing(self) -> recruiting.Staffing:
+        return recruiting.Staffing(
+            *together(
+                self.raw.spark,
+                lambda: materialize(employees.last_hires(self.applications)),
+                lambda: self.requisition_holders if self.shared else materialize(self.requisition_holders),
+                lambda: materialize(self.people.select("employee_id", *recruiting.ORG_DIMENSIONS)),
+            )
+        )
 
     @_model
     def placed_applications(self) -> DataFrame:
-        inputs = self.get("last_hires", "requisition_holders", "people_places")
-        placements = recruiting.placements(*inputs.values())
-        return recruiting.place_applications(self.applications, placements, self.title_bands)
+        return recruiting.place_applications(self.applications, self.staffing, self.title_bands)
 
     @_model
     def candidate_org_attribution(self) -> DataFrame:
@@ -312,9 +317,9 @@ class Models:
 
     @_model
     def recruiting_cells(self) -> DataFrame:
-        placed = self.placed_applications
-        sourced = roster.with_hire_source(self.people_places, self.employee_hire_source)
-        return materialize(recruiting.cells(placed, sourced))
+        hires, holders, people = self.staffing
+        sourced = roster.with_hire_source(people, employees.hire_sources(hires, holders))
+        return materialize(recruiting.cells(self.placed_applications, sourced))
 
     @_model
     def recruiting_segments(self) -> DataFrame:

@@ -4,6 +4,8 @@ The applicant system knows nothing of departments. An application is placed by t
 became, failing that by the pay band of its job title and by whoever filled its requisition.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,30 +55,36 @@ _TRAILING_SUMS = {
 }
 
 
-def placements(last_hires: DataFrame, holders: DataFrame, people: DataFrame) -> DataFrame:
+class Staffing(NamedTuple):
+    """Who filled which requisition: its last ``hires``, its ``holders`` and the roster's ``people``."""
+
+    hires: DataFrame
+    holders: DataFrame
+    people: DataFrame
+
+
+def _placements(staffing: Staffing) -> DataFrame:
     """Each requisition's holders with their place, and the sub-departments it was filled in."""
-    places = people.select("employee_id", F.struct(*ORG_DIMENSIONS).alias("place"))
-    staffed = skewed_join(holders, places, "employee_id")
+    places = staffing.people.select("employee_id", F.struct(*ORG_DIMENSIONS).alias("place"))
+    staffed = skewed_join(staffing.holders, places, "employee_id")
     sub_departments = (
         staffed.where("place IS NOT NULL")
         .selectExpr("requisition_id", "place.sub_department AS opening_sub_department")
         .distinct()
-        .join(last_hires, "requisition_id", "left_semi")
+        .join(staffing.hires, "requisition_id", "left_semi")
     )
     return skewed_join(staffed, sub_departments, "requisition_id")
 
 
-def place_applications(
-    applications: DataFrame, by_requisition: DataFrame, bands_by_title: DataFrame
-) -> DataFrame:
-    """Give each application its month, dimensions and flags, and the place of its ``opening_``.
+def place_applications(applications: DataFrame, staffing: Staffing, bands_by_title: DataFrame) -> DataFrame:
+    """Give each application its month, dimensions and flags, and its opening's place (``opening_*``).
 
     All that depends on employees is resolved per requisition first. The applications thus pass
     through a single shuffle join, whose hot requisitions adaptive execution can split, and never
     through one on ``employee_id``, which is null for most of them.
     """
     linked = (
-        skewed_join(applications, by_requisition, "requisition_id")
+        skewed_join(applications, _placements(staffing), "requisition_id")
         .join(bands_by_title, "job_title", "left")
         .withColumns(
             {

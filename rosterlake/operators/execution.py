@@ -22,12 +22,15 @@ _CONCURRENT_JOBS = 8
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -66,14 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` over all shuffle partitions, ahead of a step that multiplies them.
+    """Deal ``rows`` out to the whole cluster, ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by the bytes going into a stage. Where each row is about to
     become dozens, it would leave too few tasks; an explicit count is exempt from that. Give ``keys``
     only if the next step groups by them, and the last one didn't.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    # On one machine, more tasks than cores would only make more files.
+    return rows.repartition(cores if _is_one_machine(spark) else max(partitions, cores), *keys)
 
 
 def evaluated_once(rows: DataFrame, column: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Trailing and period-over-period figures on series that are already aggregated by period."""
+"""Trailing and period-over-period figures on series that are already aggregated by period.
+
+A series is scanned by one task, which is safe because it has one row per period at most. An empty
+list of ``series`` columns means that the whole table is one series, such as the company's totals.
+"""
 
 from collections.abc import Mapping, Sequence
 

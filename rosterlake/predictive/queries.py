@@ -24,10 +24,9 @@ def attrition_risk_model(
 ) -> DataFrame:
     """Each employee's risk of resigning within a year, judged from what was known at ``as_of``."""
     models, store = Models.open(spark, data_dir), TableStore(spark, output)
-    known = Models(models.raw.loaded(before=as_of + _LOAD_DELAY))
-    resignation.train(known, as_of, store)
-    risks = resignation.score(known, as_of, store)
-    return resignation.with_outcome(risks, models.latest_employee_snapshot, "resigned").drop("report_date")
+    cohorts = resignation.cohorts(Models(models.raw.loaded(before=as_of + _LOAD_DELAY)), as_of)
+    resignation.train(cohorts, store)
+    return resignation.with_outcome(resignation.score(cohorts, store), models.latest_employee_snapshot)
 
 
 def offer_acceptance_model(

@@ -7,7 +7,7 @@ never sees gender, ethnicity or names.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
@@ -19,6 +19,7 @@ from rosterlake.history.versions import corrected_exports
 from rosterlake.models.catalog import Models
 from rosterlake.models.employees import with_pay
 from rosterlake.operators.asof import in_force, timelines
+from rosterlake.operators.execution import materialize
 from rosterlake.predictive import classifier
 from rosterlake.sources.store import TableStore
 
@@ -64,32 +65,49 @@ def _with_features(snapshots: DataFrame, known: Models) -> DataFrame:
     )
 
 
-def with_outcome(rows: DataFrame, latest_snapshots: DataFrame, column: str) -> DataFrame:
-    """Add whether the employee resigned in the twelve months after the row's ``report_date``."""
-    resignations = latest_snapshots.where("termination_voluntary").select("employee_id", "termination_date")
-    within_year = "termination_date > report_date AND termination_date <= add_months(report_date, 12)"
-    return (
-        rows.join(resignations, "employee_id", "left")
-        .withColumn(column, F.expr(f"({within_year}) IS TRUE"))
-        .drop("termination_date")
+def _resigned_within_year() -> Column:
+    """Whether the employee's ``latest`` record shows a resignation in the year after ``report_date``."""
+    return F.expr(
+        """(latest.termination_voluntary AND latest.termination_date > report_date
+            AND latest.termination_date <= add_months(report_date, 12)) IS TRUE"""
     )
 
 
-def train(known: Models, as_of: date, store: TableStore) -> None:
-    """Fit and store the model on the exports that lie whole years before the export of ``as_of``."""
+def _with_latest(rows: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
+    latest = F.struct("report_date", "termination_date", "termination_voluntary").alias("latest")
+    return rows.join(latest_snapshots.select("employee_id", latest), "employee_id", "left")
+
+
+def cohorts(known: Models, as_of: date) -> DataFrame:
+    """The active staff of the export of ``as_of`` and of that month in earlier years, with features."""
     months_before = month_boundaries("report_date", F.lit(as_of))
-    anniversaries = known.snapshots.where(
-        (months_before > 0) & (months_before % 12 == 0) & (F.col("report_date") >= known.calendar.first_month)
+    anniversaries = corrected_exports(known.snapshots).where(
+        F.col("report_date").between(known.calendar.first_month, as_of) & (months_before % 12 == 0)
+    )
+    described = _with_features(anniversaries.where("employment_status = 'Active'"), known)
+    return materialize(
+        _with_latest(described, known.latest_employee_snapshot).select(
+            *described.columns,
+            *named(
+                label=F.when(months_before > 0, _resigned_within_year()),
+                is_current=f"report_date = DATE '{as_of}' AND latest.report_date = report_date",
+            ),
+        )
     )
-    staff = corrected_exports(anniversaries).where("employment_status = 'Active'")
-    examples = with_outcome(_with_features(staff, known), known.latest_employee_snapshot, "label")
-    classifier.train(store, MODEL, examples, FEATURES)
 
 
-def score(known: Models, as_of: date, store: TableStore) -> DataFrame:
-    """The ``risk`` of everyone whose latest record is an active one from the export of ``as_of``."""
-    staff = known.latest_employee_snapshot.where(
-        f"report_date = DATE '{as_of}' AND employment_status = 'Active'"
-    )
-    scored = classifier.score(store, MODEL, _with_features(staff, known), "risk")
+def train(staff_cohorts: DataFrame, store: TableStore) -> None:
+    """Fit and store the model on the cohorts whose following year is known."""
+    classifier.train(store, MODEL, staff_cohorts.where("label IS NOT NULL"), FEATURES)
+
+
+def score(staff_cohorts: DataFrame, store: TableStore) -> DataFrame:
+    """The ``risk`` of everyone in the newest cohort who has no later record, from the stored model."""
+    scored = classifier.score(store, MODEL, staff_cohorts.where("is_current"), "risk")
     return scored.select("employee_id", "report_date", "risk")
+
+
+def with_outcome(risks: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
+    """Set each risk beside whether the employee then ``resigned``, to check the model in hindsight."""
+    outcome = _resigned_within_year().alias("resigned")
+    return _with_latest(risks, latest_snapshots).select("employee_id", "risk", outcome)

@@ -7,7 +7,8 @@ WITH measured AS (
     FROM report_months LEFT JOIN monthly_roster USING (report_month)
 )
 SELECT report_month, metric, count(value) AS checked_rows,
-       count(*) FILTER (value IS NULL AND is_filler IS NOT TRUE AND EXISTS (FROM monthly_roster)) AS null_rows,
+       count(*) FILTER (value IS NULL AND is_filler IS NOT TRUE AND EXISTS (FROM monthly_roster))
+           AS null_rows,
        count(*) FILTER (value < if(metric = 'compa_ratio', 0.5, 0)) AS too_low,
        count(*) FILTER (value > if(metric = 'compa_ratio', 2, 1)) AS too_high, max(value) AS max_value,
        (metric LIKE 'ttm%' AND report_month < DATE '2021-12-01')

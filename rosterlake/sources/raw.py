@@ -43,7 +43,7 @@ class RawTables:
         """
 
         def check_files(table: str) -> None:
-            check_schema(table, spark.read.parquet(parquet_path(folder, table)).schema)
+            check_schema(table, spark.read.parquet(parquet_path(folder, table)))
 
         def read(table: str) -> DataFrame:
             return spark.read.schema(RAW_SCHEMAS[table]).parquet(parquet_path(folder, table))

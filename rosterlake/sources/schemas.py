@@ -1,5 +1,6 @@
 """The declared columns of each raw table. Dates and money arrive as text and are read in staging."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -89,9 +90,10 @@ SOURCE_TABLES = (
 )
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: DataFrame) -> None:
     """Raise ``SchemaMismatch`` unless ``found`` has every declared column, with its type."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    # Some writers and sessions give the load time a zone; it is read without one all the same.
+    types = {name.lower(): "timestamp_ntz" if kind == "timestamp" else kind for name, kind in found.dtypes}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {types.get(field.name, 'missing')}"

@@ -106,10 +106,11 @@ class Tables:
             .drop("_patch", "_newest", "_removed")
         )
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.manifest["tables"][name]["schema"])
+
     def _read_folder(self, name: str, folder: str, is_patch: bool = False) -> DataFrame:
-        schema = StructType.fromJson(self.manifest["tables"][name]["schema"])
-        if is_patch:
-            schema = schema.add("_removed", "boolean")
+        schema = self._schema(name).add("_removed", "boolean") if is_patch else self._schema(name)
         return self._store.file_format.read(self._store.spark, folder, schema)
 
 
@@ -138,6 +139,9 @@ class Transaction(Tables):
         if name not in self:
             return self.replace(name, rows)
         entry = self.manifest["tables"][name]
+        stored_types = {field.name: field.dataType.simpleString() for field in self._schema(name)}
+        if dict(rows.dtypes) != stored_types:
+            raise ValueError(f"{name} has the columns {stored_types}, but its patch has {rows.dtypes}")
         if entry.setdefault("keys", list(keys)) != list(keys):
             raise ValueError(f"{name} is patched by {entry['keys']}, not by {list(keys)}")
         if removed is not None:

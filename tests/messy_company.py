@@ -22,7 +22,8 @@ TITLES = ["Maker"] * 6 + ["Lead", "Lead", "Flat", "Free", "Unbanded", None]
 FLAGS = [True, False, None]
 LOADS = [datetime(2021, 2, 2), datetime(2024, 1, 1), datetime(2025, 4, 2), datetime(2026, 1, 31, 23)]
 LOADS += [datetime(2026, 2, 1), datetime(2026, 4, 2, 3, 0, 0, 123456)]
-BAD_DATES = [None, "", "02/30/2024", "2023-07-14", "4/5/23", "1/2/0000", "001/2/2020", "1/2/2020\n", "١/2/2020"]
+BAD_DATES = [None, "", "02/30/2024", "2023-07-14", "4/5/23", "1/2/0000"]
+BAD_DATES += ["001/2/2020", "1/2/2020\n", "١/2/2020"]
 EXPORT_DATES = ["1/31/2021", "03/31/2023", "3/31/2024", " 3/31/2025 ", "03/31/2025", "12/15/2025"]
 EXPORT_DATES += ["12/31/2025", "3/31/2026", "12/31/2020", "4/30/2026"]
 
@@ -102,7 +103,8 @@ def _application(dice: _Dice, candidate: str | None) -> dict:
 def _change_lines(dice: _Dice) -> list[dict]:
     texts = [",".join(FIELDS), None, "", '"candidate_id"' + "," * 19, '""' + "," * 19]
     for _ in range(90):
-        record, line = _application(dice, dice.choice([None, *(f"C{n}" for n in range(270, 320))])), io.StringIO()
+        record = _application(dice, dice.choice([None, *(f"C{n}" for n in range(270, 320))]))
+        line = io.StringIO()
         quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow(record.get(name) for name in FIELDS)
         text = line.getvalue()

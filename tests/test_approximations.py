@@ -83,7 +83,9 @@ def test_reach(spark, folder):
 
 def test_reach_of_many_respondents(spark):
     answers = spark.range(400_000).selectExpr(
-        "string(id % 300000) AS anonymized_user_id", "string(id div 200000) AS ees_cycle", "'Build' AS department"
+        "string(id % 300000) AS anonymized_user_id",
+        "string(id div 200000) AS ees_cycle",
+        "'Build' AS department",
     )
     totals = sentiment.reach(answers).where("is_total").orderBy("survey_cycle").collect()
     assert [row.respondents for row in totals] == pytest.approx([200_000, 200_000], rel=0.05)

@@ -35,7 +35,8 @@ def parents(request):
 
 @pytest.fixture
 def links(spark, parents):
-    return frame(spark, "node int, parent int, weight long", [(*link, link[0] % 7) for link in parents.items()])
+    rows = [(node, parent, node % 7) for node, parent in parents.items()]
+    return frame(spark, "node int, parent int, weight long", rows)
 
 
 def test_trace_lines(parents, links):

@@ -100,12 +100,14 @@ def test_a_late_snapshot_splits_a_version_and_a_correction_joins_it_again(spark,
 def test_change_files_merge_in_any_order_and_twice(messy, messy_sql, store):
     candidate_merge.merge_export(messy["raw_offers_hires"], store)
     for week in (2, 0, 1, 2):
-        candidate_merge.merge_change_files(messy["raw_ats_lines"].where(f"file_name = 'week{week}.csv'"), store)
+        lines = messy["raw_ats_lines"].where(f"file_name = 'week{week}.csv'")
+        candidate_merge.merge_change_files(lines, store)
     candidate_merge.merge_export(messy["raw_offers_hires"], store)
     assert_same_rows(store.read(candidate_merge.TABLE).drop("loaded_at"), messy_sql["candidate_change_merge"])
 
 
 def test_scheduled_runs_go_on_from_the_last_cut_off(messy_dir, messy_sql, store):
+    command = ["refresh", history_merge.TABLE, "--input", messy_dir, "--warehouse", store.root]
     for day in ("2026-02-01", "2026-05-01"):
-        main(["refresh", history_merge.TABLE, "--input", messy_dir, "--warehouse", store.root, "--before", day])
+        main([*command, "--before", day])
     assert_same_rows(store.read(history_merge.TABLE), messy_sql["employee_change_history"])

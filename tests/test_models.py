@@ -15,7 +15,10 @@ JANUARY, FEBRUARY, MARCH, APRIL = CALENDAR.months
 
 @pytest.fixture
 def models(spark):
-    return lambda *employees, **others: Models(raw_tables(spark, raw_employees=list(employees), **others), CALENDAR)
+    def build(*employees: dict, **others: list[dict]) -> Models:
+        return Models(raw_tables(spark, raw_employees=list(employees), **others), CALENDAR)
+
+    return build
 
 
 def test_the_latest_snapshot_is_by_date_and_then_by_load(models):
@@ -51,11 +54,12 @@ def test_the_roster_flags_its_own_last_month_not_the_calendars(models):
 
 
 def test_attrition_leaves_out_structural_leavers_and_other_employment_types(models):
+    resigns = {"termination_date": "2/9/2024", "termination_voluntary": True}
     trend = models(
         employee("stays"),
-        employee("resigns", termination_date="2/9/2024", termination_voluntary=True),
-        employee("moves", termination_date="2/9/2024", termination_voluntary=True, termination_reason="Relocation"),
-        employee("temp", termination_date="2/9/2024", employment_type="Part Time"),
+        employee("resigns", **resigns),
+        employee("moves", **resigns, termination_reason="Relocation"),
+        employee("temp", **resigns, employment_type="Part Time"),
     ).attrition_company_trend
     rates = ["orgwide_ttm_voluntary_attrition_rate", "orgwide_r3m_overall_attrition_rate_annualized"]
     assert values(trend, "report_month", "end_month_headcount", *rates) == [
@@ -86,7 +90,7 @@ def test_a_pay_cell_with_stayers_and_leavers_has_two_rows(models):
         employee("leaves", hire_date="3/1/2024", termination_date="3/31/2024", salary=80_000),
         raw_comp_bands=[band("Maker", "B2", "$1"), band("Maker", "B1", "$100,000")],
     ).compensation_mart
-    columns = ["report_month", "employment_status", "employee_count", "median_compa_ratio", "orgwide_avg_salary"]
+    columns = "report_month employment_status employee_count median_compa_ratio orgwide_avg_salary".split()
     assert values(mart.where("report_month BETWEEN '2024-02-01' AND '2024-03-01'"), *columns) == [
         (FEBRUARY, None, 0, None, None),
         (MARCH, "Active", 1, 1.2, 120_000),

@@ -27,7 +27,8 @@ def test_latest_per_key_ranks_nulls_lowest_and_keeps_a_null_key(spark):
 def test_null_safe_join_tells_null_from_the_empty_string(spark):
     left = frame(spark, "key string", [(None,), ("",), ("a",)])
     right = frame(spark, "key string, found int", [(None, 1), ("a", 2)])
-    assert values(relational.null_safe_join(left, right, ["key"], "left")) == [(None, 1), ("", None), ("a", 2)]
+    joined = relational.null_safe_join(left, right, ["key"], "left")
+    assert values(joined) == [(None, 1), ("", None), ("a", 2)]
 
 
 def test_totals_that_cancel_out_disappear(spark):
@@ -66,8 +67,9 @@ def test_moves_give_the_same_levels_as_expanding_every_month(spark, since):
         for month in calendar.months:
             expected[month, segment] += weight * (first <= month <= (last or month))
 
-    moves = spells.spell_moves(table, ["segment"], levels={"level": "weight"}, at_start={}, at_end={"ends": "1"})
-    totals = spells.monthly_totals(spells.moves_since(moves, ["segment"], since), ["segment"], calendar).collect()
+    by = ["segment"]
+    moves = spells.spell_moves(table, by, levels={"level": "weight"}, at_start={}, at_end={"ends": "1"})
+    totals = spells.monthly_totals(spells.moves_since(moves, by, since), by, calendar).collect()
     expanded = spells.expand_months(table, calendar).groupBy("report_month", "segment").sum("weight")
 
     assert {row[:2]: row.level for row in totals} == expected
@@ -115,8 +117,8 @@ def test_order_statistics_are_exact_across_blocks(spark):
     counts = [(key, value, n) for key, members in groups.items() for value, n in Counter(members).items()]
     histogram = frame(spark, "key string, value long, frequency long", counts)
     places = {"least": "1", "median": "(group_size + 1) div 2", "most": "group_size"}
-    found = {key: rest for key, *rest in ranks.order_statistics(histogram, ["key"], "value", places).collect()}
-    assert found == {
+    found = ranks.order_statistics(histogram, ["key"], "value", places).collect()
+    assert {key: rest for key, *rest in found} == {
         key: [len(members), min(members), sorted(members)[(len(members) - 1) // 2], max(members)]
         for key, members in groups.items()
     }
@@ -140,6 +142,7 @@ def test_a_scratch_scope_removes_only_what_was_saved_inside_it(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.scratch_folder(cluster)

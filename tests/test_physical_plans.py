@@ -70,7 +70,7 @@ def test_monthly_rows_are_generated_after_the_last_shuffle(shared_models, plan,
 
 @pytest.mark.parametrize("name", ["employee_months", "workforce_grid", "attrition_cell_counts"])
 def test_months_are_generated_by_all_tasks_however_few_rows_go_in(messy, name):
-    assert getattr(Models(messy), name).rdd.getNumPartitions() == 8
+    assert getattr(Models(messy), name).rdd.getNumPartitions() == messy.spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize(

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from rosterlake.models import staging
+from rosterlake.models.catalog import Models
 from rosterlake.predictive import offers, queries, ridge
 from rosterlake.sources.schemas import RAW_SCHEMAS
-from tests.builders import application, employee, raw_tables, values, write_tables
+from tests.builders import application, band, employee, raw_tables, values, write_tables
 from tests.comparison import SqlResults, assert_same_rows
 
 sql_results = cache(SqlResults)
@@ -53,7 +53,8 @@ def test_adjusted_pay_gap(spark, folder):
     assert {row.gender: row.employees for row in found} == staff.gender.value_counts().to_dict()
     for row in found:
         assert row.raw_pay_ratio == pytest.approx(np.exp(means[row.gender] - means["Men"]), rel=1e-9)
-        assert np.log(row.adjusted_pay_ratio) == pytest.approx(coefficients.get(f"gender_{row.gender}", 0), abs=1e-9)
+        coefficient = coefficients.get(f"gender_{row.gender}", 0)
+        assert np.log(row.adjusted_pay_ratio) == pytest.approx(coefficient, abs=1e-9)
 
 
 def test_theme_effects(spark, folder):
@@ -75,8 +76,11 @@ def test_regressions_without_data_or_without_men(spark, tmp_path):
     empty = write_tables(tmp_path / "empty")
     assert queries.pay_equity_regression(spark, empty).count() == 0
     assert queries.engagement_driver_regression(spark, empty).count() == 0
-    bands = [{"title": "Maker", "job_code": "B1", "zone_a_mid_salary": "100000"}]
-    alone = write_tables(tmp_path / "alone", raw_employees=[employee("ann", gender="Women")], raw_comp_bands=bands)
+    alone = write_tables(
+        tmp_path / "alone",
+        raw_employees=[employee("ann", gender="Women")],
+        raw_comp_bands=[band("Maker", "B1", "100000")],
+    )
     assert values(queries.pay_equity_regression(spark, alone)) == [("Women", 1, None, pytest.approx(1))]
 
 
@@ -95,16 +99,19 @@ def test_resignation_risk_ranks_and_is_calibrated_on_the_following_year(spark, l
 def test_resignation_risk_uses_nothing_loaded_later(spark, messy_dir, tmp_path):
     for name, schema in RAW_SCHEMAS.items():
         is_known = pc.field("loaded_at") < datetime(2025, 4, 5) if "loaded_at" in schema.names else None
-        pq.write_table(pq.read_table(f"{messy_dir}/{name}.parquet", filters=is_known), tmp_path / f"{name}.parquet")
+        known = pq.read_table(f"{messy_dir}/{name}.parquet", filters=is_known)
+        pq.write_table(known, tmp_path / f"{name}.parquet")
     scored = queries.attrition_risk_model(spark, messy_dir)
-    assert_same_rows(queries.attrition_risk_model(spark, str(tmp_path)).drop("resigned"), scored.drop("resigned"))
+    scored_then = queries.attrition_risk_model(spark, str(tmp_path))
+    assert_same_rows(scored_then.drop("resigned"), scored.drop("resigned"))
 
     def ids(folder: str, condition: str) -> list[str]:
         statement = f"SELECT employee_id FROM latest_employee_snapshot WHERE {condition} ORDER BY 1"
         return sql_results(folder).query(statement, "latest_employee_snapshot")[0].to_pylist()
 
     staff = ids(str(tmp_path), "report_date = '2025-03-31' AND employment_status = 'Active'")
-    resigned = ids(messy_dir, "termination_voluntary AND termination_date BETWEEN '2025-04-01' AND '2026-03-31'")
+    in_the_year = "termination_date BETWEEN '2025-04-01' AND '2026-03-31'"
+    resigned = ids(messy_dir, f"termination_voluntary AND {in_the_year}")
     assert staff and values(scored, "employee_id", "resigned") == [(who, who in resigned) for who in staff]
 
 
@@ -119,13 +126,13 @@ def test_offer_acceptance_ranks_and_is_calibrated_on_later_offers(spark, large):
 
 
 def test_an_offers_outcome_does_not_leak_into_its_score(spark, messy, store):
-    offers.train(offers.offers(staging.applications(messy["raw_offers_hires"])), store)
+    offers.train(offers.offers(Models(messy).applications), store)
     made = {"candidate_offer_stage_entered_date": "2/3/2026", "origin": "never seen"}
     twins = [
         application("declined", "R", **made),
         application("accepted", "R", outcome="Hired", candidate_offer_accept_date="2/4/2026", **made),
     ]
-    new_offers = offers.offers(staging.applications(raw_tables(spark, raw_offers_hires=twins)["raw_offers_hires"]))
+    new_offers = offers.offers(Models(raw_tables(spark, raw_offers_hires=twins)).applications)
     (first,), (second,) = values(offers.score(new_offers, store), "probability")
     assert 0 < first == second < 1
 

@@ -3,6 +3,8 @@
 import pytest
 
 from rosterlake.quality.rules import failing_rows, run_rules
+from rosterlake.quality.standard_rules import standard_rules
+from rosterlake.sources.raw import RawTables
 from rosterlake.sources.schemas import RAW_SCHEMAS
 from tests.builders import frame, values
 
@@ -47,3 +49,9 @@ def test_failing_rows_are_the_whole_rows(model):
     assert values(failing_rows(model, "job_level", "accepted_values", ["1", "7"])) == [(None, 2)]
     with pytest.raises(ValueError):
         failing_rows(model, "job_title", "positive")
+
+
+def test_the_standard_rules_are_those_that_the_sample_company_declares(spark, data_root):
+    declared = RawTables.from_parquet(spark, str(data_root / "sf0.001"))["quality_rules"]
+    meaning = ["model_name", "tested_column", "test_kind", "accepted_values"]
+    assert values(standard_rules(spark), *meaning) == values(declared.select(meaning).distinct())

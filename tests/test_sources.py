@@ -34,7 +34,8 @@ def test_loading_twice_gives_the_exported_rows_with_empty_text_as_null(messy, st
 
 def test_a_spreadsheet_export_loads(spark, tmp_path):
     names = RAW_SCHEMAS["raw_ees_responses"].names
-    record = {"anonymized_user_id": '""', "is_a_manager": "TRUE", "enps": "9", "loaded_at": "2026-04-02 03:00:00"}
+    record = {"anonymized_user_id": '""', "is_a_manager": "TRUE", "enps": "9"}
+    record["loaded_at"] = "2026-04-02 03:00:00"
     lines = [",".join(name.title() for name in names), ",".join(record.get(name, "") for name in names), ""]
     (tmp_path / "raw_ees_responses.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     loaded = csv_files.read_export(spark, str(tmp_path), "raw_ees_responses")
@@ -47,7 +48,9 @@ def test_an_export_with_other_columns_is_refused(store, tmp_path):
         csv_files.load_exports(str(tmp_path), store, ["raw_comp_bands"])
 
 
-@pytest.mark.parametrize("bad_file", [BAND_HEADER.replace("title", "name") + "\n", BAND_HEADER + "\nshort,row\n"])
+@pytest.mark.parametrize(
+    "bad_file", [BAND_HEADER.replace("title", "name") + "\n", BAND_HEADER + "\nshort,row\n"]
+)
 def test_one_bad_file_among_good_ones_loads_nothing(store, tmp_path, bad_file):
     folder = tmp_path / "raw_comp_bands.csv"
     folder.mkdir()

@@ -51,8 +51,10 @@ def test_a_patch_replaces_and_removes_whole_keys(store, pairs):
     with store.transaction() as tables:
         tables.patch("table", ["key"], pairs(("b", 4)), removed=pairs((None, 0)))
     assert values(store.read("table")) == [("a", 3), ("b", 4), ("c", 1)]
-    with pytest.raises(ValueError), store.transaction() as tables:
+    with pytest.raises(ValueError, match="patched by"), store.transaction() as tables:
         tables.patch("table", ["n"], pairs())
+    with pytest.raises(ValueError, match="has the columns"), store.transaction() as tables:
+        tables.patch("table", ["key"], pairs().drop("n"))
 
 
 def test_patches_are_folded_in_before_they_pile_up(store, pairs):
@@ -66,7 +68,8 @@ def test_patches_are_folded_in_before_they_pile_up(store, pairs):
 
 def test_tables_partitioned_by_month_read_back_the_same_and_skip_other_months(spark, store):
     rows = [(None, 0), (date(2024, 1, 1), 1), (date(2024, 2, 1), 2)]
-    TableStore(spark, store.root, PARQUET_BY_MONTH).publish("table", frame(spark, "report_month date, n int", rows))
+    by_month = TableStore(spark, store.root, PARQUET_BY_MONTH)
+    by_month.publish("table", frame(spark, "report_month date, n int", rows))
     assert values(store.read("table")) == rows
     february = store.read("table").where("report_month = '2024-02-01'").selectExpr("input_file_name()")
     assert "report_month=2024-02-01" in february.first()[0]
