@@ -4,13 +4,14 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.incremental import schedule
 from rosterlake.insights import narrative
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
-from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
+from rosterlake.periods import ReportingCalendar
 from rosterlake.plans import build, export
 from rosterlake.quality.standard_rules import standard_rules
 from rosterlake.registry import all_queries
@@ -30,10 +31,17 @@ class _Context:
     def __init__(self, spark: SparkSession, options: Namespace) -> None:
         self.spark = spark
         self.options = options
-        self.calendar = ReportingCalendar(options.first_month, options.last_month)
 
-    @property
+    @cached_property
+    def calendar(self) -> ReportingCalendar:
+        """The months asked for; an end that isn't given is that of the warehouse's last build."""
+        built = build.built_calendar(self.store.current())
+        first, last = self.options.first_month, self.options.last_month
+        return ReportingCalendar(first or built.first_month, last or built.last_month)
+
+    @cached_property
     def store(self) -> TableStore:
+        """The warehouse, or scratch space if none is named."""
         if self.options.by_month:
             return TableStore(self.spark, self.options.warehouse, PARQUET_BY_MONTH)
         if self.options.input:
@@ -70,7 +78,7 @@ def _rebuild(context: _Context) -> None:
     """Replace one source by its new CSV export, and rebuild what derives from it."""
     source = context.options.source
     rows = csv_files.read_export(context.spark, context.options.exports, source)
-    context.show(build.rebuild_downstream(context.raw(), context.store, source, rows, context.calendar))
+    context.show(build.rebuild_downstream(context.raw(), context.store, source, rows))
 
 
 def _test(context: _Context) -> int:
@@ -158,8 +166,8 @@ _OPTIONS = {
     "input": {"help": "folder of raw Parquet tables (default: the raw tables loaded into the warehouse)"},
     "exports": {"help": "folder of the source systems' CSV exports"},
     "rules": {"help": "JSON-lines file of declared tests (default: the input's, or the standard ones)"},
-    "first-month": {"type": _month, "default": DEFAULT_CALENDAR.first_month, "metavar": "YYYY-MM"},
-    "last-month": {"type": _month, "default": DEFAULT_CALENDAR.last_month, "metavar": "YYYY-MM"},
+    "first-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
+    "last-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
     "by-month": {"action": "store_true", "help": "partition tables by month even if the input is small"},
     "rows": {"type": int, "default": 50, "help": "how many rows of the result to print"},
 }
@@ -180,7 +188,7 @@ def _parser() -> ArgumentParser:
     months = "first-month last-month"
     command(_load, "exports warehouse")
     command(_build, "warehouse", f"input rules {months} by-month")
-    rebuild = command(_rebuild, "exports warehouse", f"input rules {months} by-month")
+    rebuild = command(_rebuild, "exports warehouse", "input rules by-month")
     rebuild.add_argument("source", choices=SOURCE_TABLES)
     test = command(_test, "", f"warehouse input rules {months}")
     test.add_argument("--model", action="append", choices=_MODELS, metavar="NAME", help="test only these")
@@ -200,5 +208,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if not (options.input or options.warehouse):
+        parser.error("name the data with --input or --warehouse")
     return options.run(_Context(build_session(), options)) or 0

@@ -1,7 +1,7 @@
 WITH starts AS (
-    SELECT *, [department, sub_department, job_title, job_level, manager_id, salary::VARCHAR,
-           employment_status]
-                  AS tracked
+    SELECT *,
+           [department, sub_department, job_title, job_level, manager_id, salary::VARCHAR, employment_status]
+               AS tracked
     FROM corrected_exports
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY employee_id ORDER BY report_date)
 )

@@ -10,8 +10,8 @@ WITH transfers AS (
     UNION ALL SELECT report_month, department, 'hire' FROM placed_months WHERE tenure_months = 0
     UNION ALL SELECT report_month, target, 'in' FROM transfers
     UNION ALL SELECT report_month, source, 'out' FROM transfers
-    UNION ALL SELECT report_month, department, NULL FROM report_months,
-        (SELECT DISTINCT department FROM placed_months)
+    UNION ALL SELECT report_month, department, NULL
+              FROM report_months, (SELECT DISTINCT department FROM placed_months)
 )
 SELECT report_month, department, count(*) FILTER (kind = 'opening') AS opening,
        count(*) FILTER (kind = 'hire') AS hires, count(*) FILTER (kind = 'in') AS transfers_in,

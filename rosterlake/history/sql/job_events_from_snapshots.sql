@@ -1,6 +1,7 @@
 WITH ranked AS (
-    SELECT *, list_position(string_split('P1 P2 P3 P4 P5 P6 M1 M2 M3 M4 E1 E2 E3 E4 E5 E6', ' '),
-           job_level) AS step
+    SELECT *,
+           list_position(string_split('P1 P2 P3 P4 P5 P6 M1 M2 M3 M4 E1 E2 E3 E4 E5 E6', ' '), job_level)
+               AS step
     FROM corrected_exports
 ), compared AS (
     SELECT n.employee_id, n.report_date,

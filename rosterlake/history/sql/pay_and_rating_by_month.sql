@@ -7,9 +7,11 @@ WITH pay AS (
 ), usable AS (
     SELECT *, try_cast(cycle_name[:4] AS INT) * 12 + if(cycle_name LIKE '%Mid%', 6, 12) AS end_month
     FROM loaded_ratings
-    WHERE overall_rating_numeric IS NOT NULL AND cycle_name SIMILAR TO '[0-9]{4} (Mid-Year|Year-End) Review Cycle'
+    WHERE overall_rating_numeric IS NOT NULL
+        AND cycle_name SIMILAR TO '[0-9]{4} (Mid-Year|Year-End) Review Cycle'
 )
-SELECT DISTINCT ON (pay.employee_id, report_month) pay.*, cycle_name AS review_cycle, overall_rating_numeric AS rating
+SELECT DISTINCT ON (pay.employee_id, report_month) pay.*, cycle_name AS review_cycle,
+       overall_rating_numeric AS rating
 FROM pay
 LEFT JOIN usable u
     ON u.employee_id = pay.employee_id AND end_month <= year(report_month) * 12 + month(report_month)

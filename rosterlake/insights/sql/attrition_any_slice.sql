@@ -4,7 +4,8 @@ WITH slices AS (
                if(grouping(department) = 0, 'department', NULL),
                if(grouping(level_group) = 0, 'level_group', NULL),
                if(grouping(tenure_bucket) = 0, 'tenure_bucket', NULL),
-               if(grouping(top_performer_flag) = 0, 'top_performer_flag', NULL)), ''), 'company') AS sliced_by,
+               if(grouping(top_performer_flag) = 0, 'top_performer_flag', NULL)), ''), 'company')
+                   AS sliced_by,
            department, level_group, tenure_bucket, top_performer_flag,
            sum(end_month_headcount)::BIGINT AS end_month_headcount,
            sum(total_terminations)::BIGINT AS total_terminations

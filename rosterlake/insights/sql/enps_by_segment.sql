@@ -7,5 +7,6 @@ SELECT ees_cycle AS survey_cycle, dimension, segment, count(*) AS responses,
        count(*) FILTER (enps >= 9) AS promoters, count(*) FILTER (enps IN (7, 8)) AS passives,
        count(*) FILTER (enps <= 6) AS detractors, 100 * (promoters - detractors) / responses AS enps_score,
        count(*) FILTER (enps_category IS DISTINCT FROM class) AS mislabeled
-FROM scored UNPIVOT INCLUDE NULLS (segment FOR dimension IN (sub_department, job_level, tenure_bucket, is_a_manager))
+FROM scored
+UNPIVOT INCLUDE NULLS (segment FOR dimension IN (sub_department, job_level, tenure_bucket, is_a_manager))
 GROUP BY ees_cycle, dimension, segment

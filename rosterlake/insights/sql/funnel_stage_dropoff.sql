@@ -3,9 +3,11 @@ WITH candidates AS (
            stage_rank_of(furthest_stage_reached) AS furthest
     FROM raw_offers_hires WHERE furthest IS NOT NULL
 ), stages(stage_name) AS (
-    VALUES ('Applied'), ('Recruiter Screen'), ('Phone Screen'), ('Technical'), ('Onsite'), ('Offer'), ('Hired')
+    VALUES ('Applied'), ('Recruiter Screen'), ('Phone Screen'), ('Technical'), ('Onsite'), ('Offer'),
+           ('Hired')
 ), passages AS (
-    SELECT *, stage_rank_of(stage_name)::BIGINT AS stage_no, furthest = stage_no AND outcome = 'Archived' AS drops,
+    SELECT *, stage_rank_of(stage_name)::BIGINT AS stage_no,
+           furthest = stage_no AND outcome = 'Archived' AS drops,
            if(drops, archive_reason, NULL) AS reason,
            count(reason) OVER (PARTITION BY application_year, origin, stage_no, reason) AS reason_count
     FROM candidates, stages

@@ -9,7 +9,8 @@ WITH largest AS (
 )
 SELECT department, ees_theme_name AS theme, layoff_month,
        (SELECT count(*) FROM employee_months m
-        WHERE is_rif_termination AND report_month = layoff_month AND m.department = near.department) AS laid_off,
+        WHERE is_rif_termination AND report_month = layoff_month AND m.department = near.department)
+            AS laid_off,
        count(*) FILTER (distance < 0) AS before_count, count(*) FILTER (distance > 0) AS after_count,
        avg(response_likert) FILTER (distance < 0) AS before_avg,
        avg(response_likert) FILTER (distance > 0) AS after_avg, after_avg - before_avg AS score_shift

@@ -3,7 +3,8 @@ WITH members AS (
     FROM current_staff UNPIVOT (group_value FOR attribute IN (gender, race_ethnicity))
     WHERE salary > 0 AND department IS NOT NULL AND job_level IS NOT NULL AND employee_zone IS NOT NULL
 ), groups AS (
-    SELECT * EXCLUDE (salary), count(*) AS employees, avg(salary) AS avg_salary, median(salary) AS median_salary
+    SELECT * EXCLUDE (salary), count(*) AS employees, avg(salary) AS avg_salary,
+           median(salary) AS median_salary
     FROM members GROUP BY ALL
 ), compared AS (
     SELECT g.*, count(*) FILTER (m.group_value <> g.group_value) AS peer_employees,

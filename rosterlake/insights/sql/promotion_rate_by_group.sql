@@ -12,4 +12,5 @@ WITH months AS (
 )
 SELECT *, promotion_rate / nullif(company_rate, 0) AS parity
 FROM groups
-JOIN (SELECT report_year, 12 * avg(is_promoted::INT) AS company_rate FROM months GROUP BY ALL) USING (report_year)
+JOIN (SELECT report_year, 12 * avg(is_promoted::INT) AS company_rate FROM months GROUP BY ALL)
+    USING (report_year)

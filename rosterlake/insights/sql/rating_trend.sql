@@ -6,6 +6,7 @@ WITH rated AS (
     ORDER BY loaded_at DESC, rating DESC
 )
 SELECT *, lag(review_cycle) OVER history AS prior_cycle, lag(rating) OVER history AS prior_rating,
-       rating - prior_rating AS rating_change, ['declining', 'stable', 'improving'][sign(rating_change) + 2] AS trend
+       rating - prior_rating AS rating_change,
+       ['declining', 'stable', 'improving'][sign(rating_change) + 2] AS trend
 FROM rated
 WINDOW history AS (PARTITION BY employee_id ORDER BY review_cycle)

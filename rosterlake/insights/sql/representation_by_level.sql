@@ -4,7 +4,8 @@ WITH groups AS (
     WHERE is_active GROUP BY ALL
 )
 SELECT *,
-       headcount / sum(headcount) OVER (PARTITION BY report_month, attribute, department, level_group) AS share,
+       headcount / sum(headcount) OVER (PARTITION BY report_month, attribute, department, level_group)
+           AS share,
        sum(headcount) OVER (PARTITION BY report_month, attribute, group_value)
            / sum(headcount) OVER (PARTITION BY report_month, attribute) AS company_share,
        share / company_share AS parity

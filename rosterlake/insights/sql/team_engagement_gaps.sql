@@ -5,7 +5,8 @@ WITH scored AS (
     WHERE ees_cycle IS NOT NULL AND ees_theme_name IS NOT NULL AND response_likert IS NOT NULL
 ), teams AS (
     SELECT ees_cycle AS survey_cycle, team, count(DISTINCT anonymized_user_id) AS respondents,
-           count(*) AS response_count, avg(response_likert) AS avg_score, avg_score - company_mean AS company_gap,
+           count(*) AS response_count, avg(response_likert) AS avg_score,
+           avg_score - company_mean AS company_gap,
            avg_score - lag(avg_score) OVER (PARTITION BY team ORDER BY ees_cycle) AS score_delta
     FROM scored GROUP BY ees_cycle, team, company_mean
 ), weakest AS (

@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT report_month, count(*) FILTER (NOT is_terminated_this_month) AS end_month_headcount,
            count(*) FILTER (is_attrition_eligible_term) AS total_terminations,
-           count(*) FILTER (is_attrition_eligible_term AND termination_type = 'Voluntary') AS voluntary_terminations
+           count(*) FILTER (is_attrition_eligible_term AND termination_type = 'Voluntary')
+               AS voluntary_terminations
     FROM employee_months WHERE employment_type = 'Full Time' GROUP BY ALL
 )
 SELECT *,

@@ -4,7 +4,8 @@ WITH themes AS (
     FROM raw_ees_responses WHERE response_likert IS NOT NULL GROUP BY ALL
 ), theme_changes AS (
     SELECT survey_cycle, theme, score AS orgwide_theme_avg_score, answers AS orgwide_response_count,
-           favorable AS orgwide_favorable_pct, score - lag(score) OVER cycles AS orgwide_theme_avg_score_delta,
+           favorable AS orgwide_favorable_pct,
+           score - lag(score) OVER cycles AS orgwide_theme_avg_score_delta,
            favorable - lag(favorable) OVER cycles AS orgwide_favorable_pct_delta
     FROM themes
     WINDOW cycles AS (PARTITION BY theme ORDER BY survey_cycle NULLS FIRST)

@@ -8,4 +8,5 @@ FROM (SELECT *, is_active AND employment_type = 'Full Time' AS counts FROM roste
 LEFT JOIN attrition_company_trend USING (report_month)
 LEFT JOIN attrition_department_trend d
     ON d.report_month = r.report_month AND d.department IS NOT DISTINCT FROM r.department
-WINDOW in_company AS (PARTITION BY r.report_month), in_department AS (PARTITION BY r.report_month, r.department)
+WINDOW in_company AS (PARTITION BY r.report_month),
+    in_department AS (PARTITION BY r.report_month, r.department)

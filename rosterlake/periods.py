@@ -29,6 +29,14 @@ class ReportingCalendar:
         if self.first_month > self.last_month:
             raise ValueError("the calendar ends before it starts")
 
+    def __str__(self) -> str:
+        return f"{self.first_month} to {self.last_month}"
+
+    @classmethod
+    def parse(cls, text: str) -> "ReportingCalendar":
+        """The calendar that ``str`` wrote as ``text``."""
+        return cls(*map(date.fromisoformat, text.split(" to ")))
+
     @property
     def months(self) -> list[date]:
         """Every month, in order."""

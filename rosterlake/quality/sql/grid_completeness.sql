@@ -24,7 +24,7 @@ SELECT table_name, count(DISTINCT segment) FILTER (in_grid) AS segments,
        count(DISTINCT (segment, report_month)) FILTER (in_grid IS NULL AND segment IS NOT NULL)
            AS present_cells,
        expected_cells - present_cells AS missing_cells, count(segment) FILTER (in_grid IS NULL) AS mart_rows
-FROM (VALUES ('attrition_mart'), ('workforce_mart'), ('compensation_mart'),
-    ('recruiting_mart')) marts(table_name)
+FROM (VALUES ('attrition_mart'), ('workforce_mart'), ('compensation_mart'), ('recruiting_mart'))
+    marts(table_name)
 LEFT JOIN cells USING (table_name)
 GROUP BY table_name

@@ -16,7 +16,8 @@ WITH split AS (
 )
 SELECT line_id, status, f[1] AS candidate_id, f[2] AS requisition_id, f[3] AS requisition_fill_start_date,
        f[4] AS outcome, f[5] AS job, f[6] AS job_status, f[7] AS recruiter, f[8] AS hiring_manager,
-       f[9] AS origin, f[10] AS source_name, f[11] AS current_interview_stage, f[12] AS furthest_stage_reached,
+       f[9] AS origin, f[10] AS source_name, f[11] AS current_interview_stage,
+       f[12] AS furthest_stage_reached,
        f[13] AS archive_reason, f[14] AS offer_decline_category, f[15] AS candidate_application_date,
        f[16] AS candidate_stage_1_interview_date, f[17] AS candidate_stage_2_interview_date,
        f[18] AS candidate_offer_stage_entered_date, f[19] AS candidate_offer_accept_date,
