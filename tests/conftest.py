@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, so start-up time matters more than peak speed.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.default.parallelism": "2",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",

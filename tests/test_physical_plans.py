@@ -13,6 +13,7 @@ from rosterlake.sources.raw import RawTables
 
 # Make adaptive execution treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -30,13 +31,11 @@ def plan(capsys):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    before = {key: spark.conf.get(key) for key in AS_IF_LARGE}
+def as_if_large(spark, messy_dir) -> RawTables:
+    session = spark.newSession()
     for key, value in AS_IF_LARGE.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+        session.conf.set(key, value)
+    return RawTables.from_parquet(session, messy_dir)
 
 
 @pytest.fixture(scope="module")
@@ -81,14 +80,13 @@ def test_months_are_generated_by_all_tasks_however_few_rows_go_in(messy, name):
         ("performance_mart", "raw_performance", "reviewee_email", "employee_id"),
     ],
 )
-@pytest.mark.usefixtures("as_if_large")
-def test_a_hot_join_key_is_split(messy: RawTables, plan, model, table, column, join_key):
+def test_a_hot_join_key_is_split(as_if_large, plan, model, table, column, join_key):
     hot = (
-        messy[table]
+        as_if_large[table]
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200))))
         .withColumn(column, F.when(F.col("copy") > 2, "hot").otherwise(F.col(column)))
         .repartition(8, "copy")
     )
-    rows = getattr(Models(messy.replacing(table, materialize(hot.drop("copy")))), model)
+    rows = getattr(Models(as_if_large.replacing(table, materialize(hot.drop("copy")))), model)
     rows.toArrow()
     assert re.search(rf"Join\(skew=true\) \[{join_key}", plan(rows))
