@@ -1,6 +1,7 @@
 """Comparing a Spark result with its plain SQL, or with another Spark result."""
 
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ class SqlResults:
 
     def __init__(self, data_dir: str) -> None:
         self._database = duckdb.connect()
+        self._one_at_a_time = Lock()
         for table in RAW_SCHEMAS:
             path = Path(parquet_path(data_dir, table))
             files = path / "*.parquet" if path.is_dir() else path
@@ -27,10 +29,11 @@ class SqlResults:
 
     def query(self, sql: str, *statements: str) -> pa.Table:
         """Run ``sql``, which may select from the raw tables and the named ``statements``."""
-        for statement in statements:
-            for part, text in plain_sql.parts(statement).items():
-                self._database.execute(f"CREATE TABLE IF NOT EXISTS {part} AS {text}")
-        return self._database.sql(sql).to_arrow_table()
+        with self._one_at_a_time:
+            for statement in statements:
+                for part, text in plain_sql.parts(statement).items():
+                    self._database.execute(f"CREATE TABLE IF NOT EXISTS {part} AS {text}")
+            return self._database.sql(sql).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:

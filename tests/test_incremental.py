@@ -1,5 +1,6 @@
 """However the rows are split into batches, an incremental job ends where a full build does."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 import pytest
@@ -8,24 +9,40 @@ from rosterlake.cli import main
 from rosterlake.incremental import candidate_merge, history_merge
 from rosterlake.incremental.schedule import JOBS
 from rosterlake.models.catalog import Models
+from rosterlake.operators.execution import concurrently
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
+from rosterlake.sources.store import TableStore
 from tests.builders import application, band, employee, raw_tables, values
 from tests.comparison import assert_same_rows
 
 MARTS = ["roster_mart", "attrition_mart", "recruiting_mart"]
+APRIL = date(2026, 4, 1)
 
 
 def _until(year: int, month: int) -> ReportingCalendar:
     return ReportingCalendar(DEFAULT_CALENDAR.first_month, date(year, month, 1))
 
 
-@pytest.mark.parametrize("table", MARTS)
-def test_overlapping_batches_and_changed_bands_end_at_the_full_build(messy, messy_sql, store, table):
+@pytest.fixture
+def for_each_mart(spark, tmp_path):
+    """Run a check on all three marts side by side, each with a store of its own."""
+
+    def run(check: Callable[[str, TableStore], None]) -> None:
+        concurrently(spark, lambda table: check(table, TableStore(spark, str(tmp_path / table))), MARTS)
+
+    return run
+
+
+def test_overlapping_batches_and_changed_bands_end_at_the_full_build(messy, messy_sql, for_each_mart):
     other_bands = messy["raw_comp_bands"].where("job_code != 'B2'")
     first_batch = messy.loaded(before=date(2026, 2, 1)).replacing("raw_comp_bands", other_bands)
-    JOBS[table](first_batch, store, _until(2025, 2))
-    JOBS[table](messy.loaded(since=date(2025, 1, 1)), store, DEFAULT_CALENDAR)
-    assert_same_rows(store.read(table), messy_sql[table])
+
+    def check(table: str, store: TableStore) -> None:
+        JOBS[table](first_batch, store, _until(2025, 2))
+        JOBS[table](messy.loaded(since=date(2025, 1, 1)), store, DEFAULT_CALENDAR)
+        assert_same_rows(store.read(table), messy_sql[table])
+
+    for_each_mart(check)
 
 
 @pytest.fixture(scope="module")
@@ -52,30 +69,33 @@ def quiet_company(spark):
     )
 
 
-@pytest.mark.parametrize("table", MARTS)
-def test_a_refresh_writes_only_what_changed_and_a_repeat_nothing(spark, quiet_company, store, table):
-    def last_write():
-        return spark.read.parquet(store.current().folders(table)[-1]).where("_removed IS NULL")
+def test_a_refresh_writes_only_what_changed_and_a_repeat_nothing(spark, quiet_company, for_each_mart):
+    def check(table: str, store: TableStore) -> None:
+        def last_write():
+            return spark.read.parquet(store.current().folders(table)[-1]).where("_removed IS NULL")
+
+        JOBS[table](quiet_company.loaded(before=APRIL), store, _until(2026, 2))
+        JOBS[table](quiet_company.loaded(since=APRIL), store, DEFAULT_CALENDAR)
+        unaffected = last_write().where("sub_department = 'Still'").select("report_month").distinct()
+        assert values(unaffected) == [(date(2026, 2, 1),), (date(2026, 3, 1),)]
+
+        JOBS[table](quiet_company.loaded(since=APRIL), store, DEFAULT_CALENDAR)
+        assert last_write().count() == 0
+        assert_same_rows(store.read(table), getattr(Models(quiet_company), table))
 
-    second_batch = quiet_company.loaded(since=date(2026, 4, 1))
-    JOBS[table](quiet_company.loaded(before=date(2026, 4, 1)), store, _until(2026, 2))
-    JOBS[table](second_batch, store, DEFAULT_CALENDAR)
-    unaffected = last_write().where("sub_department = 'Still'").select("report_month").distinct()
-    assert values(unaffected) == [(date(2026, 2, 1),), (date(2026, 3, 1),)]
+    for_each_mart(check)
 
-    JOBS[table](second_batch, store, DEFAULT_CALENDAR)
-    assert last_write().count() == 0
-    assert_same_rows(store.read(table), getattr(Models(quiet_company), table))
 
+def test_a_table_that_another_job_replaced_is_rebuilt_from_the_state(quiet_company, for_each_mart):
+    def check(table: str, store: TableStore) -> None:
+        JOBS[table](quiet_company.loaded(before=APRIL), store, DEFAULT_CALENDAR)
+        store.publish(table, store.read(table).limit(1))
+        JOBS[table](quiet_company.loaded(since=APRIL), store, DEFAULT_CALENDAR)
+        assert_same_rows(store.read(table), getattr(Models(quiet_company), table))
+        with pytest.raises(ValueError, match="only add later months"):
+            JOBS[table](quiet_company, store, _until(2025, 1))
 
-@pytest.mark.parametrize("table", MARTS)
-def test_a_table_that_another_job_replaced_is_rebuilt_from_the_state(quiet_company, store, table):
-    JOBS[table](quiet_company.loaded(before=date(2026, 4, 1)), store, DEFAULT_CALENDAR)
-    store.publish(table, store.read(table).limit(1))
-    JOBS[table](quiet_company.loaded(since=date(2026, 4, 1)), store, DEFAULT_CALENDAR)
-    assert_same_rows(store.read(table), getattr(Models(quiet_company), table))
-    with pytest.raises(ValueError, match="only add later months"):
-        JOBS[table](quiet_company, store, _until(2025, 1))
+    for_each_mart(check)
 
 
 def test_history_merges_batches_in_any_order(messy, messy_sql, store):

@@ -1,11 +1,15 @@
 """The live tables under out-of-order files, a crash and a restart."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlake.cli import main
-from rosterlake.filesystem import FileSystem
+from rosterlake.operators.execution import concurrently
+from rosterlake.sources.store import TableStore
 from rosterlake.streaming import live_tables
 from rosterlake.streaming.runner import drain
 from tests.comparison import assert_same_rows
@@ -19,33 +23,49 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("table", STATEMENTS)
-def test_a_stream_survives_a_crash_and_picks_up_late_files(
-    messy_dir, messy_sql, store, tmp_path, monkeypatch, table
-):
-    (tmp_path / "raw_offers_hires.parquet").symlink_to(f"{messy_dir}/raw_offers_hires.parquet")
+class CrashingStore(TableStore):
+    """Fails at the worst moment: after a batch's tables are committed, but before its progress is."""
+
+    is_armed = False
+
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as tables:
+            yield tables
+        if self.is_armed:
+            raise ConnectionError("lost after the commit")
+
+
+def _deliver_third(messy_dir: str, inbox: Path, table: str, third: int) -> None:
     source = f"{live_tables.SOURCES[table]}.parquet"
     rows = pq.read_table(f"{messy_dir}/{source}")
-    (tmp_path / source).mkdir()
+    (inbox / source).mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.take(list(range(third, len(rows), 3))), inbox / source / f"{third}.parquet")
+
 
-    def deliver(third: int) -> None:
-        pq.write_table(rows.take(list(range(third, len(rows), 3))), tmp_path / source / f"{third}.parquet")
+def test_streams_survive_a_crash_and_pick_up_late_files(spark, messy_dir, messy_sql, tmp_path):
+    def check(table: str) -> None:
+        inbox, store = tmp_path / table / "inbox", CrashingStore(spark, str(tmp_path / table / "store"))
+        _deliver_third(messy_dir, inbox, table, 2)
+        _deliver_third(messy_dir, inbox, table, 0)
+        (inbox / "raw_offers_hires.parquet").symlink_to(f"{messy_dir}/raw_offers_hires.parquet")
+        writer = live_tables.open_writer(table, str(inbox), store, files_per_batch=1)
+        store.is_armed = True
+        with pytest.raises(StreamingQueryException, match="lost after the commit"):
+            drain(writer)
 
-    def commit_and_crash(files: FileSystem, path: str, text: str, commit=FileSystem.create_text) -> None:
-        commit(files, path, text)
-        raise ConnectionError("lost after the tables were committed, before the progress was")
+        store.is_armed = False
+        _deliver_third(messy_dir, inbox, table, 1)
+        drain(live_tables.open_writer(table, str(inbox), store, files_per_batch=1))
+        assert_same_rows(store.read(table).drop("loaded_at"), messy_sql[STATEMENTS[table]])
 
-    deliver(2)
-    deliver(0)
-    writer = live_tables.open_writer(table, str(tmp_path), store, files_per_batch=1)
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost after"):
-        patched.setattr(FileSystem, "create_text", commit_and_crash)
-        drain(writer)
+    concurrently(spark, check, STATEMENTS)
 
-    deliver(1)
-    drain(live_tables.open_writer(table, str(tmp_path), store, files_per_batch=1))
-    assert_same_rows(store.read(table).drop("loaded_at"), messy_sql[STATEMENTS[table]])
 
-    caught_up = store.current().manifest
-    main(["stream", table, "--input", str(tmp_path), "--warehouse", store.root])
-    assert store.current().manifest == caught_up
+def test_a_stream_that_has_caught_up_commits_nothing(messy_dir, store):
+    command = ["stream", live_tables.JOB_CHANGE_COUNTS, "--input", messy_dir, "--warehouse", store.root]
+    main(command)
+    caught_up = store.current()
+    main(command)
+    assert live_tables.JOB_CHANGE_COUNTS in caught_up
+    assert store.current().manifest == caught_up.manifest
