@@ -25,4 +25,4 @@ def month_boundaries(start: Expression, end: Expression) -> Column:
 def quarter_label(day: Expression) -> Column:
     """The quarter of ``day``, written like ``2024 Q3``."""
     day = as_column(day)
-    return F.concat_ws(" Q", F.year(day), F.quarter(day))
+    return F.concat(F.year(day), F.lit(" Q"), F.quarter(day))

@@ -19,7 +19,7 @@ class Changes(NamedTuple):
 
 
 def distinct_values(column: str, *frames: DataFrame) -> DataFrame:
-    """The values of ``column`` in any of ``frames``, saved so that their true size is known."""
+    """The values of ``column`` in any of ``frames``, saved so that their size is known."""
     return materialize(union_all(rows.select(column) for rows in frames).distinct())
 
 

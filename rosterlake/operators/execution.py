@@ -59,8 +59,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared scratch folder, and read them back from there.
 
     Unlike a cache, the copy survives the loss of executors and cuts the lineage. Being Parquet,
-    it lets each reader prune columns, and shows the planner its true size, so that it is
-    broadcast in a join only if it really is small.
+    it lets each reader prune columns, and gives the planner a measured size instead of a
+    guess when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

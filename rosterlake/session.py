@@ -17,6 +17,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # People data shrinks tenfold in Parquet; allow for that when judging what is small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Sketches are kept for a few thousand groups per task; the default starts sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }

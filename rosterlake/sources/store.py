@@ -24,6 +24,8 @@ from rosterlake.operators.relational import null_safe_join, union_all
 
 # A table with more patches than this is written afresh, which keeps reading it cheap.
 MAX_PATCHES = 8
+# Patched keys are broadcast by their number: a grid compresses too well for its file size to tell.
+MAX_BROADCAST_KEYS = 250_000
 
 _PART_PATTERN = "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
 
@@ -94,14 +96,16 @@ class Tables:
         base, *patches = self.folders(name)
         if not patches:
             return self._read_folder(name, base)
-        keys = self.manifest["tables"][name]["keys"]
+        entry = self.manifest["tables"][name]
         changes = union_all(
             self._read_folder(name, folder, is_patch=True).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(patches)
         )
-        newest = changes.groupBy(*keys).agg(F.max("_patch").alias("_newest"))
+        newest = changes.groupBy(*entry["keys"]).agg(F.max("_patch").alias("_newest"))
+        strategy = "broadcast" if entry["patched_rows"] <= MAX_BROADCAST_KEYS else "merge"
+        every_row = union_all([self._read_folder(name, base), changes])
         return (
-            null_safe_join(union_all([self._read_folder(name, base), changes]), newest, keys, "left")
+            null_safe_join(every_row, newest.hint(strategy), entry["keys"], "left")
             .where("_patch <=> _newest AND _removed IS NULL")
             .drop("_patch", "_newest", "_removed")
         )
@@ -148,6 +152,7 @@ class Transaction(Tables):
             rows = union_all([rows, removed.select(*keys, F.lit(True).alias("_removed"))])
         entry["folders"].append(self._write(name, rows))
         written = self._read_folder(name, self.folders(name)[-1], is_patch=True)
+        entry["patched_rows"] = entry.get("patched_rows", 0) + written.count()
         if len(entry["folders"]) - 1 > MAX_PATCHES:
             self.replace(name, self.read(name))
         return written.where("_removed IS NULL").drop("_removed")

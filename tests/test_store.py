@@ -57,6 +57,17 @@ def test_a_patch_replaces_and_removes_whole_keys(store, pairs):
         tables.patch("table", ["key"], pairs().drop("n"))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_patched_keys_are_broadcast_only_while_they_are_few(store, pairs, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr("rosterlake.sources.store.MAX_BROADCAST_KEYS", limit)
+    store.publish("table", pairs(("a", 1), ("b", 1)))
+    with store.transaction() as tables:
+        tables.patch("table", ["key"], pairs(("b", 2), ("c", 2)))
+    store.read("table").explain()
+    assert join in capsys.readouterr().out
+    assert values(store.read("table")) == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_patches_are_folded_in_before_they_pile_up(store, pairs):
     for n in range(MAX_PATCHES + 3):
         with store.transaction() as tables:
