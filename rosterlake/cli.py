@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.incremental import schedule
 from rosterlake.insights import narrative
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
-from rosterlake.periods import ReportingCalendar
+from rosterlake.periods import CALENDAR_SETTING, ReportingCalendar
 from rosterlake.plans import build, export
 from rosterlake.quality.standard_rules import standard_rules
 from rosterlake.registry import all_queries
@@ -127,6 +127,7 @@ def _query(context: _Context) -> None:
     """Run a named query on --input; with --warehouse, keep its result there."""
     name, warehouse = context.options.name, context.options.warehouse
     query = all_queries()[name]
+    context.spark.conf.set(CALENDAR_SETTING, str(context.calendar))
     if "output" in inspect.signature(query).parameters:
         context.show(query(context.spark, context.options.input, output=warehouse))
         return
@@ -200,7 +201,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("table", choices=live_tables.SOURCES)
     stream.add_argument("--every", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
     command(_report, "warehouse", "last-month rows")
-    command(_query, "input", "warehouse rows").add_argument("name", choices=all_queries(), metavar="NAME")
+    query = command(_query, "input", f"warehouse {months} rows")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
     command(_sql, "", f"warehouse input {months} rows").add_argument("statement")
     command(_tables, "warehouse").add_argument("--unused", action="store_true")
     return parser

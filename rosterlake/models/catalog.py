@@ -23,7 +23,7 @@ from rosterlake.models import (
 )
 from rosterlake.operators.execution import concurrently, materialize, together
 from rosterlake.operators.scaffold import month_grid
-from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
+from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar, session_calendar
 from rosterlake.sources.raw import RawTables
 
 # The published models of each layer with what they are defined on, inputs before their users.
@@ -100,8 +100,8 @@ class Models:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, shared: bool = False) -> "Models":
-        """The models over the raw Parquet tables in ``data_dir``."""
-        return cls(RawTables.from_parquet(spark, data_dir), shared=shared)
+        """The models over the raw Parquet tables in ``data_dir``, for the session's months."""
+        return cls(RawTables.from_parquet(spark, data_dir), session_calendar(spark), shared)
 
     def get(self, *names: str) -> dict[str, DataFrame]:
         """Several models by name, prepared side by side."""
@@ -205,8 +205,8 @@ class Models:
 
     @_model
     def profiles(self) -> DataFrame:
-        inputs = self.get("people", "employee_latest_rating", "employee_hire_source", "title_bands")
-        return materialize(roster.profiles(*inputs.values()))
+        people, ratings, hires = self.get("people", "employee_latest_rating", "employee_hire_source").values()
+        return materialize(roster.profiles(people, ratings, hires, self.title_bands))
 
     # The roster
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Column prefix and length in months of the two trailing spans: twelve months and three.
@@ -69,3 +69,9 @@ class ReportingCalendar:
 
 
 DEFAULT_CALENDAR = ReportingCalendar(date(2021, 1, 1), date(2026, 3, 1))
+CALENDAR_SETTING = "spark.rosterlake.calendar"
+
+
+def session_calendar(spark: SparkSession) -> ReportingCalendar:
+    """The months that queries report on: a setting like '2022-01-01 to 2026-09-01', or the default."""
+    return ReportingCalendar.parse(spark.conf.get(CALENDAR_SETTING, str(DEFAULT_CALENDAR)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.models.catalog import MARTS, Models
+from rosterlake.periods import session_calendar
 from rosterlake.plans import build, export
 from rosterlake.sources.raw import RawTables, store_for
 from rosterlake.sources.store import TableStore
@@ -11,7 +12,7 @@ from rosterlake.sources.store import TableStore
 def warehouse_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the calendar and all eight marts in ``output``, then run every declared test."""
     raw = RawTables.from_parquet(spark, data_dir, check=build.INPUTS)
-    return build.build(raw, store_for(spark, data_dir, output))
+    return build.build(raw, store_for(spark, data_dir, output), session_calendar(spark))
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.models import employees
 from rosterlake.models.catalog import Models
-from rosterlake.periods import shift_month
+from rosterlake.periods import ReportingCalendar, shift_month
 from rosterlake.predictive import explanations, forecast, offers, resignation
 from rosterlake.sources.store import TableStore
 
@@ -24,7 +24,9 @@ def attrition_risk_model(
 ) -> DataFrame:
     """Each employee's risk of resigning within a year, judged from what was known at ``as_of``."""
     models, store = Models.open(spark, data_dir), TableStore(spark, output)
-    cohorts = resignation.cohorts(Models(models.raw.loaded(before=as_of + _LOAD_DELAY)), as_of)
+    months_until_then = ReportingCalendar(models.calendar.first_month, as_of.replace(day=1))
+    known = Models(models.raw.loaded(before=as_of + _LOAD_DELAY), months_until_then)
+    cohorts = resignation.cohorts(known, as_of)
     resignation.train(cohorts, store)
     return resignation.with_outcome(resignation.score(cohorts, store), models.latest_employee_snapshot)
 

@@ -29,6 +29,7 @@ FEATURES = """pay_position rating department level_group tenure_bucket employmen
 
 # Pay further than this from the band's midpoint says no more about someone than pay at this limit.
 _PAY_POSITION_LIMIT = 0.3
+_MIDDLE_RATING = 3
 
 
 def _with_features(snapshots: DataFrame, known: Models) -> DataFrame:
@@ -57,7 +58,7 @@ def _with_features(snapshots: DataFrame, known: Models) -> DataFrame:
         "critical_talent",
         *named(
             pay_position=F.when(F.col("compa_ratio").between(*PLAUSIBLE_COMPA_RATIOS), pay_position),
-            rating=in_force("reviews", "report_date")["overall_rating_numeric"] - 3,
+            rating=in_force("reviews", "report_date")["overall_rating_numeric"] - _MIDDLE_RATING,
             level_group=level_group("job_level"),
             tenure_bucket=tenure_bucket(month_boundaries("hire_date", "report_date")),
             recent_promotion=(month_boundaries(last_promoted, "report_date") < 12).eqNullSafe(True),

@@ -5,6 +5,7 @@ With an ``output`` that was used before, only the files that have arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.periods import session_calendar
 from rosterlake.sources.store import TableStore
 from rosterlake.streaming import live_tables
 from rosterlake.streaming.runner import drain
@@ -12,7 +13,7 @@ from rosterlake.streaming.runner import drain
 
 def _drained(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
     store = TableStore(spark, output)
-    drain(live_tables.open_writer(table, data_dir, store))
+    drain(live_tables.open_writer(table, data_dir, store, session_calendar(spark)))
     return store.read(table)
 
 
