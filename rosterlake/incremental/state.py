@@ -1,7 +1,7 @@
 """The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
 from rosterlake.sources.store import Transaction
 
+Source = TypeVar("Source")
+
 
 class Changes(NamedTuple):
     """The rows that a merge put into a table, and those that they took the place of."""
@@ -61,13 +63,17 @@ def merge_latest(
 
 
 def merge_totals(
-    tables: Transaction, name: str, keys: Sequence[str], added: DataFrame, withdrawn: DataFrame
+    tables: Transaction,
+    name: str,
+    keys: Sequence[str],
+    totals_of: Callable[[Source], DataFrame],
+    added: Source,
+    withdrawn: Source,
 ) -> DataFrame:
-    """Add to and subtract from a table of totals, and return the differences that this made."""
-    difference = add_totals([added], [withdrawn], keys)
+    """Add the totals of ``added`` to a table and subtract those of ``withdrawn``; return the difference."""
     if name not in tables:
-        return tables.replace(name, difference)
-    difference = materialize(difference)
+        return tables.replace(name, add_totals([totals_of(added)], [], keys))
+    difference = materialize(add_totals([totals_of(added)], [totals_of(withdrawn)], keys))
     updated = add_totals([only(tables.read(name), difference, *keys), difference], [], keys)
     tables.patch(name, keys, updated, removed=difference)
     return difference

@@ -60,6 +60,8 @@ class Tables:
     def __init__(self, store: "TableStore", manifest: dict) -> None:
         self._store = store
         self.manifest = manifest
+        # A folder never changes, so listing its files once is enough.
+        self._opened: dict[str, DataFrame] = {}
 
     @property
     def notes(self) -> dict:
@@ -114,8 +116,10 @@ class Tables:
         return StructType.fromJson(self.manifest["tables"][name]["schema"])
 
     def _read_folder(self, name: str, folder: str, is_patch: bool = False) -> DataFrame:
-        schema = self._schema(name).add("_removed", "boolean") if is_patch else self._schema(name)
-        return self._store.file_format.read(self._store.spark, folder, schema)
+        if folder not in self._opened:
+            schema = self._schema(name).add("_removed", "boolean") if is_patch else self._schema(name)
+            self._opened[folder] = self._store.file_format.read(self._store.spark, folder, schema)
+        return self._opened[folder]
 
 
 class Transaction(Tables):
@@ -124,6 +128,7 @@ class Transaction(Tables):
     def __init__(self, store: "TableStore", before: Tables) -> None:
         super().__init__(store, deepcopy(before.manifest))
         self.before = before
+        self._opened = before._opened
         self.manifest["commit"] += 1
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

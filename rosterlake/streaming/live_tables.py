@@ -64,7 +64,7 @@ def attrition_trend(
             raise ValueError(f"{ATTRITION_TREND} starts in {tables.notes[ATTRITION_TREND]}, not in {since}")
         changes = merge_latest(tables, f"{ATTRITION_TREND}__spells", ["employee_id"], order, batch)
         moves = f"{ATTRITION_TREND}__moves"
-        merge_totals(tables, moves, ["report_month", "department"], *map(moves_of, changes))
+        merge_totals(tables, moves, ["report_month", "department"], moves_of, *changes)
         counts = attrition.monthly_counts(tables.read(moves), ["department"], calendar)
         tables.replace(ATTRITION_TREND, attrition.department_trend(counts))
 
@@ -88,7 +88,7 @@ def theme_scores(raw_ees_responses: DataFrame, store: TableStore) -> DataStreamW
     def apply(tables: Transaction, batch: DataFrame) -> None:
         changes = merge_latest(tables, f"{THEME_SCORES}__answers", question, order, batch)
         totals = f"{THEME_SCORES}__totals"
-        merge_totals(tables, totals, group, *map(totals_of, changes))
+        merge_totals(tables, totals, group, totals_of, *changes)
         scores = engagement.theme_scores(tables.read(totals), group)
         columns = [*group, "response_count", "theme_avg_score", "favorable_pct"]
         tables.replace(THEME_SCORES, scores.select(columns))
@@ -109,7 +109,7 @@ def candidate_funnel(
     def count_states(tables: Transaction, states: DataFrame) -> None:
         name = f"{CANDIDATE_FUNNEL}__states"
         changes = merge_latest(tables, name, ["candidate_id"], STATE_ORDER, states.select(columns))
-        merge_totals(tables, CANDIDATE_FUNNEL, ["requisition_id"], *map(totals_of, changes))
+        merge_totals(tables, CANDIDATE_FUNNEL, ["requisition_id"], totals_of, *changes)
 
     def apply(tables: Transaction, lines: DataFrame) -> None:
         count_states(tables, change_files.change_records(lines))
@@ -144,7 +144,7 @@ def job_change_counts(raw_job_history: DataFrame, store: TableStore) -> DataStre
     def apply(tables: Transaction, batch: DataFrame) -> None:
         name = f"{JOB_CHANGE_COUNTS}__events"
         changes = merge_latest(tables, name, [*required, "department"], ["days_of_notice"], batch)
-        merge_totals(tables, JOB_CHANGE_COUNTS, group, *map(totals_of, changes))
+        merge_totals(tables, JOB_CHANGE_COUNTS, group, totals_of, *changes)
 
     return into_store(events, store, JOB_CHANGE_COUNTS, apply)
 
