@@ -1,6 +1,5 @@
 """Control over how a plan runs: saved intermediate results, parallelism and concurrent jobs."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,21 +21,14 @@ _CONCURRENT_JOBS = 8
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not _is_one_machine(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    """``spark.checkpoint.dir`` or, where none is set, a folder in the SQL warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder that all executors share. It lasts as long as its scope, or else the application."""
     if scope := _scope.get():
         return f"{scope}/{uuid.uuid4().hex}"
     parent = _shared_folder(spark)
@@ -75,11 +67,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     become dozens, it would leave too few tasks; an explicit count is exempt from that. Give ``keys``
     only if the next step groups by them, and the last one didn't.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    # On one machine, more tasks than cores would only make more files.
-    return rows.repartition(cores if _is_one_machine(spark) else max(partitions, cores), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def evaluated_once(rows: DataFrame, column: str) -> DataFrame:
