@@ -99,9 +99,8 @@ def edit_copies(
     are ignored, and no rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
-    fingerprinted = materialize(
-        rows.select("doc_id", "digest", *named(length=F.length(text_or_empty()), fingerprint=embedding.fingerprint("text")))
-    )
+    summary = named(length=F.length(text_or_empty()), fingerprint=embedding.fingerprint("text"))
+    fingerprinted = materialize(rows.select("doc_id", "digest", *summary))
     nodes = materialize(fingerprinted.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()))
     banded = nodes.select("node", "length", F.explode(embedding.bands("fingerprint")).alias("bucket"))
     firsts = (

@@ -133,10 +133,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 2
         return pa.table({"node": nodes, "parent": parents}).filter(nodes != parents)
 
     ends = _block_ends(max_distance)
-    rotations = (
-        {"rotation": str(bits), "path": f"shiftleft(fingerprint, {bits}) | shiftrightunsigned(fingerprint, {64 - bits})"}
-        for bits in [0, *ends[:-1]]
-    )
+    rotated = "shiftleft(fingerprint, {0}) | shiftrightunsigned(fingerprint, 64 - {0})"
+    rotations = ({"rotation": str(bits), "path": rotated.format(bits)} for bits in [0, *ends[:-1]])
     leaves = with_position(fingerprints.select(rows_of(*rotations)), ["rotation", "path"], "position").select(
         "rotation",
         "path",

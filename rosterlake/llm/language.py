@@ -28,6 +28,7 @@ _LONGEST_GRAM = 7
 # Stands before each text as the context of its first bytes. It never occurs in UTF-8.
 _START = 0xFF
 _BYTES_AT_ONCE = 2**22
+_LETTER = r"\p{L}"
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
@@ -166,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, None)]
         bits = model.code_lengths(texts)
         least = bits.min(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         return [
             names[np.where(has_letter, bits.argmin(axis=0), -1)],
             has_letter / np.exp2(least - bits).sum(axis=0),
@@ -183,8 +184,11 @@ def drop_unidentified(
     """The documents whose language is clear, unchanged.
 
     A text goes if it is ``und``, if no language reaches ``min_score``, or if even the best codes it
-    in more than ``max_bits_per_byte``: by default, worse than no model at all.
+    in more than ``max_bits_per_byte``: by default, worse than no model at all. A model without
+    languages can judge nothing, and keeps every text that has a letter.
     """
+    if not model.trees:
+        return docs.where(F.col("text").rlike(_LETTER))
     identified = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return identified.where(is_clear).select("row.*")

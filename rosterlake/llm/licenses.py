@@ -85,7 +85,8 @@ def _matches(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFr
         .where(F.col("cosine") >= min_cosine)
         .groupBy("passage_key")
         .agg(*named(best="max(struct(cosine, license, norm))"))
-        .select("passage_key", *named(match="struct(round(best.cosine * best.norm, 6) AS shared, best.license, best.cosine)"))
+        .withColumn("shared", F.expr("round(best.cosine * best.norm, 6)"))
+        .select("passage_key", *named(match="struct(shared, best.license, best.cosine)"))
     )
 
 
@@ -102,7 +103,8 @@ def _inherited(files: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.expr("sequence(0, size(folder.names))")))
         .withColumn("ancestor", F.col("folder").withField("names", F.expr("slice(folder.names, 1, depth)")))
     )
-    return skewed_join(ancestors, licensed, "ancestor", "inner").groupBy("folder").agg(*named(nearest="max_by(file, depth)"))
+    above = skewed_join(ancestors, licensed, "ancestor", "inner")
+    return above.groupBy("folder").agg(*named(nearest="max_by(file, depth)"))
 
 
 def scan_licenses(

@@ -37,6 +37,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate credentials, and which of their values are live or copied examples."""
+    general_kinds = list(secret_scan.GENERAL_PATTERNS)
     kinds = [*secret_scan.PATTERNS, "live", "example", "placeholder"]
 
     def span(kind: Column, start: Column, end: Column) -> Column:
@@ -48,11 +49,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     matches = F.transform("secrets", lambda s: span(s.kind, s.start, s.end))
     values = F.transform("secrets", lambda s: span(s.verdict, s.value_start, s.value_end))
-    general = F.filter(matches, lambda s: s.kind.isin(*secret_scan.GENERAL_PATTERNS))
+    general = F.filter(matches, lambda s: s.kind.isin(general_kinds))
     return secret_scan.scan_secrets(read_table(spark, data_dir), **OWNERSHIP).select(
         "doc_id",
         *named(
-            **{f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in secret_scan.GENERAL_PATTERNS},
+            **{f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in general_kinds},
             base_sha256=F.sha2(listed(general), 256),
             spans=listed(F.concat(matches, values)),
             has_live_secret="array_contains(secrets.verdict, 'live')",

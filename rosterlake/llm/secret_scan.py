@@ -87,7 +87,8 @@ def _with_verdicts(suspects: DataFrame, min_owners: int, min_repositories: int)
     )
     verdict = f"""CASE WHEN owners >= {min_owners} AND repositories >= {min_repositories} THEN 'example'
         WHEN looks_live THEN 'live' ELSE 'placeholder' END"""
-    secret = F.expr(f"struct(place, kind, start, end, value_start, value_end, owners, repositories, {verdict} AS verdict)")
+    fields = "place kind start end value_start value_end owners repositories".split()
+    secret = F.struct(*fields, *named(verdict=verdict))
     in_text_order = F.transform(F.sort_array(F.collect_list(secret)), lambda found: found.dropFields("place"))
     secrets = skewed_join(found, ownership, "value_hash").groupBy("number").agg(in_text_order.alias("secrets"))
     return suspects.join(secrets, "number")

@@ -82,6 +82,7 @@ def test_a_tie_and_a_model_without_languages(spark):
     assert values(language.identify_languages(docs, twins), "lang_pred", "score") == [("yy", 0.5)]
     nothing = language.train_languages(labelled(spark, []))
     assert values(language.identify_languages(docs, nothing), "lang_pred", "score") == [("und", 0)]
+    assert values(language.drop_unidentified(documents(spark, [(1, "abc"), (2, "12")]), nothing)) == [(1, "abc")]
 
 
 def test_only_texts_in_no_known_language_are_dropped(spark, model):

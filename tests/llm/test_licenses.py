@@ -20,13 +20,14 @@ def commented(text: str) -> str:
     return textwrap.fill(" ".join(text.split()), 70, initial_indent="# ", subsequent_indent="# ")
 
 
+APACHE_HEADER = f"# {HOLDER}\n#\n{commented(TEMPLATES['Apache-2.0'][-1])}"
 # A repository, a path and a text; then the license, its basis and the file that it comes from.
 FILES = [
     ("app", "LICENSE", f"{HOLDER}\n\n{TEMPLATES['MIT'][-1]}", "MIT", "license_file", "LICENSE"),
     ("app", "main.py", CODE, "MIT", "inherited", "LICENSE"),
     ("app", "a/b/c/deep.py", CODE, "MIT", "inherited", "LICENSE"),
     ("app", "a/license.py", "check the driving license of each user", "MIT", "inherited", "LICENSE"),
-    ("app", "a/own.py", f"# {HOLDER}\n#\n{commented(TEMPLATES['Apache-2.0'][-1])}{CODE}", "Apache-2.0", "notice", "a/own.py"),
+    ("app", "a/own.py", APACHE_HEADER + CODE, "Apache-2.0", "notice", "a/own.py"),
     ("app", "vendor/COPYING.txt", TEMPLATES["GPL-2.0"][-1], "GPL-2.0", "license_file", "vendor/COPYING.txt"),
     ("app", "/vendor//lib/x.c", None, "GPL-2.0", "inherited", "vendor/COPYING.txt"),
     ("app", "vendored/y.c", "", "MIT", "inherited", "LICENSE"),

@@ -57,10 +57,8 @@ def test_odd_rows_and_a_pool_full_of_one_repeated_row(spark, vocabulary, tokeniz
 
 def test_the_result_does_not_depend_on_how_the_input_is_split(spark, vocabulary):
     docs = documents(spark, [(number, prose(number, number % 40)) for number in range(300)])
-    one, many = (
-        values(packing.pack_documents(docs.repartition(parts), vocabulary, capacity=100, end_id=1, documents_per_pool=64))
-        for parts in (1, 7)
-    )
+    settings = {"capacity": 100, "end_id": 1, "documents_per_pool": 64}
+    one, many = (values(packing.pack_documents(docs.repartition(parts), vocabulary, **settings)) for parts in (1, 7))
     assert one == many
 
 

@@ -50,7 +50,8 @@ def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, monkeypatch, seed,
 
 def test_a_huge_group_gets_a_shard_and_the_rest_share_the_others(spark):
     rows = [(number, prose(number if number % 3 else 0, 20)) for number in range(1500)]
-    *others, largest = sorted(shard_sizes(sharding.shard_documents(documents(spark, rows), 8).collect(), "text").values())
+    sharded = sharding.shard_documents(documents(spark, rows), 8)
+    *others, largest = sorted(shard_sizes(sharded.collect(), "text").values())
     assert largest == 500 * (len(prose(0, 20)) + 1)
     assert len(others) == 7 and max(others) < 1.05 * sum(others) / 6
 

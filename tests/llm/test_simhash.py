@@ -42,7 +42,8 @@ def signed(value: int) -> int:
 def groups_by_all_pairs(fingerprints: set[int], max_distance: int) -> dict[int, int]:
     bits = np.array(list(fingerprints), np.uint64)
     nodes = bits.view(np.int64)
-    return least_reachable(nodes.tolist(), nodes[np.argwhere(np.bitwise_count(bits ^ bits[:, None]) <= max_distance)].tolist())
+    pairs = np.argwhere(np.bitwise_count(bits ^ bits[:, None]) <= max_distance)
+    return least_reachable(nodes.tolist(), nodes[pairs].tolist())
 
 
 def expected_rows(rows) -> list[tuple]:
@@ -79,7 +80,8 @@ def test_components_form_across_many_small_tasks(spark):
 
 def test_odd_rows(spark):
     found = simhash.near_copies(with_clashing_columns(documents(spark, ROWS)))
-    assert Counter(values(found)) == Counter((doc_id, signed(bits), least) for doc_id, bits, least, _ in expected_rows(ROWS))
+    expected = [(doc_id, signed(bits), least) for doc_id, bits, least, _ in expected_rows(ROWS)]
+    assert Counter(values(found)) == Counter(expected)
     assert simhash.near_copies(documents(spark, [])).count() == 0
 
 
@@ -94,7 +96,7 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 
 def test_the_rows_of_a_huge_group_are_joined_in_several_tasks(spark):
-    rows = [(number * 7919, prose(number, 4) if number % 2 else f"{BASE[:2000]} {number % 10}") for number in range(3000)]
+    rows = [(n * 7919, prose(n, 4) if n % 2 else f"{BASE[:2000]} {n % 10}") for n in range(3000)]
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
