@@ -38,7 +38,7 @@ def adjusted_pay_gap(paid_staff: DataFrame, calendar: ReportingCalendar) -> Data
                     'gender=' || gender, double(gender != '{BASE_GENDER}')) AS terms""",
         )
     )
-    coefficients = fit_ridge(observations, list(term_means(observations)), PAY_PENALTY)
+    coefficients = fit_ridge(observations, PAY_PENALTY)
     is_base = F.col("gender") == BASE_GENDER
     base_mean = observations.where(is_base).agg(F.avg("target")).scalar()
     return (
@@ -85,7 +85,7 @@ def theme_effects(answers: DataFrame) -> DataFrame:
     means = term_means(observations)
     # Centring changes only the intercept, and makes an absent score equal to the mean.
     centred = F.transform_values("terms", lambda theme, score: score - term_value(theme, means))
-    fitted = fit_ridge(observations.withColumn("terms", centred), list(means), THEME_PENALTY)
+    fitted = fit_ridge(observations.withColumn("terms", centred), THEME_PENALTY)
     coefficients = {theme: value if abs(value) >= _NOISE else 0.0 for theme, value in fitted.items()}
     return (
         observations.selectExpr("explode(terms) AS (theme, score)")

@@ -1,8 +1,7 @@
 """The risk that an employee resigns within a year.
 
-The model learns from the same month's export of each earlier year, whose following twelve months
-are known and don't overlap. It sees pay position, rating, tenure, job and recent career moves. It
-never sees gender, ethnicity or names.
+The model learns from every export whose following twelve months are known. It sees pay position,
+rating, tenure, job and recent career moves. It never sees gender, ethnicity or names.
 """
 
 from datetime import date
@@ -80,12 +79,12 @@ def _with_latest(rows: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
 
 
 def cohorts(known: Models, as_of: date) -> DataFrame:
-    """The active staff of the export of ``as_of`` and of that month in earlier years, with features."""
+    """The active staff of the export of ``as_of`` and of all exports a year or more before it, with features."""
     months_before = month_boundaries("report_date", F.lit(as_of))
-    anniversaries = corrected_exports(known.snapshots).where(
-        F.col("report_date").between(known.calendar.first_month, as_of) & (months_before % 12 == 0)
+    exports = corrected_exports(known.snapshots).where(
+        F.col("report_date").between(known.calendar.first_month, as_of) & ~months_before.between(1, 11)
     )
-    described = _with_features(anniversaries.where("employment_status = 'Active'"), known)
+    described = _with_features(exports.where("employment_status = 'Active'"), known)
     return materialize(
         _with_latest(described, known.latest_employee_snapshot).select(
             *described.columns,

@@ -1,10 +1,12 @@
 """Exact ridge regression on sparse, unscaled terms.
 
-Spark reduces the observations to the sums of products that the normal equations need. Their number
-depends on the terms alone, so the small system that is then solved doesn't grow with the data.
+Spark reduces the observations to the sums of products that the normal equations need, one for each
+pair of terms that ever occur together. They don't grow with the data, and are kept and solved as the
+sparse system that they are, so there may be any number of terms.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,49 +14,65 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import Expression, as_column
 
-MAX_TERMS = 2000
+# The share of the first residual at which nothing but rounding is left.
+_TOLERANCE = 1e-16
 
 
 def term_value(term: Expression, values: Mapping[str, float]) -> Column:
     """The number that ``values`` has for a term, or null."""
-    entries = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(entries.cast("map<string, double>"), as_column(term))
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), "map<string, double>"), as_column(term))
 
 
 def term_means(observations: DataFrame) -> dict[str, float]:
-    """The mean of each of the ``terms`` where it is present. Too many terms to fit are refused."""
-    means = observations.select(F.explode("terms")).groupBy("key").avg("value")
-    found = means.limit(MAX_TERMS + 1).collect()
-    if len(found) > MAX_TERMS:
-        raise ValueError(f"a regression can have at most {MAX_TERMS} terms")
-    return dict(sorted(found))
+    """The mean of each of the ``terms`` where it is present."""
+    return dict(observations.select(F.explode("terms")).groupBy("key").avg("value").collect())
 
 
-def fit_ridge(observations: DataFrame, terms: list[str], penalty: float) -> dict[str, float]:
-    """The coefficients that minimise squared error plus ``penalty`` times their own squares.
+def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The vector that the positive definite map ``times`` takes to ``wanted``, by conjugate gradients."""
+    solution, residual = np.zeros_like(wanted), wanted
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        moved = times(direction)
+        step = error / (direction @ moved)
+        solution, residual = solution + step * direction, residual - step * moved
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution
 
-    Each observation has a ``target`` and a map ``terms`` with some of ``terms``, an absent one being
-    zero. The model has an intercept, which isn't penalised.
+
+def fit_ridge(observations: DataFrame, penalty: float) -> dict[str, float]:
+    """The coefficients that minimise squared error plus a positive ``penalty`` times their own squares.
+
+    Each observation has a ``target`` and a map ``terms``, in which an absent term is zero. The model has
+    an intercept, which isn't penalised.
     """
-    if not terms:
-        return {}
-    intercept, target = len(terms), len(terms) + 1
-    places = {term: place for place, term in enumerate(terms)}
-    row = F.map_concat(
-        F.transform_keys("terms", lambda term, _: term_value(term, places).cast("int")),
-        F.expr(f"map({intercept}, 1d, {target}, target)"),
-    )
+    # The terms get a prefix, so that none can be taken for the intercept or the target.
+    row = "map_concat(transform_keys(terms, (term, x) -> '.' || term), map('intercept', 1d, 'target', target))"
     products = (
-        observations.select(row.alias("row"))
+        observations.selectExpr(f"{row} AS row")
         .selectExpr("row", "explode(row) AS (i, x)")
         .selectExpr("i", "x", "explode(row) AS (j, y)")
         .where("i <= j")
         .groupBy("i", "j")
         .agg(F.expr("sum(x * y)"))
+        .collect()
+    )
+    if not products:
+        return {}
+    firsts, seconds, sums = zip(*products, *((j, i, total) for i, j, total in products if i != j))
+    places = {name: place for place, name in enumerate(sorted(set(firsts)))}
+    rows, columns = (np.array([places[name] for name in names]) for names in (firsts, seconds))
+    *terms, _intercept, _target = places
+    moments, penalties = np.array(sums), np.array([penalty] * len(terms) + [0.0])
+
+    def row_sums(factors: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, moments * factors)[:-1]
+
+    solution = _solve(
+        lambda vector: row_sums(np.append(vector, 0)[columns]) + penalties * vector,
+        diagonal=row_sums(rows == columns) + penalties,
+        wanted=row_sums(columns == places["target"]),
     )
-    moments = np.zeros((target + 1, target + 1))
-    for i, j, total in products.collect():
-        moments[i, j] = moments[j, i] = total
-    penalties = np.diag([penalty] * len(terms) + [0.0])
-    solution = np.linalg.solve(moments[:target, :target] + penalties, moments[:target, target])
-    return dict(zip(terms, solution.tolist()))
+    return {term.removeprefix("."): value for term, value in zip(terms, solution.tolist())}

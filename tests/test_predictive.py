@@ -84,9 +84,15 @@ def test_regressions_without_data_or_without_men(spark, tmp_path):
     assert values(queries.pay_equity_regression(spark, alone)) == [("Women", 1, None, pytest.approx(1))]
 
 
-def test_a_regression_with_too_many_terms_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        ridge.term_means(spark.range(ridge.MAX_TERMS + 1).selectExpr("map(string(id), 1d) AS terms"))
+def test_a_regression_with_thousands_of_terms_fits(spark):
+    terms = "map('own ' || id % 2100, 1d, 'shared ' || id % 11, 1d, 'slope', id % 13 / 3) AS terms"
+    observations = spark.range(5000).selectExpr(terms, "sin(id) + id % 11 AS target")
+    fitted = ridge.fit_ridge(observations, 0.1)
+    rows = observations.collect()
+    design = np.array([[row.terms.get(term, 0) for term in fitted] + [1] for row in rows])
+    penalties = np.diag([0.1] * len(fitted) + [0])
+    direct = np.linalg.solve(design.T @ design + penalties, design.T @ [row.target for row in rows])
+    assert len(fitted) == 2112 and np.allclose(list(fitted.values()), direct[:-1], rtol=0, atol=1e-10)
 
 
 def test_resignation_risk_ranks_and_is_calibrated_on_the_following_year(spark, large):
