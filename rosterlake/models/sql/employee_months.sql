@@ -10,7 +10,8 @@ WITH employed AS (
 SELECT employee_id, report_month, department, employment_type,
        if(leaves, 'Terminated', 'Active') AS employment_status,
        date_diff('month', hire_date, report_month) AS tenure_months,
-       ['Involuntary', 'Voluntary'][termination_voluntary::INT + 1] AS termination_type,
+       CASE termination_voluntary WHEN true THEN 'Voluntary' WHEN false THEN 'Involuntary' END
+           AS termination_type,
        leaves AS is_terminated_this_month, structural AS is_excluded_termination,
        leaves AND NOT structural AS is_attrition_eligible_term,
        leaves AND termination_reason = 'Reduction in Force' AS is_rif_termination

@@ -3,8 +3,9 @@ SELECT employee_id, report_month, quarter_of(report_month) AS report_quarter, fu
        level_group_of(job_level) AS level_group, s.employee_zone, manager_id, hire_date,
        termination_date, termination_type, termination_reason,
        termination_regrettable AS is_regrettable_termination, m.employment_status, tenure_months,
-       ['0-1 Years', '1-2 Years', '2-3 Years', '3-4 Years', '4-5 Years', '5+ Years']
-           [least(greatest((tenure_months + 11) // 12, 1), 6)] AS tenure_bucket,
+       CASE WHEN tenure_months <= 12 THEN '0-1 Years' WHEN tenure_months <= 24 THEN '1-2 Years'
+            WHEN tenure_months <= 36 THEN '2-3 Years' WHEN tenure_months <= 48 THEN '3-4 Years'
+            WHEN tenure_months <= 60 THEN '4-5 Years' ELSE '5+ Years' END AS tenure_bucket,
        if(tenure_months > 12, 'Tenured', 'New Hire') AS new_hire_flag, gender, race AS race_ethnicity,
        work_state AS location_state, work_country AS location_country,
        critical_talent AS is_critical_talent, s.employment_type, s.salary, comp_band_min, comp_band_mid,
