@@ -1,6 +1,7 @@
 """Build, test, refresh, query and export a people-analytics warehouse."""
 
 import inspect
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -9,20 +10,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.incremental import schedule
+from rosterlake.incremental.refresh import refreshed_calendar
 from rosterlake.insights import narrative
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
 from rosterlake.periods import CALENDAR_SETTING, ReportingCalendar
-from rosterlake.plans import build, export
+from rosterlake.plans import build, dashboard, export
+from rosterlake.quality import builds
 from rosterlake.quality.standard_rules import standard_rules
 from rosterlake.registry import all_queries
 from rosterlake.session import build_session
 from rosterlake.sources import csv_files
-from rosterlake.sources.raw import RawTables, store_for
+from rosterlake.sources.raw import RawTables
 from rosterlake.sources.schemas import RAW_SCHEMAS, SOURCE_TABLES
-from rosterlake.sources.store import PARQUET_BY_MONTH, TableStore
+from rosterlake.sources.store import TableStore
 from rosterlake.streaming import live_tables, runner
 
 _MODELS = [*STAGING, *INTERMEDIATE, *MARTS]
+_QUOTED_TEXT = r"""(['"])(?:\\.|(?!\1)[^\\])*\1"""
 
 
 class _Context:
@@ -34,26 +38,29 @@ class _Context:
 
     @cached_property
     def calendar(self) -> ReportingCalendar:
-        """The months asked for; an end that isn't given is that of the warehouse's last build."""
-        built = build.built_calendar(self.store.current())
+        """The months asked for; an end that isn't given is that of the table's last refresh, or else build."""
+        tables = self.store.current()
+        known = refreshed_calendar(tables, self.options.refreshed) or build.built_calendar(tables)
         first, last = self.options.first_month, self.options.last_month
-        return ReportingCalendar(first or built.first_month, last or built.last_month)
+        return ReportingCalendar(first or known.first_month, last or known.last_month)
 
     @cached_property
     def store(self) -> TableStore:
         """The warehouse, or scratch space if none is named."""
-        if self.options.by_month:
-            return TableStore(self.spark, self.options.warehouse, PARQUET_BY_MONTH)
-        if self.options.input:
-            return store_for(self.spark, self.options.input, self.options.warehouse)
         return TableStore(self.spark, self.options.warehouse)
 
-    def raw(self, check: Sequence[str] = ()) -> RawTables:
-        """The raw tables in ``--input``, or else those in the warehouse with the standard rules."""
-        if self.options.input:
-            raw = RawTables.from_parquet(self.spark, self.options.input, check)
-        else:
-            raw = RawTables.from_store(self.store).replacing("quality_rules", standard_rules(self.spark))
+    def given(self, check: Sequence[str] = ()) -> RawTables | None:
+        """The raw tables in ``--input``, if there is one."""
+        return self.options.input and RawTables.from_parquet(self.spark, self.options.input, check)
+
+    def sources(self) -> RawTables:
+        """The sources that the warehouse holds; the others from ``--input`` or from where they last were."""
+        return RawTables.from_store(self.store, self.given())
+
+    def with_rules(self, raw: RawTables) -> RawTables:
+        """``raw`` with the tests in ``--rules``, or with the standard ones if it has none."""
+        if not (self.options.rules or "quality_rules" in raw.locations):
+            return raw.replacing("quality_rules", standard_rules(self.spark))
         if not self.options.rules:
             return raw
         rules = self.spark.read.json(self.options.rules, RAW_SCHEMAS["quality_rules"], mode="FAILFAST")
@@ -65,25 +72,26 @@ class _Context:
 
 def _load(context: _Context) -> None:
     """Load the six CSV exports into the warehouse's raw tables."""
-    csv_files.load_exports(context.options.exports, context.store)
+    csv_files.load_exports(context.options.exports, context.store, single_line=context.options.single_line)
     context.show(build.row_counts(context.store.current(), SOURCE_TABLES))
 
 
 def _build(context: _Context) -> None:
     """Rebuild the calendar and all marts, and run all declared tests."""
-    context.show(build.build(context.raw(check=SOURCE_TABLES), context.store, context.calendar))
+    raw = context.with_rules(context.given(check=SOURCE_TABLES) or context.sources())
+    context.show(build.build(raw, context.store, context.calendar))
 
 
 def _rebuild(context: _Context) -> None:
     """Replace one source by its new CSV export, and rebuild what derives from it."""
-    source = context.options.source
-    rows = csv_files.read_export(context.spark, context.options.exports, source)
-    context.show(build.rebuild_downstream(context.raw(), context.store, source, rows))
+    options, source = context.options, context.options.source
+    rows = csv_files.read_export(context.spark, options.exports, source, source in options.single_line)
+    context.show(build.rebuild_downstream(context.store, source, rows))
 
 
 def _test(context: _Context) -> int:
     """Run the declared tests without building; exit with 1 unless all pass."""
-    raw = context.raw()
+    raw = context.with_rules(context.sources())
     rules = raw["quality_rules"]
     if context.options.model:
         rules = rules.where(rules["model_name"].isin(context.options.model))
@@ -97,13 +105,32 @@ def _test(context: _Context) -> int:
 def _export(context: _Context) -> None:
     """Write the stored marts as CSV."""
     context.show(export.export_marts(context.store, context.options.to))
-    _print_folders(TableStore(context.spark, context.options.to))
+
+
+def _dashboard(context: _Context) -> None:
+    """Take in the new rows in --input, rebuild and test all marts, and replace the CSV export."""
+    batch = context.with_rules(context.given(check=[*SOURCE_TABLES, "raw_ats_lines"]))
+    context.show(dashboard.refresh_dashboard(batch, context.calendar.last_month, context.store, context.options.to))
+
+
+def _sizes(context: _Context) -> int:
+    """Compare each mart's size with that of the build checked before; exit with 1 unless all pass."""
+    results = builds.assert_row_counts(context.store, context.options.allowed_change)
+    context.show(results)
+    return 0 if results.where("status != 'pass'").isEmpty() else 1
+
+
+def _compare(context: _Context) -> None:
+    """Show which months of the published warehouse this one rewrites."""
+    published, output = (TableStore(context.spark, root) for root in (context.options.published, context.options.to))
+    report = builds.compare_builds(published, context.store, output)
+    context.show(report.where("added + removed + changed > 0").orderBy("table_name", "report_month"))
 
 
 def _refresh(context: _Context) -> None:
     """Update one table from the rows loaded since its last refresh."""
     options = context.options
-    schedule.catch_up(options.table, context.raw(), context.store, context.calendar, options.before)
+    schedule.catch_up(options.refreshed, context.sources(), context.store, context.calendar, options.before)
 
 
 def _stream(context: _Context) -> None:
@@ -138,23 +165,19 @@ def _query(context: _Context) -> None:
 def _sql(context: _Context) -> None:
     """Run Spark SQL on the stored tables and the staging and intermediate models."""
     statement, tables = context.options.statement, context.store.current()
-    mentioned = {name for name in [*tables, *_MODELS] if name in statement.lower()}
-    build.create_views(tables, Models(context.raw(), context.calendar), mentioned)
+    words = re.findall(r"\w+", re.sub(_QUOTED_TEXT, " ", statement.lower()))
+    build.create_views(tables, Models(context.sources(), context.calendar), {*tables, *_MODELS} & set(words))
     context.show(context.spark.sql(statement))
 
 
-def _print_folders(store: TableStore) -> None:
-    tables = store.current()
-    for name in sorted(tables):
-        print(name, *tables.folders(name))
-
-
 def _tables(context: _Context) -> None:
     """List where each stored table lies, or the folders that are no longer needed."""
     if context.options.unused:
         print(*context.store.unused_folders(), sep="\n")
     else:
-        _print_folders(context.store)
+        tables = context.store.current()
+        for name in sorted(tables):
+            print(name, *tables.folders(name))
 
 
 def _month(text: str) -> date:
@@ -164,12 +187,19 @@ def _month(text: str) -> date:
 # The options that several commands take.
 _OPTIONS = {
     "warehouse": {"help": "location of the stored tables"},
-    "input": {"help": "folder of raw Parquet tables (default: the raw tables loaded into the warehouse)"},
+    "input": {"help": "folder of raw Parquet tables (default: the warehouse's own sources)"},
     "exports": {"help": "folder of the source systems' CSV exports"},
     "rules": {"help": "JSON-lines file of declared tests (default: the input's, or the standard ones)"},
     "first-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
     "last-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
-    "by-month": {"action": "store_true", "help": "partition tables by month even if the input is small"},
+    "single-line": {
+        "nargs": "+",
+        "default": (),
+        "choices": SOURCE_TABLES,
+        "metavar": "SOURCE",
+        "help": "exports without line breaks inside fields, whose files can be read by many tasks each",
+    },
+    "to": {"help": "the folder to write to"},
     "rows": {"type": int, "default": 50, "help": "how many rows of the result to print"},
 }
 
@@ -177,6 +207,7 @@ _OPTIONS = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
     parser.set_defaults(**{name.replace("-", "_"): spec.get("default") for name, spec in _OPTIONS.items()})
+    parser.set_defaults(refreshed=None)
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, required: str, optional: str = "") -> ArgumentParser:
@@ -187,15 +218,19 @@ def _parser() -> ArgumentParser:
         return options
 
     months = "first-month last-month"
-    command(_load, "exports warehouse")
-    command(_build, "warehouse", f"input rules {months} by-month")
-    rebuild = command(_rebuild, "exports warehouse", "input rules by-month")
+    command(_load, "exports warehouse", "single-line")
+    command(_build, "warehouse", f"input rules {months}")
+    rebuild = command(_rebuild, "exports warehouse", "single-line")
     rebuild.add_argument("source", choices=SOURCE_TABLES)
     test = command(_test, "", f"warehouse input rules {months}")
     test.add_argument("--model", action="append", choices=_MODELS, metavar="NAME", help="test only these")
-    command(_export, "warehouse").add_argument("--to", required=True, help="the export folder")
-    refresh = command(_refresh, "warehouse", f"input {months} by-month")
-    refresh.add_argument("table", choices=schedule.JOBS)
+    command(_export, "warehouse to")
+    command(_dashboard, "input warehouse to", "rules last-month")
+    command(_sizes, "warehouse").add_argument("--allowed-change", type=float, default=0.05, metavar="SHARE")
+    compare = command(_compare, "warehouse", "to rows")
+    compare.add_argument("--published", required=True, help="location of the build that readers have now")
+    refresh = command(_refresh, "warehouse", f"input {months}")
+    refresh.add_argument("refreshed", choices=schedule.JOBS)
     refresh.add_argument("--before", type=date.fromisoformat, default=date.today(), help="load cut-off day")
     stream = command(_stream, "input warehouse", months)
     stream.add_argument("table", choices=live_tables.SOURCES)

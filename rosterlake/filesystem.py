@@ -38,10 +38,20 @@ class FileSystem:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
-    def size(self, location: str) -> int:
-        """The bytes in a file or in all files under a folder; 0 if there is neither."""
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at ``location``."""
+        return self._fs.exists(self._path(location))
+
+    def qualified(self, location: str) -> str:
+        """``location`` in a form that doesn't depend on the working folder."""
         path = self._path(location)
-        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+        return path.getFileSystem(self._fs.getConf()).makeQualified(path).toString()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new place, which must be free."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
 
     def read_text(self, file: str) -> str:
         """The content of a small UTF-8 file."""
@@ -53,14 +63,12 @@ class FileSystem:
 
     def create_text(self, file: str, text: str) -> None:
         """Create a new file, which appears under its name only once it is complete."""
-        draft, final = self._path(f"{file}.draft"), self._path(file)
-        stream = self._fs.create(draft)
+        stream = self._fs.create(self._path(f"{file}.draft"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(file)
+        self.move(f"{file}.draft", file)
 
     def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/rosterlake-{uuid.uuid4().hex}"

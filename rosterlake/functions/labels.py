@@ -60,6 +60,16 @@ def level_rank(job_level: Expression) -> Column:
     return lookup(job_level, {level: rank for rank, level in enumerate(_GROUP_OF_LEVEL, start=1)})
 
 
+def has_manager_level(job_level: Expression) -> Column:
+    """Whether a level is on the manager or the executive ladder; never null."""
+    return F.substring(as_column(job_level), 1, 1).isin("M", "E").eqNullSafe(True)
+
+
+def rating_label(rating: Expression) -> Column:
+    """The warehouse's name for a rating from 1 to 5, where 5 is best."""
+    return F.get(F.lit(list(RATING_LABELS.values())), (5 - as_column(rating)).cast("int"))
+
+
 def stage_rank(stage: Expression) -> Column:
     """The position of a stage in the hiring funnel, from 1; null for an unlisted stage."""
     return lookup(stage, STAGE_RANKS)

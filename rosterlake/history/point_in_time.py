@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import named
 from rosterlake.history.versions import JOB_ATTRIBUTES
 from rosterlake.models.employees import SNAPSHOT_ORDER, with_pay
 from rosterlake.models.roster import employee_months
@@ -11,19 +10,16 @@ from rosterlake.operators.asof import in_force, timelines
 from rosterlake.periods import ReportingCalendar
 
 JOB_STATE_COLUMNS = ["employee_id", "report_month", "effective_date", *JOB_ATTRIBUTES]
+PAY_COLUMNS = "employee_id report_month snapshot_date salary compa_ratio review_cycle rating".split()
 
 # The regular review cycles, and the month and day on which each ends.
 _CYCLE_ENDS = {"Mid-Year Review Cycle": "06-30", "Year-End Review Cycle": "12-31"}
 
 
-def job_states(spells: DataFrame, job_events: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Employee months whose job attributes are those at the month's end, or on the day of leaving.
-
-    Today's value stands in where the job history is silent. ``current_department`` keeps today's
-    department, and ``prior_department`` is the one at the end of the month before.
-    """
+def job_timelines(job_events: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Each employee's job events in the array ``jobs``; of several on one day, the last loaded."""
     new_values = [f"new_{name}" for name in JOB_ATTRIBUTES]
-    jobs = timelines(
+    return timelines(
         job_events,
         "employee_id",
         name="jobs",
@@ -32,6 +28,15 @@ def job_states(spells: DataFrame, job_events: DataFrame, calendar: ReportingCale
         values=["effective_date", *new_values],
         calendar=calendar,
     )
+
+
+def job_states(spells: DataFrame, job_events: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Employee months whose job attributes are those at the month's end, or on the day of leaving.
+
+    Today's value stands in where the job history is silent. ``current_department`` keeps today's
+    department, and ``prior_department`` is the one at the end of the month before.
+    """
+    jobs = job_timelines(job_events, calendar)
     months = employee_months(spells.join(jobs, "employee_id", "left"), calendar).withColumns(
         {
             "job": in_force("jobs", "least(last_day(report_month), termination_date)"),
@@ -70,14 +75,10 @@ def rating_timelines(ratings: DataFrame, calendar: ReportingCalendar) -> DataFra
     )
 
 
-def pay_and_rating(
-    spells: DataFrame,
-    snapshots: DataFrame,
-    ratings: DataFrame,
-    bands_by_title: DataFrame,
-    calendar: ReportingCalendar,
+def with_pay_histories(
+    spells: DataFrame, snapshots: DataFrame, ratings: DataFrame, calendar: ReportingCalendar
 ) -> DataFrame:
-    """Employee months with the salary, compa-ratio and rating known by each month's end."""
+    """Add each employee's ``pay`` and ``reviews`` over time, for ``pay_as_known`` to look up."""
     pay = timelines(
         snapshots,
         "employee_id",
@@ -88,23 +89,17 @@ def pay_and_rating(
         values=["report_date", "salary", "job_title", "employee_zone"],
         calendar=calendar,
     )
-    histories = spells.join(pay, "employee_id", "left").join(
-        rating_timelines(ratings, calendar), "employee_id", "left"
-    )
+    return spells.join(pay, "employee_id", "left").join(rating_timelines(ratings, calendar), "employee_id", "left")
+
+
+def pay_as_known(months: DataFrame, bands_by_title: DataFrame) -> DataFrame:
+    """Give employee months the salary, band, compa-ratio and ``rating`` known by each month's end."""
     month_end = "last_day(report_month)"
-    known = (
-        employee_months(histories, calendar)
-        .withColumns({"pay": in_force("pay", month_end), "review": in_force("reviews", month_end)})
-        .select("employee_id", "report_month", "pay.*", "review")
-    )
-    return with_pay(known, bands_by_title).select(
-        "employee_id",
-        "report_month",
-        *named(
-            snapshot_date="report_date",
-            salary="salary",
-            compa_ratio="compa_ratio",
-            review_cycle="review.cycle_name",
-            rating="review.overall_rating_numeric",
-        ),
-    )
+    known = months.withColumns({"pay": in_force("pay", month_end), "review": in_force("reviews", month_end)})
+    fields = {
+        "snapshot_date": "pay.report_date",
+        **{name: f"pay.{name}" for name in ("salary", "job_title", "employee_zone")},
+        "review_cycle": "review.cycle_name",
+        "rating": "review.overall_rating_numeric",
+    }
+    return with_pay(known.withColumns({name: F.col(field) for name, field in fields.items()}), bands_by_title)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.history import movement, point_in_time, versions
+from rosterlake.history import daily, movement, point_in_time, restated_marts, versions
 from rosterlake.models.catalog import Models
-from rosterlake.sources.store import TableStore
+from rosterlake.models.roster import employee_months
+from rosterlake.operators.execution import scratch_scope
+from rosterlake.sources.store import BY_MONTH, TableStore
 
 
 def _job_states(models: Models) -> DataFrame:
@@ -30,9 +32,30 @@ def job_state_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_and_rating_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee month with the salary, compa-ratio and rating known by that month's end."""
     models = Models.open(spark, data_dir)
-    return point_in_time.pay_and_rating(
-        models.people, models.snapshots, models.ratings, models.title_bands, models.calendar
-    )
+    people = point_in_time.with_pay_histories(models.people, models.snapshots, models.ratings, models.calendar)
+    known = point_in_time.pay_as_known(employee_months(people, models.calendar), models.title_bands)
+    return known.select(point_in_time.PAY_COLUMNS)
+
+
+def daily_employee_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each employee's job on every day, stored in ``output`` with a table of its versions."""
+    models = Models.open(spark, data_dir)
+    job_versions = daily.job_versions(models.latest_employee_snapshot, models.job_events, models.calendar)
+    return daily.publish_snapshots(job_versions, TableStore(spark, output), models.calendar)
+
+
+def point_in_time_workforce(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The workforce mart with people counted in the job they held each month, stored in ``output``."""
+    models, store = Models.open(spark, data_dir), TableStore(spark, output)
+    with scratch_scope(spark):
+        return store.publish("point_in_time_workforce", restated_marts.workforce_mart(models), BY_MONTH)
+
+
+def point_in_time_compensation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The compensation mart from the job, pay and rating that people had each month, stored in ``output``."""
+    models, store = Models.open(spark, data_dir), TableStore(spark, output)
+    with scratch_scope(spark):
+        return store.publish("point_in_time_compensation", restated_marts.compensation_mart(models), BY_MONTH)
 
 
 def point_in_time_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.history.versions import EXPORT_KEY, TRACKED, corrected_exports, versions
-from rosterlake.incremental.state import distinct_values, merge_latest, only
+from rosterlake.incremental.state import distinct_values, merge_latest
 from rosterlake.models import staging
+from rosterlake.operators.execution import scratch_scope
+from rosterlake.sources.keyed import bucketed, rows_of_keys, upsert
 from rosterlake.sources.store import TableStore
 
 TABLE = "employee_change_history"
@@ -29,11 +31,11 @@ def _contradicting(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_snapshots(raw_employees: DataFrame, store: TableStore) -> None:
     """Merge a batch of HR rows. Only the employees whose history it contradicts are restated."""
     batch = corrected_exports(staging.snapshots(raw_employees)).select(*EXPORT_KEY, *TRACKED, "loaded_at")
-    with store.transaction() as tables:
-        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch).added
+    with scratch_scope(store.spark), store.transaction() as tables:
+        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch, bucket_by=["employee_id"]).added
         if _EXPORTS in tables.before:
-            affected = distinct_values("employee_id", _contradicting(added, tables.read(TABLE)))
-            exports = only(tables.read(_EXPORTS), affected, "employee_id")
-            tables.patch(TABLE, ["employee_id"], versions(exports))
+            stored = tables.read(TABLE, tables.partitions_of(TABLE, added))
+            affected = distinct_values("employee_id", _contradicting(added, stored))
+            upsert(tables, TABLE, ["employee_id"], versions(rows_of_keys(tables, _EXPORTS, affected)))
         else:
-            tables.replace(TABLE, versions(added))
+            tables.replace(TABLE, versions(added), bucketed(store.spark, ["employee_id"]))

@@ -1,67 +1,91 @@
-"""Refreshing the roster mart: new months for everyone, and all months of those who changed."""
+"""Refreshing the roster mart: new months for everyone, and all months of those who changed.
+
+Only the months that this touches are written again. In them, everyone else's rows are carried over.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rosterlake.incremental.refresh import Refresh, refreshing
-from rosterlake.incremental.state import Changes, differing, distinct_values, only, restate
+from rosterlake.incremental.refresh import Refresh, State, refreshing
+from rosterlake.incremental.state import differing, distinct_values, only
 from rosterlake.models import employees, roster
-from rosterlake.operators.execution import together
+from rosterlake.operators.execution import materialize, together
 from rosterlake.operators.relational import union_all
 from rosterlake.operators.spells import expand_months
 from rosterlake.periods import ReportingCalendar
+from rosterlake.sources.keyed import bucketed, upsert
 from rosterlake.sources.raw import RawTables
-from rosterlake.sources.store import TableStore
+from rosterlake.sources.store import BY_MONTH, TableStore
 
 
 def _merge_batch(run: Refresh) -> DataFrame | None:
     """Merge the batch; return the employees whose profile may have changed, or None for all."""
     merges = (run.merge_spells, run.merge_ratings, run.merge_holders, run.merge_hires, run.merge_bands)
     spells, ratings, holders, hires, titles = together(run.batch.spark, *merges)
-    if run.previous is None:
+    if run.before is None:
         return None
     return distinct_values(
         "employee_id",
         spells,
         ratings,
         holders,
-        only(run.now("holders"), hires, "requisition_id"),
-        only(run.now("spells"), titles, "job_title"),
+        only(run.now.read("holders"), hires, "requisition_id"),
+        only(run.now.read("spells"), titles, "job_title"),
         run.joiners(),
     )
 
 
-def _restate_profiles(run: Refresh, touched: DataFrame | None) -> Changes:
-    spells = only(run.now("spells"), touched, "employee_id").drop(*employees.SNAPSHOT_ORDER)
-    profiles = roster.profiles(
-        roster.on_roster(spells, run.calendar),
-        employees.latest_ratings(only(run.now("ratings"), touched, "employee_id")),
-        run.hire_sources(touched),
-        run.now("bands"),
+def _profiles(state: State, wanted: DataFrame | None) -> DataFrame:
+    return roster.profiles(
+        roster.on_roster(state.read("spells", wanted).drop(*employees.SNAPSHOT_ORDER), state.calendar),
+        employees.latest_ratings(state.read("ratings", wanted)),
+        state.hire_sources(wanted),
+        state.read("bands"),
     )
-    return restate(run.tables, run.name("profiles"), "employee_id", profiles, touched)
 
 
-def _patch_mart(run: Refresh, profiles: Changes, latest: date, was_latest: date) -> None:
-    changed = distinct_values("employee_id", differing(*profiles))
-    rows = [roster.monthly_roster(only(profiles.added, changed, "employee_id"), run.calendar, latest)]
+def _note_latest_month(run: Refresh) -> date:
+    calendar = run.now.calendar
+    latest = roster.latest_month(run.now.read("profiles"), calendar).first()[0] or calendar.last_month
+    run.notes["latest_month"] = str(latest)
+    return latest
+
+
+def _write_all(run: Refresh) -> None:
+    by_employee = bucketed(run.batch.spark, ["employee_id"])
+    profiles = run.tables.replace(run.now.name("profiles"), _profiles(run.now, None), by_employee)
+    rows = roster.monthly_roster(profiles, run.now.calendar, _note_latest_month(run))
+    run.tables.replace(run.table, roster.mart(rows), BY_MONTH)
+
+
+def _restate(run: Refresh, touched: DataFrame) -> None:
+    calendar, was_latest = run.now.calendar, date.fromisoformat(run.notes["latest_month"])
+    name = run.now.name("profiles")
+    profiles = upsert(run.tables, name, ["employee_id"], _profiles(run.now, touched), removed=touched)
+    latest = _note_latest_month(run)
+    old_and_new = differing(profiles, run.before.read("profiles", touched))
+    changed = materialize(old_and_new.select("employee_id", "first_month", "last_month"))
+    restated = {month for (month,) in expand_months(changed, calendar).select("report_month").distinct().collect()}
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.join(changed, "employee_id", "left_anti")
+
+    fresh, reflagged = [roster.monthly_roster(only(profiles, changed, "employee_id"), calendar, latest)], set()
     if latest != was_latest:
         # Everyone else only gains the new months, and has the flag moved to the latest of them.
-        others = run.now("profiles").join(changed, "employee_id", "left_anti")
-        rows.append(roster.monthly_roster(others, run.calendar.since(min(latest, was_latest)), latest))
-    outdated = expand_months(only(profiles.withdrawn, changed, "employee_id"), run.previous)
-    run.tables.patch(run.table, ["employee_id", "report_month"], roster.mart(union_all(rows)), outdated)
+        recent = calendar.since(min(latest, was_latest))
+        fresh.append(roster.monthly_roster(others(run.now.read("profiles")), recent, latest))
+        reflagged = set(recent.months)
+    carried = others(run.stored_months(restated - reflagged))
+    run.replace_months(restated | reflagged, carried.unionByName(roster.mart(union_all(fresh))))
 
 
 def refresh_roster(batch: RawTables, store: TableStore, calendar: ReportingCalendar) -> None:
     """Apply a batch of newly loaded rows to the stored roster mart, and extend it to ``calendar``."""
     with refreshing(store, "roster_mart", batch, calendar) as run:
-        profiles = _restate_profiles(run, _merge_batch(run))
-        latest = roster.latest_month(run.now("profiles"), calendar).first()[0] or calendar.last_month
-        if run.previous is None:
-            rows = roster.monthly_roster(profiles.added, calendar, latest)
-            run.tables.replace(run.table, roster.mart(rows))
+        touched = _merge_batch(run)
+        if touched is None:
+            _write_all(run)
         else:
-            _patch_mart(run, profiles, latest, date.fromisoformat(run.notes["latest_month"]))
-        run.notes["latest_month"] = str(latest)
+            _restate(run, touched)

@@ -3,9 +3,8 @@
 from collections.abc import Callable
 from datetime import date
 
-from rosterlake.incremental import candidate_merge, history_merge
+from rosterlake.incremental import candidate_merge, history_merge, segment_marts
 from rosterlake.incremental.roster_refresh import refresh_roster
-from rosterlake.incremental.segment_marts import refresh_attrition, refresh_recruiting
 from rosterlake.periods import ReportingCalendar
 from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
@@ -23,8 +22,10 @@ def _merge_applications(batch: RawTables, store: TableStore, _calendar: Reportin
 # The job that maintains each table.
 JOBS: dict[str, Callable[[RawTables, TableStore, ReportingCalendar], None]] = {
     "roster_mart": refresh_roster,
-    "attrition_mart": refresh_attrition,
-    "recruiting_mart": refresh_recruiting,
+    "attrition_mart": segment_marts.refresh_attrition,
+    "workforce_mart": segment_marts.refresh_workforce,
+    "compensation_mart": segment_marts.refresh_compensation,
+    "recruiting_mart": segment_marts.refresh_recruiting,
     history_merge.TABLE: _merge_history,
     candidate_merge.TABLE: _merge_applications,
 }
@@ -35,11 +36,12 @@ def catch_up(
 ) -> None:
     """Apply to ``table`` the rows loaded from its last cut-off until the day ``before``.
 
-    The new cut-off is saved after the job. If the run stops between the two, the next one repeats
-    the batch, which is harmless.
+    The new cut-off is saved after the job, with where ``raw`` lies. If the run stops between the two,
+    the next one repeats the batch, which is harmless.
     """
     note = f"{table}__loaded_before"
     cut_off = store.current().notes.get(note)
     JOBS[table](raw.loaded(date.fromisoformat(cut_off) if cut_off else None, before), store, calendar)
     with store.transaction() as tables:
         tables.notes[note] = str(before)
+        raw.record_in(tables)

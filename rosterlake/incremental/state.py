@@ -1,4 +1,7 @@
-"""The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them."""
+"""The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them.
+
+State is partitioned by a hash of its key. A batch reads and rewrites only the partitions of its keys.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, TypeVar
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
+from rosterlake.sources.keyed import bucketed, upsert
 from rosterlake.sources.store import Transaction
 
 Source = TypeVar("Source")
@@ -35,33 +39,36 @@ def differing(now: DataFrame, then: DataFrame) -> DataFrame:
     return union_all([now, then]).groupBy(*now.columns).count().where("count = 1").drop("count")
 
 
-def restate(tables: Transaction, name: str, key: str, rows: DataFrame, affected: DataFrame | None) -> Changes:
-    """Replace what a table has for the ``affected`` keys by ``rows``; without them, all it has."""
-    withdrawn = only(tables.read(name, like=rows), affected, key)
-    if affected is None:
-        return Changes(tables.replace(name, rows), withdrawn)
-    return Changes(tables.patch(name, [key], rows, removed=affected), withdrawn)
-
-
 def merge_latest(
-    tables: Transaction, name: str, keys: Sequence[str], order: Sequence[str], rows: DataFrame
+    tables: Transaction,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows: DataFrame,
+    bucket_by: Sequence[str] | None = None,
 ) -> Changes:
     """Keep each key's greatest row by ``order``. A row that is older, or a repeat, changes nothing.
 
-    Without an ``order``, ``rows`` must be distinct by key, and only new keys are added. The stored
-    table is filtered by the batch's keys, so a small batch never shuffles it.
+    Without an ``order``, ``rows`` must be distinct by key, and only new keys are added. A table that
+    is looked up by some of its keys names these in ``bucket_by``.
     """
     arrived = latest_per_key(rows, keys, order) if order else rows
     if name not in tables:
-        added = tables.replace(name, arrived)
+        added = tables.replace(name, arrived, bucketed(rows.sparkSession, bucket_by or keys))
         return Changes(added, added.limit(0))
-    arrived, stored = materialize(arrived), tables.read(name)
+    arrived = materialize(arrived)
+    stored = tables.read(name, tables.partitions_of(name, arrived))
     contest = union_all([arrived, only(stored, arrived, *keys).withColumn("_is_held", F.lit(True))])
     winners = latest_per_key(contest, keys, [*order, "_is_held"]).where("_is_held IS NULL")
-    added = tables.patch(name, keys, winners.drop("_is_held"))
+    added = upsert(tables, name, keys, winners.drop("_is_held"))
     return Changes(added, only(stored, added, *keys))
 
 
+def replace_totals(tables: Transaction, name: str, keys: Sequence[str], totals: DataFrame) -> DataFrame:
+    """Start a table of totals afresh."""
+    return tables.replace(name, add_totals([totals], [], keys), bucketed(totals.sparkSession, keys))
+
+
 def merge_totals(
     tables: Transaction,
     name: str,
@@ -72,8 +79,8 @@ def merge_totals(
 ) -> DataFrame:
     """Add the totals of ``added`` to a table and subtract those of ``withdrawn``; return the difference."""
     if name not in tables:
-        return tables.replace(name, add_totals([totals_of(added)], [], keys))
+        return replace_totals(tables, name, keys, totals_of(added))
     difference = materialize(add_totals([totals_of(added)], [totals_of(withdrawn)], keys))
-    updated = add_totals([only(tables.read(name), difference, *keys), difference], [], keys)
-    tables.patch(name, keys, updated, removed=difference)
+    touched = tables.partitions_of(name, difference)
+    tables.replace_partitions(name, touched, add_totals([tables.read(name, touched), difference], [], keys))
     return difference

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import named
 from rosterlake.operators.relational import latest_per_key, union_all
 from rosterlake.periods import ReportingCalendar, shift_month
-from rosterlake.sources.store import TableStore
+from rosterlake.sources.keyed import upsert
+from rosterlake.sources.store import BY_MONTH, TableStore
 
 TABLE = "narrative_insight_reports"
 SOURCE_MARTS = ("attrition_mart", "engagement_mart", "compensation_mart")
@@ -91,12 +92,16 @@ def _attrition_report(attrition_mart: DataFrame, calendar: ReportingCalendar) ->
     )
 
 
-def _engagement_report(engagement_mart: DataFrame) -> DataFrame:
+def _engagement_report(engagement_mart: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """On each department's last cycle whose half-year was over by the end of the report's month."""
+    last_half = shift_month(calendar.last_month, -5)
+    half_year = F.regexp_substr("survey_cycle", F.lit("^[0-9]{4} H[12]"))
+
     def extreme(pick: str, column: str, test: str) -> str:
         return f"{pick}(struct({column} AS value, theme)) FILTER (WHERE theme IS NOT NULL AND {test})"
 
     cycles = (
-        engagement_mart.where("survey_cycle IS NOT NULL")
+        engagement_mart.where(half_year <= f"{last_half.year} H{1 if last_half.month <= 6 else 2}")
         .withColumn("delta", F.round("theme_avg_score_delta", 2))
         .groupBy("department", "survey_cycle")
         .agg(
@@ -168,7 +173,7 @@ def department_reports(marts: Mapping[str, DataFrame], calendar: ReportingCalend
     reports = union_all(
         [
             _attrition_report(marts["attrition_mart"], calendar),
-            _engagement_report(marts["engagement_mart"]),
+            _engagement_report(marts["engagement_mart"], calendar),
             _pay_report(marts["compensation_mart"], calendar),
         ]
     )
@@ -180,4 +185,5 @@ def publish_reports(
 ) -> DataFrame:
     """Store the month's reports and return them. Earlier months stay; a rerun replaces its own."""
     with store.transaction() as tables:
-        return tables.patch(TABLE, ["report_month"], department_reports(marts, calendar))
+        upsert(tables, TABLE, ["report_month"], department_reports(marts, calendar), partitioning=BY_MONTH)
+    return tables.read(TABLE, [str(calendar.last_month)])

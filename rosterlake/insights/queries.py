@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.insights import hiring, narrative, pay, ratings, representation, retention, sentiment
+from rosterlake.insights import backlog, hiring, narrative, pay, ratings, representation, retention, sentiment
 from rosterlake.models import employees, roster
 from rosterlake.models.catalog import Models
 from rosterlake.sources.store import TableStore
@@ -77,6 +77,12 @@ def funnel_stage_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return hiring.stage_dropoff(Models.open(spark, data_dir).applications)
 
 
+def open_requisition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many roles stand open in each department at each month's end, and for how long."""
+    models = Models.open(spark, data_dir)
+    return backlog.monthly_backlog(backlog.requisition_lives(models.applications, models.title_bands), models.calendar)
+
+
 def approx_time_to_fill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the slow time to fill over the trailing twelve months, by origin."""
     models = Models.open(spark, data_dir)
@@ -119,6 +125,12 @@ def rating_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_mix(Models.open(spark, data_dir).performance_mart)
 
 
+def rating_calibration_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far calibration moves managers' ratings, by cycle and department."""
+    models = Models.open(spark, data_dir)
+    return ratings.calibration_shift(models.raw["raw_performance"], models.latest_employee_snapshot)
+
+
 def narrative_insight_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """This month's summaries of attrition, engagement and pay for each department, kept in ``output``."""
     models = Models.open(spark, data_dir, shared=True)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from rosterlake.functions.columns import named
 from rosterlake.functions.labels import HIGH_RATING
-from rosterlake.operators.relational import latest_per_key
+from rosterlake.functions.parsing import parse_rating
+from rosterlake.models.staging import IS_OFFICIAL_RATING
+from rosterlake.operators.relational import latest_per_key, skewed_join
 from rosterlake.operators.windows import previous
 
 
@@ -60,3 +62,42 @@ def rating_mix(performance_mart: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(high_share, company_high_share) AS inflation_index")
     )
+
+
+def calibration_shift(raw_performance: DataFrame, latest_snapshots: DataFrame) -> DataFrame:
+    """How far calibration moved the managers' ratings, by cycle and by today's department.
+
+    A rating without a readable calibrated score stands as the manager gave it.
+    """
+    reviews = (
+        raw_performance.where(IS_OFFICIAL_RATING)
+        .select(
+            *named(
+                employee_id="reviewee_email",
+                review_cycle="cycle_name",
+                given=parse_rating("score"),
+                calibrated=parse_rating("calibrated_score"),
+            )
+        )
+        .dropna(subset=["review_cycle", "given"])
+        .selectExpr("*", "coalesce(calibrated, given) AS final")
+    )
+    return (
+        skewed_join(reviews, latest_snapshots.select("employee_id", "department"), "employee_id")
+        .groupBy("review_cycle", "department")
+        .agg(
+            *named(
+                reviews="count(*)",
+                calibrated="count(calibrated)",
+                raised="count_if(final > given)",
+                lowered="count_if(final < given)",
+                moved_share="count_if(final != given) / count(*)",
+                avg_manager_rating="avg(given)",
+                avg_final_rating="avg(final)",
+                avg_shift="avg(final - given)",
+                avg_abs_shift="avg(abs(final - given))",
+                manager_high_share=f"count_if(given >= {HIGH_RATING}) / count(*)",
+                final_high_share=f"count_if(final >= {HIGH_RATING}) / count(*)",
+            )
+        )
+    )

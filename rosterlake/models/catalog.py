@@ -25,6 +25,7 @@ from rosterlake.operators.execution import concurrently, materialize, together
 from rosterlake.operators.scaffold import month_grid
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar, session_calendar
 from rosterlake.sources.raw import RawTables
+from rosterlake.sources.store import BY_MONTH
 
 # The published models of each layer with what they are defined on, inputs before their users.
 STAGING = {
@@ -58,6 +59,12 @@ MARTS = {
     "performance_mart": ("stage_performance", "stage_employees"),
 }
 
+# The models with rows for every month are stored by month, at any size and by every job.
+PARTITIONING = dict.fromkeys(
+    "roster_mart attrition_mart workforce_mart compensation_mart recruiting_mart workforce_detail_wide".split(),
+    BY_MONTH,
+)
+
 
 def downstream_of(source: str) -> list[str]:
     """The published models that derive from a raw table or another model."""
@@ -274,8 +281,7 @@ class Models:
 
     @_model
     def workforce_mart(self) -> DataFrame:
-        moves = materialize(workforce.segment_moves(self.people))
-        return workforce.mart(moves, materialize(workforce.benchmarks(moves, self.calendar)), self.calendar)
+        return workforce.mart_of(self.people, self.calendar)
 
     # Compensation
 
@@ -289,10 +295,7 @@ class Models:
 
     @_model
     def compensation_mart(self) -> DataFrame:
-        paid = employees.with_pay(self.rated_people, self.title_bands)
-        spells = materialize(compensation.pay_spells(paid))
-        benchmarks = materialize(compensation.benchmarks(spells, self.calendar))
-        return compensation.mart(spells, benchmarks, self.calendar)
+        return compensation.mart_of(employees.with_pay(self.rated_people, self.title_bands), self.calendar)
 
     # Recruiting
 
@@ -308,18 +311,18 @@ class Models:
         )
 
     @_model
-    def placed_applications(self) -> DataFrame:
-        return recruiting.place_applications(self.applications, self.staffing, self.title_bands)
+    def candidate_org_attribution(self) -> DataFrame:
+        return recruiting.attribution(self.applications, self.staffing, self.title_bands)
 
     @_model
-    def candidate_org_attribution(self) -> DataFrame:
-        return self.placed_applications.select(recruiting.ATTRIBUTION_COLUMNS)
+    def recruiting_activity(self) -> DataFrame:
+        return recruiting.activity(self.applications, self.staffing, self.title_bands)
 
     @_model
     def recruiting_cells(self) -> DataFrame:
         hires, holders, people = self.staffing
         sourced = roster.with_hire_source(people, employees.hire_sources(hires, holders))
-        return materialize(recruiting.cells(self.placed_applications, sourced))
+        return materialize(recruiting.cells(self.applications, self.staffing, self.title_bands, sourced))
 
     @_model
     def recruiting_segments(self) -> DataFrame:
@@ -331,7 +334,7 @@ class Models:
 
     @_model
     def recruiting_company_trend(self) -> DataFrame:
-        return recruiting.company_trend(recruiting.activity(self.placed_applications))
+        return recruiting.company_trend(self.recruiting_activity)
 
     @_model
     def recruiting_mart(self) -> DataFrame:

@@ -1,70 +1,81 @@
-"""Compensation: salary, compa-ratio and position in band of full-time staff."""
+"""Compensation: salary, compa-ratio and position in band of full-time staff.
+
+Compa-ratios have two decimals, so a segment of any size comes down to a short histogram of them.
+People only move its bars when they arrive and leave, and are never expanded into months. The bars give
+the exact median, and the benchmarks too.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import named
+from rosterlake.functions.columns import named, rows_of
 from rosterlake.functions.pay import BAND_CEILING, BAND_FLOOR
-from rosterlake.models.benchmarks import scope_totals, with_benchmarks
-from rosterlake.operators.execution import spread
-from rosterlake.operators.relational import union_all
+from rosterlake.models.benchmarks import SCOPE, scope_totals, with_benchmarks
+from rosterlake.models.roster import ENDS_BY_LEAVING
+from rosterlake.operators.execution import materialize, spread
 from rosterlake.operators.scaffold import fill_months, with_period_columns
-from rosterlake.operators.spells import expand_months
+from rosterlake.operators.spells import monthly_totals, occupied_months, spell_moves
 from rosterlake.periods import ReportingCalendar
 
 DIMENSIONS = """department sub_department job_level level_group gender race_ethnicity
     latest_perf_rating""".split()
+HISTOGRAM = ["employment_status", "compa_ratio"]
 
-_CELL = ["report_month", *DIMENSIONS, "employment_status"]
+_CELL = [*DIMENSIONS, "report_month", "employment_status"]
 _MART_COLUMNS = """report_month department sub_department job_level level_group gender
     race_ethnicity employment_status latest_perf_rating employee_count avg_salary avg_compa_ratio
     avg_band_position count_below_band count_above_band median_compa_ratio orgwide_avg_compa_ratio
     orgwide_avg_salary dept_avg_compa_ratio""".split()
 
 
-def pay_spells(paid_people: DataFrame) -> DataFrame:
-    """What the mart needs of each person."""
-    return paid_people.selectExpr(
+def pay_moves(paid_spells: DataFrame) -> DataFrame:
+    """Arrivals and departures by segment, status, compa-ratio and month.
+
+    Amounts are decimals, so that what a person adds on arriving is exactly what leaves with them.
+    Staff who aren't full-time only put their segment on the grid.
+    """
+    position = "try_divide(salary - comp_band_min, comp_band_max - comp_band_min)"
+    active = {
+        "employment_status": "'Active'",
+        "first_month": "first_month",
+        "last_month": f"if({ENDS_BY_LEAVING}, add_months(last_month, -1), last_month)",
+    }
+    leaving = {
+        "employment_status": "'Terminated'",
+        "first_month": f"if({ENDS_BY_LEAVING}, last_month, NULL)",
+        "last_month": "last_month",
+    }
+    by_status = paid_spells.select(
         *DIMENSIONS,
-        "first_month",
-        "last_month",
         "is_full_time",
-        "double(salary) AS salary",
-        "compa_ratio",
-        "try_divide(salary - comp_band_min, comp_band_max - comp_band_min) AS band_position",
+        *named(
+            compa_ratio="if(is_full_time, compa_ratio, NULL)",
+            salary="if(is_full_time, CAST(salary AS DECIMAL(38, 0)), NULL)",
+            position=f"if(is_full_time, try_cast({position} AS DECIMAL(38, 15)), NULL)",
+        ),
+        rows_of(active, leaving),
     )
-
-
-def _full_time_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    return expand_months(spread(spells.where("is_full_time")), calendar).withColumn(
-        "employment_status", F.expr("if(report_month <=> last_month, 'Terminated', 'Active')")
+    return spell_moves(
+        by_status.where("first_month <= coalesce(last_month, first_month)"),
+        [*DIMENSIONS, *HISTOGRAM],
+        levels={
+            "people": "is_full_time",
+            "salaries": "salary IS NOT NULL",
+            "salary_sum": "salary",
+            "positions": "position IS NOT NULL",
+            "position_sum": "position",
+            "on_grid": "1",
+        },
     )
 
 
-def _cells(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Pay figures by segment, month and status; other staff only list their segment, without a month.
-
-    Compa-ratios have two decimals, so a cell of any size comes down to a short histogram of them.
-    That is built on the map side, and gives the exact median for less than a sketch would cost.
-    """
-    histogram = (
-        union_all([_full_time_months(spells, calendar), spells.where("NOT is_full_time")])
-        .groupBy(*_CELL, "compa_ratio")
-        .agg(
-            *named(
-                people="count(*)",
-                ratios="count(compa_ratio)",
-                salary_sum="sum(salary)",
-                salaries="count(salary)",
-                position_sum="sum(band_position)",
-                positions="count(band_position)",
-            )
-        )
-    )
+def segment_figures(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Every segment and month: a row for its stayers, one for its leavers, or one empty row."""
+    bars = occupied_months(spread(moves, *DIMENSIONS), [*DIMENSIONS, *HISTOGRAM], calendar, by="people")
     so_far = Window.partitionBy(*_CELL).orderBy("compa_ratio")
     whole_cell = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        spread(histogram, *DIMENSIONS)
+    cells = (
+        bars.withColumn("ratios", F.expr("if(compa_ratio IS NULL, 0, people)"))
         .withColumn("is_past_half", 2 * F.sum("ratios").over(so_far) >= F.sum("ratios").over(whole_cell))
         .groupBy(*_CELL)
         .agg(
@@ -79,28 +90,41 @@ def _cells(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
             )
         )
     )
+    counts = ["employee_count", "count_below_band", "count_above_band"]
+    return fill_months(cells, DIMENSIONS, calendar).fillna(0, counts)
 
 
-def benchmarks(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def benchmarks(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """The mean pay of the active staff, by scope and month."""
-    active = (
-        _full_time_months(spells, calendar)
-        .where("employment_status = 'Active'")
-        .selectExpr("*", "int(salary IS NOT NULL) AS salaries", "int(compa_ratio IS NOT NULL) AS ratios")
-    )
-    return scope_totals(active, ["salary", "salaries", "compa_ratio", "ratios"]).selectExpr(
-        "*",
-        "try_divide(compa_ratio, ratios) AS avg_compa_ratio",
-        "try_divide(salary, salaries) AS avg_salary",
+    measures = {
+        "people_change": "people_change",
+        "salaries_change": "salaries_change",
+        "salary_sum_change": "salary_sum_change",
+        "ratios_change": "if(compa_ratio IS NULL, 0, people_change)",
+        "ratio_sum_change": "try_cast(compa_ratio AS DECIMAL(30, 2)) * people_change",
+    }
+    active = moves.where("employment_status = 'Active'").select("report_month", "department", *named(**measures))
+    return (
+        monthly_totals(scope_totals(active, list(measures)), SCOPE, calendar)
+        .where("people > 0")
+        .selectExpr(
+            "report_month",
+            *SCOPE,
+            "try_divide(double(ratio_sum), ratios) AS avg_compa_ratio",
+            "try_divide(double(salary_sum), salaries) AS avg_salary",
+        )
     )
 
 
-def mart(spells: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Every segment and month: a row for its stayers, one for its leavers, or one empty row."""
-    grid = fill_months(_cells(spells, calendar), DIMENSIONS, calendar).fillna(
-        0, ["employee_count", "count_below_band", "count_above_band"]
-    )
+def mart(figures: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Segment figures with the company's and the department's mean pay on every row."""
     rows = with_benchmarks(
-        grid, by_scope, company=["avg_compa_ratio", "avg_salary"], department=["avg_compa_ratio"]
+        figures, by_scope, company=["avg_compa_ratio", "avg_salary"], department=["avg_compa_ratio"]
     )
     return with_period_columns(rows.select(_MART_COLUMNS), calendar)
+
+
+def mart_of(paid_spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """The whole mart. Its moves and benchmarks are each used twice, and so are saved."""
+    moves = materialize(pay_moves(paid_spells))
+    return mart(segment_figures(moves, calendar), materialize(benchmarks(moves, calendar)), calendar)

@@ -7,12 +7,15 @@ Those that take an ``output`` are tables: they replace their namesake in the sto
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.models import employees
-from rosterlake.models.catalog import Models
-from rosterlake.sources.raw import store_for
+from rosterlake.models.catalog import PARTITIONING, Models
+from rosterlake.operators.execution import scratch_scope
+from rosterlake.sources.store import TableStore
 
 
 def _publish(spark: SparkSession, data_dir: str, output: str | None, model: str) -> DataFrame:
-    return store_for(spark, data_dir, output).publish(model, getattr(Models.open(spark, data_dir), model))
+    store = TableStore(spark, output)
+    with scratch_scope(spark):
+        return store.publish(model, getattr(Models.open(spark, data_dir), model), PARTITIONING.get(model))
 
 
 def stage_employees(spark: SparkSession, data_dir: str) -> DataFrame:

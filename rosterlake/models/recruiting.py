@@ -63,8 +63,8 @@ class Staffing(NamedTuple):
     people: DataFrame
 
 
-def _placements(staffing: Staffing) -> DataFrame:
-    """Each requisition's holders with their place, and the sub-departments it was filled in."""
+def _holders_by_place(staffing: Staffing) -> tuple[DataFrame, DataFrame]:
+    """Each requisition's holders with their ``place``, and the sub-departments it was filled in."""
     places = staffing.people.select("employee_id", F.struct(*ORG_DIMENSIONS).alias("place"))
     staffed = skewed_join(staffing.holders, places, "employee_id")
     sub_departments = (
@@ -73,37 +73,19 @@ def _placements(staffing: Staffing) -> DataFrame:
         .distinct()
         .join(staffing.hires, "requisition_id", "left_semi")
     )
-    return skewed_join(staffed, sub_departments, "requisition_id")
+    return staffed, sub_departments
 
 
-def place_applications(applications: DataFrame, staffing: Staffing, bands_by_title: DataFrame) -> DataFrame:
-    """Give each application its month, dimensions and flags, and its opening's place (``opening_*``).
-
-    All that depends on employees is resolved per requisition first. The applications thus pass
-    through a single shuffle join, whose hot requisitions adaptive execution can split, and never
-    through one on ``employee_id``, which is null for most of them.
-    """
-    linked = (
-        skewed_join(applications, _placements(staffing), "requisition_id")
-        .join(bands_by_title, "job_title", "left")
-        .withColumns(
-            {
-                "employee_id": F.expr("if(outcome = 'Hired', employee_id, NULL)"),
-                "place": F.expr("if(outcome = 'Hired', place, NULL)"),
-                "opening_department": F.col("band.department"),
-                "opening_job_level": F.col("band.job_level"),
-            }
-        )
-    )
-    return linked.select(
+def events(applications: DataFrame) -> DataFrame:
+    """Each application with its month, its source and what it counts as, but not yet its place."""
+    return applications.select(
         "candidate_id",
         "requisition_id",
-        "employee_id",
+        "job_title",
         "time_to_fill_days",
-        *(f"opening_{name}" for name in ORG_DIMENSIONS),
         *named(
+            follows_holder="outcome <=> 'Hired'",
             report_month="trunc(coalesce(start_date, offer_extended_date), 'month')",
-            **{name: f"coalesce(place.{name}, opening_{name})" for name in ORG_DIMENSIONS},
             **HIRE_SOURCE_COLUMNS,
             is_hire="offer_accepted <=> true",
             is_external_hire="(offer_accepted AND origin != 'internal') <=> true",
@@ -114,36 +96,82 @@ def place_applications(applications: DataFrame, staffing: Staffing, bands_by_tit
     )
 
 
-def activity(placed: DataFrame) -> DataFrame:
-    """What each placed application adds to its month."""
-    return placed.select("report_month", *named(**_ACTIVITY))
+def _with_org_dimensions(rows: DataFrame, bands_by_title: DataFrame) -> DataFrame:
+    """Take each dimension from the holder's ``place`` or else from the opening."""
+    openings = ["band.department", "opening_sub_department", "band.job_level"]
+    return rows.join(bands_by_title, "job_title", "left").withColumns(
+        {name: F.coalesce(f"place.{name}", opening) for name, opening in zip(ORG_DIMENSIONS, openings)}
+    )
+
+
+def attribution(applications: DataFrame, staffing: Staffing, bands_by_title: DataFrame) -> DataFrame:
+    """Each application in its place, once for each holder and sub-department of its requisition.
+
+    All that depends on employees is resolved per requisition first. The applications thus pass
+    through a single shuffle join, whose hot requisitions adaptive execution can split, and never
+    through one on ``employee_id``, which is null for most of them.
+    """
+    placements = skewed_join(*_holders_by_place(staffing), "requisition_id")
+    linked = skewed_join(events(applications), placements, "requisition_id").withColumns(
+        {name: F.when(F.col("follows_holder"), F.col(name)) for name in ("employee_id", "place")}
+    )
+    return _with_org_dimensions(linked, bands_by_title).select(ATTRIBUTION_COLUMNS)
+
+
+def weighted_by_place(rows: DataFrame, staffing: Staffing, bands_by_title: DataFrame) -> DataFrame:
+    """Each of the ``events``, or of their totals, once in each of its places.
+
+    ``weight`` is the number of rows that ``attribution`` has for it there. Holders are counted rather
+    than paired, so a requisition that thousands share costs no more than the places it reaches.
+    """
+    staffed, sub_departments = _holders_by_place(staffing)
+    of_opening = {"follows_holder": "false", "place": "NULL", "opening_sub_department": "opening_sub_department"}
+    of_holder = {
+        "follows_holder": "true",
+        "place": "place",
+        "opening_sub_department": "coalesce(place.sub_department, opening_sub_department)",
+    }
+    link = F.struct("requisition_id", "follows_holder").alias("link")
+    weights = (
+        skewed_join(staffed.groupBy("requisition_id", "place").count(), sub_departments, "requisition_id")
+        .select("requisition_id", "count", rows_of(of_opening, of_holder))
+        .groupBy("requisition_id", "follows_holder", "place", "opening_sub_department")
+        .agg(*named(weight="sum(count)"))
+        .select(link, "place", "opening_sub_department", "weight")
+    )
+    weighted = skewed_join(rows.select("*", link), weights, "link").fillna({"weight": 1})
+    return _with_org_dimensions(weighted, bands_by_title)
+
+
+def activity(applications: DataFrame, staffing: Staffing, bands_by_title: DataFrame) -> DataFrame:
+    """What the applications add to each segment and month; a row without a month lists an opening's segment."""
+    listing = {"follows_holder": "false", "report_month": "date(NULL)", **dict.fromkeys(_ACTIVITY, "0L")}
+    event = {"follows_holder": "follows_holder", "report_month": "report_month", **_ACTIVITY}
+    opening = ["requisition_id", "job_title", *HIRE_SOURCE_COLUMNS]
+    totals = (
+        events(applications)
+        .select(*opening, rows_of({"is_listing": "true", **listing}, {"is_listing": "false", **event}))
+        .where("is_listing OR report_month IS NOT NULL")
+        .groupBy(*opening, "follows_holder", "report_month")
+        .agg(*named(mentions="count(*)"), *sums(_ACTIVITY))
+    )
+    measures = {name: f"{name} * weight" for name in ("mentions", *_ACTIVITY)}
+    return weighted_by_place(totals, staffing, bands_by_title).select("report_month", *DIMENSIONS, *named(**measures))
 
 
-def cells(placed: DataFrame, sourced_people: DataFrame) -> DataFrame:
+def cells(
+    applications: DataFrame, staffing: Staffing, bands_by_title: DataFrame, sourced_people: DataFrame
+) -> DataFrame:
     """Additive totals by segment and month, from which the whole mart derives.
 
     A cell without a month lists its segment on the grid: every employee's segment is listed, and
     that of every application's opening. ``mentions`` counts the rows behind a cell.
     """
-    listing = {
-        "is_listing": "true",
-        "report_month": "date(NULL)",
-        **{name: f"opening_{name}" for name in ORG_DIMENSIONS},
-        **dict.fromkeys(_ACTIVITY, "0L"),
-    }
-    event = {
-        "is_listing": "false",
-        **{name: name for name in ("report_month", *ORG_DIMENSIONS)},
-        **_ACTIVITY,
-    }
-    from_applications = placed.select(*HIRE_SOURCE_COLUMNS, rows_of(listing, event)).where(
-        "is_listing OR report_month IS NOT NULL"
-    )
-    from_people = sourced_people.select(*DIMENSIONS, *named(**dict.fromkeys(_ACTIVITY, "0L")))
+    from_people = sourced_people.select(*DIMENSIONS, *named(mentions="1L", **dict.fromkeys(_ACTIVITY, "0L")))
     return (
-        union_all([from_applications, from_people])
+        union_all([activity(applications, staffing, bands_by_title), from_people])
         .groupBy("report_month", *DIMENSIONS)
-        .agg(*named(mentions="count(*)"), *sums(_ACTIVITY))
+        .agg(*sums(["mentions", *_ACTIVITY]))
     )
 
 

@@ -40,6 +40,9 @@ ROSTER_COLUMNS = """employee_id report_month report_quarter full_name email depa
     manager_status flag_latest_report is_terminated_this_month is_excluded_termination
     is_attrition_eligible_term is_rif_termination""".split()
 
+# Whether a spell's last month is that of leaving. It isn't where an employment was cut into several.
+ENDS_BY_LEAVING = "termination_date <= last_day(last_month)"
+
 _FROM_SNAPSHOT = """employee_id full_name department sub_department team job_title job_level
     employee_zone manager_id hire_date termination_date termination_reason gender employment_type
     salary no_direct_reports manager_status""".split()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import named
 from rosterlake.functions.dates import month_number
 from rosterlake.models.benchmarks import SCOPE, scope_totals, with_benchmarks
-from rosterlake.operators.execution import spread
+from rosterlake.models.roster import ENDS_BY_LEAVING
+from rosterlake.operators.execution import materialize, spread
 from rosterlake.operators.scaffold import measures_of, with_period_columns
 from rosterlake.operators.spells import monthly_totals, spell_moves
 from rosterlake.periods import ReportingCalendar
@@ -16,6 +17,8 @@ from rosterlake.periods import ReportingCalendar
 DIMENSIONS = """department sub_department job_level level_group gender race_ethnicity
     manager_status""".split()
 
+_COUNTS = ["headcount", "hires", "terminations"]
+
 
 def segment_moves(spells: DataFrame) -> DataFrame:
     """Arrivals and departures by segment and month.
@@ -32,8 +35,9 @@ def segment_moves(spells: DataFrame) -> DataFrame:
             "managers": manages,
             "direct_reports": f"if({manages}, no_direct_reports, 0)",
         },
-        at_start={"hires": "is_full_time AND hire_date >= first_month"},
-        at_end={"terminations": "is_full_time"},
+        # Staff of any employment type put their segment on the grid.
+        at_start={"entries": "1", "hires": "is_full_time AND hire_date >= first_month"},
+        at_end={"terminations": f"is_full_time AND {ENDS_BY_LEAVING}"},
     )
 
 
@@ -51,31 +55,43 @@ def benchmarks(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     return _monthly_figures(by_scope, SCOPE, calendar).where("on_roster > 0")
 
 
-def mart(moves: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def segment_figures(moves: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """Every segment and month. Leavers are out of the month's headcount but in its two averages."""
+    months_served = month_number("report_month") * F.col("on_roster") - F.col("hire_months")
+    return _monthly_figures(spread(moves, *DIMENSIONS), DIMENSIONS, calendar).select(
+        "report_month",
+        *DIMENSIONS,
+        *_COUNTS,
+        "avg_span_of_control",
+        *named(avg_tenure_months=F.try_divide(months_served, "on_roster")),
+    )
+
+
+def mart(figures: DataFrame, by_scope: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Segment figures with their shares of the company and the department, and the company's own."""
     cells = with_benchmarks(
-        _monthly_figures(spread(moves, *DIMENSIONS), DIMENSIONS, calendar),
-        by_scope,
-        company=["headcount", "avg_span_of_control"],
-        department=["headcount"],
+        figures, by_scope, company=["headcount", "avg_span_of_control"], department=["headcount"]
     )
-    months_served = month_number("report_month") * F.col("on_roster") - F.col("hire_months")
     rows = cells.select(
         "report_month",
         *DIMENSIONS,
-        "headcount",
-        "hires",
-        "terminations",
+        *_COUNTS,
         *named(
             net_change="hires - terminations",
             pct_of_total_headcount="try_divide(headcount, orgwide_headcount)",
             # A segment has one gender and one ethnicity, so its share serves to add up either.
             gender_representation_rate="try_divide(headcount, dept_headcount)",
             race_representation_rate="try_divide(headcount, dept_headcount)",
-            avg_span_of_control="avg_span_of_control",
-            avg_tenure_months=F.try_divide(months_served, "on_roster"),
         ),
+        "avg_span_of_control",
+        "avg_tenure_months",
         "orgwide_headcount",
         "orgwide_avg_span_of_control",
     )
     return with_period_columns(rows, calendar)
+
+
+def mart_of(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """The whole mart. Its moves and benchmarks are each used twice, and so are saved."""
+    moves = materialize(segment_moves(spells))
+    return mart(segment_figures(moves, calendar), materialize(benchmarks(moves, calendar)), calendar)

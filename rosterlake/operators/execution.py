@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block as soon as it ends, as a stream must."""
+    """Remove the scratch folders made inside the block as soon as it ends, for a job that stores its result."""
     parent = _shared_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         token = _scope.set(folder)
@@ -84,7 +84,7 @@ def concurrently(
 ) -> list[Result]:
     """Apply ``job`` to independent ``items`` side by side, so one's last tasks don't idle the rest."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
 

@@ -53,7 +53,7 @@ def with_every_value(rows: DataFrame, column: str, expected: Iterable[str]) -> D
 def add_totals(
     added: Iterable[DataFrame], withdrawn: Iterable[DataFrame], keys: Sequence[str]
 ) -> DataFrame:
-    """Add and subtract tables of whole-number totals by ``keys``; keys that come to zero go."""
+    """Add and subtract tables of exact totals by ``keys``; keys that come to zero go."""
     rows = union_all(added)
     measures = [name for name in rows.columns if name not in keys]
     negated = in_order(rows.columns, **{name: f"-{name}" for name in measures})

@@ -17,10 +17,15 @@ from rosterlake.operators.scaffold import fill_months, measures_of
 from rosterlake.periods import ReportingCalendar
 
 _LEVEL_CHANGE = "_change"
+_NO_FIGURES: Mapping[str, Expression] = {}
 
 
-def expand_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """One row per spell and calendar month within it, named in ``report_month``."""
+def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool = False) -> DataFrame:
+    """One row per spell and calendar month within it, named in ``report_month``.
+
+    With ``keep_all``, a spell that has no such month gets one row without a month.
+    """
+    explode = F.explode_outer if keep_all else F.explode
     clipped = spells.withColumns(
         {
             "_from": F.greatest("first_month", F.lit(calendar.first_month)),
@@ -29,7 +34,7 @@ def expand_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     )
     offsets = F.sequence(F.lit(0), month_boundaries("_from", "_to").cast("int"))
     return (
-        clipped.withColumn("_offset", F.explode(F.when(F.expr("_from <= _to"), offsets)))
+        clipped.withColumn("_offset", explode(F.when(F.expr("_from <= _to"), offsets)))
         .withColumn("report_month", F.add_months("_from", "_offset"))
         .drop("_from", "_to", "_offset")
     )
@@ -40,28 +45,27 @@ def spell_moves(
     dimensions: Sequence[str],
     *,
     levels: Mapping[str, Expression],
-    at_start: Mapping[str, Expression],
-    at_end: Mapping[str, Expression],
+    at_start: Mapping[str, Expression] = _NO_FIGURES,
+    at_end: Mapping[str, Expression] = _NO_FIGURES,
 ) -> DataFrame:
-    """How the spells change each segment's whole-number figures, by month.
+    """How the spells change each segment's figures, by month. A figure is a whole number or a decimal.
 
     ``levels`` count in every month of a spell and come out as ``<name>_change``; ``at_start`` and
     ``at_end`` count in its first and its last month only. Moves are additive, so those of changed
     spells can later be withdrawn and added again.
     """
-    figures = {**levels, **at_start, **at_end}
     nothing = dict.fromkeys([*(name + _LEVEL_CHANGE for name in levels), *at_start, *at_end], "0L")
-    arrive = {name + _LEVEL_CHANGE: name for name in levels}
-    depart = {name + _LEVEL_CHANGE: f"-{name}" for name in levels}
-    moves = rows_of(
-        {"report_month": "first_month", **nothing, **arrive, **{name: name for name in at_start}},
-        {"report_month": "last_month", **nothing, **{name: name for name in at_end}},
-        {"report_month": "add_months(last_month, 1)", **nothing, **depart},
-    )
+    effects = {
+        "first_month": {name + _LEVEL_CHANGE: name for name in levels} | {name: name for name in at_start},
+        "last_month": {name: name for name in at_end},
+        "add_months(last_month, 1)": {name + _LEVEL_CHANGE: f"-{name}" for name in levels},
+    }
+    moves = rows_of(*({"report_month": month, **nothing, **effect} for month, effect in effects.items() if effect))
     span = (*dimensions, "first_month", "last_month")
+    figures = spells.select(*span, *named(**levels, **at_start, **at_end))
+    exact = {name: name if "decimal" in kind else f"bigint({name})" for name, kind in figures.drop(*span).dtypes}
     return (
-        spells.select(*span, *named(**figures))
-        .select(*span, *named(**{name: f"coalesce(bigint({name}), 0)" for name in figures}))
+        figures.select(*span, *named(**{name: f"coalesce({value}, 0)" for name, value in exact.items()}))
         .select(*dimensions, moves)
         .where("report_month IS NOT NULL")
         .groupBy("report_month", *dimensions)
@@ -105,3 +109,25 @@ def monthly_totals(
         .fillna(0, measures)
         .select("report_month", *dimensions, *figures)
     )
+
+
+def occupied_months(
+    moves: DataFrame, dimensions: Sequence[str], calendar: ReportingCalendar, by: str
+) -> DataFrame:
+    """The levels of ``moves`` in just those months in which the level ``by`` is above zero.
+
+    This suits segments too fine to give each every month. One that was entered by the calendar's end
+    but is never occupied has rows without a month. Decimal levels come out as doubles.
+    """
+    in_order = Window.partitionBy(*dimensions).orderBy("report_month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    levels = {
+        name.removesuffix(_LEVEL_CHANGE): F.sum(name).over(so_far).cast("double" if "decimal" in kind else kind)
+        for name, kind in moves.dtypes
+        if name.endswith(_LEVEL_CHANGE)
+    }
+    next_move = F.when(levels[by] > 0, F.lead("report_month").over(in_order)).otherwise(F.col("report_month"))
+    steady = moves.where(F.col("report_month") <= calendar.last_month).select(
+        *dimensions, *named(**levels, first_month="report_month", last_month=F.add_months(next_move, -1))
+    )
+    return expand_months(steady, calendar, keep_all=True).drop("first_month", "last_month")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import Expression, named, rows_of
 from rosterlake.functions.dates import month_boundaries
+from rosterlake.functions.labels import has_manager_level
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.hierarchy import totals_below, trace_lines
 from rosterlake.operators.relational import skewed_join
@@ -24,12 +25,7 @@ def monthly_direct_reports(job_states: DataFrame) -> DataFrame:
     Every row stands for itself and casts a vote for its manager. Votes add up before the shuffle,
     so a manager with a huge team costs no more than any other.
     """
-    own = {
-        "employee_id": "employee_id",
-        "is_own": "true",
-        "reports": "0",
-        "has_rank": "left(job_level, 1) IN ('M', 'E')",
-    }
+    own = {"employee_id": "employee_id", "is_own": "true", "reports": "0", "has_rank": "has_rank"}
     vote = {
         "employee_id": "nullif(manager_id, employee_id)",
         "is_own": "false",
@@ -37,7 +33,8 @@ def monthly_direct_reports(job_states: DataFrame) -> DataFrame:
         "has_rank": "false",
     }
     return (
-        job_states.select("report_month", rows_of(own, vote))
+        job_states.withColumn("has_rank", has_manager_level("job_level"))
+        .select("report_month", rows_of(own, vote))
         .groupBy("employee_id", "report_month")
         .agg(
             *named(

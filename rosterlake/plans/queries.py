@@ -2,22 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.models.catalog import MARTS, Models
+from rosterlake.operators.execution import scratch_folder
 from rosterlake.periods import session_calendar
 from rosterlake.plans import build, export
-from rosterlake.sources.raw import RawTables, store_for
+from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the calendar and all eight marts in ``output``, then run every declared test."""
     raw = RawTables.from_parquet(spark, data_dir, check=build.INPUTS)
-    return build.build(raw, store_for(spark, data_dir, output), session_calendar(spark))
+    return build.build(raw, TableStore(spark, output), session_calendar(spark))
 
 
-def export_marts_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Build the eight marts, deliver them as CSV in ``export_dir`` and report their sizes."""
-    store = TableStore(spark)
-    with store.transaction() as tables:
-        build.write_models(tables, Models.open(spark, data_dir, shared=True), MARTS)
-    return export.export_marts(store, export_dir)
+def export_marts_csv(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Deliver the marts of ``warehouse``, or else newly built ones, as CSV in ``export_dir``, with their sizes."""
+    store = TableStore(spark, warehouse)
+    if warehouse is None:
+        build.build_untested(RawTables.from_parquet(spark, data_dir), store, session_calendar(spark))
+    sizes = export.export_marts(store, export_dir or scratch_folder(spark))
+    return sizes.selectExpr("table_name", "row_count", "column_count", "sum(row_count) OVER () AS total_rows")

@@ -8,7 +8,7 @@ from rosterlake.history.versions import corrected_exports
 from rosterlake.models import employees, roster
 from rosterlake.models.catalog import Models
 from rosterlake.operators.relational import union_all
-from rosterlake.quality import integrity, monitoring, reconciliation
+from rosterlake.quality import anomalies, integrity, monitoring, reconciliation
 from rosterlake.quality.rules import failing_values, run_rules
 from rosterlake.sources.raw import RawTables
 
@@ -79,11 +79,17 @@ def metric_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.metric_bounds(models.attrition_mart, months, models.calendar)
 
 
+def metric_anomaly_monitor(spark: SparkSession, data_dir: str, max_deviations: float = 3) -> DataFrame:
+    """The months in which a department's figures in the marts break sharply from its own past year."""
+    marts = Models.open(spark, data_dir, shared=True).get(*anomalies.METRICS)
+    return anomalies.metric_anomalies(marts, max_deviations)
+
+
 def recruiting_dropped_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hires and offers that the recruiting mart loses because they match no row of its grid."""
     models = Models.open(spark, data_dir)
     return reconciliation.dropped_activity(
-        models.placed_applications, models.recruiting_segments, models.calendar
+        models.applications, models.staffing, models.title_bands, models.recruiting_segments, models.calendar
     )
 
 

@@ -33,7 +33,7 @@ _SOURCE_TOTALS = {
         "workforce_headcount": f"{_FULL_TIME} AND employment_status = 'Active'",
         "compensation_employees": _FULL_TIME,
     },
-    "candidate_org_attribution": {"recruiting_hires": "is_hire", "recruiting_offers": "is_offer_extended"},
+    "recruiting_activity": {"recruiting_hires": "hires", "recruiting_offers": "offers_extended"},
 }
 RECONCILED_MODELS = (*_MART_TOTALS, *_SOURCE_TOTALS)
 
@@ -111,16 +111,23 @@ def metric_bounds(attrition_mart: DataFrame, roster: DataFrame, calendar: Report
     )
 
 
-def dropped_activity(placed: DataFrame, listed: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def dropped_activity(
+    applications: DataFrame,
+    staffing: recruiting.Staffing,
+    bands_by_title: DataFrame,
+    listed: DataFrame,
+    calendar: ReportingCalendar,
+) -> DataFrame:
     """The hires and offers that match no row of the grid, and so are missing from the mart."""
+    events = recruiting.events(applications).where("is_hire OR is_offer_extended OR is_offer_accepted")
     counted = (
-        placed.where("is_hire OR is_offer_extended OR is_offer_accepted")
+        recruiting.weighted_by_place(events, staffing, bands_by_title)
         .groupBy("candidate_id", "requisition_id", "report_month", *recruiting.DIMENSIONS)
         .agg(
             *named(
-                dropped_rows="count(*)",
-                dropped_hires="count_if(is_hire)",
-                dropped_offers="count_if(is_offer_extended)",
+                dropped_rows="sum(weight)",
+                dropped_hires="sum(if(is_hire, weight, 0))",
+                dropped_offers="sum(if(is_offer_extended, weight, 0))",
             )
         )
     )

@@ -19,6 +19,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # People data shrinks tenfold in Parquet; allow for that when judging what is small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Listing a table's month folders one by one is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Sketches are kept for a few thousand groups per task; the default starts sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }

@@ -1,17 +1,16 @@
-"""The set of raw tables that a job reads."""
+"""The set of raw tables that a job reads, and a warehouse's record of where its own come from."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.filesystem import FileSystem
 from rosterlake.operators.execution import concurrently
 from rosterlake.sources.schemas import RAW_SCHEMAS, check_schema
-from rosterlake.sources.store import PARQUET, PARQUET_BY_MONTH, TableStore
+from rosterlake.sources.store import Tables, TableStore, Transaction
 
-# With less HR data than this, a folder per month would only make many tiny files.
-_PARTITION_FROM_BYTES = 2 * 2**30
+# A warehouse notes each source's Parquet path under this name, or null if it holds the source itself.
+_SOURCES = "sources"
 
 
 def parquet_path(folder: str, table: str) -> str:
@@ -19,49 +18,74 @@ def parquet_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def store_for(spark: SparkSession, data_dir: str, output: str | None) -> TableStore:
-    """The store at ``output`` for tables made from ``data_dir``, partitioned by month if that is large."""
-    hr_bytes = FileSystem(spark, data_dir).size(parquet_path(data_dir, "raw_employees"))
-    return TableStore(spark, output, PARQUET_BY_MONTH if hr_bytes >= _PARTITION_FROM_BYTES else PARQUET)
+def _read_parquet(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+
+
+def known_sources(tables: Tables) -> dict[str, str | None]:
+    """The sources that a warehouse knows: their paths, or None for those that it holds itself."""
+    return tables.notes.setdefault(_SOURCES, {})
+
+
+def hold_source(tables: Transaction, table: str, rows: DataFrame) -> DataFrame:
+    """Store a raw table in a warehouse, which from now on reads it from there; return it as stored."""
+    known_sources(tables)[table] = None
+    return tables.replace(table, rows)
 
 
 class RawTables:
-    """Raw tables by name. A table is opened only when a job asks for it."""
+    """Raw tables by name. A table is opened only when a job asks for it.
+
+    ``locations`` tells where those lie that are read whole and unchanged.
+    """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[str], DataFrame], locations: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
+        self.locations = dict(locations or {})
         self._read = read
 
     @classmethod
-    def from_parquet(
-        cls, spark: SparkSession, folder: str, check: Iterable[str] = ()
-    ) -> "RawTables":
+    def from_parquet(cls, spark: SparkSession, folder: str, check: Iterable[str] = ()) -> "RawTables":
         """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
 
         The files of the tables named in ``check`` are first compared with those schemas, since
         Spark would read a column that they lack as null.
         """
+        paths = {table: parquet_path(folder, table) for table in RAW_SCHEMAS}
+        concurrently(spark, lambda table: check_schema(table, spark.read.parquet(paths[table])), check)
+        return cls(spark, lambda table: _read_parquet(spark, table, paths[table]), paths)
 
-        def check_files(table: str) -> None:
-            check_schema(table, spark.read.parquet(parquet_path(folder, table)))
+    @classmethod
+    def from_store(cls, store: TableStore, outside: "RawTables | None" = None) -> "RawTables":
+        """A warehouse's sources as they are now.
+
+        One that was loaded into it is read from there. The others come from ``outside`` or, without
+        that, from where the warehouse last read them.
+        """
+        tables = store.current()
+        paths = known_sources(tables)
+        held = {table: f"{store.root}/{table}" for table, path in paths.items() if path is None}
 
         def read(table: str) -> DataFrame:
-            return spark.read.schema(RAW_SCHEMAS[table]).parquet(parquet_path(folder, table))
+            if table in held:
+                return tables.read(table)
+            if outside:
+                return outside[table]
+            if table not in paths:
+                raise LookupError(f"{store.root} knows no source {table}")
+            return _read_parquet(store.spark, table, paths[table])
 
-        concurrently(spark, check_files, check)
-        return cls(spark, read)
-
-    @classmethod
-    def from_store(cls, store: TableStore) -> "RawTables":
-        """The raw tables that were loaded into ``store``, as they are now."""
-        return cls(store.spark, store.current().read)
+        return cls(store.spark, read, (outside.locations if outside else paths) | held)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 
     def replacing(self, table: str, rows: DataFrame) -> "RawTables":
         """These tables with ``rows`` in the place of one of them."""
-        return RawTables(self.spark, lambda name: rows if name == table else self[name])
+        others = {name: location for name, location in self.locations.items() if name != table}
+        return RawTables(self.spark, lambda name: rows if name == table else self[name], others)
 
     def loaded(self, since: date | None = None, before: date | None = None) -> "RawTables":
         """The rows received in a span of time. Tables without ``loaded_at`` stay whole."""
@@ -74,3 +98,12 @@ class RawTables:
             return rows
 
         return RawTables(self.spark, read)
+
+    def record_in(self, tables: Transaction, needed: Iterable[str] = ()) -> None:
+        """Make these a warehouse's sources. A ``needed`` one that lies nowhere is copied into it."""
+        for table, location in self.locations.items():
+            is_held = location == f"{tables.store.root}/{table}"
+            known_sources(tables)[table] = None if is_held else tables.store.files.qualified(location)
+        for table in needed:
+            if table not in self.locations:
+                hold_source(tables, table, self[table])

@@ -1,15 +1,16 @@
 """Publishing a job's output tables all at once.
 
-Overwriting a folder in place shows readers a half-written table, and loses it if the job stops.
-So every write goes to a new folder, ``<root>/<table>/<id>``, and a job ends by adding one small
-manifest under ``<root>/_commits`` that names the folders of every table. Until then readers see the
-previous state, and a stopped job has changed nothing. Nothing is ever deleted here:
-``TableStore.unused_folders`` tells a retention job what may go. A store has one writer at a time.
+A table is plain Parquet, in one folder or in one for each partition. Overwriting a folder in place
+shows readers a half-written table, and loses it if the job stops. So every write goes to a new folder,
+``<root>/<table>/version=<id>``, and a job ends by adding one small manifest under ``<root>/_commits``
+that names the current folders. Until then readers see the previous state, and a stopped job has
+changed nothing. Nothing is ever deleted here: ``TableStore.unused_folders`` tells a retention job what
+may go. A store has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import NamedTuple
@@ -20,48 +21,41 @@ from pyspark.sql.types import StructType
 
 from rosterlake.filesystem import FileSystem
 from rosterlake.operators.execution import scratch_folder
-from rosterlake.operators.relational import null_safe_join, union_all
 
-# A table with more patches than this is written afresh, which keeps reading it cheap.
-MAX_PATCHES = 8
-# Patched keys are broadcast by their number: a grid compresses too well for its file size to tell.
-MAX_BROADCAST_KEYS = 250_000
+_VERSION_PATTERN = "version=" + "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
+# What Spark calls the folder of a null value, and what stands for the whole of an unpartitioned table.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ONLY_PARTITION = ""
 
-_PART_PATTERN = "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
 
+class Partitioning(NamedTuple):
+    """A folder ``<column>=<value>`` for each date or whole number that the SQL ``value`` gives.
 
-class FileFormat(NamedTuple):
-    """How one folder of rows is written and read."""
+    With ``gathers``, rows are first shuffled by that value, so that each folder gets well-sized files.
+    """
 
-    write: Callable[[DataFrame, str], None]
-    read: Callable[[SparkSession, str, StructType], DataFrame]
+    column: str
+    value: str
+    gathers: bool = False
 
 
-def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+# The monthly tables generate their months in place, and a shuffle would cost more than all before it.
+BY_MONTH = Partitioning("report_month", "report_month")
 
 
-def _write_parquet_by_month(rows: DataFrame, folder: str) -> None:
-    if "report_month" in rows.columns:
-        # Rebalancing gives each month files of a good size, and splits the large months.
-        rows.hint("rebalance", "report_month").write.parquet(folder, partitionBy="report_month")
-    else:
-        rows.write.parquet(folder)
-
-
-PARQUET = FileFormat(lambda rows, folder: rows.write.parquet(folder), _read_parquet)
-# For tables large enough that a month fills whole files: readers then skip the other months.
-PARQUET_BY_MONTH = FileFormat(_write_parquet_by_month, _read_parquet)
+def by_hash(keys: Sequence[str], buckets: int) -> Partitioning:
+    """Even partitions, in which the rows of any one key lie together."""
+    return Partitioning("bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})", gathers=True)
 
 
 class Tables:
-    """The tables of a store as of one commit."""
+    """The tables of a store as of one commit. A partition is named by its value, as text."""
 
     def __init__(self, store: "TableStore", manifest: dict) -> None:
-        self._store = store
+        self.store = store
         self.manifest = manifest
         # A folder never changes, so listing its files once is enough.
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple, DataFrame] = {}
 
     @property
     def notes(self) -> dict:
@@ -74,142 +68,148 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self.manifest["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """The folder of a table's last full write, then those of its patches."""
-        if name not in self:
-            raise LookupError(f"{self._store.root} holds no table {name}")
-        parts = self.manifest["tables"][name]["folders"]
-        return [f"{self._store.root}/{name}/{part}" for part in parts]
-
     def version(self, name: str) -> str | None:
         """A token that changes with every write to a table; None if there is no such table."""
-        return self.manifest["tables"][name]["folders"][-1] if name in self else None
+        return self._entry(name)["version"] if name in self else None
+
+    def partitioning(self, name: str) -> Partitioning | None:
+        """How a table was partitioned when it was last written whole."""
+        saved = self._entry(name)["partitioning"]
+        return saved and Partitioning(*saved)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
+        """The partitions of a table that ``rows`` belong in."""
+        partitioning = self.partitioning(name)
+        value = F.expr(partitioning.value) if partitioning else F.lit(_ONLY_PARTITION)
+        found = rows.select(F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))).distinct()
+        return {partition for (partition,) in found.collect()}
+
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold a table, or some of its ``partitions``; any Parquet reader can open them."""
+        partitioning = self.partitioning(name)
+        return [
+            f"{self.store.root}/{name}/{version}" + (f"/{partitioning.column}={value}" if partitioning else "")
+            for value, version in sorted(self._entry(name)["partitions"].items())
+            if partitions is None or value in partitions
+        ]
 
     def artifact(self, name: str) -> str:
         """The folder of something other than a table, such as a fitted model."""
         if name not in self.manifest["artifacts"]:
-            raise LookupError(f"{self._store.root} holds no {name}")
-        return f"{self._store.root}/{name}/{self.manifest['artifacts'][name]}"
-
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. Given ``like``, a table not written yet is empty, with its columns."""
-        if like is not None and name not in self:
-            return like.limit(0)
-        base, *patches = self.folders(name)
-        if not patches:
-            return self._read_folder(name, base)
-        entry = self.manifest["tables"][name]
-        changes = union_all(
-            self._read_folder(name, folder, is_patch=True).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(patches)
-        )
-        newest = changes.groupBy(*entry["keys"]).agg(F.max("_patch").alias("_newest"))
-        strategy = "broadcast" if entry["patched_rows"] <= MAX_BROADCAST_KEYS else "merge"
-        every_row = union_all([self._read_folder(name, base), changes])
-        return (
-            null_safe_join(every_row, newest.hint(strategy), entry["keys"], "left")
-            .where("_patch <=> _newest AND _removed IS NULL")
-            .drop("_patch", "_newest", "_removed")
-        )
+            raise LookupError(f"{self.store.root} holds no {name}")
+        return f"{self.store.root}/{name}/{self.manifest['artifacts'][name]}"
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those of some of its ``partitions``: always a bare scan."""
+        folders = self.folders(name, partitions)
+        key = (name, self.version(name), *folders)
+        if key not in self._opened:
+            spark, schema = self.store.spark, self._schema(name)
+            if folders:
+                rows = spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}").parquet(*folders)
+            else:
+                rows = spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            self._opened[key] = rows.select(*schema.names)
+        return self._opened[key]
+
+    def check_columns(self, name: str, rows: DataFrame) -> None:
+        """Raise unless ``rows`` have the columns and types of a table."""
+        stored = {field.name: field.dataType.simpleString() for field in self._schema(name)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{name} has the columns {stored}, but its new rows have {rows.dtypes}")
 
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.manifest["tables"][name]["schema"])
+        return StructType.fromJson(self._entry(name)["schema"])
 
-    def _read_folder(self, name: str, folder: str, is_patch: bool = False) -> DataFrame:
-        if folder not in self._opened:
-            schema = self._schema(name).add("_removed", "boolean") if is_patch else self._schema(name)
-            self._opened[folder] = self._store.file_format.read(self._store.spark, folder, schema)
-        return self._opened[folder]
+    def _entry(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"{self.store.root} holds no table {name}")
+        return self.manifest["tables"][name]
 
 
 class Transaction(Tables):
     """Writes that become visible together. ``read`` sees them already; ``before`` doesn't."""
 
-    def __init__(self, store: "TableStore", before: Tables) -> None:
-        super().__init__(store, deepcopy(before.manifest))
+    def __init__(self, before: Tables) -> None:
+        super().__init__(before.store, deepcopy(before.manifest))
         self.before = before
         self._opened = before._opened
         self.manifest["commit"] += 1
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Write ``rows`` as the whole table, and return them as written."""
-        entry = {"schema": rows.schema.jsonValue(), "folders": [self._write(name, rows)]}
-        self.manifest["tables"][name] = entry
+        self._write(name, rows, partitioning, kept={})
         return self.read(name)
 
-    def patch(
-        self, name: str, keys: Sequence[str], rows: DataFrame, removed: DataFrame | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in the place of all rows with the same ``keys``; return them as written.
-
-        The keys in ``removed`` lose their stored rows even if they get no new ones. Only the change
-        is written, so the cost follows the batch rather than the table.
-        """
-        if name not in self:
-            return self.replace(name, rows)
-        entry = self.manifest["tables"][name]
-        stored_types = {field.name: field.dataType.simpleString() for field in self._schema(name)}
-        if dict(rows.dtypes) != stored_types:
-            raise ValueError(f"{name} has the columns {stored_types}, but its patch has {rows.dtypes}")
-        if entry.setdefault("keys", list(keys)) != list(keys):
-            raise ValueError(f"{name} is patched by {entry['keys']}, not by {list(keys)}")
-        if removed is not None:
-            rows = union_all([rows, removed.select(*keys, F.lit(True).alias("_removed"))])
-        entry["folders"].append(self._write(name, rows))
-        written = self._read_folder(name, self.folders(name)[-1], is_patch=True)
-        entry["patched_rows"] = entry.get("patched_rows", 0) + written.count()
-        if len(entry["folders"]) - 1 > MAX_PATCHES:
-            self.replace(name, self.read(name))
-        return written.where("_removed IS NULL").drop("_removed")
+    def replace_partitions(self, name: str, partitions: Collection[str], rows: DataFrame) -> None:
+        """Write ``rows`` as the whole of some ``partitions``. The other partitions keep their files."""
+        self.check_columns(name, rows)
+        if partitions:
+            stored = self._entry(name)["partitions"]
+            kept = {value: version for value, version in stored.items() if value not in partitions}
+            self._write(name, rows.select(self._schema(name).names), self.partitioning(name), kept)
 
     def new_artifact(self, name: str) -> str:
         """A new folder, for the caller to fill, that becomes ``artifact(name)`` on commit."""
-        self.manifest["artifacts"][name] = self._new_part()
+        self.manifest["artifacts"][name] = self._new_version()
         return self.artifact(name)
 
-    def _new_part(self) -> str:
-        return f"{self.manifest['commit']:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = self._new_part()
-        self._store.file_format.write(rows, f"{self._store.root}/{name}/{part}")
-        return part
+    def _new_version(self) -> str:
+        return f"version={self.manifest['commit']:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, name: str, rows: DataFrame, partitioning: Partitioning | None, kept: dict[str, str]) -> None:
+        version = self._new_version()
+        folder = f"{self.store.root}/{name}/{version}"
+        if partitioning:
+            column = partitioning.column
+            labelled = rows.withColumn(column, F.expr(partitioning.value))
+            dealt = labelled.hint("rebalance", column) if partitioning.gathers else labelled
+            dealt.write.parquet(folder, partitionBy=column)
+            written = [part.removeprefix(f"{column}=") for part in self.store.files.names(f"{folder}/{column}=*")]
+        else:
+            rows.write.parquet(folder)
+            written = [_ONLY_PARTITION]
+        if strays := kept.keys() & written:
+            raise ValueError(f"{name} got rows for the partitions {sorted(strays)}, which were to be kept")
+        self.manifest["tables"][name] = {
+            "schema": rows.schema.jsonValue(),
+            "version": version,
+            "partitioning": partitioning and list(partitioning),
+            "partitions": kept | dict.fromkeys(written, version),
+        }
 
 
 class TableStore:
     """Named tables under ``root``; without one, in scratch space that ends with the application."""
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, file_format: FileFormat = PARQUET
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
-        self.file_format = file_format
-        self._files = FileSystem(spark, self.root)
+        self.files = FileSystem(spark, self.root)
 
     def current(self) -> Tables:
         """The tables as of the newest commit."""
-        newest = self._files.last_name(f"{self.root}/_commits/*.json")
+        newest = self.files.last_name(f"{self.root}/_commits/*.json")
         if newest is None:
             return Tables(self, {"commit": 0, "tables": {}, "artifacts": {}, "notes": {}})
-        return Tables(self, json.loads(self._files.read_text(f"{self.root}/_commits/{newest}")))
+        return Tables(self, json.loads(self.files.read_text(f"{self.root}/_commits/{newest}")))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table."""
         return self.current().read(name)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Replace one table, and return it as stored."""
         with self.transaction() as tables:
-            return tables.replace(name, rows)
+            return tables.replace(name, rows, partitioning)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes, and commit them all unless the block raises."""
-        tables = Transaction(self, self.current())
+        tables = Transaction(self.current())
         yield tables
         manifest = f"{self.root}/_commits/{tables.manifest['commit']:08d}.json"
-        self._files.create_text(manifest, json.dumps(tables.manifest))
+        self.files.create_text(manifest, json.dumps(tables.manifest))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables don't need: replaced ones and those of stopped jobs.
@@ -219,9 +219,15 @@ class TableStore:
         tables = self.current()
         needed = {folder for name in tables for folder in tables.folders(name)}
         needed |= {tables.artifact(name) for name in tables.manifest["artifacts"]}
-        written = [
-            f"{self.root}/{name}/{part}"
-            for name in self._files.names(f"{self.root}/[!_]*")
-            for part in self._files.names(f"{self.root}/{name}/{_PART_PATTERN}")
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+
+        def inside(folder: str, pattern: str) -> list[str]:
+            return [f"{folder}/{name}" for name in self.files.names(f"{folder}/{pattern}")]
+
+        return [
+            folder
+            for table in inside(self.root, "[!_]*")
+            for version in inside(table, _VERSION_PATTERN)
+            for folder in (inside(version, "*=*") if version in partly_needed else [version])
+            if folder not in needed
         ]
-        return [folder for folder in written if folder not in needed]

@@ -13,6 +13,7 @@ from tests.comparison import SqlResults
 JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms3g -XX:+UseParallelGC"
     " -XX:ParallelGCThreads=2 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
 )
 
 
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
             # The tests run thousands of tiny jobs, so start-up time matters more than peak speed.
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.default.parallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",

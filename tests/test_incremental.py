@@ -11,11 +11,12 @@ from rosterlake.incremental.schedule import JOBS
 from rosterlake.models.catalog import Models
 from rosterlake.operators.execution import concurrently
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
+from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
 from tests.builders import application, band, employee, raw_tables, values
 from tests.comparison import assert_same_rows
 
-MARTS = ["roster_mart", "attrition_mart", "recruiting_mart"]
+MARTS = ["roster_mart", "attrition_mart", "workforce_mart", "compensation_mart", "recruiting_mart"]
 APRIL = date(2026, 4, 1)
 
 
@@ -25,7 +26,7 @@ def _until(year: int, month: int) -> ReportingCalendar:
 
 @pytest.fixture
 def for_each_mart(spark, tmp_path):
-    """Run a check on all three marts side by side, each with a store of its own."""
+    """Run a check on all five marts side by side, each with a store of its own."""
 
     def run(check: Callable[[str, TableStore], None]) -> None:
         concurrently(spark, lambda table: check(table, TableStore(spark, str(tmp_path / table))), MARTS)
@@ -69,19 +70,26 @@ def quiet_company(spark):
     )
 
 
-def test_a_refresh_writes_only_what_changed_and_a_repeat_nothing(spark, quiet_company, for_each_mart):
+def test_a_refresh_writes_only_the_months_it_changes_and_a_repeat_none(spark, quiet_company, for_each_mart):
+    left = {"termination_date": "1/20/2026", "loaded_at": datetime(2026, 5, 1)}
+    late_news = employee("same", requisition_id="R1", sub_department="Still", **left)
+    correction = raw_tables(spark, raw_employees=[late_news], raw_comp_bands=[band("Maker", "B1", "$100,000")])
+    everything = quiet_company["raw_employees"].union(correction["raw_employees"])
+    full_build = Models(quiet_company.replacing("raw_employees", everything), shared=True)
+
     def check(table: str, store: TableStore) -> None:
-        def last_write():
-            return spark.read.parquet(store.current().folders(table)[-1]).where("_removed IS NULL")
+        def months_written(batch: RawTables) -> list[str]:
+            before = store.current().folders(table)
+            JOBS[table](batch, store, DEFAULT_CALENDAR)
+            return [folder[-10:-3] for folder in store.current().folders(table) if folder not in before]
 
         JOBS[table](quiet_company.loaded(before=APRIL), store, _until(2026, 2))
-        JOBS[table](quiet_company.loaded(since=APRIL), store, DEFAULT_CALENDAR)
-        unaffected = last_write().where("sub_department = 'Still'").select("report_month").distinct()
-        assert values(unaffected) == [(date(2026, 2, 1),), (date(2026, 3, 1),)]
-
-        JOBS[table](quiet_company.loaded(since=APRIL), store, DEFAULT_CALENDAR)
-        assert last_write().count() == 0
-        assert_same_rows(store.read(table), getattr(Models(quiet_company), table))
+        assert len(months_written(quiet_company.loaded(since=APRIL))) == 63
+        from_leaving = [] if table == "recruiting_mart" else ["2026-01", "2026-02", "2026-03"]
+        # The roster shows the day of leaving in all of an employee's months.
+        assert months_written(correction)[-3 if table == "roster_mart" else 0 :] == from_leaving
+        assert months_written(correction) == []
+        assert_same_rows(store.read(table), getattr(full_build, table))
 
     for_each_mart(check)
 
@@ -131,3 +139,10 @@ def test_scheduled_runs_go_on_from_the_last_cut_off(messy_dir, messy_sql, store)
     for day in ("2026-02-01", "2026-05-01"):
         main([*command, "--before", day])
     assert_same_rows(store.read(history_merge.TABLE), messy_sql["employee_change_history"])
+
+
+def test_a_refresh_remembers_its_input_and_its_months(messy_dir, store):
+    command = ["refresh", "workforce_mart", "--warehouse", store.root]
+    main([*command, "--input", messy_dir, "--first-month", "2026-03", "--last-month", "2026-04"])
+    main(command)
+    assert values(store.read("workforce_mart").select("report_month").distinct()) == [(date(2026, 3, 1),), (APRIL,)]

@@ -4,12 +4,15 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from rosterlake.models.catalog import MARTS, Models
+from rosterlake.models.catalog import MARTS, PARTITIONING, Models
+from rosterlake.operators import hierarchy
 from rosterlake.operators.execution import materialize
+from rosterlake.org import reporting_lines
 from rosterlake.sources.raw import RawTables
+from tests.builders import application, employee, raw_tables, values
 
 # Make adaptive execution treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -61,10 +64,30 @@ def test_marts_use_neither_cross_joins_nor_python(shared_models, plan, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan(getattr(shared_models, name)))
 
 
-@pytest.mark.parametrize("name", [*list(MARTS)[:5], "workforce_detail_wide"])
-def test_monthly_rows_are_generated_after_the_last_shuffle(shared_models, plan, name):
-    above_the_months = plan(getattr(shared_models, name)).partition("Generate")[0]
-    assert "Exchange hashpartitioning" not in above_the_months
+@pytest.mark.parametrize("name", PARTITIONING)
+def test_monthly_rows_reach_their_files_without_a_shuffle(shared_models, plan, store, monkeypatch, name):
+    def stop_at_the_write(writer, _folder, partitionBy):
+        raise InterruptedError(plan(writer._df), partitionBy)
+
+    rows = getattr(shared_models, name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_the_write)
+    with pytest.raises(InterruptedError) as stopped:
+        store.publish(name, rows, PARTITIONING[name])
+    written, folder_column = stopped.value.args
+    assert folder_column == "report_month"
+    assert "Exchange hashpartitioning" not in written.partition("Generate")[0]
+
+
+def test_a_requisition_that_thousands_share_is_counted_rather_than_paired(spark):
+    people = 3000
+    hired = {"outcome": "Hired", "candidate_offer_accept_date": "5/1/2025", "candidate_start_date": "6/1/2025"}
+    raw = raw_tables(
+        spark,
+        raw_employees=[employee(str(n), requisition_id="R", sub_department=str(n % 3)) for n in range(people)],
+        raw_offers_hires=[application(str(n), "R", recruiter=str(n % 500), **hired) for n in range(people)],
+    )
+    # Each recruiter's applications list and fill three sub-departments, however many they are.
+    assert values(Models(raw).recruiting_activity.agg(F.count("*"), F.sum("hires"))) == [(500 * 2 * 3, 3 * people**2)]
 
 
 @pytest.mark.parametrize("name", ["employee_months", "workforce_grid", "attrition_cell_counts"])
@@ -90,3 +113,20 @@ def test_a_hot_join_key_is_split(as_if_large, plan, model, table, column, join_k
     rows = getattr(Models(as_if_large.replacing(table, materialize(hot.drop("copy")))), model)
     rows.toArrow()
     assert re.search(rf"Join\(skew=true\) \[{join_key}", plan(rows))
+
+
+def test_the_joins_on_a_manager_of_nearly_everyone_are_split(as_if_large, plan, monkeypatch):
+    plans = []
+
+    def run_and_save(rows: DataFrame) -> DataFrame:
+        rows.toArrow()
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    for module in (reporting_lines, hierarchy):
+        monkeypatch.setattr(module, "materialize", run_and_save)
+    staff = as_if_large.spark.range(20_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS employee_id", "if(id = 0, NULL, md5('0')) AS manager_id"
+    )
+    run_and_save(reporting_lines.chain_audit(staff))
+    assert set(re.findall(r"Join\(skew=true\) \[([a-z_]+)", "".join(plans))) == {"manager_id", "ahead", "last_node"}

@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from rosterlake.quality.monitoring import column_profile
 from rosterlake.sources import change_files, csv_files
 from rosterlake.sources.queries import parse_candidate_changes
 from rosterlake.sources.raw import RawTables
@@ -32,6 +33,36 @@ def test_loading_twice_gives_the_exported_rows_with_empty_text_as_null(messy, st
         assert_same_rows(RawTables.from_store(store)[table], messy[table].replace("", None))
 
 
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    texts = [" a ", ",", '"', 'a""b', "\\", '\\"', "#", "é😀 ", None] * 200
+    rows = frame(spark, "first string, n int, last string", [(text, n, text) for n, text in enumerate(texts)])
+    csv_files.write_csv(rows.coalesce(1), str(tmp_path / "out"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    loaded = csv_files.read_csv(session, str(tmp_path / "out"), rows.schema, single_line=True)
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_same_rows(loaded, rows)
+
+
+@pytest.mark.parametrize("column", ["title", "job_code", "zone_b_max_salary"])
+def test_a_line_break_in_an_export_declared_without_any_loads_nothing(spark, store, tmp_path, column):
+    bands = raw_tables(spark, raw_comp_bands=[{"job_code": "B1", column: "two\nlines"}])["raw_comp_bands"]
+    csv_files.write_csv(bands, str(tmp_path / "raw_comp_bands.csv"))
+    with pytest.raises(Exception, match="raw_comp_bands.csv"):
+        csv_files.load_exports(str(tmp_path), store, ["raw_comp_bands"], single_line=["raw_comp_bands"])
+    assert list(store.current()) == []
+
+
+def test_a_profile_counts_rows_nulls_values_and_characters(spark):
+    rows = frame(spark, "name string, n int", [("é😀", 1), ("é😀", None), (" é😀", 1), (None, 2)])
+    assert values(column_profile({"full": rows, "none": rows.limit(0)})) == [
+        ("full", "n", 4, 1, 2, None),
+        ("full", "name", 4, 1, 2, 7),
+        ("none", "n", 0, 0, 0, None),
+        ("none", "name", 0, 0, 0, 0),
+    ]
+
+
 def test_a_spreadsheet_export_loads(spark, tmp_path):
     names = RAW_SCHEMAS["raw_ees_responses"].names
     record = {"anonymized_user_id": '""', "is_a_manager": "TRUE", "enps": "9"}

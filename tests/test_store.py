@@ -3,11 +3,17 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 
-from rosterlake.sources.store import MAX_PATCHES, PARQUET_BY_MONTH, TableStore
+from rosterlake.incremental.state import merge_latest
+from rosterlake.operators.execution import concurrently, materialize, scratch_scope
+from rosterlake.sources.keyed import rows_of_keys, upsert
+from rosterlake.sources.store import BY_MONTH, by_hash
 from tests.builders import frame, values
 
+BY_KEY = by_hash(["key"], 16)
+
 
 @pytest.fixture
 def pairs(spark):
@@ -43,44 +49,64 @@ def test_a_second_writer_is_refused(store, pairs):
     assert values(store.read("table")) == [("quick", 1)]
 
 
-def test_a_patch_replaces_and_removes_whole_keys(store, pairs):
-    store.publish("table", pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
+@pytest.mark.parametrize("partitioning", [None, BY_KEY])
+def test_an_upsert_replaces_and_removes_whole_keys(store, pairs, partitioning):
+    store.publish("table", pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), partitioning)
     with store.transaction() as tables:
-        tables.patch("table", ["key"], pairs(("a", 3), (None, 3), (None, 3)), pairs(("a", 0), ("b", 0)))
+        upsert(tables, "table", ["key"], pairs(("a", 3), (None, 3), (None, 3)), removed=pairs(("a", 0), ("b", 0)))
     assert values(store.read("table")) == [(None, 3), (None, 3), ("a", 3), ("c", 1)]
     with store.transaction() as tables:
-        tables.patch("table", ["key"], pairs(("b", 4)), removed=pairs((None, 0)))
+        upsert(tables, "table", ["key"], pairs(("b", 4)), removed=pairs((None, 0)))
     assert values(store.read("table")) == [("a", 3), ("b", 4), ("c", 1)]
-    with pytest.raises(ValueError, match="patched by"), store.transaction() as tables:
-        tables.patch("table", ["n"], pairs())
     with pytest.raises(ValueError, match="has the columns"), store.transaction() as tables:
-        tables.patch("table", ["key"], pairs().drop("n"))
+        upsert(tables, "table", ["key"], pairs().drop("n"))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_patched_keys_are_broadcast_only_while_they_are_few(store, pairs, monkeypatch, capsys, limit, join):
-    monkeypatch.setattr("rosterlake.sources.store.MAX_BROADCAST_KEYS", limit)
-    store.publish("table", pairs(("a", 1), ("b", 1)))
-    with store.transaction() as tables:
-        tables.patch("table", ["key"], pairs(("b", 2), ("c", 2)))
-    store.read("table").explain()
-    assert join in capsys.readouterr().out
-    assert values(store.read("table")) == [("a", 1), ("b", 2), ("c", 2)]
+def test_rows_for_a_partition_that_was_to_be_kept_are_refused(store, pairs):
+    store.publish("table", pairs(("a", 1), ("b", 1)), BY_KEY)
+    with pytest.raises(ValueError, match="to be kept"), store.transaction() as tables:
+        tables.replace_partitions("table", tables.partitions_of("table", pairs(("a", 0))), pairs(("b", 2)))
 
 
-def test_patches_are_folded_in_before_they_pile_up(store, pairs):
-    for n in range(MAX_PATCHES + 3):
+def test_a_batch_with_one_key_reads_and_rewrites_one_partition(store, pairs):
+    store.publish("state", pairs(*((f"k{n}", 0) for n in range(200))), BY_KEY)
+    before = store.current().folders("state")
+    with store.transaction() as tables:
+        changes = merge_latest(tables, "state", ["key"], ["n"], pairs(("k7", 1)))
+    (replaced,) = set(before) - set(tables.folders("state"))
+    assert len(tables.folders("state")) == len(before) == 16
+    assert store.unused_folders() == [replaced]
+    assert values(changes.withdrawn) == [("k7", 0)]
+    assert [replaced in file for file in changes.withdrawn.inputFiles() if store.root in file] == [True]
+    looked_up = rows_of_keys(tables, "state", pairs(("k7", 0)).select("key"))
+    assert values(looked_up) == [("k7", 1)] and len(looked_up.inputFiles()) == 1
+
+
+def test_after_many_batches_a_table_is_still_a_bare_scan_of_plain_parquet(store, pairs, capsys):
+    for n in range(11):
         with store.transaction() as tables:
-            tables.patch("table", ["key"], pairs(("last", n), (f"k{n:02}", n)))
-    assert len(store.current().folders("table")) == 2
-    expected = [(f"k{n:02}", n) for n in range(MAX_PATCHES + 3)]
-    assert values(store.read("table")) == [*expected, ("last", MAX_PATCHES + 2)]
+            merge_latest(tables, "state", ["key"], ["n"], pairs(("last", n), (f"k{n:02}", n)))
+    expected = [*((f"k{n:02}", n) for n in range(11)), ("last", 10)]
+    assert values(store.read("state")) == expected
+    store.read("state").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    files = [f"{folder}/*.parquet" for folder in store.current().folders("state")]
+    assert duckdb.sql(f"SELECT key, n FROM read_parquet({files}) ORDER BY key").fetchall() == expected
 
 
-def test_tables_partitioned_by_month_read_back_the_same_and_skip_other_months(spark, store):
+def test_tables_partitioned_by_month_read_back_the_same_and_skip_other_months(spark, store, capsys):
     rows = [(None, 0), (date(2024, 1, 1), 1), (date(2024, 2, 1), 2)]
-    by_month = TableStore(spark, store.root, PARQUET_BY_MONTH)
-    by_month.publish("table", frame(spark, "report_month date, n int", rows))
+    store.publish("table", frame(spark, "report_month date, n int", rows), BY_MONTH)
     assert values(store.read("table")) == rows
-    february = store.read("table").where("report_month = '2024-02-01'").selectExpr("input_file_name()")
-    assert "report_month=2024-02-01" in february.first()[0]
+    store.read("table").where("report_month = '2024-02-01'").explain()
+    assert "= 2024-02-01)], PushedFilters" in capsys.readouterr().out
+    assert values(store.publish("table", store.read("table").limit(0), BY_MONTH)) == []
+
+
+def test_a_scope_frees_the_scratch_of_its_concurrent_jobs(spark, pairs):
+    with scratch_scope(spark):
+        saved = concurrently(spark, materialize, [pairs(("a", 1)), pairs(("b", 2))])
+        files = [Path(file.removeprefix("file://")) for rows in saved for file in rows.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
