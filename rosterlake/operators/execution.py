@@ -64,11 +64,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to the whole cluster, ahead of a step that multiplies them.
 
     Adaptive execution sizes partitions by the bytes going into a stage. Where each row is about to
-    become dozens, it would leave too few tasks; an explicit count is exempt from that. Give ``keys``
-    only if the next step groups by them, and the last one didn't.
+    become dozens, it would leave too few tasks; an explicit count is exempt from that. It is
+    ``spark.default.parallelism``, usually one task for each core, since more would only make more files.
+    Give ``keys`` only if the next step groups by them, and the last one didn't.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def evaluated_once(rows: DataFrame, column: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_a_regression_with_thousands_of_terms_fits(spark):
     observations = spark.range(5000).selectExpr(terms, "sin(id) + id % 11 AS target")
     fitted = ridge.fit_ridge(observations, 0.1)
     rows = observations.collect()
-    design = np.array([[row.terms.get(term, 0) for term in fitted] + [1] for row in rows])
+    design = np.array([[*(dict.fromkeys(fitted, 0.0) | row.terms).values(), 1.0] for row in rows])
     penalties = np.diag([0.1] * len(fitted) + [0])
     direct = np.linalg.solve(design.T @ design + penalties, design.T @ [row.target for row in rows])
     assert len(fitted) == 2112 and np.allclose(list(fitted.values()), direct[:-1], rtol=0, atol=1e-10)
