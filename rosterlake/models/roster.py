@@ -23,7 +23,7 @@ from rosterlake.functions.labels import (
 from rosterlake.functions.pay import band_position_label
 from rosterlake.models.employees import HIRE_SOURCE_COLUMNS, with_pay
 from rosterlake.operators.execution import spread
-from rosterlake.operators.spells import expand_months
+from rosterlake.operators.spells import expand_months, expand_months_for_writing
 from rosterlake.periods import ReportingCalendar
 
 EMPLOYEE_MONTH_COLUMNS = """employee_id report_month department employment_type employment_status
@@ -110,10 +110,9 @@ def profiles(
     return with_pay(with_hire_source(with_rating(spells, latest_ratings), hire_sources), bands_by_title)
 
 
-def employee_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Expand spells into months, with the tenure in each and the kind of leaving in the last."""
+def _with_month_facts(months: DataFrame) -> DataFrame:
     leaves = "(report_month <=> last_month)"
-    return expand_months(spread(spells), calendar).select(
+    return months.select(
         "*",
         *named(
             employment_status=f"if({leaves}, 'Terminated', 'Active')",
@@ -125,6 +124,11 @@ def employee_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame
     )
 
 
+def employee_months(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Expand spells into months, with the tenure in each and the kind of leaving in the last."""
+    return _with_month_facts(expand_months(spread(spells), calendar))
+
+
 def latest_month(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """A single value: the last calendar month in which anyone was employed."""
     return spells.agg(F.max(F.least("last_month", F.lit(calendar.last_month))))
@@ -134,7 +138,7 @@ def monthly_roster(
     person_profiles: DataFrame, calendar: ReportingCalendar, latest: date | Column | None
 ) -> DataFrame:
     """The roster of ``person_profiles``; ``flag_latest_report`` marks the month ``latest``."""
-    return employee_months(person_profiles, calendar).select(
+    return _with_month_facts(expand_months_for_writing(person_profiles, calendar, "employee_id")).select(
         in_order(
             ROSTER_COLUMNS,
             report_quarter=quarter_label("report_month"),

@@ -17,29 +17,47 @@ from rosterlake.operators.scaffold import fill_months, measures_of
 from rosterlake.periods import ReportingCalendar
 
 _LEVEL_CHANGE = "_change"
+_RUNS_OF_MONTHS = 8
 _NO_FIGURES: Mapping[str, Expression] = {}
 
 
-def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool = False) -> DataFrame:
-    """One row per spell and calendar month within it, named in ``report_month``.
-
-    With ``keep_all``, a spell that has no such month gets one row without a month.
-    """
+def _generate_months(spans: DataFrame, keep_all: bool = False) -> DataFrame:
     explode = F.explode_outer if keep_all else F.explode
-    clipped = spells.withColumns(
-        {
-            "_from": F.greatest("first_month", F.lit(calendar.first_month)),
-            "_to": F.least("last_month", F.lit(calendar.last_month)),
-        }
-    )
     offsets = F.sequence(F.lit(0), month_boundaries("_from", "_to").cast("int"))
     return (
-        clipped.withColumn("_offset", explode(F.when(F.expr("_from <= _to"), offsets)))
+        spans.withColumn("_offset", explode(F.when(F.expr("_from <= _to"), offsets)))
         .withColumn("report_month", F.add_months("_from", "_offset"))
         .drop("_from", "_to", "_offset")
     )
 
 
+def _clipped(first: date, last: date) -> dict[str, str]:
+    return {"_from": f"greatest(first_month, DATE '{first}')", "_to": f"least(last_month, DATE '{last}')"}
+
+
+def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool = False) -> DataFrame:
+    """One row per spell and calendar month within it, named in ``report_month``.
+
+    With ``keep_all``, a spell that has no such month gets one row without a month.
+    """
+    span = named(**_clipped(calendar.first_month, calendar.last_month))
+    return _generate_months(spells.select("*", *span), keep_all)
+
+
+def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar, key: str) -> DataFrame:
+    """Like ``expand_months``, on the whole cluster, with each task generating only a few of the months.
+
+    A table stored by month then gets fewer and larger files. What is shuffled for this is a spell's
+    row for each run of months, never the monthly rows. ``key`` spreads a run over its tasks.
+    """
+    tasks, months = spells.sparkSession.sparkContext.defaultParallelism, calendar.months
+    count = min(_RUNS_OF_MONTHS, tasks, len(months))
+    runs = [months[len(months) * run // count : len(months) * (run + 1) // count] for run in range(count)]
+    pieces = rows_of(*({"_run": str(number), **_clipped(run[0], run[-1])} for number, run in enumerate(runs)))
+    task = F.expr(f"_run + {count} * pmod(hash({key}), {tasks // count})")
+    return _generate_months(spells.select("*", pieces).where("_from <= _to").repartitionById(tasks, task).drop("_run"))
+
+
 def spell_moves(
     spells: DataFrame,
     dimensions: Sequence[str],
