@@ -1,7 +1,6 @@
 """The requisitions that stand open, and for how long: what time to fill leaves out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
 from rosterlake.operators.spells import monthly_totals, moves_since, spell_moves

@@ -141,8 +141,8 @@ def test_a_scratch_scope_removes_only_what_was_saved_inside_it(spark):
     assert all(file.exists() for file in outside) and not any(file.exists() for file in inside)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={}, sparkContext=context)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        execution.scratch_folder(cluster)
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_without_a_checkpoint_folder_scratch_lies_in_the_sql_warehouse(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert execution._shared_folder(session) == "hdfs:///warehouse/_scratch"
