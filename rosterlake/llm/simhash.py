@@ -109,13 +109,14 @@ def drop_near_copies(
 
     Among rows with the same id, checksums of the text and of the whole row decide.
     """
-    identity = F.struct(*named(lacks_id="doc_id IS NULL", doc_id="doc_id", checksum="xxhash64(text)"))
-    rows = docs.select("text", *named(identity=identity, row=F.struct("*")))
-    hashed = materialize(with_simhash(rows, shingle_words).select("identity", "fingerprint"))
+    identity = {"id_checksum": "xxhash64(doc_id)", "text_checksum": "xxhash64(text)"}
+    rows = docs.select("doc_id", "text", *named(**identity, row=F.struct("*")))
+    hashed = materialize(with_simhash(rows, shingle_words).select("doc_id", *identity, "fingerprint"))
     staying = (
         with_component(hashed, "fingerprint", _components(hashed, max_distance))
         .groupBy("component")
-        .agg(F.min("identity").alias("identity"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *identity)).alias("least"))
+        .select(*(f"least.{name}" for name in identity))
     )
-    once = latest_per_key(rows.drop("text"), ["identity"], ["xxhash64(string(row))"])
-    return once.join(staying, "identity", "left_semi").select("row.*")
+    once = latest_per_key(rows.select("row", *identity), list(identity), ["xxhash64(string(row))"])
+    return once.join(staying, list(identity), "left_semi").select("row.*")
