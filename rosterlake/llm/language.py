@@ -134,17 +134,19 @@ def train_languages(labelled: DataFrame, *, order: int = 3, grams_per_language:
     """
     if not 0 <= order < _LONGEST_GRAM:
         raise ValueError(f"order must be from 0 to {_LONGEST_GRAM - 1}, not {order}")
-    counts = materialize(_gram_counts(labelled, order))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    # Counts are graded in eighths of a doubling, so a language has a few hundred grades at most.
+    counts = materialize(_gram_counts(labelled, order)).withColumn("grade", F.floor(8 * F.log2("count")))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     one_per_language = (
-        counts.groupBy("lang", "count")
+        counts.groupBy("lang", "grade")
         .agg(F.count("*").alias("grams"))
         .withColumn("as_frequent", as_frequent)
         .where(F.col("as_frequent") <= grams_per_language)
         .groupBy("lang")
-        .agg(F.min("count").alias("least_count"))
+        .agg(F.min("grade").alias("least_grade"))
     )
-    kept = counts.join(F.broadcast(one_per_language), "lang").where("count >= least_count").toArrow()
+    kept = counts.join(F.broadcast(one_per_language), "lang").where("grade >= least_grade")
+    kept = kept.select("lang", "gram", "count").toArrow()
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
