@@ -132,6 +132,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     pools = max(1, ceil(docs.count() / documents_per_pool))
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in groupby(_slices_of_one_pool(batches), lambda part: part["pool"][0].as_py()):
@@ -147,7 +148,7 @@ def pack_documents(
     return (
         docs.select("doc_id", text_or_empty().alias("text"))
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack, f"doc_id {docs.select('doc_id').dtypes[0][1]}, {_PIECE_COLUMNS}")
     )
