@@ -22,6 +22,15 @@ def _gnu(identifier: str, title: str, version: str) -> list[str]:
     ]
 
 
+def _free_documentation(version: str) -> list[str]:
+    return [
+        *_notices(f"GFDL-{version}", f"GNU Free Documentation License, Version {version}"),
+        f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+        Free Documentation License, Version {version} or any later version published by the Free Software
+        Foundation""",
+    ]
+
+
 def _creative_commons(terms: str, title: str) -> list[str]:
     return _notices(f"CC-{terms}-4.0", f"CC {terms} 4.0", f"Creative Commons {title} 4.0 International License")
 
@@ -60,16 +69,26 @@ TEMPLATES = {
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ],
+    "MPL-1.1": [
+        *_notices("MPL-1.1", "Mozilla Public License, Version 1.1"),
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the
+        License at""",
+    ],
     "MPL-2.0": [
         *_notices("MPL-2.0", "Mozilla Public License, Version 2.0"),
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
         of the MPL was not distributed with this file, You can obtain one at""",
     ],
+    "GPL-1.0": _gnu("GPL-1.0", "General Public", "1"),
     "GPL-2.0": _gnu("GPL-2.0", "General Public", "2"),
     "GPL-3.0": _gnu("GPL-3.0", "General Public", "3"),
+    "LGPL-2.0": _gnu("LGPL-2.0", "Library General Public", "2"),
     "LGPL-2.1": _gnu("LGPL-2.1", "Lesser General Public", "2.1"),
     "LGPL-3.0": _gnu("LGPL-3.0", "Lesser General Public", "3"),
     "AGPL-3.0": _gnu("AGPL-3.0", "Affero General Public", "3"),
+    "GFDL-1.2": _free_documentation("1.2"),
+    "GFDL-1.3": _free_documentation("1.3"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),

@@ -4,7 +4,7 @@ Patterns find candidate values. A value's hash is then counted over the whole co
 repositories and owners. One that many unrelated owners have comes from documentation or a template;
 one that stays with an owner, in however many repositories, is taken to be live.
 
-Only hashes and places are shuffled for this, and only for the documents that have a candidate.
+The counting sees only hashes and places, and only the documents that have a candidate are shuffled.
 """
 
 import re
