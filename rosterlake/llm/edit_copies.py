@@ -1,28 +1,31 @@
 """Grouping texts that are a few character edits apart: embed, band, verify.
 
 Texts that share a band of their ``edit_embedding`` fingerprints are candidates, and a link is made
-only once their true edit distance is verified. No bucket is expanded into all its pairs. First each
-member is compared with the bucket's first. Then only those outside the bucket's largest component are
-compared further, with the members of other components. The result is that of verifying every pair.
+only once their true edit distance is verified. No bucket is expanded into its pairs. First each member
+is compared with the bucket's first, which settles a crowd of near copies. Whoever is then outside the
+bucket's largest component meets the other members in blocks of bounded size, each of which returns only
+the links that connect something new. The result is that of verifying every pair.
 """
 
-from collections.abc import Sequence
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
 from rosterlake.llm.batches import text_or_empty
-from rosterlake.llm.components import connected_components, with_component, with_component_id
-from rosterlake.llm.edit_embedding import EditEmbedding
+from rosterlake.llm.components import LINK_COLUMNS, connected_components, with_component, with_component_id
+from rosterlake.llm.edit_embedding import EditEmbedding, character_classes
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import latest_per_key, skewed_join
 
 MAX_EDITS = 8
 
+# A block of long texts has fewer of them than its usual size.
+_BLOCK_CHARACTERS = 2**23
+
 
-def _matching_run(one: Sequence, at: int, other: Sequence, other_at: int) -> int:
+def _matching_run(one: str, at: int, other: str, other_at: int) -> int:
     """For how many characters two texts agree from the given places on."""
     limit, run, stride = min(len(one) - at, len(other) - other_at), 0, 1
     while stride := min(stride, limit - run):
@@ -50,7 +53,7 @@ def bounded_edit_distance(one: str, other: str, max_edits: int) -> int | None:
     return None
 
 
-def verified_edits(one: str, other: str, is_candidate: Column, max_edits: int = MAX_EDITS) -> Column:
+def _verified_edits(one: str, other: str, is_candidate: Column, max_edits: int) -> Column:
     """The edit distance between two text columns, where they are candidates within ``max_edits``."""
 
     def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -62,34 +65,70 @@ def verified_edits(one: str, other: str, is_candidate: Column, max_edits: int =
     return F.arrow_udf(distances, "int")(*(F.when(is_worth_it, text) for text in texts))
 
 
-def _verified_links(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """Those candidate pairs of a ``node`` and a ``parent`` whose texts are within ``max_edits``."""
-    plausible = pairs.where(f"abs(length - parent_length) <= {max_edits}")
-    distinct = plausible.select(*named(node="greatest(node, parent)", parent="least(node, parent)")).distinct()
-    both = skewed_join(skewed_join(distinct, texts, "node"), texts.toDF("parent", "parent_text"), "parent")
-    edits = verified_edits("text", "parent_text", F.lit(True), max_edits)
+def verify_candidates(pairs: DataFrame, other: str, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Add ``<other>_edits`` to what ``EditEmbedding.compare`` gives: a candidate's distance, if it is small."""
+    edits = _verified_edits("text", f"{other}_text", F.col(f"{other}_is_candidate"), max_edits)
+    return pairs.withColumn(f"{other}_edits", edits)
+
+
+def _links_to_firsts(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The members that are within ``max_edits`` of their bucket's first, which is their ``parent``."""
+    pairs = members.where("node != parent").select("node", "parent").distinct()
+    both = skewed_join(pairs.join(texts, "node"), texts.toDF("parent", "parent_text"), "parent")
+    edits = _verified_edits("text", "parent_text", F.lit(True), max_edits)
     return materialize(both.where(edits.isNotNull()).select("node", "parent"))
 
 
-def _remaining_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component, with the members of other components."""
-    placed = with_component(members, "node", components)
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
+def _link_block(block: pa.Table, max_edits: int) -> pa.Table:
+    """Compare each row that ``asks`` with the rows that answer, unless they are already connected."""
+    texts, asks = block["text"].to_pylist(), block["asks"].to_numpy()
+    components, earlier = block["component"].to_numpy().copy(), np.array(block["earlier_buckets"].to_pylist())
+    tallies = np.array([np.bincount(character_classes(text), minlength=256) for text in texts], np.int32)
+    links = []
+    for one in np.flatnonzero(asks):
+        # A pair is compared only in the first bucket that it shares.
+        others = np.flatnonzero(~asks & (earlier != earlier[one]).all(axis=1))
+        # An edit takes away at most one character and brings at most one.
+        surplus = tallies[others] - tallies[one]
+        for other in others[np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1)) <= 2 * max_edits]:
+            ours, theirs = components[one], components[other]
+            if ours != theirs and bounded_edit_distance(texts[one], texts[other], max_edits) is not None:
+                links.append((ours, theirs))
+                components[components == theirs] = ours
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
+
+
+def _links_of_outsiders(members: DataFrame, texts: DataFrame, max_edits: int, block_size: int) -> DataFrame:
+    """Links from the members outside their bucket's largest ``component`` to any of its members."""
+    blocks = f"int(ceil({{}} * greatest(1D / {block_size}, max(longest) / {_BLOCK_CHARACTERS})))"
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(*named(size="count(*)", longest="max(length)"))
         .groupBy("bucket")
-        .agg(*named(largest="max(struct(count, component)).component", components="count(*)"))
-        .where("components > 1")
+        .agg(
+            *named(
+                largest="max(struct(size, component)).component",
+                asking_blocks=blocks.format("(sum(size) - max(size))"),
+                answering_blocks=blocks.format("sum(size)"),
+            )
+        )
+        .where("asking_blocks > 0")
     )
-    unsettled = materialize(skewed_join(placed, largest, "bucket", "inner"))
-    outsiders = unsettled.where("component != largest").select(
-        "bucket", *named(parent="node", parent_length="length", parent_component="component")
+    dealt = (
+        skewed_join(members, buckets, "bucket", "inner")
+        .join(texts, "node")
+        .withColumn("asks", F.expr("explode(if(component = largest, array(false), array(false, true)))"))
+        .withColumn("own", F.expr("pmod(hash(node), if(asks, asking_blocks, answering_blocks))"))
+        .withColumn("facing", F.expr("explode(sequence(0, if(asks, answering_blocks, asking_blocks) - 1))"))
+        .withColumn("meeting", F.expr("if(asks, array(own, facing), array(facing, own))"))
+        .select("bucket", "meeting", "earlier_buckets", "component", "text", "asks")
     )
-    return unsettled.join(outsiders, "bucket").where("component != parent_component")
+    meetings = dealt.groupBy("bucket", "meeting")
+    return materialize(meetings.applyInArrow(lambda block: _link_block(block, max_edits), LINK_COLUMNS))
 
 
 def edit_copies(
-    docs: DataFrame, *, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding()
+    docs: DataFrame, *, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding(), block_size: int = 512
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that it can reach.
 
@@ -98,23 +137,22 @@ def edit_copies(
     text is empty. Repeated rows are each returned, and a null id is never the least. Other columns
     are ignored, and no rows give no rows.
     """
-    rows = docs.select("doc_id", "text", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
-    summary = named(length=F.length(text_or_empty()), fingerprint=embedding.fingerprint("text"))
-    fingerprinted = materialize(rows.select("doc_id", "digest", *summary))
+    rows = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    fingerprinted = materialize(embedding.with_fingerprint(rows).withColumn("length", F.length("text")).drop("text"))
     nodes = materialize(fingerprinted.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()))
-    banded = nodes.select("node", "length", F.explode(embedding.bands("fingerprint")).alias("bucket"))
-    firsts = (
-        banded.groupBy("bucket")
-        .agg(*named(parent="min(node)", parent_length="min_by(length, node)", members="count(*)"))
-        .where("members > 1")
+    banded = (
+        nodes.withColumn("buckets", embedding.bands("fingerprint"))
+        .select("*", F.posexplode("buckets").alias("band", "bucket"))
+        .select("node", "length", "bucket", *named(earlier_buckets="slice(buckets, 1, band)"))
     )
-    members = materialize(skewed_join(banded, firsts, "bucket", "inner"))
+    firsts = banded.groupBy("bucket").agg(*named(parent="min(node)", size="count(*)")).where("size > 1")
+    members = materialize(skewed_join(banded, firsts.drop("size"), "bucket", "inner"))
 
     candidates = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
     texts = materialize(latest_per_key(rows, ["digest"], ["doc_id"]).join(candidates, "digest").select("node", "text"))
-    components = connected_components(_verified_links(members.where("node != parent"), texts, max_edits))
-    remaining = _remaining_pairs(members.select("bucket", "node", "length"), components)
-    components = connected_components(components.union(_verified_links(remaining, texts, max_edits)))
+    components = connected_components(_links_to_firsts(members, texts, max_edits))
+    further = _links_of_outsiders(with_component(members, "node", components), texts, max_edits, block_size)
+    components = connected_components(components.union(further))
 
     numbered = skewed_join(fingerprinted, nodes.select("digest", "node"), "digest")
     return with_component_id(numbered, "node", components).select("doc_id", "fingerprint", "component_id")

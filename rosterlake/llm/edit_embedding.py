@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import binary_array, bounds_of, text_or_empty
@@ -28,6 +28,11 @@ _STEPS_AT_ONCE = 128
 _LONGEST_WALK = 2**34
 
 
+def character_classes(text: str) -> np.ndarray:
+    """A number below 255 for each code point."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4") % _END
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The class of every character, with the end mark after each text, and where each text starts."""
     bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
@@ -50,19 +55,34 @@ class EditEmbedding(NamedTuple):
         """The bytes in a fingerprint."""
         return self.walks * self.samples
 
-    def fingerprint(self, text: Column | str) -> Column:
-        """The binary fingerprint of a whole text; all zeros if it is null or empty."""
+    def with_fingerprint(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Add the binary ``<prefix>fingerprint`` of each whole ``<prefix>text``, in place of any such column.
+
+        It is all zeros if the text is null or empty. Nothing else is read, so equal texts have equal
+        fingerprints, other columns may be null and rows repeated. No rows give no rows.
+        """
 
         def fingerprints(texts: pa.Array) -> pa.Array:
             sampled = self.sample_walks(texts)
             return binary_array(sampled.ravel(), np.arange(len(texts) + 1) * self.size).cast(pa.binary())
 
-        return F.arrow_udf(fingerprints, "binary")(text_or_empty(text))
-
-    def likeness(self, one: Column | str, other: Column | str) -> Column:
-        """The share of places in which two fingerprints agree."""
-        places = F.sequence(F.lit(1), F.lit(self.size))
-        return F.size(F.filter(places, lambda at: F.substring(one, at, 1) == F.substring(other, at, 1))) / self.size
+        text = text_or_empty(f"{prefix}text")
+        return rows.withColumn(f"{prefix}fingerprint", F.arrow_udf(fingerprints, "binary")(text))
+
+    def compare(self, pairs: DataFrame, other: str) -> DataFrame:
+        """Set each ``fingerprint`` against its row's ``<other>_fingerprint``.
+
+        ``near_<other>`` is the share of places in which they agree, and ``<other>_is_candidate`` tells
+        whether they share a band.
+        """
+        ours, theirs = "fingerprint", f"{other}_fingerprint"
+        agreeing = f"filter(sequence(1, {self.size}), at -> substr({ours}, at, 1) = substr({theirs}, at, 1))"
+        return pairs.withColumns(
+            {
+                f"near_{other}": F.size(F.expr(agreeing)) / self.size,
+                f"{other}_is_candidate": F.arrays_overlap(self.bands(ours), self.bands(theirs)),
+            }
+        )
 
     def bands(self, fingerprint: Column | str) -> Column:
         """A key for each band of samples. Texts that share one are candidates for verification."""

@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from rosterlake.llm.edit_copies import MAX_EDITS, bounded_edit_distance, edit_copies
+from rosterlake.llm.edit_copies import MAX_EDITS, bounded_edit_distance, edit_copies, verify_candidates
 from rosterlake.llm.edit_embedding import EditEmbedding
 from tests.builders import frame, values
 from tests.llm.corpora import documents, least_ids, least_reachable, odd_rows, prose, with_clashing_columns
@@ -50,10 +49,11 @@ def test_likeness_follows_how_much_of_the_whole_text_is_shared(spark):
     text, other = prose(1, 2000), prose(2, 2500)
     shares = [0.0, 0.5, 0.9, 1.0]
     rows = [(share, text, text[: int(share * len(text))] + other[: int((1 - share) * len(text))]) for share in shares]
-    pairs = frame(spark, "share double, one string, other string", rows)
-    hashed = pairs.withColumns({name: EMBEDDING.fingerprint(name) for name in ("one", "other")})
-    found = [likeness for _, likeness in values(hashed.select("share", EMBEDDING.likeness("one", "other")))]
-    assert np.allclose(found, shares, atol=0.12) and found[-2] < found[-1] == 1
+    pairs = frame(spark, "share double, text string, other_text string", [*rows, (2.0, text, text[:-3])])
+    compared = EMBEDDING.compare(EMBEDDING.with_fingerprint(EMBEDDING.with_fingerprint(pairs), "other_"), "other")
+    _, likeness, edits = zip(*values(verify_candidates(compared, "other"), "share", "near_other", "other_edits"))
+    assert np.allclose(likeness[:4], shares, atol=0.12) and likeness[2] < likeness[3] == 1
+    assert edits == (None, None, None, 0, 3)
 
 
 def test_the_bands_recall_texts_within_the_limit_and_no_unrelated_ones():
@@ -76,11 +76,11 @@ def test_groups_are_those_of_verifying_every_pair_that_shares_a_band(spark):
     groups = least_reachable(texts, [pair for pair in candidates if bounded_edit_distance(*pair, MAX_EDITS)])
     least = least_ids([(doc_id, groups[text or ""]) for doc_id, text in rows])
 
-    found = edit_copies(with_clashing_columns(documents(spark, rows)), embedding=embedding)
+    found = edit_copies(with_clashing_columns(documents(spark, rows)), embedding=embedding, block_size=8)
     assert Counter(values(found)) == Counter(
         (doc_id, bands[text or ""].tobytes(), least[groups[text or ""]]) for doc_id, text in rows
     )
 
 
 def test_no_rows(spark):
-    assert edit_copies(documents(spark, [])).agg(F.count("*")).first()[0] == 0
+    assert edit_copies(documents(spark, [])).count() == 0
