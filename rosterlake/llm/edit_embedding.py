@@ -10,8 +10,6 @@ from shared reservoirs: each is uniform over a walk of any length, and walks of
 pick the same. So the share of equal bytes estimates the share of equal steps in the longer walk.
 """
 
-from collections import defaultdict
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import binary_array, bounds_of, text_or_empty
 
-# Characters fall into the classes below this one, which follows each text and is never left.
+# Characters fall into the classes below this one, which follows each text.
 _END = 255
-_STEPS_AT_ONCE = 128
+_CHARACTERS_AT_ONCE = 2**7
 _LONGEST_WALK = 2**34
 
 
@@ -33,13 +31,38 @@ def character_classes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4") % _END
 
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every character, with the end mark after each text, and where each text starts."""
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class of every character, with the end mark after each text, and each text's start and length."""
+    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+    bounds = bounds_of(lengths + 1)
     symbols = np.full(bounds[-1], _END, np.uint8)
     for text, start, stop in zip(texts, bounds, bounds[1:] - 1):
-        symbols[start:stop] = np.frombuffer(text.as_py().encode("utf-32-le"), "<u4") % _END
-    return symbols, bounds[:-1]
+        symbols[start:stop] = character_classes(text.as_py())
+    return symbols, bounds[:-1], lengths
+
+
+def _rows_at_most(ascending: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each of some ascending columns, how many values are at most its limit, by binary search."""
+    found, stride = np.zeros(len(columns), np.intp), len(ascending)
+    while stride := stride // 2:
+        found += stride * (ascending[found + (stride - 1), columns] <= limits)
+    return found
+
+
+class Randomness(NamedTuple):
+    """What the walks over all texts share."""
+
+    # A ring of 65,536 coins. At step t, walk w leaves a character of class c if coin t + phases[c, w] is set.
+    coins: np.ndarray
+    phases: np.ndarray
+    # By step, rows of: the step, the walk and sample that it replaces, a salt, and the next step to do so.
+    replacements: np.ndarray
+
+    def stays(self) -> np.ndarray:
+        """For each coin, how many steps a walk that arrives at it spends on the same character."""
+        places = np.arange(len(self.coins))
+        moves = np.flatnonzero(np.tile(self.coins, 2))
+        return (moves[np.searchsorted(moves, places)] - places + 1).astype(np.uint16)
 
 
 class EditEmbedding(NamedTuple):
@@ -89,40 +112,46 @@ class EditEmbedding(NamedTuple):
         starts = range(1, self.size + 1, self.band_width)
         return F.array(*(F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_width)) for at in starts))
 
-    def sample_walks(self, texts: pa.Array) -> np.ndarray:
-        """The samples by text, walk and number. All walks of all texts take each step together."""
-        symbols, starts = _symbols(texts)
+    def randomness(self) -> Randomness:
+        """The coins and the sampled steps that follow from the seed."""
         bits = np.random.PCG64(self.seed)
-        replacements = self._replacements(bits)
-        sampled = np.zeros((len(texts), self.walks, self.samples), np.uint8)
-        walking, places = np.arange(len(texts)), np.repeat(starts[:, None], self.walks, axis=1)
-        steps = count()
-        while len(walking):
-            own_coins = np.tile(256 * np.arange(self.walks), (len(walking), 1))
-            for coins, step in zip(self._coins(bits), steps):
-                emitted = symbols.take(places)
-                for walk, sample, salt in replacements.get(step, ()):
-                    in_text = emitted[:, walk] != _END
-                    sampled[walking[in_text], walk, sample] = emitted[in_text, walk] ^ salt
-                places += coins.take(own_coins + emitted)
-            unfinished = (symbols[places] != _END).any(axis=1)
-            walking, places = walking[unfinished], places[unfinished]
-        return sampled
-
-    def _coins(self, bits: np.random.PCG64) -> np.ndarray:
-        """For each of the next steps, whether each walk moves on from each class of characters."""
-        raw = bits.random_raw(_STEPS_AT_ONCE * self.walks * 256 // 64).astype("<u8")
-        coins = np.unpackbits(raw.view(np.uint8)).reshape(_STEPS_AT_ONCE, -1)
-        coins[:, _END::256] = 0
-        return coins
-
-    def _replacements(self, bits: np.random.PCG64) -> dict[int, list[tuple[int, int, int]]]:
-        """By step, the samples that it replaces, each with a salt that tells it from other steps."""
-        replacements = defaultdict(list)
+        coins = bits.random_raw(2**16) % 2 == 1
+        phases = bits.random_raw((256, self.walks)).astype(np.uint16)
+        replacements = []
         for walk, sample in np.ndindex(self.walks, self.samples):
             step = 0
             while step < _LONGEST_WALK:
                 draw = int(bits.random_raw())
-                replacements[step].append((walk, sample, draw % 256))
-                step = ((step + 1) << 64) // (draw + 1)
-        return replacements
+                following = min(((step + 1) << 64) // (draw + 1), _LONGEST_WALK)
+                replacements.append((step, walk, sample, draw % 256, following))
+                step = following
+        return Randomness(coins, phases, np.array(sorted(replacements)))
+
+    def sample_walks(self, texts: pa.Array) -> np.ndarray:
+        """The samples by text, walk and number. All walks of all texts pass each character together."""
+        symbols, starts, lengths = _symbols(texts)
+        shared = self.randomness()
+        stay_from, sampled_steps = shared.stays(), shared.replacements[:, 0].copy()
+        sampled = np.zeros((len(texts), self.walks, self.samples), np.uint8)
+        steps_taken = np.zeros((len(texts), self.walks), np.int64)
+        for done in range(0, lengths.max(initial=0), _CHARACTERS_AT_ONCE):
+            walking = np.flatnonzero(lengths > done)
+            places = done + np.arange(_CHARACTERS_AT_ONCE)[:, None]
+            characters = symbols[starts[walking] + np.minimum(places, lengths[walking])]
+            # The step at which each walk leaves each character. Sixteen bits wrap around with the ring.
+            before, leaves_at = steps_taken[walking], shared.phases.take(characters, axis=0)
+            now = entered_at = before.astype(np.uint16)
+            for phase in leaves_at:
+                now = np.add(now, stay_from.take(phase + now), out=phase)
+            leaves_at -= entered_at
+            last = np.minimum(lengths[walking] - done, _CHARACTERS_AT_ONCE) - 1
+            steps_taken[walking] = after = before + leaves_at[last, np.arange(len(walking))]
+
+            reached = slice(*sampled_steps.searchsorted([before.min(), after.max()]))
+            for step, walk, sample, salt, following in shared.replacements[reached].tolist():
+                here = np.flatnonzero((before[:, walk] <= step) & (step < after[:, walk]))
+                # A walk is at least as long as its text, so in a longer text this sample is replaced again.
+                if len(here := here[lengths[walking[here]] <= following]):
+                    place = _rows_at_most(leaves_at[:, :, walk], here, step - before[here, walk])
+                    sampled[walking[here], walk, sample] = characters[place, here] ^ salt
+        return sampled

@@ -40,9 +40,23 @@ def test_the_bounded_distance_is_that_of_the_full_table(one, other, limit):
     assert bounded_edit_distance(one, other, limit) == (row[-1] if row[-1] <= limit else None)
 
 
-def test_a_fingerprint_depends_on_its_own_text_alone():
-    texts = [prose(1, 300), "", "x", prose(2, 20), "文字🙂"]
-    assert all((fingerprints([text])[0] == among).all() for text, among in zip(texts, fingerprints(texts)))
+def test_samples_are_those_of_walking_each_text_step_by_step():
+    texts = [prose(1, 300), "", "x", prose(2, 20), "文字🙂", "a" * 128, prose(3, 6000)]
+    shared = EMBEDDING.randomness()
+    coins, phases = shared.coins.tolist(), shared.phases.tolist()
+    for text, found in zip(texts, EMBEDDING.sample_walks(pa.array(texts))):
+        emitted = [[] for _ in range(EMBEDDING.walks)]
+        for walk, own in enumerate(emitted):
+            at = 0
+            while at < len(text):
+                character = ord(text[at]) % 255
+                at += coins[(len(own) + phases[character][walk]) % len(coins)]
+                own.append(character)
+        expected = np.zeros_like(found)
+        for step, walk, sample, salt, _ in shared.replacements:
+            if step < len(emitted[walk]):
+                expected[walk, sample] = emitted[walk][step] ^ salt
+        assert (found == expected).all()
 
 
 def test_likeness_follows_how_much_of_the_whole_text_is_shared(spark):
