@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -35,11 +35,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark, parent).folder_until_exit(parent)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder that all executors share, for the length of a block."""
+    parent = _shared_folder(spark)
+    return FileSystem(spark, parent).temporary_folder(parent)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block as soon as it ends, for a job that stores its result."""
-    parent = _shared_folder(spark)
-    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+    with temporary_folder(spark) as folder:
         token = _scope.set(folder)
         try:
             yield
@@ -47,15 +52,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared scratch folder, and read them back from there.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into an empty ``folder`` or else a new scratch folder, and read them back.
 
     Unlike a cache, the copy survives the loss of executors and cuts the lineage. Being Parquet,
     it lets each reader prune columns, and gives the planner a measured size instead of a
     guess when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
