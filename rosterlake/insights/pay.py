@@ -1,12 +1,14 @@
-"""Whether pay is equitable: gaps between peers, outliers and the shape of the distribution."""
+"""Whether pay is equitable: gaps between peers, compression, outliers and the shape of the distribution."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
+from rosterlake.functions.dates import month_boundaries
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.ranks import order_statistics
 from rosterlake.operators.relational import null_safe_join
+from rosterlake.periods import ReportingCalendar
 
 PEER_COHORT = ["department", "job_level", "employee_zone"]
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -15,6 +17,7 @@ PERCENTILES = (10, 25, 50, 75, 90)
 _PERCENTILE_ACCURACY = 1000
 # Tukey's rule: an outlier lies more than this many interquartile ranges outside the quartiles.
 _FENCE = 1.5
+_MIDDLE_PLACES = {"lower": "(group_size + 1) div 2", "upper": "group_size div 2 + 1"}
 
 
 def peer_gaps(staff: DataFrame) -> DataFrame:
@@ -27,12 +30,11 @@ def peer_gaps(staff: DataFrame) -> DataFrame:
         .groupBy(*group, "salary")
         .agg(*named(frequency="count(*)"))
     )
-    middle = {"lower": "(group_size + 1) div 2", "upper": "group_size div 2 + 1"}
     payroll = salaries.groupBy(*group).agg(*named(payroll="sum(double(salary) * frequency)"))
     cohort = Window.partitionBy(*PEER_COHORT, "attribute")
     peers = {f"peer_{name}": F.sum(name).over(cohort) - F.col(name) for name in ("group_size", "payroll")}
     return (
-        order_statistics(salaries, group, "salary", middle)
+        order_statistics(salaries, group, "salary", _MIDDLE_PLACES)
         .join(payroll, group)
         .withColumns(peers)
         .selectExpr(
@@ -47,6 +49,48 @@ def peer_gaps(staff: DataFrame) -> DataFrame:
     )
 
 
+def compression(staff: DataFrame, calendar: ReportingCalendar, recent_months: int = 12) -> DataFrame:
+    """The median pay of those hired in the calendar's last ``recent_months`` against that of the others.
+
+    Each title and zone that has both gets a row. ``paid_below`` counts the longer-serving who earn less
+    than the recent hires' median, and ``cost_to_match`` is the yearly cost of raising them to it.
+    """
+    role = ["job_title", "employee_zone"]
+    is_recent = month_boundaries("hire_date", F.lit(calendar.last_month)) < recent_months
+    salaries = materialize(
+        staff.where("salary > 0")
+        .dropna(subset=role)
+        .groupBy(*role, is_recent.alias("is_recent"), "salary")
+        .agg(*named(frequency="count(*)"))
+    )
+    medians = materialize(
+        order_statistics(salaries, [*role, "is_recent"], "salary", _MIDDLE_PLACES)
+        .withColumn("median", F.expr("lower / 2 + upper / 2"))
+        .groupBy(*role)
+        .agg(
+            *named(
+                recent_hires="max(group_size) FILTER (WHERE is_recent)",
+                recent_median_salary="max(median) FILTER (WHERE is_recent)",
+                longer_serving="max(group_size) FILTER (WHERE NOT is_recent)",
+                longer_serving_median_salary="max(median) FILTER (WHERE NOT is_recent)",
+            )
+        )
+        .dropna()
+    )
+    return (
+        salaries.where("NOT is_recent")
+        .join(medians, role)
+        .groupBy(*medians.columns)
+        .agg(
+            *named(
+                paid_below="sum(if(salary < recent_median_salary, frequency, 0))",
+                cost_to_match="sum(greatest(recent_median_salary - salary, 0) * frequency)",
+            )
+        )
+        .withColumn("compression_ratio", F.expr("recent_median_salary / longer_serving_median_salary"))
+    )
+
+
 def compa_ratio_outliers(paid_staff: DataFrame) -> DataFrame:
     """Each employee's compa-ratio against the quartiles of their department and level group.
 

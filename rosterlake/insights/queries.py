@@ -32,6 +32,18 @@ def leaving_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.reason_mix(models.rated_people, models.calendar)
 
 
+def manager_change_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often people resign in the year after a change of manager, against how often they do otherwise."""
+    models = Models.open(spark, data_dir)
+    return retention.after_manager_change(models.people, models.job_events, models.calendar)
+
+
+def pay_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recent hires are paid more than longer-serving peers of the same title and zone."""
+    models = Models.open(spark, data_dir)
+    return pay.compression(models.current_staff, models.calendar)
+
+
 def pay_equity_peer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender's and ethnic group's pay against peers of the same department, level and zone."""
     return pay.peer_gaps(Models.open(spark, data_dir).current_staff)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, sums
-from rosterlake.functions.dates import month_boundaries
-from rosterlake.models import attrition
+from rosterlake.functions.dates import month_boundaries, month_of
+from rosterlake.models import attrition, roster
 from rosterlake.operators.execution import spread
 from rosterlake.operators.scaffold import measures_of
 from rosterlake.operators.windows import change
@@ -87,6 +87,45 @@ def reason_mix(rated_spells: DataFrame, calendar: ReportingCalendar) -> DataFram
     )
 
 
+def after_manager_change(
+    spells: DataFrame, job_events: DataFrame, calendar: ReportingCalendar, months: int = 12
+) -> DataFrame:
+    """Each department's resignations per full-time year, in the ``months`` after a change of manager and otherwise.
+
+    Any job event from one known manager to another is a change. Its own month is left to the others,
+    since a resignation in it may have come first. A month that follows several changes counts once.
+    """
+    earliest = F.add_months(F.lit(calendar.first_month), -months)
+    changes = (
+        job_events.where("old_manager_id != new_manager_id")
+        .withColumn("changed", month_of("effective_date"))
+        .where(F.col("changed").between(earliest, calendar.last_month))
+        .groupBy("employee_id")
+        .agg(F.collect_set("changed").alias("changes"))
+    )
+    follows = f"exists(changes, changed -> months_between(report_month, changed) BETWEEN 1 AND {months}) IS TRUE"
+    resigns = "is_attrition_eligible_term AND termination_type = 'Voluntary'"
+    return (
+        roster.employee_months(spells.where("is_full_time").join(changes, "employee_id", "left"), calendar)
+        .select("department", *named(follows=follows, resigns=resigns))
+        .groupBy("department")
+        .agg(
+            *named(
+                months_after_change="count_if(follows)",
+                resignations_after_change="count_if(follows AND resigns)",
+                other_months="count_if(NOT follows)",
+                other_resignations="count_if(NOT follows AND resigns)",
+            )
+        )
+        .selectExpr(
+            "*",
+            "try_divide(12 * resignations_after_change, months_after_change) AS rate_after_change",
+            "try_divide(12 * other_resignations, other_months) AS other_rate",
+        )
+        .withColumn("rate_ratio", F.try_divide("rate_after_change", "other_rate"))
+    )
+
+
 def top_performer_loss(rated_months: DataFrame, answers: DataFrame) -> DataFrame:
     """Each department's engagement by half-year beside the top performers that it lost in it."""
     keys = ["survey_cycle", "department"]

@@ -6,12 +6,12 @@ from hashlib import sha256
 
 import pytest
 
-from rosterlake.insights import narrative
+from rosterlake.insights import narrative, pay, retention
 from rosterlake.models.catalog import Models
 from rosterlake.periods import CALENDAR_SETTING, DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.quality import anomalies, reconciliation
 from rosterlake.registry import all_queries
-from tests.builders import band, employee, frame, values, write_tables
+from tests.builders import band, employee, frame, raw_tables, values, write_tables
 from tests.small_company import AUTUMN, CALENDAR, MID_YEAR, SPRING, TABLES, YEAR_END
 
 JULY, AUGUST, SEPTEMBER, OCTOBER, NOVEMBER, DECEMBER = CALENDAR.months
@@ -283,3 +283,35 @@ def test_an_anomaly_lies_strictly_beyond_three_deviations(spark, monkeypatch):
         ("beyond", 3, 10, 2, -3.5, True),
         ("flat", 6, 5, 0, None, True),
     ]
+
+
+def test_compression_counts_the_longer_serving_below_the_recent_median(spark):
+    people = [
+        employee("new", hire_date="1/1/2025", salary=110_000),
+        employee("newer", hire_date="12/31/2025", salary=130_000),
+        employee("just too early", hire_date="12/31/2024"),
+        employee("below"),
+        employee("level", salary=120_000),
+        employee("unpaid", salary=0),
+        employee("alone", pay_zone="ZONE B", hire_date="6/1/2025"),
+    ]
+    staff = Models(raw_tables(spark, raw_employees=people), CALENDAR).current_staff
+    assert values(pay.compression(staff, CALENDAR)) == [("Maker", "ZONE A", 2, 120_000, 3, 100_000, 2, 40_000, 1.2)]
+
+
+def test_a_month_follows_a_change_of_manager_for_a_year_and_only_once(spark):
+    resigned = {"termination_date": "10/20/2025", "termination_voluntary": True}
+    people = [employee("twice", **resigned), employee("long ago"), employee("never", **resigned)]
+    events = [
+        {"employee_id": name, "effective_date": day, "old_manager_id": "boss", "new_manager_id": manager}
+        for name, day, manager in [
+            ("twice", "8/1/2025", "other"),
+            ("twice", "9/9/2025", "third"),
+            ("long ago", "8/31/2024", "other"),
+            ("never", "7/1/2025", "boss"),
+            ("never", "7/1/2025", None),
+        ]
+    ]
+    models = Models(raw_tables(spark, raw_employees=people, raw_job_history=events), CALENDAR)
+    rates = retention.after_manager_change(models.people, models.job_events, CALENDAR)
+    assert values(rates) == [("Build", 4, 1, 10, 1, 3, 1.2, 2.5)]
