@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
@@ -29,6 +29,7 @@ _LONGEST_GRAM = 7
 _START = 0xFF
 _BYTES_AT_ONCE = 2**22
 _LETTER = r"\p{L}"
+_COUNT_COLUMNS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
@@ -65,6 +66,10 @@ class ContextTree:
         totals, totals_below = np.add.reduceat([self._counts, counts_below], starts, axis=1)
         self._nodes = np.stack([totals, variety, totals_below])
 
+    def rows(self, lang: str) -> pa.RecordBatch:
+        """The counts that the tree was made from, labelled with ``lang``."""
+        return pa.record_batch([pa.repeat(lang, len(self._grams)), self._grams, self._counts], schema=_COUNT_COLUMNS)
+
     def code_lengths(self, grams: np.ndarray, order: int) -> np.ndarray:
         """The bits that the last byte of each gram costs after the ``order`` bytes before it."""
         bits = np.zeros(len(grams))
@@ -126,32 +131,52 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def train_languages(labelled: DataFrame, *, order: int = 3, grams_per_language: int = 200_000) -> LanguageModel:
+def _trees(pruned_counts: DataFrame) -> dict[str, ContextTree]:
+    counts, trees = pruned_counts.select(_COUNT_COLUMNS.names).toArrow(), {}
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
+        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
+    return trees
+
+
+def train_languages(
+    labelled: DataFrame, *, order: int = 3, grams_per_language: int = 200_000, grams_in_all: int = 4_000_000
+) -> LanguageModel:
     """Learn each ``lang`` from every whole ``text`` that has it; rows that lack either are skipped.
 
-    A tree is pruned to the at most ``grams_per_language`` most frequent grams, which bounds the model
-    that each task gets. What is pruned is coded in a shorter context.
+    A tree is pruned to the at most ``grams_per_language`` most frequent grams, or to its equal share of
+    ``grams_in_all`` if that is less. This bounds the model that each task gets, however many languages
+    there are. What is pruned is coded in a shorter context.
     """
     if not 0 <= order < _LONGEST_GRAM:
         raise ValueError(f"order must be from 0 to {_LONGEST_GRAM - 1}, not {order}")
     # Counts are graded in eighths of a doubling, so a language has a few hundred grades at most.
     counts = materialize(_gram_counts(labelled, order)).withColumn("grade", F.floor(8 * F.log2("count")))
+    share = grams_in_all // max(counts.select("lang").distinct().count(), 1)
     as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     one_per_language = (
         counts.groupBy("lang", "grade")
         .agg(F.count("*").alias("grams"))
         .withColumn("as_frequent", as_frequent)
-        .where(F.col("as_frequent") <= grams_per_language)
+        .where(F.col("as_frequent") <= min(grams_per_language, share))
         .groupBy("lang")
         .agg(F.min("grade").alias("least_grade"))
     )
     kept = counts.join(F.broadcast(one_per_language), "lang").where("grade >= least_grade")
-    kept = kept.select("lang", "gram", "count").toArrow()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModel(trees, order)
+    return LanguageModel(_trees(kept), order)
+
+
+def save_languages(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model's counts as Parquet, to score later corpora by the same statistics. ``folder`` must be new."""
+    counts = pa.Table.from_batches([tree.rows(lang) for lang, tree in model.trees.items()], _COUNT_COLUMNS)
+    spark.createDataFrame(counts).withColumn("order", F.lit(model.order)).write.parquet(folder)
+
+
+def load_languages(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_languages`` wrote."""
+    counts = spark.read.parquet(folder)
+    (order,) = counts.agg(F.max("order")).first()
+    return LanguageModel(_trees(counts), order or 0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

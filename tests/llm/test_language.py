@@ -63,6 +63,22 @@ def test_a_pruned_tree_is_small_and_still_a_probability_distribution(spark):
         assert np.exp2(-tree.code_lengths(grams, 3)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_many_languages_share_one_budget(spark):
+    rows = [(f"l{number}", text) for number, (_, text) in enumerate(TRAINING)]
+    trees = language.train_languages(labelled(spark, rows), grams_in_all=1200).trees
+    assert len(trees) == len(rows)
+    assert 600 < sum(len(tree.rows(lang)) for lang, tree in trees.items()) <= 1200
+
+
+def test_a_saved_model_gives_the_same_code_lengths(spark, model, tmp_path):
+    texts = pa.array([prose(52, 40, LETTERS["aa"]), "", "unseen 文字"])
+    for name, saved in {"trained": model, "empty": language.LanguageModel({}, 3)}.items():
+        language.save_languages(spark, saved, f"{tmp_path}/{name}")
+        loaded = language.load_languages(spark, f"{tmp_path}/{name}")
+        assert list(loaded.trees) == list(saved.trees)
+        assert np.array_equal(loaded.code_lengths(texts), saved.code_lengths(texts))
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 + 3!"), (2, prose(60, 9, LETTERS["bb"]))]
     identified = language.identify_languages(with_clashing_columns(documents(spark, rows)), model)
