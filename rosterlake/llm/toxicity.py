@@ -6,6 +6,7 @@ its fold; otherwise the trees would trust the lexicon far more than new texts al
 kept from the trees, to calibrate them. Scoring is one pass without a shuffle.
 """
 
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,9 +15,10 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.filesystem import FileSystem
 from rosterlake.functions.columns import named, sums
 from rosterlake.llm.batches import slices, text_or_empty, with_computed
 from rosterlake.llm.toxicity_features import (
@@ -61,6 +63,12 @@ def _sample_labels(labels: DataFrame, rows_per_class: int) -> DataFrame:
     )
 
 
+def _lexicon_of(chosen_terms: DataFrame) -> Lexicon:
+    rows = chosen_terms.collect()
+    strengths = np.array([row.strengths for row in rows], np.float32).reshape(-1, FOLDS + 1)
+    return Lexicon(pa.array([row.term for row in rows], pa.string()), strengths.T)
+
+
 def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int], max_terms: int) -> Lexicon:
     """The terms far more frequent in toxic texts than in others. ``sizes`` has the bytes by label and fold."""
     groups = {(label, fold): f"count_{label}_{fold}" for label in (0, 1) for fold in range(FOLDS)}
@@ -77,7 +85,7 @@ def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int], max_t
         odds_ratio = toxic / (clean + MOST_PER_TEXT / 2) * (clean_size / toxic_size)
         return F.when(toxic > MOST_PER_TEXT, F.ln(odds_ratio)).otherwise(0.0)
 
-    strongest = (
+    return _lexicon_of(
         examples.select("text", *named(group=f"label * {FOLDS} + fold"))
         .mapInArrow(count, ", ".join(["term string", *(f"{name} long" for name in groups.values())]))
         .groupBy("term")
@@ -86,10 +94,7 @@ def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int], max_t
         .where(F.array_max("strengths") >= STRENGTHS[0])
         .orderBy(F.array_max("strengths").desc(), "term")
         .limit(max_terms)
-        .collect()
     )
-    strengths = np.array([row.strengths for row in strongest], np.float32).reshape(-1, FOLDS + 1)
-    return Lexicon(pa.array([row.term for row in strongest], pa.string()), strengths.T)
 
 
 def _with_features(rows: DataFrame, lexicon: Lexicon, fold: Column) -> DataFrame:
@@ -138,6 +143,34 @@ def train_toxicity(
     return ToxicityModel(lexicon, trees, calibration)
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write a model, to score later corpora without labels. ``folder`` must be new.
+
+    The list of its parts is written last, so a model that was saved only in part can't be loaded.
+    """
+    if model.trees is not None:
+        terms = list(zip(model.lexicon.terms.to_pylist(), model.lexicon.strengths.T.tolist()))
+        spark.createDataFrame(terms, "term string, strengths array<float>").write.parquet(f"{folder}/lexicon")
+        model.trees.save(f"{folder}/trees")
+    if model.calibration is not None:
+        model.calibration.save(f"{folder}/calibration")
+    parts = [name for name in ("lexicon", "trees", "calibration") if getattr(model, name) is not None]
+    contents = json.dumps({"parts": parts, "only_label": model.only_label})
+    FileSystem(spark, folder).create_text(f"{folder}/contents.json", contents)
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``save_toxicity`` wrote."""
+    contents = json.loads(FileSystem(spark, folder).read_text(f"{folder}/contents.json"))
+    readers = {
+        "lexicon": lambda path: _lexicon_of(spark.read.parquet(path)),
+        "trees": GBTClassificationModel.load,
+        "calibration": IsotonicRegressionModel.load,
+    }
+    parts = {name: readers[name](f"{folder}/{name}") for name in contents["parts"]}
+    return ToxicityModel(**parts, only_label=contents["only_label"])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score``: the probability, from 0 to 1, that it would be labelled toxic.
 

@@ -60,6 +60,14 @@ def test_new_forms_of_a_learned_stem_are_caught(spark, model):
     assert model.calibration is not None
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [(1, abusive(2000)), (2, prose(2001, 43)), (3, None)])
+    for name, saved in {"trained": model, "constant": toxicity.ToxicityModel(only_label=1.0)}.items():
+        toxicity.save_toxicity(spark, saved, f"{tmp_path}/{name}")
+        loaded = toxicity.load_toxicity(spark, f"{tmp_path}/{name}")
+        assert values(toxicity.score_toxicity(docs, loaded)) == values(toxicity.score_toxicity(docs, saved))
+
+
 def test_odd_rows(spark, model):
     scored = toxicity.score_toxicity(with_clashing_columns(documents(spark, odd_rows())), model)
     found = values(scored, "doc_id", "text", "score")
