@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 7
 # Stands before each text as the context of its first bytes. It never occurs in UTF-8.
 _START = 0xFF
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 _LETTER = r"\p{L}"
 _COUNT_COLUMNS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 
