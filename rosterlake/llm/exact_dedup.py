@@ -4,10 +4,11 @@ Splitters taken from a sample cut the normalised texts into ranges. Spark's exte
 texts neighbours within a range, and each text is compared in full with the one before it, so no hash
 ever decides that two texts are equal.
 
-A splitter is short: a text's first bytes, then a checksum of the text, then one of its id. The
-second part spreads texts with a common opening, and the third spreads a large group of copies, over
-as many ranges as their number calls for. The few runs that a splitter cuts are joined afterwards,
-again by comparing whole texts. Everything is a Spark expression.
+A splitter is short: a text's first bytes, then a checksum of the text, then one of its id and input
+split. The second part spreads texts with a common opening, and the third spreads a large group of
+copies, even one with a single id or none, over as many ranges as their number calls for. The few runs
+that a splitter cuts are joined afterwards, again by comparing whole texts. Everything is a Spark
+expression.
 """
 
 from collections.abc import Callable
@@ -38,8 +39,9 @@ def lower_ascii(text: Column) -> Column:
 
 def _range_key(content: Column) -> Column:
     opening = F.rpad(F.hex(F.substring(content.cast("binary"), 1, _OPENING_BYTES)), 2 * _OPENING_BYTES, "0")
-    checksums = (F.lpad(F.hex(F.xxhash64(value)), _CHECKSUM_DIGITS, "0") for value in (content, "doc_id"))
-    return F.concat(opening, *checksums)
+    # Unlike a random salt, the split is the same when a lost task is run again.
+    checksums = (F.xxhash64(content), F.xxhash64("doc_id", F.spark_partition_id()))
+    return F.concat(opening, *(F.lpad(F.hex(checksum), _CHECKSUM_DIGITS, "0") for checksum in checksums))
 
 
 def _splitters(docs: DataFrame, content: Column) -> list[str]:
@@ -99,7 +101,11 @@ def exact_copies(
         .withColumns({"keep_id": pick("doc_id").over(run), "group_size": F.count("*").over(run)})
     )
     group = Window.partitionBy("content")
-    whole = named(whole_keep_id=pick("keep_id").over(group), whole_size=F.sum("group_size").over(group))
+    whole = named(
+        whole_keep_id=pick("keep_id").over(group),
+        whole_size=F.sum("group_size").over(group),
+        leads_whole=F.row_number().over(group.orderBy(preference, "range")) == 1,
+    )
     # A range has two splitters, and so at most two cut runs.
     rejoined = F.broadcast(runs.where("content IS NOT NULL").select("range", "run", "is_cut", *whole))
     return (
@@ -108,7 +114,7 @@ def exact_copies(
         .select(
             "doc_id",
             "keep_id",
-            *named(group_size="coalesce(whole_size, group_size)", kept="leads AND doc_id <=> keep_id"),
+            *named(group_size="coalesce(whole_size, group_size)", kept="leads AND leads_whole IS NOT FALSE"),
             "text_sha256",
         )
     )

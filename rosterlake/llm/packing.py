@@ -5,7 +5,8 @@ placed, longest first, into the open sequence that it fills most tightly.
 
 Documents are dealt by hash into pools of a few thousand, and each pool is packed by itself. That
 mixes sources and copies, makes the result independent of how the input is split, and costs about
-half a sequence of padding for each pool. The only shuffle moves the texts, which are smaller than
+half a sequence of padding for each pool. Only the rows of an id that would fill a task are also dealt
+by their input split. The texts are shuffled once, before they are encoded: they are smaller than
 their ids.
 """
 
@@ -16,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
@@ -115,6 +116,16 @@ def _slices_of_one_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield from (docs[part] for part in slices(docs["text"]))
 
 
+def _salt(docs: DataFrame, most_rows: int) -> Column:
+    """The input split of a row whose id, null included, has over ``most_rows`` rows; else null.
+
+    Unlike a random salt, the split is the same when a lost task is run again.
+    """
+    checksum = F.xxhash64("doc_id")
+    crowded = docs.groupBy(checksum).count().where(F.col("count") > most_rows)
+    return F.when(checksum.isin([value for value, _ in crowded.collect()]), F.spark_partition_id())
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, *, capacity: int, end_id: int, documents_per_pool: int = 4096
 ) -> DataFrame:
@@ -131,8 +142,11 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    pools = max(1, ceil(docs.count() / documents_per_pool))
+    rows = docs.count()
+    pools = max(1, ceil(rows / documents_per_pool))
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Fewer ids than there are tasks can each have more than a task's share.
+    salt = _salt(docs, rows // tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in groupby(_slices_of_one_pool(batches), lambda part: part["pool"][0].as_py()):
@@ -147,7 +161,7 @@ def pack_documents(
 
     return (
         docs.select("doc_id", text_or_empty().alias("text"))
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text", salt), F.lit(pools)))
         .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack, f"doc_id {docs.select('doc_id').dtypes[0][1]}, {_PIECE_COLUMNS}")

@@ -106,13 +106,14 @@ def shard_documents(
     text = F.coalesce("text", F.lit(""))
     group = F.xxhash64(text) if group is None else F.coalesce(group.cast("long"), F.lit(0))
     size = F.octet_length(text) + 1 if size is None else F.greatest(size, F.lit(1))
-    sized = docs.withColumns({"_key": group, "size": size.cast("long")})
-    ordered = with_position(sized, ["_key", "doc_id"], "_position")
+    # The input split lets a range end among rows that share both their group and their id.
+    sized = docs.withColumns({"_key": group, "_split": F.spark_partition_id(), "size": size.cast("long")})
+    ordered = with_position(sized, ["_key", "doc_id", "_split"], "_position")
     firsts = _first_positions(ordered, shards)
     return (
         ordered.withColumn("shard", count_at_most(F.col("_position"), firsts, "bigint") - 1)
         .withColumn("slot", F.col("_position") - F.get(constant_array(firsts, "bigint"), "shard"))
-        .drop("_key", "_position")
+        .drop("_key", "_split", "_position")
     )
 
 
