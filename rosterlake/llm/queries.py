@@ -38,7 +38,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's candidate credentials, and which of their values are live or copied examples."""
     general_kinds = list(secret_scan.GENERAL_PATTERNS)
-    kinds = [*secret_scan.PATTERNS, "live", "example", "placeholder"]
+    kinds = [*secret_scan.PATTERNS, "live", "example", "placeholder", "digest"]
 
     def span(kind: Column, start: Column, end: Column) -> Column:
         return F.struct(*named(start=start, rank=F.array_position(F.lit(kinds), kind), end=end, kind=kind))

@@ -30,7 +30,7 @@ PATTERNS = GENERAL_PATTERNS | {
     "service": r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,})",
     "jwt": r"\b(eyJ[A-Za-z0-9_-]{8,400}\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]{16,})",
     "url": r"://[^\s:/@]+:([^\s:/@]+)@",
-    "key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{63,}[A-Za-z0-9+/=])",
+    "key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s|\\[rn])([A-Za-z0-9+/=\s\\]{63,}[A-Za-z0-9+/=])",
 }
 REDACTED = "<SECRET>"
 
@@ -38,22 +38,34 @@ _SHORTEST_VALUE = 8
 # Signs that a value only shows where a credential would go.
 _PLACEHOLDER = r"(?i)example|change_?me|placeholder|dummy|your[_-]|x{5}|^[<${].*[>}]$"
 _FEWEST_CHARACTERS = 3
+# Hex digits are public if the text just before them calls them a checksum and mentions no credential.
+_DIGEST_LABEL = r"(?i)\b(sha-?\d+(sum)?|md5(sum)?|blake\w+|checksum|commit|digest|etag|revision)\W{1,4}$"
+_CREDENTIAL_LABEL = r"(?i)pass|pwd|secret|token|key|auth"
+_LABEL_CHARACTERS = 40
 
 _CANDIDATES = (
     "candidates array<struct<kind string, start long, end long, value_start long, value_end long,"
-    " value_hash binary, looks_live boolean>>"
+    " value_hash binary, looks string>>"
 )
 
 
+def _looks(kind: str, match: re.Match) -> str:
+    """What a value seems to be, before its spread is known."""
+    if len(set(match[1])) < _FEWEST_CHARACTERS or re.search(_PLACEHOLDER, match[1]):
+        return "placeholder"
+    label = match.string[max(match.start() - _LABEL_CHARACTERS, 0) : match.start()]
+    is_digest = kind == "hex" and re.search(_DIGEST_LABEL, label) and not re.search(_CREDENTIAL_LABEL, label)
+    return "digest" if is_digest else "live"
+
+
 def _candidates_in(text: str) -> list[tuple]:
     """Each kind's leftmost matches that don't overlap, by start and then in the order of the kinds."""
     found = []
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(value := match[1]) >= _SHORTEST_VALUE:
-                looks_live = len(set(value)) >= _FEWEST_CHARACTERS and not re.search(_PLACEHOLDER, value)
                 value_hash = blake2b(value.encode(), digest_size=16).digest()
-                found.append((kind, *match.span(), *match.span(1), value_hash, looks_live))
+                found.append((kind, *match.span(), *match.span(1), value_hash, _looks(kind, match)))
     return sorted(found, key=lambda candidate: candidate[1])
 
 
@@ -85,8 +97,7 @@ def _with_verdicts(suspects: DataFrame, min_owners: int, min_repositories: int)
         .groupBy("value_hash")
         .agg(*named(owners="count(*)", repositories="sum(count)"))
     )
-    verdict = f"""CASE WHEN owners >= {min_owners} AND repositories >= {min_repositories} THEN 'example'
-        WHEN looks_live THEN 'live' ELSE 'placeholder' END"""
+    verdict = f"IF(owners >= {min_owners} AND repositories >= {min_repositories}, 'example', looks)"
     fields = "place kind start end value_start value_end owners repositories".split()
     secret = F.struct(*fields, *named(verdict=verdict))
     in_text_order = F.transform(F.sort_array(F.collect_list(secret)), lambda found: found.dropFields("place"))
@@ -102,7 +113,7 @@ def scan_secrets(
     A secret has its ``kind``, the ``start`` and ``end`` of its match and of its value (code points,
     end exclusive), the numbers of ``owners`` and ``repositories`` that have the value, and a
     ``verdict``: ``example`` if both reach their minimum, else ``live`` or, by its looks,
-    ``placeholder``. The values themselves are not returned.
+    ``placeholder`` or ``digest`` (a labelled checksum or commit). The values are not returned.
 
     ``owner`` and ``repository`` name columns, in which null is one more value. A null text is empty.
     Repeated rows are each returned but count once, and ``doc_id`` may be null. Other columns are
