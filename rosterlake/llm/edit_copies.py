@@ -1,4 +1,4 @@
-"""Grouping texts that are a few character edits apart: embed, band, verify.
+"""Grouping texts that differ in a small share of their characters: embed, band, verify.
 
 Texts that share a band of their ``edit_embedding`` fingerprints are candidates, and a link is made
 only once their true edit distance is verified. No bucket is expanded into its pairs. First each member
@@ -7,6 +7,8 @@ bucket's largest component meets the other members in blocks of bounded size, ea
 the links that connect something new. The result is that of verifying every pair.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,86 +21,126 @@ from rosterlake.llm.edit_embedding import EditEmbedding, character_classes
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import latest_per_key, skewed_join
 
-MAX_EDITS = 8
-
 # A block of long texts has fewer of them than its usual size.
 _BLOCK_CHARACTERS = 2**23
+_COLUMNS_AT_ONCE = 2**7
 
 
-def _matching_run(one: str, at: int, other: str, other_at: int) -> int:
-    """For how many characters two texts agree from the given places on."""
-    limit, run, stride = min(len(one) - at, len(other) - other_at), 0, 1
-    while stride := min(stride, limit - run):
-        if one[at + run : at + run + stride] == other[other_at + run : other_at + run + stride]:
-            run, stride = run + stride, stride * 2
-        else:
-            stride //= 2
-    return run
+class EditBudget(NamedTuple):
+    """How many edits near copies may be apart: a ``share`` of the longer text, or ``least`` if that is more."""
 
+    share: float = 0.05
+    least: int = 8
+
+    def edits(self, length: int) -> int:
+        """The budget of a pair whose longer text has ``length`` characters."""
+        return max(self.least, int(self.share * length))
+
+    def distance(self, one: str, other: str) -> int | None:
+        """The Levenshtein distance, or None if it exceeds the pair's budget."""
+        return bounded_edit_distance(one, other, self.edits(max(len(one), len(other))))
+
+
+def _differing_parts(longer: str, shorter: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of two texts without their common start and end."""
+    ours, theirs = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (longer, shorter))
+    for _ in range(2):
+        common = np.append(ours[: len(theirs)] != theirs, True).argmax()
+        ours, theirs = ours[common:][::-1], theirs[common:][::-1]
+    return ours, theirs
 
-def bounded_edit_distance(one: str, other: str, max_edits: int) -> int | None:
-    """The Levenshtein distance, or None if it exceeds ``max_edits``.
 
-    It follows how far each diagonal gets with each number of edits, in time linear in the texts.
+def _pass_columns(rows: np.ndarray, columns: list[int], rises: int, falls: int) -> tuple[int, int]:
+    """Carry a column of the distance table past further characters (Myers, JACM 1999).
+
+    A column is two sets of bits: the rows whose distance is one more, and one less, than that above.
     """
-    reach = {0: -1}
-    for edits in range(max_edits + 1):
-        earlier, reach = reach, {}
-        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
-            at = max(earlier.get(shift, -1) + 1, earlier.get(shift + 1, -1) + 1, earlier.get(shift - 1, 0))
-            at = min(at, len(one), len(other) - shift)
-            reach[shift] = at + _matching_run(one, at, other, at + shift)
-        if reach.get(len(other) - len(one)) == len(one):
-            return edits
-    return None
+    distinct, every_row = list(set(columns)), (1 << len(rows)) - 1
+    packed = np.packbits(rows == np.array(distinct, rows.dtype)[:, None], axis=1, bitorder="little")
+    equal_rows = {character: int.from_bytes(bits.tobytes(), "little") for character, bits in zip(distinct, packed)}
+    for character in columns:
+        free = equal_rows[character] | falls
+        level = ((free & rises) + rises) ^ rises | free
+        grows = (falls | (level | rises) ^ every_row) << 1 | 1
+        rises, falls = ((rises & level) << 1 | (level | grows) ^ every_row) & every_row, grows & level & every_row
+    return rises, falls
+
+
+def _net_rise(rises: int, falls: int, rows: int) -> int:
+    first_rows = (1 << rows) - 1
+    return (rises & first_rows).bit_count() - (falls & first_rows).bit_count()
+
 
+def bounded_edit_distance(one: str, other: str, max_edits: int) -> int | None:
+    """The Levenshtein distance, or None if it exceeds ``max_edits``.
 
-def _verified_edits(one: str, other: str, is_candidate: Column, max_edits: int) -> Column:
-    """The edit distance between two text columns, where they are candidates within ``max_edits``."""
+    It fills only the diagonals of the table that so many edits can reach. Distances never fall along a
+    diagonal, so it stops as soon as the one that ends in the result exceeds the limit.
+    """
+    edits = surplus = abs(len(one) - len(other))
+    if surplus > max_edits:
+        return None
+    rows, columns = _differing_parts(*sorted((one, other), key=len, reverse=True))
+    slack = (max_edits - surplus) // 2
+    top = bottom = edits_at_top = rises = falls = 0
+    for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+        stop = min(start + _COLUMNS_AT_ONCE, len(columns))
+        left, entered = max(start - slack, 0) - top, min(stop + surplus + slack, len(rows)) - bottom
+        edits_at_top += _net_rise(rises, falls, left) + stop - start
+        rises |= ((1 << entered) - 1) << (bottom - top)
+        top, bottom = top + left, bottom + entered
+        rises, falls = _pass_columns(rows[top:bottom], columns[start:stop].tolist(), rises >> left, falls >> left)
+        edits = edits_at_top + _net_rise(rises, falls, stop + surplus - top)
+        if edits > max_edits:
+            return None
+    return edits
+
+
+def _verified_edits(one: str, other: str, is_candidate: Column, budget: EditBudget) -> Column:
+    """The edit distance between two text columns, where they are candidates within the ``budget``."""
 
     def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([None if a is None else bounded_edit_distance(a, b, max_edits) for a, b in pairs], "int32")
+        pairs = zip(ones, others)
+        return pa.array([budget.distance(a.as_py(), b.as_py()) if a.is_valid else None for a, b in pairs], "int32")
 
-    texts = [text_or_empty(one), text_or_empty(other)]
-    is_worth_it = is_candidate & (F.abs(F.length(texts[0]) - F.length(texts[1])) <= max_edits)
-    return F.arrow_udf(distances, "int")(*(F.when(is_worth_it, text) for text in texts))
+    return F.arrow_udf(distances, "int")(*(F.when(is_candidate, text_or_empty(text)) for text in (one, other)))
 
 
-def verify_candidates(pairs: DataFrame, other: str, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Add ``<other>_edits`` to what ``EditEmbedding.compare`` gives: a candidate's distance, if it is small."""
-    edits = _verified_edits("text", f"{other}_text", F.col(f"{other}_is_candidate"), max_edits)
+def verify_candidates(pairs: DataFrame, other: str, budget: EditBudget = EditBudget()) -> DataFrame:
+    """Add ``<other>_edits`` to what ``EditEmbedding.compare`` gives: a candidate's distance, if within ``budget``."""
+    edits = _verified_edits("text", f"{other}_text", F.col(f"{other}_is_candidate"), budget)
     return pairs.withColumn(f"{other}_edits", edits)
 
 
-def _links_to_firsts(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The members that are within ``max_edits`` of their bucket's first, which is their ``parent``."""
+def _links_to_firsts(members: DataFrame, texts: DataFrame, budget: EditBudget) -> DataFrame:
+    """The members that are within the ``budget`` of their bucket's first, which is their ``parent``."""
     pairs = members.where("node != parent").select("node", "parent").distinct()
     both = skewed_join(pairs.join(texts, "node"), texts.toDF("parent", "parent_text"), "parent")
-    edits = _verified_edits("text", "parent_text", F.lit(True), max_edits)
+    edits = _verified_edits("text", "parent_text", F.lit(True), budget)
     return materialize(both.where(edits.isNotNull()).select("node", "parent"))
 
 
-def _link_block(block: pa.Table, max_edits: int) -> pa.Table:
+def _link_block(block: pa.Table, budget: EditBudget) -> pa.Table:
     """Compare each row that ``asks`` with the rows that answer, unless they are already connected."""
     texts, asks = block["text"].to_pylist(), block["asks"].to_numpy()
     components, earlier = block["component"].to_numpy().copy(), np.array(block["earlier_buckets"].to_pylist())
     tallies = np.array([np.bincount(character_classes(text), minlength=256) for text in texts], np.int32)
+    allowed = np.array([budget.edits(len(text)) for text in texts])
     links = []
     for one in np.flatnonzero(asks):
         # A pair is compared only in the first bucket that it shares.
         others = np.flatnonzero(~asks & (earlier != earlier[one]).all(axis=1))
         # An edit takes away at most one character and brings at most one.
-        surplus = tallies[others] - tallies[one]
-        for other in others[np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1)) <= 2 * max_edits]:
+        surplus, limits = tallies[others] - tallies[one], np.maximum(allowed[others], allowed[one])
+        for other in others[np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1)) <= 2 * limits]:
             ours, theirs = components[one], components[other]
-            if ours != theirs and bounded_edit_distance(texts[one], texts[other], max_edits) is not None:
+            if ours != theirs and budget.distance(texts[one], texts[other]) is not None:
                 links.append((ours, theirs))
                 components[components == theirs] = ours
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
 
 
-def _links_of_outsiders(members: DataFrame, texts: DataFrame, max_edits: int, block_size: int) -> DataFrame:
+def _links_of_outsiders(members: DataFrame, texts: DataFrame, budget: EditBudget, block_size: int) -> DataFrame:
     """Links from the members outside their bucket's largest ``component`` to any of its members."""
     blocks = f"int(ceil({{}} * greatest(1D / {block_size}, max(longest) / {_BLOCK_CHARACTERS})))"
     buckets = (
@@ -117,6 +159,7 @@ def _links_of_outsiders(members: DataFrame, texts: DataFrame, max_edits: int, bl
     dealt = (
         skewed_join(members, buckets, "bucket", "inner")
         .join(texts, "node")
+        .withColumn("earlier_buckets", F.expr("slice(buckets, 1, band)"))
         .withColumn("asks", F.expr("explode(if(component = largest, array(false), array(false, true)))"))
         .withColumn("own", F.expr("pmod(hash(node), if(asks, asking_blocks, answering_blocks))"))
         .withColumn("facing", F.expr("explode(sequence(0, if(asks, answering_blocks, asking_blocks) - 1))"))
@@ -124,34 +167,36 @@ def _links_of_outsiders(members: DataFrame, texts: DataFrame, max_edits: int, bl
         .select("bucket", "meeting", "earlier_buckets", "component", "text", "asks")
     )
     meetings = dealt.groupBy("bucket", "meeting")
-    return materialize(meetings.applyInArrow(lambda block: _link_block(block, max_edits), LINK_COLUMNS))
+    return materialize(meetings.applyInArrow(lambda block: _link_block(block, budget), LINK_COLUMNS))
 
 
 def edit_copies(
-    docs: DataFrame, *, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding(), block_size: int = 512
+    docs: DataFrame,
+    *,
+    budget: EditBudget = EditBudget(),
+    embedding: EditEmbedding = EditEmbedding(),
+    block_size: int = 512,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that it can reach.
 
-    Whole texts link if they share a band and are at most ``max_edits`` insertions, deletions and
-    substitutions of code points apart. Equal texts always link, and count once in a bucket. A null
+    Whole texts link if they share a band and are within the ``budget`` of insertions, deletions and
+    substitutions of code points. Equal texts always link, and count once in a bucket. A null
     text is empty. Repeated rows are each returned, and a null id is never the least. Other columns
     are ignored, and no rows give no rows.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     fingerprinted = materialize(embedding.with_fingerprint(rows).withColumn("length", F.length("text")).drop("text"))
     nodes = materialize(fingerprinted.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()))
-    banded = (
-        nodes.withColumn("buckets", embedding.bands("fingerprint"))
-        .select("*", F.posexplode("buckets").alias("band", "bucket"))
-        .select("node", "length", "bucket", *named(earlier_buckets="slice(buckets, 1, band)"))
-    )
+    nodes = nodes.withColumn("buckets", embedding.bands("fingerprint"))
+    banded = nodes.select("node", "length", F.posexplode("buckets").alias("band", "bucket"))
     firsts = banded.groupBy("bucket").agg(*named(parent="min(node)", size="count(*)")).where("size > 1")
     members = materialize(skewed_join(banded, firsts.drop("size"), "bucket", "inner"))
 
-    candidates = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
-    texts = materialize(latest_per_key(rows, ["digest"], ["doc_id"]).join(candidates, "digest").select("node", "text"))
-    components = connected_components(_links_to_firsts(members, texts, max_edits))
-    further = _links_of_outsiders(with_component(members, "node", components), texts, max_edits, block_size)
+    candidates = nodes.join(members.select("node").distinct(), "node").select("digest", "node", "buckets")
+    distinct_texts = latest_per_key(rows, ["digest"], ["doc_id"])
+    texts = materialize(distinct_texts.join(candidates, "digest").select("node", "text", "buckets"))
+    components = connected_components(_links_to_firsts(members, texts.drop("buckets"), budget))
+    further = _links_of_outsiders(with_component(members, "node", components), texts, budget, block_size)
     components = connected_components(components.union(further))
 
     numbered = skewed_join(fingerprinted, nodes.select("digest", "node"), "digest")

@@ -68,7 +68,7 @@ class Randomness(NamedTuple):
 class EditEmbedding(NamedTuple):
     """The number of walks, the samples of each, how many of these form a band, and the coins' seed."""
 
-    walks: int = 8
+    walks: int = 16
     samples: int = 16
     band_width: int = 8
     seed: int = 0

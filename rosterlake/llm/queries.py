@@ -70,7 +70,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are a few character edits apart."""
+    """Each document's group of texts that differ in a small share of their characters."""
     groups = edit_copies.edit_copies(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 

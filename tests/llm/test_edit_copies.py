@@ -4,10 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterlake.llm.edit_copies import MAX_EDITS, bounded_edit_distance, edit_copies, verify_candidates
+from rosterlake.llm.edit_copies import EditBudget, bounded_edit_distance, edit_copies, verify_candidates
 from rosterlake.llm.edit_embedding import EditEmbedding
 from tests.builders import frame, values
 from tests.llm.corpora import documents, least_ids, least_reachable, odd_rows, prose, with_clashing_columns
@@ -40,6 +41,28 @@ def test_the_bounded_distance_is_that_of_the_full_table(one, other, limit):
     assert bounded_edit_distance(one, other, limit) == (row[-1] if row[-1] <= limit else None)
 
 
+def test_the_distance_of_long_texts_is_exact_up_to_the_limit():
+    for seed in range(60):
+        one = prose(seed, 20 + 2 * seed, "ab🙂")
+        other = mistyped(one[seed % 3 * 9 :], seed, seed) + prose(seed, seed % 4, "ab")
+        row = places = np.arange(len(other) + 1)
+        facing = np.array(list(other))
+        for character in one:
+            row = np.append(row[0] + 1, np.minimum(row[:-1] + (facing != character), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+        edits = int(row[-1])
+        found = [bounded_edit_distance(one, other, edits + spare) for spare in (-1, 0, 1, 300)]
+        assert found == [None, edits, edits, edits]
+
+
+def test_longer_texts_may_be_more_edits_apart(spark):
+    # Made-up texts, corrupted for the test. The first has a budget of 100 edits.
+    text, long_text = prose(1, 400)[:2000], prose(2, 17_000)
+    texts = [text, mistyped(text, 15, 1), text[:-100] + "#" * 100, text[:-101] + "%" * 101]
+    found = edit_copies(documents(spark, enumerate([*texts, long_text, mistyped(long_text, 40, 2)])))
+    assert values(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 0), (3, 3), (4, 4), (5, 4)]
+
+
 def test_samples_are_those_of_walking_each_text_step_by_step():
     texts = [prose(1, 300), "", "x", prose(2, 20), "文字🙂", "a" * 128, prose(3, 6000)]
     shared = EMBEDDING.randomness()
@@ -73,12 +96,13 @@ def test_likeness_follows_how_much_of_the_whole_text_is_shared(spark):
 def test_the_bands_recall_texts_within_the_limit_and_no_unrelated_ones():
     texts = [prose(seed, 100 + 2 * seed) for seed in range(400)]
     originals = fingerprints(texts)
-    copies = fingerprints([mistyped(text, 1 + seed % MAX_EDITS, seed) for seed, text in enumerate(texts)])
+    copies = fingerprints([mistyped(text, 1 + seed % EditBudget().least, seed) for seed, text in enumerate(texts)])
     assert (originals == copies).all(axis=2).any(axis=1).mean() >= 0.95
     assert not (originals[1:] == originals[:-1]).all(axis=2).any()
 
 
-def test_groups_are_those_of_verifying_every_pair_that_shares_a_band(spark):
+@pytest.mark.parametrize("budget", [EditBudget(share=0), EditBudget()])
+def test_groups_are_those_of_verifying_every_pair_that_shares_a_band(spark, budget):
     # Narrow bands make crowded buckets, whose first member is unlike most of the others.
     embedding = EditEmbedding(walks=2, samples=4, band_width=2)
     variants = [mistyped(prose(family, 60), 12, family + 10 * branch) for family in range(3) for branch in range(5)]
@@ -87,10 +111,10 @@ def test_groups_are_those_of_verifying_every_pair_that_shares_a_band(spark):
     texts = sorted({text or "" for _, text in rows})
     bands = dict(zip(texts, fingerprints(texts, embedding)))
     candidates = [(a, b) for a, b in combinations(texts, 2) if (bands[a] == bands[b]).all(axis=1).any()]
-    groups = least_reachable(texts, [pair for pair in candidates if bounded_edit_distance(*pair, MAX_EDITS)])
+    groups = least_reachable(texts, [pair for pair in candidates if budget.distance(*pair)])
     least = least_ids([(doc_id, groups[text or ""]) for doc_id, text in rows])
 
-    found = edit_copies(with_clashing_columns(documents(spark, rows)), embedding=embedding, block_size=8)
+    found = edit_copies(with_clashing_columns(documents(spark, rows)), budget=budget, embedding=embedding, block_size=8)
     assert Counter(values(found)) == Counter(
         (doc_id, bands[text or ""].tobytes(), least[groups[text or ""]]) for doc_id, text in rows
     )
