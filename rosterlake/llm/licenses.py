@@ -3,9 +3,10 @@
 Notices and license files are compared with templates by the cosine of their TF-IDF vectors over
 words and word pairs. The vectors are sparse rows that meet through an inverted index of the templates,
 and a passage that a million files repeat is scored once. Directories then inherit through a join of
-their ancestors' paths. Everything is a Spark expression, and no text but the notices is shuffled.
+their ancestors' paths. Everything is a Spark expression, and no text but possible notices is shuffled.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,32 +14,60 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
 from rosterlake.llm.license_templates import TEMPLATES
-from rosterlake.operators.execution import materialize, together
+from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import skewed_join
 
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-# A passage is scored if it has one of these.
-_CUES = ("licens", "licenc", "rights reserved", "redistribut", "permission", "public domain", "cc by", "cc0")
 # A line that is blank but for comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.lit(list(_CUES)), text.contains)
+def _words(text: Column) -> Column:
+    respelled = F.replace(text, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(respelled, F.lit("[a-z]+|[0-9]+([.][0-9]+)?"), 0)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _cues(index: DataFrame, min_cosine: float) -> list[str]:
+    """Words of the templates, of which every passage that reaches ``min_cosine`` has at least one.
+
+    A cosine is at most the length of the shared part of the template's unit vector. Words are left out,
+    short and widespread ones first, while the terms made of them alone stay below that in every template.
+    """
+    terms_with, rarity = defaultdict(list), {}
+    for term, idf, postings in index.select("term", "idf", "postings").collect():
+        rarity[term] = len(term) * idf
+        for word in (words := set(term.split())):
+            terms_with[word].append((words, postings))
+    # Cosines are rounded before they are compared.
+    limit = max(min_cosine - 1e-9, 0) ** 2
+    left_out, squares = set(), Counter()
+    for word in sorted(terms_with, key=lambda word: (rarity[word], word)):
+        added = Counter()
+        for words, postings in terms_with[word]:
+            if words - {word} <= left_out:
+                added.update({posting.template: (posting.weight / posting.norm) ** 2 for posting in postings})
+        if all(squares[template] + square < limit for template, square in added.items()):
+            left_out.add(word)
+            squares.update(added)
+    return sorted(terms_with.keys() - left_out)
+
+
+def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
     """The lines and paragraphs of a lower-case text that may be a notice, and all of a license file."""
-    lines, paragraphs = (F.filter(F.split(text, mark), _has_cue) for mark in ("\n", _PARAGRAPH_BREAK))
-    passages = F.concat(lines, paragraphs, F.array_compact(F.array(F.when(is_license_file, text))))
-    return F.when(_has_cue(text), F.array_distinct(passages))
+
+    def has_cue(passage: Column) -> Column:
+        return F.arrays_overlap(_words(passage), F.lit(cues).cast("array<string>"))
+
+    parts = F.array_union(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
+    notices = F.when(has_cue(text), F.filter(parts, has_cue)).otherwise(F.array())
+    return F.array_union(notices, F.array_compact(F.array(F.when(is_license_file, text))))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of neighbouring words in each ``passage``."""
-    words = F.expr("regexp_extract_all(replace(passage, 'licenc', 'licens'), '[a-z]+|[0-9]+([.][0-9]+)?', 0)")
+    words = _words(F.col("passage"))
     pairs = "array_compact(transform(words, (word, place) -> word || ' ' || get(words, place + 1)))"
     return (
         passages.select(*keys, words.alias("words"))
@@ -130,13 +159,10 @@ def scan_licenses(
         *named(folder=F.struct("repository", names.alias("names")), is_license_file=path.rlike(_LICENSE_FILE)),
         F.lower("text").alias("text"),
     )
-    found = located.withColumn("passages", _passages(F.col("text"), F.col("is_license_file"))).drop("text")
-    spark = files.sparkSession
-    saved, index = together(
-        spark,
-        lambda: materialize(found.withColumn("number", F.monotonically_increasing_id())),
-        lambda: materialize(_template_index(spark, templates)),
-    )
+    index = materialize(_template_index(files.sparkSession, templates))
+    possible = _passages(F.col("text"), F.col("is_license_file"), _cues(index, min_cosine))
+    found = located.withColumn("passages", possible).drop("text")
+    saved = materialize(found.withColumn("number", F.monotonically_increasing_id()))
 
     passages = saved.select("number", F.explode("passages").alias("passage"))
     passages = passages.withColumn("passage_key", F.unhex(F.sha2("passage", 256)))

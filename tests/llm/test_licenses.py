@@ -4,7 +4,9 @@ from collections import Counter
 from math import log, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterlake.llm import licenses
 from rosterlake.llm.license_templates import TEMPLATES
 from rosterlake.llm.licenses import scan_licenses
 from tests.builders import frame, values
@@ -79,5 +81,30 @@ def test_the_cosine_is_that_of_dense_vectors_and_a_tie_goes_to_the_last_name(spa
     ]
 
 
+def test_a_notice_need_not_speak_of_a_license(spark):
+    rows = [
+        (0, "app", "LICENSE", "MIT License"),
+        (1, "app", "data/LICENSE", "CC-BY-NC-4.0"),
+        (2, "app", "tag.py", f"# CC-BY-NC-4.0{CODE}"),
+        (3, "app", "notes.txt", "Creative Commons Attribution 4.0 International"),
+    ]
+    assert values(scan_licenses(frame(spark, COLUMNS, rows)), "doc_id", "license", "basis") == [
+        (0, "MIT", "license_file"),
+        (1, "CC-BY-NC-4.0", "license_file"),
+        (2, "CC-BY-NC-4.0", "notice"),
+        (3, "CC-BY-4.0", "notice"),
+    ]
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.6])
+def test_matches_are_those_of_scoring_every_passage(spark, monkeypatch, min_cosine):
+    wordings = [re.split(r"[-\s]+", text) for texts in TEMPLATES.values() for text in texts]
+    texts = {" ".join(words[at : at + size]) for words in wordings for at in range(len(words)) for size in (1, 3, 20)}
+    files = frame(spark, COLUMNS, [(number, "app", "x", text) for number, text in enumerate(sorted(texts))])
+    found = values(scan_licenses(files, min_cosine=min_cosine), "doc_id", "license")
+    monkeypatch.setattr(licenses, "_passages", lambda text, *_: F.array(text))
+    assert found == values(scan_licenses(files, min_cosine=min_cosine), "doc_id", "license")
+
+
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, COLUMNS, [])).count() == 0
