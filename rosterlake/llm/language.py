@@ -140,25 +140,27 @@ def _trees(pruned_counts: DataFrame) -> dict[str, ContextTree]:
 
 
 def train_languages(
-    labelled: DataFrame, *, order: int = 3, grams_per_language: int = 200_000, grams_in_all: int = 4_000_000
+    labelled: DataFrame, *, order: int = 3, grams_per_language: int | None = None, grams_in_all: int | None = None
 ) -> LanguageModel:
     """Learn each ``lang`` from every whole ``text`` that has it; rows that lack either are skipped.
 
-    A tree is pruned to the at most ``grams_per_language`` most frequent grams, or to its equal share of
-    ``grams_in_all`` if that is less. This bounds the model that each task gets, however many languages
-    there are. What is pruned is coded in a shorter context.
+    Every gram is kept unless a bound is given. Then a tree is pruned to the at most ``grams_per_language``
+    most frequent grams, or to its equal share of ``grams_in_all`` if that is less. This bounds the model that
+    each task gets, but changes the code lengths: what is pruned is coded in a shorter context.
     """
     if not 0 <= order < _LONGEST_GRAM:
         raise ValueError(f"order must be from 0 to {_LONGEST_GRAM - 1}, not {order}")
+    if grams_per_language is None and grams_in_all is None:
+        return LanguageModel(_trees(_gram_counts(labelled, order)), order)
     # Counts are graded in eighths of a doubling, so a language has a few hundred grades at most.
     counts = materialize(_gram_counts(labelled, order)).withColumn("grade", F.floor(8 * F.log2("count")))
-    share = grams_in_all // max(counts.select("lang").distinct().count(), 1)
+    share = None if grams_in_all is None else grams_in_all // max(counts.select("lang").distinct().count(), 1)
     as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     one_per_language = (
         counts.groupBy("lang", "grade")
         .agg(F.count("*").alias("grams"))
         .withColumn("as_frequent", as_frequent)
-        .where(F.col("as_frequent") <= min(grams_per_language, share))
+        .where(F.col("as_frequent") <= min(bound for bound in (grams_per_language, share) if bound is not None))
         .groupBy("lang")
         .agg(F.min("grade").alias("least_grade"))
     )

@@ -55,6 +55,14 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(model, monkeypatch):
     assert np.allclose(model.code_lengths(pa.array(texts)), expected)
 
 
+def test_a_large_alphabet_keeps_all_its_statistics(spark):
+    # A made-up language of 3,000 Chinese characters, with several hundred thousand grams.
+    text = prose(1, 40_000, "".join(map(chr, range(0x4E00, 0x4E00 + 3000))))
+    model = language.train_languages(labelled(spark, [("aa", text)]))
+    assert len(model.trees["aa"].rows("aa")) > 200_000
+    assert np.allclose(model.code_lengths(pa.array([text[:200]])), bits_byte_by_byte([text], text[:200]))
+
+
 def test_a_pruned_tree_is_small_and_still_a_probability_distribution(spark):
     tree = language.train_languages(labelled(spark, TRAINING), grams_per_language=300).trees["aa"]
     assert 100 < len(tree._grams) <= 300
