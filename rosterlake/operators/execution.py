@@ -23,8 +23,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def _shared_folder(spark: SparkSession) -> str:
     """``spark.checkpoint.dir`` or, where none is set, a folder in the SQL warehouse."""
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} may not be one")
+    return f"{warehouse}/_scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -52,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into an empty ``folder`` or else a new scratch folder, and read them back.
 
     Unlike a cache, the copy survives the loss of executors and cuts the lineage. Being Parquet,
@@ -61,7 +65,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
