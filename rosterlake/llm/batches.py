@@ -18,6 +18,14 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name like ``wanted`` for a helper column, which none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def with_computed(
     rows: DataFrame, columns: str, compute: Callable[..., Sequence], *inputs: Column
 ) -> DataFrame:
@@ -37,25 +45,26 @@ def with_computed(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
+    return with_fields(rows, F.arrow_udf(evaluate, schema)(arguments), schema.names)
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the fields of a costly ``struct``, which have the given ``names``, in place of any such columns."""
+    computed = unused_name(rows, "_computed")
     # Spark pushes no filter through a generator, so filtering on a result never computes it twice.
-    return (
-        rows.withColumn("_computed", F.arrow_udf(evaluate, schema)(arguments))
-        .drop(*schema.names)
-        .select("*", F.inline(F.array("_computed")))
-        .drop("_computed")
-    )
+    return rows.withColumn(computed, struct).drop(*names).select("*", F.inline(F.array(computed))).drop(computed)
 
 
 def _typed(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of ``values`` of at most ``SLICE_BYTES``; a larger value is a run by itself."""
+def slices(values: pa.Array, most_bytes: int | None = None) -> Iterator[slice]:
+    """Consecutive runs of ``values`` of ``most_bytes`` or ``SLICE_BYTES``; a larger value is a run by itself."""
     bounds = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        fitting = int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(bounds, bounds[start] + (most_bytes or SLICE_BYTES), side="right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop

@@ -65,8 +65,9 @@ _LOWER_CASE_WORDS = {
         ],
     },
 }
-# Latin-1 letters followed by common punctuation: two words at most, which need only lower-casing.
-_PLAIN_CHUNK = r"^[\t-\r ]*(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:;?]*)$"
+# Latin-1 letters followed by common punctuation: two words at most, which need at most lower-casing.
+_PLAIN_LOWERED = r"^[\t-\r ]*(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:;?]*)$"
+_PLAIN_WITH_SPACE = r"^(?P<letters> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
 
 
 def _token_bytes(token: str) -> bytes:
@@ -114,7 +115,7 @@ class Vocabulary:
         self._merges = Merges(np.array([[ids[a], ids[b], ids[a + b]] for a, b in pairs], np.int32))
         self._inner_ids = np.array([ids[letter] for letter in _BYTE_LETTERS], np.int32)
         self._final_ids = np.array([ids[letter + suffix] for letter in _BYTE_LETTERS], np.int32)
-        self._has_plain_chunks = splitting == _LOWER_CASE_WORDS
+        self._is_lower_case = splitting == _LOWER_CASE_WORDS
 
         splitter = Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
@@ -124,7 +125,7 @@ class Vocabulary:
 
         tokens = {number: token for token, number in (ids | self._special_ids).items()}
         spell = _token_bytes if decoder else str.encode
-        self._spellings = pa.array([spell(tokens.get(number, "")) for number in range(max(tokens) + 1)])
+        self.spellings = pa.array([spell(tokens.get(number, "")) for number in range(max(tokens) + 1)])
         self._separator = b"" if decoder else b" "
 
     @classmethod
@@ -137,8 +138,7 @@ class Vocabulary:
         """The packed ids of each text."""
         chunks, bounds = _chunks(texts)
         chunks = chunks.dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.string())
-        ids = self._encode_mostly_plain(distinct) if self._has_plain_chunks else self._encode_any(distinct)
+        ids = self._encode_mostly_plain(chunks.dictionary.cast(pa.string()))
         return concatenate_segments(ids.take(chunks.indices), bounds)
 
     def decode(self, packed: pa.Array) -> pa.Array:
@@ -147,17 +147,17 @@ class Vocabulary:
         if (bounds % ID_TYPE.itemsize).any():
             raise ValueError("ids must be whole 32-bit integers")
         ids, bounds = data.view(ID_TYPE), bounds // ID_TYPE.itemsize
-        unknown = np.flatnonzero(ids >= len(self._spellings))
-        tokens = self._spellings.take(np.delete(ids, unknown))
+        unknown = np.flatnonzero(ids >= len(self.spellings))
+        tokens = self.spellings.take(np.delete(ids, unknown))
         lists = pa.LargeListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), tokens)
         joined = pc.binary_join(lists, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_mostly_plain(self, chunks: pa.Array) -> pa.Array:
         """Split the plain chunks all at once, and only the others one by one."""
-        parts = pc.extract_regex(chunks, _PLAIN_CHUNK)
+        parts = pc.extract_regex(chunks, _PLAIN_LOWERED if self._is_lower_case else _PLAIN_WITH_SPACE)
         letters, marks = parts.flatten()
-        ids = self._encode_words(pa.concat_arrays([pc.utf8_lower(letters), marks]))
+        ids = self._encode_words(pa.concat_arrays([pc.utf8_lower(letters) if self._is_lower_case else letters, marks]))
         plain = pc.binary_join_element_wise(ids[: len(chunks)], ids[len(chunks) :], pa.scalar(b"", ids.type))
         return pc.replace_with_mask(plain, parts.is_null(), self._encode_any(chunks.filter(parts.is_null())))
 

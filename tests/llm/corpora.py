@@ -13,7 +13,7 @@ from tests.builders import frame
 CLASHING_COLUMNS = """row content key range run leads is_cut place keep_id kept fingerprint identity component
     ids decoded pool start length offset size shard slot _key _position _computed _rank number score
     lang_pred features probability label weight fold owner candidates secrets digest node folder match
-    license count a.b""".split()
+    license count words windows phrase prefix rank pair rare ids_a _split a.b""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
@@ -25,6 +25,12 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))
 
 
+def surviving_columns(rows: DataFrame) -> set[str]:
+    """The clashing columns that ``rows`` still have, with their values."""
+    found = rows.select(*(f"`{name}`" for name in CLASHING_COLUMNS if name in rows.columns)).toArrow()
+    return {name for name in found.column_names if set(found[name].to_pylist()) == {"extra"}}
+
+
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Nonsense words."""
     chance = random.Random(seed)
