@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 
 # ``monotonically_increasing_id`` keeps a row's number in these low bits, and its partition above.
 _ROW_BITS = 33
+_HEATS_PER_FINAL = 16
 
 
 def constant_array(values: Sequence[int] | Sequence[str], element_type: str) -> Column:
@@ -44,3 +45,20 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return saved.withColumn(name, F.get(constant_array(starts, "bigint"), partition) + place)
+
+
+def first_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], count: int, spread_by: str
+) -> DataFrame:
+    """The first ``count`` rows of each ``group`` in ``order``, with their ``rank`` from 1.
+
+    A group may hold any share of the rows. It is dealt into heats by the column ``spread_by``, and the
+    winners of a few heats meet in the next, so the last task of a group sees a small multiple of ``count``.
+    """
+    heats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        heat = Window.partitionBy(group, F.pmod(F.xxhash64(spread_by), F.lit(heats))).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= count)
+        if heats == 1:
+            return rows
+        heats = -(-heats // _HEATS_PER_FINAL)
