@@ -7,8 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
-from rosterlake.llm import bpe, edit_copies, exact_dedup, language, packing, secret_scan, sharding, simhash, toxicity
-from rosterlake.llm.settings import OWNERSHIP, PACKING, SHARDS, SURVIVING_COPY, read_table
+from rosterlake.llm import (
+    bpe,
+    collocations,
+    edit_copies,
+    exact_dedup,
+    language,
+    packing,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_alignment,
+    token_links,
+    token_streams,
+    toxicity,
+)
+from rosterlake.llm.quality_measures import BASE_RULES
+from rosterlake.llm.settings import OWNERSHIP, PACKING, PHRASES_PER_LANGUAGE, SHARDS, SURVIVING_COPY, read_table
+from rosterlake.operators.execution import materialize
 
 
 def _is_in_fold(fold: int, folds: int) -> Column:
@@ -106,3 +123,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in the case of A to Z, and the one that stays."""
     return exact_dedup.exact_copies(read_table(spark, data_dir), keep=SURVIVING_COPY)
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that belong together most strongly in each language."""
+    return collocations.strongest(collocations.mine_collocations(read_table(spark, data_dir)), PHRASES_PER_LANGUAGE)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge_quality(docs, quality_rules.plan_cascade(docs), report=counts)
+    return judged.select("doc_id", *counts, *named(base_failed=" OR ".join(BASE_RULES.values())), "kept")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are in the corpus."""
+    encoders = token_streams.load_byte_level(), token_streams.load_sentencepiece()
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir).select("doc_id", "text"), *encoders)
+    # Packed ids are mostly zero bytes, which the default codec keeps too many of.
+    aligned = materialize(aligned.drop("text"), compression="zstd")
+    return token_links.score_links(aligned, materialize(token_links.count_links(aligned)))

@@ -6,6 +6,7 @@ from rosterlake.sources.raw import parquet_path
 
 PACKING = {"capacity": 2048, "end_id": 1}
 SHARDS = 8
+PHRASES_PER_LANGUAGE = 2000
 SURVIVING_COPY = "largest"
 # A document is a repository of its own, and belongs to its source.
 OWNERSHIP = {"owner": "source", "repository": "doc_id"}
