@@ -33,6 +33,10 @@ class FileSystem:
         """The names of the files and folders that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by its name."""
+        return {match.getPath().getName(): match.getLen() for match in self._matches(pattern)}
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others."""
         matches = self._matches(pattern)

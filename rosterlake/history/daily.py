@@ -13,7 +13,8 @@ from rosterlake.history.versions import JOB_ATTRIBUTES
 from rosterlake.operators.asof import in_force
 from rosterlake.operators.spells import expand_months
 from rosterlake.periods import ReportingCalendar
-from rosterlake.sources.store import Partitioning, TableStore
+from rosterlake.sources.layouts import Partitioning
+from rosterlake.sources.store import TableStore
 
 SNAPSHOTS = "daily_employee_snapshots"
 VERSIONS = "daily_employee_versions"

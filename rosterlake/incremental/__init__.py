@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date from a batch of newly loaded rows.
 
 Beside its table, each job keeps compact state (named ``<table>__<part>``), so it never reads old
-raw rows again. Both are plain partitioned Parquet, of which a batch rewrites the partitions that it
-touches. They change in one transaction, and a row that was already applied changes nothing: a batch
+raw rows again. Both are plain Parquet, of which a batch rewrites only the months or the files that it
+alters. They change in one transaction, and a row that was already applied changes nothing: a batch
 may be repeated, and a stopped run simply started again.
 """

@@ -7,7 +7,8 @@ from rosterlake.history.versions import EXPORT_KEY, TRACKED, corrected_exports,
 from rosterlake.incremental.state import distinct_values, merge_latest
 from rosterlake.models import staging
 from rosterlake.operators.execution import scratch_scope
-from rosterlake.sources.keyed import bucketed, rows_of_keys, upsert
+from rosterlake.sources.keyed import rows_of_keys, upsert
+from rosterlake.sources.layouts import by_month_of
 from rosterlake.sources.store import TableStore
 
 TABLE = "employee_change_history"
@@ -32,10 +33,10 @@ def merge_snapshots(raw_employees: DataFrame, store: TableStore) -> None:
     """Merge a batch of HR rows. Only the employees whose history it contradicts are restated."""
     batch = corrected_exports(staging.snapshots(raw_employees)).select(*EXPORT_KEY, *TRACKED, "loaded_at")
     with scratch_scope(store.spark), store.transaction() as tables:
-        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch, bucket_by=["employee_id"]).added
+        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch, by_month_of("report_date")).added
         if _EXPORTS in tables.before:
-            stored = tables.read(TABLE, tables.partitions_of(TABLE, added))
+            stored = rows_of_keys(tables, TABLE, added.select("employee_id"))
             affected = distinct_values("employee_id", _contradicting(added, stored))
             upsert(tables, TABLE, ["employee_id"], versions(rows_of_keys(tables, _EXPORTS, affected)))
         else:
-            tables.replace(TABLE, versions(added), bucketed(store.spark, ["employee_id"]))
+            tables.replace_keyed(TABLE, versions(added), ["employee_id"])

@@ -14,9 +14,10 @@ from rosterlake.operators.execution import materialize, together
 from rosterlake.operators.relational import union_all
 from rosterlake.operators.spells import expand_months
 from rosterlake.periods import ReportingCalendar
-from rosterlake.sources.keyed import bucketed, upsert
+from rosterlake.sources.keyed import upsert
+from rosterlake.sources.layouts import BY_MONTH_IN_PLACE
 from rosterlake.sources.raw import RawTables
-from rosterlake.sources.store import BY_MONTH, TableStore
+from rosterlake.sources.store import TableStore
 
 
 def _merge_batch(run: Refresh) -> DataFrame | None:
@@ -37,12 +38,9 @@ def _merge_batch(run: Refresh) -> DataFrame | None:
 
 
 def _profiles(state: State, wanted: DataFrame | None) -> DataFrame:
-    return roster.profiles(
-        roster.on_roster(state.read("spells", wanted).drop(*employees.SNAPSHOT_ORDER), state.calendar),
-        employees.latest_ratings(state.read("ratings", wanted)),
-        state.hire_sources(wanted),
-        state.read("bands"),
-    )
+    people = roster.on_roster(state.read("spells", wanted).drop(*employees.SNAPSHOT_ORDER), state.calendar)
+    rated = roster.with_rating(people, employees.latest_ratings(state.read("ratings", wanted)))
+    return roster.profiles(rated, state.hire_sources(wanted), state.read("bands"))
 
 
 def _note_latest_month(run: Refresh) -> date:
@@ -53,10 +51,9 @@ def _note_latest_month(run: Refresh) -> date:
 
 
 def _write_all(run: Refresh) -> None:
-    by_employee = bucketed(run.batch.spark, ["employee_id"])
-    profiles = run.tables.replace(run.now.name("profiles"), _profiles(run.now, None), by_employee)
+    profiles = run.tables.replace_keyed(run.now.name("profiles"), _profiles(run.now, None), ["employee_id"])
     rows = roster.monthly_roster(profiles, run.now.calendar, _note_latest_month(run))
-    run.tables.replace(run.table, roster.mart(rows), BY_MONTH)
+    run.tables.replace(run.table, roster.mart(rows), BY_MONTH_IN_PLACE)
 
 
 def _restate(run: Refresh, touched: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them.
 
-State is partitioned by a hash of its key. A batch reads and rewrites only the partitions of its keys.
+State is kept by key, in a folder for each period if its key has a time part. A batch looks only into the
+folders of its own periods, and rewrites only the files that hold a key that it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
-from rosterlake.sources.keyed import bucketed, upsert
+from rosterlake.sources.keyed import rewrite_keys, rows_of_keys, upsert
+from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.store import Transaction
 
 Source = TypeVar("Source")
@@ -45,28 +47,37 @@ def merge_latest(
     keys: Sequence[str],
     order: Sequence[str],
     rows: DataFrame,
-    bucket_by: Sequence[str] | None = None,
+    partitioning: Partitioning | None = None,
 ) -> Changes:
     """Keep each key's greatest row by ``order``. A row that is older, or a repeat, changes nothing.
 
-    Without an ``order``, ``rows`` must be distinct by key, and only new keys are added. A table that
-    is looked up by some of its keys names these in ``bucket_by``.
+    Without an ``order``, ``rows`` must be distinct by key, and only new keys are added. A table is
+    looked up fastest by its first key.
     """
     arrived = latest_per_key(rows, keys, order) if order else rows
     if name not in tables:
-        added = tables.replace(name, arrived, bucketed(rows.sparkSession, bucket_by or keys))
+        added = tables.replace_keyed(name, arrived, keys, partitioning)
         return Changes(added, added.limit(0))
     arrived = materialize(arrived)
-    stored = tables.read(name, tables.partitions_of(name, arrived))
-    contest = union_all([arrived, only(stored, arrived, *keys).withColumn("_is_held", F.lit(True))])
+    stored = rows_of_keys(tables, name, arrived.select(*keys))
+    contest = union_all([arrived, stored.withColumn("_is_held", F.lit(True))])
     winners = latest_per_key(contest, keys, [*order, "_is_held"]).where("_is_held IS NULL")
     added = upsert(tables, name, keys, winners.drop("_is_held"))
     return Changes(added, only(stored, added, *keys))
 
 
-def replace_totals(tables: Transaction, name: str, keys: Sequence[str], totals: DataFrame) -> DataFrame:
+def replace_totals(
+    tables: Transaction, name: str, keys: Sequence[str], totals: DataFrame, partitioning: Partitioning | None = None
+) -> DataFrame:
     """Start a table of totals afresh."""
-    return tables.replace(name, add_totals([totals], [], keys), bucketed(totals.sparkSession, keys))
+    return tables.replace_keyed(name, add_totals([totals], [], keys), keys, partitioning)
+
+
+def add_to_totals(tables: Transaction, name: str, keys: Sequence[str], difference: DataFrame) -> DataFrame:
+    """Add a ``difference``, which has one row for each of its keys, to a table of totals; return it as saved."""
+    difference = materialize(difference)
+    rewrite_keys(tables, name, difference.select(*keys), lambda stored: add_totals([stored, difference], [], keys))
+    return difference
 
 
 def merge_totals(
@@ -76,11 +87,9 @@ def merge_totals(
     totals_of: Callable[[Source], DataFrame],
     added: Source,
     withdrawn: Source,
+    partitioning: Partitioning | None = None,
 ) -> DataFrame:
     """Add the totals of ``added`` to a table and subtract those of ``withdrawn``; return the difference."""
     if name not in tables:
-        return replace_totals(tables, name, keys, totals_of(added))
-    difference = materialize(add_totals([totals_of(added)], [totals_of(withdrawn)], keys))
-    touched = tables.partitions_of(name, difference)
-    tables.replace_partitions(name, touched, add_totals([tables.read(name, touched), difference], [], keys))
-    return difference
+        return replace_totals(tables, name, keys, totals_of(added), partitioning)
+    return add_to_totals(tables, name, keys, add_totals([totals_of(added)], [totals_of(withdrawn)], keys))

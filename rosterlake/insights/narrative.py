@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import named
 from rosterlake.operators.relational import latest_per_key, union_all
 from rosterlake.periods import ReportingCalendar, shift_month
-from rosterlake.sources.keyed import upsert
-from rosterlake.sources.store import BY_MONTH, TableStore
+from rosterlake.sources.keyed import upsert_partitions
+from rosterlake.sources.layouts import BY_MONTH
+from rosterlake.sources.store import TableStore
 
 TABLE = "narrative_insight_reports"
 SOURCE_MARTS = ("attrition_mart", "engagement_mart", "compensation_mart")
@@ -185,5 +186,5 @@ def publish_reports(
 ) -> DataFrame:
     """Store the month's reports and return them. Earlier months stay; a rerun replaces its own."""
     with store.transaction() as tables:
-        upsert(tables, TABLE, ["report_month"], department_reports(marts, calendar), partitioning=BY_MONTH)
+        upsert_partitions(tables, TABLE, ["report_month"], department_reports(marts, calendar), BY_MONTH)
     return tables.read(TABLE, [str(calendar.last_month)])

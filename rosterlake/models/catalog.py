@@ -24,8 +24,8 @@ from rosterlake.models import (
 from rosterlake.operators.execution import concurrently, materialize, together
 from rosterlake.operators.scaffold import month_grid
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar, session_calendar
+from rosterlake.sources.layouts import BY_MONTH, BY_MONTH_IN_PLACE
 from rosterlake.sources.raw import RawTables
-from rosterlake.sources.store import BY_MONTH
 
 # The published models of each layer with what they are defined on, inputs before their users.
 STAGING = {
@@ -60,10 +60,10 @@ MARTS = {
 }
 
 # The models with rows for every month are stored by month, at any size and by every job.
-PARTITIONING = dict.fromkeys(
-    "roster_mart attrition_mart workforce_mart compensation_mart recruiting_mart workforce_detail_wide".split(),
-    BY_MONTH,
-)
+PARTITIONING = {
+    **dict.fromkeys(["attrition_mart", "workforce_mart", "compensation_mart", "recruiting_mart"], BY_MONTH),
+    **dict.fromkeys(["roster_mart", "workforce_detail_wide"], BY_MONTH_IN_PLACE),
+}
 
 
 def downstream_of(source: str) -> list[str]:
@@ -172,7 +172,15 @@ class Models:
 
     @_model
     def latest_employee_snapshot(self) -> DataFrame:
-        return self._share(employees.latest_snapshots(self.raw["raw_employees"]).drop("loaded_at"))
+        if self.shared:
+            return self.rated_snapshots.drop(*roster.RATING_COLUMNS)
+        return employees.latest_snapshots(self.raw["raw_employees"]).drop("loaded_at")
+
+    @_model
+    def rated_snapshots(self) -> DataFrame:
+        # Joined before they are saved, while both sides are still partitioned by employee.
+        latest = employees.latest_snapshots(self.raw["raw_employees"]).drop("loaded_at")
+        return self._share(roster.with_rating(latest, self.employee_latest_rating, "critical_talent"))
 
     @_model
     def title_bands(self) -> DataFrame:
@@ -188,7 +196,7 @@ class Models:
 
     @_model
     def employee_latest_rating(self) -> DataFrame:
-        return self._share(employees.latest_ratings(self.ratings))
+        return employees.latest_ratings(self.ratings)
 
     @_model
     def employee_hire_source(self) -> DataFrame:
@@ -204,7 +212,8 @@ class Models:
 
     @_model
     def rated_people(self) -> DataFrame:
-        return roster.with_rating(self.people, self.employee_latest_rating)
+        spells = roster.employment_spells(self.rated_snapshots, self.calendar.first_month, keep=roster.RATING_COLUMNS)
+        return roster.on_roster(spells, self.calendar)
 
     @_model
     def current_staff(self) -> DataFrame:
@@ -212,8 +221,8 @@ class Models:
 
     @_model
     def profiles(self) -> DataFrame:
-        people, ratings, hires = self.get("people", "employee_latest_rating", "employee_hire_source").values()
-        return materialize(roster.profiles(people, ratings, hires, self.title_bands))
+        people, hires = self.get("rated_people", "employee_hire_source").values()
+        return materialize(roster.profiles(people, hires, self.title_bands))
 
     # The roster
 

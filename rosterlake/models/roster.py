@@ -40,6 +40,8 @@ ROSTER_COLUMNS = """employee_id report_month report_quarter full_name email depa
     manager_status flag_latest_report is_terminated_this_month is_excluded_termination
     is_attrition_eligible_term is_rif_termination""".split()
 
+RATING_COLUMNS = ["latest_perf_rating", "latest_perf_rating_numeric", "top_performer_flag"]
+
 # Whether a spell's last month is that of leaving. It isn't where an employment was cut into several.
 ENDS_BY_LEAVING = "termination_date <= last_day(last_month)"
 
@@ -90,11 +92,11 @@ def current_staff(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     )
 
 
-def with_rating(spells: DataFrame, latest_ratings: DataFrame) -> DataFrame:
-    """Add the latest rating. Critical talent counts as top-performing whatever the rating."""
+def with_rating(employees: DataFrame, latest_ratings: DataFrame, critical: str = "is_critical_talent") -> DataFrame:
+    """Add the ``RATING_COLUMNS``. Whoever is ``critical`` talent counts as top-performing whatever the rating."""
     rated = latest_ratings.select("employee_id", "latest_perf_rating", "latest_perf_rating_numeric")
-    return spells.join(rated, "employee_id", "left").withColumn(
-        "top_performer_flag", top_performer_flag("latest_perf_rating_numeric", "is_critical_talent")
+    return employees.join(rated, "employee_id", "left").withColumn(
+        "top_performer_flag", top_performer_flag("latest_perf_rating_numeric", critical)
     )
 
 
@@ -103,11 +105,9 @@ def with_hire_source(spells: DataFrame, hire_sources: DataFrame) -> DataFrame:
     return spells.join(hire_sources.select("employee_id", *HIRE_SOURCE_COLUMNS), "employee_id", "left")
 
 
-def profiles(
-    spells: DataFrame, latest_ratings: DataFrame, hire_sources: DataFrame, bands_by_title: DataFrame
-) -> DataFrame:
+def profiles(rated_spells: DataFrame, hire_sources: DataFrame, bands_by_title: DataFrame) -> DataFrame:
     """Spells with everything that the roster shows of a person in all of their months."""
-    return with_pay(with_hire_source(with_rating(spells, latest_ratings), hire_sources), bands_by_title)
+    return with_pay(with_hire_source(rated_spells, hire_sources), bands_by_title)
 
 
 def _with_month_facts(months: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def monthly_roster(
     person_profiles: DataFrame, calendar: ReportingCalendar, latest: date | Column | None
 ) -> DataFrame:
     """The roster of ``person_profiles``; ``flag_latest_report`` marks the month ``latest``."""
-    return _with_month_facts(expand_months_for_writing(person_profiles, calendar, "employee_id")).select(
+    return _with_month_facts(expand_months_for_writing(person_profiles, calendar)).select(
         in_order(
             ROSTER_COLUMNS,
             report_quarter=quarter_label("report_month"),

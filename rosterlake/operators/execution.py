@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -26,7 +27,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return named
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    is_cluster = not spark.sparkContext.master.startswith("local")
+    if is_cluster and FileSystem(spark, warehouse).qualified(warehouse).startswith("file:"):
         raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} may not be one")
     return f"{warehouse}/_scratch"
 
@@ -69,6 +71,17 @@ def materialize(rows: DataFrame, folder: str | None = None, compression: str | N
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to the whole cluster, ahead of a step that multiplies them.
 

@@ -17,7 +17,7 @@ from rosterlake.operators.scaffold import fill_months, measures_of
 from rosterlake.periods import ReportingCalendar
 
 _LEVEL_CHANGE = "_change"
-_RUNS_OF_MONTHS = 8
+_MONTHS_PER_RUN = 6
 _NO_FIGURES: Mapping[str, Expression] = {}
 
 
@@ -44,18 +44,16 @@ def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool
     return _generate_months(spells.select("*", *span), keep_all)
 
 
-def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar, key: str) -> DataFrame:
-    """Like ``expand_months``, on the whole cluster, with each task generating only a few of the months.
+def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+    """Like ``expand_months``, with each task generating only a few of the months.
 
-    A table stored by month then gets fewer and larger files. What is shuffled for this is a spell's
-    row for each run of months, never the monthly rows. ``key`` spreads a run over its tasks.
+    A table stored by month then gets files in proportion to its bytes, whatever the size of the cluster.
+    What is shuffled for this is a spell's row for each run of months, never the monthly rows.
     """
-    tasks, months = spells.sparkSession.sparkContext.defaultParallelism, calendar.months
-    count = min(_RUNS_OF_MONTHS, tasks, len(months))
-    runs = [months[len(months) * run // count : len(months) * (run + 1) // count] for run in range(count)]
-    pieces = rows_of(*({"_run": str(number), **_clipped(run[0], run[-1])} for number, run in enumerate(runs)))
-    task = F.expr(f"_run + {count} * pmod(hash({key}), {tasks // count})")
-    return _generate_months(spells.select("*", pieces).where("_from <= _to").repartitionById(tasks, task).drop("_run"))
+    months = calendar.months
+    runs = [months[start : start + _MONTHS_PER_RUN] for start in range(0, len(months), _MONTHS_PER_RUN)]
+    pieces = rows_of(*(_clipped(run[0], run[-1]) | {"_run": str(number)} for number, run in enumerate(runs)))
+    return _generate_months(spells.select("*", pieces).where("_from <= _to").hint("rebalance", "_run").drop("_run"))
 
 
 def spell_moves(

@@ -10,8 +10,9 @@ from rosterlake.operators.relational import union_all, with_every_value
 from rosterlake.operators.scaffold import fill_months
 from rosterlake.periods import ReportingCalendar
 from rosterlake.plans.build import built_calendar, row_counts
-from rosterlake.sources.keyed import upsert
-from rosterlake.sources.store import Partitioning, TableStore
+from rosterlake.sources.keyed import upsert_partitions
+from rosterlake.sources.layouts import Partitioning
+from rosterlake.sources.store import TableStore
 
 ROW_COUNT_ASSERTIONS = "mart_row_count_assertions"
 RESTATED_ROWS = "restated_rows"
@@ -58,7 +59,7 @@ def assert_row_counts(store: TableStore, allowed_change: float = 0.05) -> DataFr
                      WHEN -row_change > {allowed} THEN 'shrank' ELSE 'pass' END AS status""",
         )
         by_build = Partitioning("build_no", "build_no", gathers=True)
-        return upsert(tables, ROW_COUNT_ASSERTIONS, ["build_no"], results, partitioning=by_build).drop("build_no")
+        return upsert_partitions(tables, ROW_COUNT_ASSERTIONS, ["build_no"], results, by_build).drop("build_no")
 
 
 def _restated_rows(name: str, previous: DataFrame, current: DataFrame) -> DataFrame:

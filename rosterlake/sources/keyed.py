@@ -1,25 +1,65 @@
-"""Reading and replacing stored rows by key, touching only the partitions that hold those keys."""
+"""Reading and replacing stored rows by key, at a cost that follows the batch and not the table.
 
-from collections.abc import Sequence
+A table that is kept by key lies in sorted files of bounded size, in a folder for each period if its key
+has a time part. A lookup opens only the folders of its periods, and Parquet's statistics and Bloom filters
+rule out the files there that lack its keys. A change adds files for its own rows, and rewrites just the
+files that held their keys: none for new keys. Rows that change often thus gather in files of their own,
+and those of people who have left are never written again. Reading a table stays a bare scan.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from posixpath import basename, dirname
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import null_safe_join, union_all
-from rosterlake.sources.store import Partitioning, Tables, Transaction, by_hash
+from rosterlake.sources.layouts import Partitioning, file_rows
+from rosterlake.sources.store import Tables, Transaction
 
-BUCKETS_SETTING = "spark.rosterlake.buckets"
+# Up to so many values are handed to the Parquet reader. More would rule out few files.
+_PUSHED_VALUES = 256
+# So many files of less than this part of a full one are folded into one.
+_FOLDED_FILES = 16
 
 
-def bucketed(spark: SparkSession, keys: Sequence[str]) -> Partitioning:
-    """Partitions by a hash of ``keys``: as many as the session's setting says, or else one for each core."""
-    return by_hash(keys, int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
+def _narrowed(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
+    """A scan with all stored rows that agree with a row of ``wanted``, and as few others as can be skipped."""
+    stored, (key, kind) = tables.read(name, tables.partitions_of(name, wanted)), wanted.dtypes[0]
+    # In hexadecimal, any text and any date comes back from Python as it was.
+    values = wanted.selectExpr(f"hex(string({key}))").distinct().limit(_PUSHED_VALUES + 1).collect()
+    if len(values) > _PUSHED_VALUES:
+        return stored
+    listed = ", ".join(f"CAST(string(X'{value}') AS {kind})" for (value,) in values if value is not None)
+    return stored.where(f"{key} IN ({listed or 'NULL'}) OR {key} IS NULL AND {(None,) in values}")
 
 
 def rows_of_keys(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
-    """The stored rows that agree with a row of ``wanted``, whose columns must decide their partition."""
-    stored = tables.read(name, tables.partitions_of(name, wanted))
-    return null_safe_join(stored, wanted, wanted.columns, "left_semi")
+    """The stored rows that agree with a row of ``wanted``, whose first column should be the table's first key."""
+    return null_safe_join(_narrowed(tables, name, wanted), wanted, wanted.columns, "left_semi")
+
+
+def _files_of_keys(tables: Tables, name: str, wanted: DataFrame) -> set[str]:
+    located = _narrowed(tables, name, wanted).select(*wanted.columns, tables.file_of_row(name).alias("_file"))
+    holding = null_safe_join(located, wanted, wanted.columns, "left_semi")
+    return {file for (file,) in holding.select("_file").distinct().collect()}
+
+
+def _crumbs(tables: Tables, name: str) -> set[str]:
+    """The small files of the folders in which batches have left many."""
+    small, full = defaultdict(list), file_rows(tables.store.spark)
+    for file, rows in tables.files(name).items():
+        if rows * _FOLDED_FILES < full:
+            small[tables.partitioning(name) and basename(dirname(file))].append(file)
+    return {file for files in small.values() if len(files) >= _FOLDED_FILES for file in files}
+
+
+def rewrite_keys(tables: Transaction, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the files that hold any of ``keys`` by ``change`` of their rows, which must keep all others."""
+    stale = _files_of_keys(tables, name, keys) | _crumbs(tables, name)
+    tables.swap_files(name, stale, tables.write_files(name, change(tables.read_files(name, stale)), keys.columns))
 
 
 def upsert(
@@ -34,14 +74,28 @@ def upsert(
     """Put ``rows`` in the place of all stored rows with the same ``keys``, and return them as saved.
 
     The keys in ``removed`` lose their rows even if they get no new ones. A new table gets the given
-    ``partitioning``, by default a hash of its keys, and keeps it.
+    ``partitioning``, which its keys must decide, and keeps it.
     """
     if name not in tables:
-        return tables.replace(name, rows, partitioning or bucketed(rows.sparkSession, keys))
+        return tables.replace_keyed(name, rows, keys, partitioning)
+    written = tables.write_files(name, rows, keys)
+    rows = tables.read_files(name, written)
+    if written or removed is not None:
+        changed = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None)
+        rewrite_keys(tables, name, changed, lambda stored: null_safe_join(stored, changed, keys, "left_anti"))
+        tables.swap_files(name, (), written)
+    return rows
+
+
+def upsert_partitions(
+    tables: Transaction, name: str, keys: Sequence[str], rows: DataFrame, partitioning: Partitioning
+) -> DataFrame:
+    """Like ``upsert``, but rewriting whole partitions, so that each stays one folder for other tools to open."""
+    if name not in tables:
+        return tables.replace(name, rows, partitioning)
     tables.check_columns(name, rows)
     rows = materialize(rows)
-    changed = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None)
-    touched = tables.partitions_of(name, changed)
-    staying = null_safe_join(tables.read(name, touched), changed, keys, "left_anti")
+    touched = tables.partitions_of(name, rows)
+    staying = null_safe_join(tables.read(name, touched), rows.select(*keys), keys, "left_anti")
     tables.replace_partitions(name, touched, staying.unionByName(rows))
     return rows

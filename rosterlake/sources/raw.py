@@ -6,12 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.operators.execution import concurrently
+from rosterlake.sources.layouts import BUCKETS_SETTING, Bucketing
 from rosterlake.sources.schemas import RAW_SCHEMAS, check_schema
 from rosterlake.sources.store import Tables, TableStore, Transaction
 
 # A warehouse notes each source's Parquet path under this name, or null if it holds the source itself.
 _SOURCES = "sources"
 
+# The sources that jobs group and join by employee, and the column that names the employee in each.
+EMPLOYEE_COLUMNS = {
+    "raw_employees": "work_email",
+    "raw_performance": "reviewee_email",
+    "raw_job_history": "employee_id",
+}
+
 
 def parquet_path(folder: str, table: str) -> str:
     """Where a raw table lies in ``folder``: a single Parquet file or a folder of them."""
@@ -28,9 +36,18 @@ def known_sources(tables: Tables) -> dict[str, str | None]:
 
 
 def hold_source(tables: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Store a raw table in a warehouse, which from now on reads it from there; return it as stored."""
+    """Store a raw table in a warehouse, which from now on reads it from there; return it as stored.
+
+    Those about employees are bucketed alike, so the shuffle by employee is paid once and not by every job.
+    A warehouse keeps its first number of buckets, by default that of shuffle partitions, unless it is set anew.
+    """
     known_sources(tables)[table] = None
-    return tables.replace(table, rows)
+    if table not in EMPLOYEE_COLUMNS:
+        return tables.replace(table, rows)
+    settings = tables.store.spark.conf
+    usual = tables.notes.get("buckets") or settings.get("spark.sql.shuffle.partitions")
+    tables.notes["buckets"] = buckets = int(settings.get(BUCKETS_SETTING, str(usual)))
+    return tables.replace_bucketed(table, rows, Bucketing(EMPLOYEE_COLUMNS[table], buckets))
 
 
 class RawTables:
@@ -99,11 +116,16 @@ class RawTables:
 
         return RawTables(self.spark, read)
 
-    def record_in(self, tables: Transaction, needed: Iterable[str] = ()) -> None:
-        """Make these a warehouse's sources. A ``needed`` one that lies nowhere is copied into it."""
+    def record_in(self, tables: Transaction, needed: Iterable[str] = ()) -> "RawTables":
+        """Make these a warehouse's sources, and return them as it will read them.
+
+        A ``needed`` one is copied into the warehouse if it lies nowhere, or if the warehouse publishes it.
+        """
+        spark, root, paths = self.spark, tables.store.root, known_sources(tables)
         for table, location in self.locations.items():
-            is_held = location == f"{tables.store.root}/{table}"
-            known_sources(tables)[table] = None if is_held else tables.store.files.qualified(location)
-        for table in needed:
-            if table not in self.locations:
-                hold_source(tables, table, self[table])
+            paths[table] = None if location == f"{root}/{table}" else tables.store.files.qualified(location)
+        shown = tables.catalog_names
+        copied = [table for table in needed if table not in self.locations or (table in shown and paths[table])]
+        concurrently(spark, lambda table: hold_source(tables, table, self[table]), copied)
+        locations = self.locations | {table: f"{root}/{table}" for table in copied}
+        return RawTables(spark, lambda table: tables.read(table) if table in copied else self[table], locations)

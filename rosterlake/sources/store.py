@@ -6,48 +6,34 @@ shows readers a half-written table, and loses it if the job stops. So every writ
 that names the current folders. Until then readers see the previous state, and a stopped job has
 changed nothing. Nothing is ever deleted here: ``TableStore.unused_folders`` tells a retention job what
 may go. A store has one writer at a time.
+
+For a table that is kept by key, the manifest names single files instead. Tables that were given names in
+Spark's catalog are pointed at their current folders after every commit.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import NamedTuple
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.filesystem import FileSystem
-from rosterlake.operators.execution import scratch_folder
+from rosterlake.operators.execution import concurrently, scratch_folder
+from rosterlake.sources import catalog_tables
+from rosterlake.sources.catalog_tables import ExternalTable
+from rosterlake.sources.layouts import NULL_PARTITION, Bucketing, Partitioning, write_for_lookups
 
 _VERSION_PATTERN = "version=" + "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
-# What Spark calls the folder of a null value, and what stands for the whole of an unpartitioned table.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What stands for the whole of an unpartitioned table.
 _ONLY_PARTITION = ""
 
 
-class Partitioning(NamedTuple):
-    """A folder ``<column>=<value>`` for each date or whole number that the SQL ``value`` gives.
-
-    With ``gathers``, rows are first shuffled by that value, so that each folder gets well-sized files.
-    """
-
-    column: str
-    value: str
-    gathers: bool = False
-
-
-# The monthly tables generate their months in place, and a shuffle would cost more than all before it.
-BY_MONTH = Partitioning("report_month", "report_month")
-
-
-def by_hash(keys: Sequence[str], buckets: int) -> Partitioning:
-    """Even partitions, in which the rows of any one key lie together."""
-    return Partitioning("bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})", gathers=True)
-
-
 class Tables:
     """The tables of a store as of one commit. A partition is named by its value, as text."""
 
@@ -62,6 +48,11 @@ class Tables:
         """What jobs recorded beside their tables, such as the months that these cover."""
         return self.manifest["notes"]
 
+    @property
+    def catalog_names(self) -> dict[str, str]:
+        """The ``<namespace>.<table>`` under which Spark's catalog shows each published table."""
+        return self.notes.get("catalog_names", {})
+
     def __iter__(self) -> Iterator[str]:
         return iter(self.manifest["tables"])
 
@@ -77,21 +68,33 @@ class Tables:
         saved = self._entry(name)["partitioning"]
         return saved and Partitioning(*saved)
 
-    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The partitions of a table that ``rows`` belong in."""
+    def bucketing(self, name: str) -> Bucketing | None:
+        """The buckets that readers of a table may rely on."""
+        saved = self._entry(name).get("bucketing")
+        return saved and Bucketing(*saved)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[str] | None:
+        """The partitions of a table that ``rows`` belong in; None if they lack a column that decides it."""
         partitioning = self.partitioning(name)
-        value = F.expr(partitioning.value) if partitioning else F.lit(_ONLY_PARTITION)
-        found = rows.select(F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))).distinct()
+        if not partitioning:
+            return {_ONLY_PARTITION}
+        if set(re.findall(r"\w+", partitioning.value)) & (set(self._schema(name).names) - set(rows.columns)):
+            return None
+        found = rows.select(F.coalesce(F.expr(partitioning.value).cast("string"), F.lit(NULL_PARTITION))).distinct()
         return {partition for (partition,) in found.collect()}
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a table, or some of its ``partitions``; any Parquet reader can open them."""
-        partitioning = self.partitioning(name)
-        return [
-            f"{self.store.root}/{name}/{version}" + (f"/{partitioning.column}={value}" if partitioning else "")
-            for value, version in sorted(self._entry(name)["partitions"].items())
-            if partitions is None or value in partitions
-        ]
+        """The folders or files that hold a table, or some of its ``partitions``; any Parquet reader can open them."""
+        return [path for value, path in self._paths(name) if partitions is None or value in partitions]
+
+    def files(self, name: str) -> dict[str, int]:
+        """The number of rows in each file of a table, by its path below the table's folder."""
+        entry = self._entry(name)
+        return entry["files"] if "files" in entry else self._count_by_file(name, self.read(name))
+
+    def file_of_row(self, name: str) -> Column:
+        """In a scan of a table, which of its ``files`` a row is from."""
+        return F.substring_index(F.input_file_name(), "/", -3 if self.partitioning(name) else -2)
 
     def artifact(self, name: str) -> str:
         """The folder of something other than a table, such as a fitted model."""
@@ -101,16 +104,25 @@ class Tables:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some of its ``partitions``: always a bare scan."""
-        folders = self.folders(name, partitions)
-        key = (name, self.version(name), *folders)
-        if key not in self._opened:
-            spark, schema = self.store.spark, self._schema(name)
-            if folders:
-                rows = spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}").parquet(*folders)
-            else:
-                rows = spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-            self._opened[key] = rows.select(*schema.names)
-        return self._opened[key]
+        return self._scan(name, self.folders(name, partitions))
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows of some of a table's ``files``."""
+        return self._scan(name, [f"{self.store.root}/{name}/{file}" for file in sorted(files)])
+
+    def external(self, name: str) -> ExternalTable:
+        """A table as Spark's catalog can describe it."""
+        if "files" in self._entry(name):
+            raise ValueError(f"{name} is kept by key, in single files that a catalog can't name")
+        root, schema = self.store.files.qualified(self.store.root), self._schema(name)
+        table = ExternalTable(schema, f"{root}/{name}/{self.version(name)}", self.bucketing(name))
+        if not (partitioning := self.partitioning(name)):
+            return table
+        return table._replace(
+            schema=partitioning.deal(self._scan(name, [])).schema,
+            partition_column=partitioning.column,
+            partitions={value: root + path.removeprefix(self.store.root) for value, path in self._paths(name)},
+        )
 
     def check_columns(self, name: str, rows: DataFrame) -> None:
         """Raise unless ``rows`` have the columns and types of a table."""
@@ -118,6 +130,33 @@ class Tables:
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, but its new rows have {rows.dtypes}")
 
+    def _paths(self, name: str) -> list[tuple[str, str]]:
+        entry, partitioning, table = self._entry(name), self.partitioning(name), f"{self.store.root}/{name}"
+        if "files" in entry:
+            values = {file: dirname(file).partition("/")[2].partition("=")[2] for file in entry["files"]}
+            return sorted((value, f"{table}/{file}") for file, value in values.items())
+        return [
+            (value, f"{table}/{version}" + (f"/{partitioning.column}={value}" if partitioning else ""))
+            for value, version in sorted(entry["partitions"].items())
+        ]
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        key = (name, self.version(name), *paths)
+        if key not in self._opened:
+            spark, schema = self.store.spark, self._schema(name)
+            if not paths:
+                nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+                rows = spark.range(0).selectExpr(*nulls)
+            elif self.bucketing(name) and paths == self.folders(name):
+                rows = self.external(name).read(spark)
+            else:
+                rows = spark.read.schema(schema).option("basePath", f"{self.store.root}/{name}").parquet(*paths)
+            self._opened[key] = rows.select(*schema.names)
+        return self._opened[key]
+
+    def _count_by_file(self, name: str, scan: DataFrame) -> dict[str, int]:
+        return dict(scan.select(self.file_of_row(name).alias("file")).groupBy("file").count().collect())
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
@@ -149,6 +188,40 @@ class Transaction(Tables):
             kept = {value: version for value, version in stored.items() if value not in partitions}
             self._write(name, rows.select(self._schema(name).names), self.partitioning(name), kept)
 
+    def replace_bucketed(self, name: str, rows: DataFrame, bucketing: Bucketing) -> DataFrame:
+        """Like ``replace``, in buckets. If a hot key swells one, readers get plain files, which they can split."""
+        version = self._new_version()
+        folder = self.store.files.qualified(f"{self.store.root}/{name}/{version}")
+        catalog_tables.write_buckets(rows, folder, bucketing)
+        trusted = list(bucketing) if bucketing.is_even(self.store.files.sizes(f"{folder}/part-*")) else None
+        self._describe(name, rows, version, None, partitions={_ONLY_PARTITION: version}, bucketing=trusted)
+        return self.read(name)
+
+    def replace_keyed(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partitioning: Partitioning | None = None
+    ) -> DataFrame:
+        """Like ``replace``, for a table that will be read and changed by ``keys``."""
+        self._describe(name, rows, self._new_version(), partitioning, files={})
+        self.swap_files(name, (), self.write_files(name, rows, keys))
+        return self.read(name)
+
+    def write_files(self, name: str, rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+        """Write ``rows`` as new ``files`` for a table, sorted by ``keys``. They count once they are swapped in."""
+        self.check_columns(name, rows)
+        folder = f"{self.store.root}/{name}/{self._new_version()}"
+        write_for_lookups(rows.select(self._schema(name).names), folder, keys, self.partitioning(name))
+        return self._count_by_file(name, self._scan(name, [folder]))
+
+    def swap_files(self, name: str, dropped: Collection[str], added: Mapping[str, int]) -> None:
+        """Take some ``files`` out of a table and put others in."""
+        if dropped or added:
+            files = {file: rows for file, rows in self.files(name).items() if file not in dropped} | dict(added)
+            self._entry(name).update(files=files, version=self._new_version(), partitions={}, bucketing=None)
+
+    def show_in_catalog(self, names: Mapping[str, str]) -> None:
+        """Have Spark's catalog show tables as ``<namespace>.<table>``, from this commit on and in all later ones."""
+        self.notes["catalog_names"] = dict(names)
+
     def new_artifact(self, name: str) -> str:
         """A new folder, for the caller to fill, that becomes ``artifact(name)`` on commit."""
         self.manifest["artifacts"][name] = self._new_version()
@@ -162,20 +235,21 @@ class Transaction(Tables):
         folder = f"{self.store.root}/{name}/{version}"
         if partitioning:
             column = partitioning.column
-            labelled = rows.withColumn(column, F.expr(partitioning.value))
-            dealt = labelled.hint("rebalance", column) if partitioning.gathers else labelled
-            dealt.write.parquet(folder, partitionBy=column)
+            partitioning.deal(rows).write.parquet(folder, partitionBy=column)
             written = [part.removeprefix(f"{column}=") for part in self.store.files.names(f"{folder}/{column}=*")]
         else:
             rows.write.parquet(folder)
             written = [_ONLY_PARTITION]
         if strays := kept.keys() & written:
             raise ValueError(f"{name} got rows for the partitions {sorted(strays)}, which were to be kept")
+        self._describe(name, rows, version, partitioning, partitions=kept | dict.fromkeys(written, version))
+
+    def _describe(self, name: str, rows: DataFrame, version: str, partitioning: Partitioning | None, **places) -> None:
         self.manifest["tables"][name] = {
             "schema": rows.schema.jsonValue(),
             "version": version,
             "partitioning": partitioning and list(partitioning),
-            "partitions": kept | dict.fromkeys(written, version),
+            **places,
         }
 
 
@@ -210,24 +284,29 @@ class TableStore:
         yield tables
         manifest = f"{self.root}/_commits/{tables.manifest['commit']:08d}.json"
         self.files.create_text(manifest, json.dumps(tables.manifest))
+        self.update_catalog(tables)
+
+    def update_catalog(self, tables: Tables) -> None:
+        """Point the published tables' names at their folders in ``tables``. Those that are already stay."""
+        spark, names = self.spark, {name: shown for name, shown in tables.catalog_names.items() if name in tables}
+        for namespace in {shown.rpartition(".")[0] for shown in names.values()}:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        concurrently(spark, lambda name: catalog_tables.show(spark, names[name], tables.external(name)), names)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current tables don't need: replaced ones and those of stopped jobs.
+        """Folders and files that the current tables don't need: replaced ones and those of stopped jobs.
 
         A running job's folders look the same, so ask only while none runs.
         """
         tables = self.current()
         needed = {folder for name in tables for folder in tables.folders(name)}
         needed |= {tables.artifact(name) for name in tables.manifest["artifacts"]}
-        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+        partly_needed = {above for path in needed for above in (dirname(path), dirname(dirname(path)))}
 
-        def inside(folder: str, pattern: str) -> list[str]:
-            return [f"{folder}/{name}" for name in self.files.names(f"{folder}/{pattern}")]
+        def unused_in(folder: str, pattern: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in self.files.names(f"{folder}/{pattern}")):
+                if path not in needed:
+                    yield from unused_in(path, "[!_.]*") if path in partly_needed else [path]
 
-        return [
-            folder
-            for table in inside(self.root, "[!_]*")
-            for version in inside(table, _VERSION_PATTERN)
-            for folder in (inside(version, "*=*") if version in partly_needed else [version])
-            if folder not in needed
-        ]
+        names = self.files.names(f"{self.root}/[!_]*")
+        return [path for name in names for path in unused_in(f"{self.root}/{name}", _VERSION_PATTERN)]

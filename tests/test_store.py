@@ -7,12 +7,12 @@ import duckdb
 import pytest
 
 from rosterlake.incremental.state import merge_latest
-from rosterlake.operators.execution import concurrently, materialize, scratch_scope
-from rosterlake.sources.keyed import rows_of_keys, upsert
-from rosterlake.sources.store import BY_MONTH, by_hash
+from rosterlake.operators.execution import concurrently, materialize, scratch_folder, scratch_scope
+from rosterlake.sources.keyed import upsert
+from rosterlake.sources.layouts import BY_MONTH, Partitioning
 from tests.builders import frame, values
 
-BY_KEY = by_hash(["key"], 16)
+BY_KEY = Partitioning("bucket", "pmod(xxhash64(key), 16)", gathers=True)
 
 
 @pytest.fixture
@@ -68,20 +68,6 @@ def test_rows_for_a_partition_that_was_to_be_kept_are_refused(store, pairs):
         tables.replace_partitions("table", tables.partitions_of("table", pairs(("a", 0))), pairs(("b", 2)))
 
 
-def test_a_batch_with_one_key_reads_and_rewrites_one_partition(store, pairs):
-    store.publish("state", pairs(*((f"k{n}", 0) for n in range(200))), BY_KEY)
-    before = store.current().folders("state")
-    with store.transaction() as tables:
-        changes = merge_latest(tables, "state", ["key"], ["n"], pairs(("k7", 1)))
-    (replaced,) = set(before) - set(tables.folders("state"))
-    assert len(tables.folders("state")) == len(before) == 16
-    assert store.unused_folders() == [replaced]
-    assert values(changes.withdrawn) == [("k7", 0)]
-    assert [replaced in file for file in changes.withdrawn.inputFiles() if store.root in file] == [True]
-    looked_up = rows_of_keys(tables, "state", pairs(("k7", 0)).select("key"))
-    assert values(looked_up) == [("k7", 1)] and len(looked_up.inputFiles()) == 1
-
-
 def test_after_many_batches_a_table_is_still_a_bare_scan_of_plain_parquet(store, pairs, capsys):
     for n in range(11):
         with store.transaction() as tables:
@@ -91,7 +77,7 @@ def test_after_many_batches_a_table_is_still_a_bare_scan_of_plain_parquet(store,
     store.read("state").explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
-    files = [f"{folder}/*.parquet" for folder in store.current().folders("state")]
+    files = store.current().folders("state")
     assert duckdb.sql(f"SELECT key, n FROM read_parquet({files}) ORDER BY key").fetchall() == expected
 
 
@@ -110,3 +96,9 @@ def test_a_scope_frees_the_scratch_of_its_concurrent_jobs(spark, pairs):
         files = [Path(file.removeprefix("file://")) for rows in saved for file in rows.inputFiles()]
         assert all(file.exists() for file in files)
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_cluster_is_never_given_a_folder_of_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(spark)
