@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.history import daily, movement, point_in_time, restated_marts, versions
+from rosterlake.history import as_known, daily, movement, point_in_time, restated_marts, versions
 from rosterlake.models.catalog import Models
 from rosterlake.models.roster import employee_months
 from rosterlake.operators.execution import scratch_scope
-from rosterlake.sources.store import BY_MONTH, TableStore
+from rosterlake.sources.layouts import BY_MONTH
+from rosterlake.sources.store import TableStore
 
 
 def _job_states(models: Models) -> DataFrame:
@@ -19,6 +20,18 @@ def employee_change_history(spark: SparkSession, data_dir: str, output: str | No
     return TableStore(spark, output).publish("employee_change_history", versions.versions(exports))
 
 
+def employee_history_as_known(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Employee versions by when they held and when they were known, stored as a table in ``output``."""
+    facts = as_known.history_as_known(Models.open(spark, data_dir).snapshots)
+    return TableStore(spark, output).publish(as_known.TABLE, facts)
+
+
+def headcount_revisions(spark: SparkSession, data_dir: str, closing_days: int = 10) -> DataFrame:
+    """Each department's month-end headcount as first reported, beside what late rows have since made of it."""
+    models = Models.open(spark, data_dir)
+    return as_known.headcount_revisions(as_known.history_as_known(models.snapshots), models.calendar, closing_days)
+
+
 def job_events_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job events derived from consecutive HR snapshots, for when there is no job history feed."""
     return versions.job_events(versions.corrected_exports(Models.open(spark, data_dir).snapshots))

@@ -4,15 +4,21 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark import SparkContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.history.as_known import history_as_known
 from rosterlake.models.catalog import MARTS, PARTITIONING, Models
 from rosterlake.operators import hierarchy
 from rosterlake.operators.execution import materialize
 from rosterlake.org import reporting_lines
-from rosterlake.sources.raw import RawTables
+from rosterlake.sources import layouts
+from rosterlake.sources.layouts import BY_MONTH, Bucketing
+from rosterlake.sources.raw import EMPLOYEE_COLUMNS, RawTables, hold_source
+from rosterlake.sources.store import TableStore
 from tests.builders import application, employee, raw_tables, values
+from tests.comparison import assert_same_rows
 
 # Make adaptive execution treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -66,17 +72,46 @@ def test_marts_use_neither_cross_joins_nor_python(shared_models, plan, name):
 
 
 @pytest.mark.parametrize("name", PARTITIONING)
-def test_monthly_rows_reach_their_files_without_a_shuffle(shared_models, plan, store, monkeypatch, name):
-    def stop_at_the_write(writer, _folder, partitionBy):
-        raise InterruptedError(plan(writer._df), partitionBy)
-
-    rows = getattr(shared_models, name)
-    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_the_write)
-    with pytest.raises(InterruptedError) as stopped:
-        store.publish(name, rows, PARTITIONING[name])
-    written, folder_column = stopped.value.args
-    assert folder_column == "report_month"
-    assert "Exchange hashpartitioning" not in written.partition("Generate")[0]
+def test_a_grid_is_shuffled_once_to_its_files_and_a_roster_never(shared_models, plan, name):
+    after_the_months = plan(PARTITIONING[name].deal(getattr(shared_models, name))).partition("Generate")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*(REBALANCE|ENSURE)", after_the_months)
+    assert shuffles == ([] if name in ("roster_mart", "workforce_detail_wide") else [("report_month", "REBALANCE")])
+
+
+@pytest.mark.parametrize("name", ["roster_mart", "workforce_mart"])
+def test_a_small_mart_has_one_file_a_month_however_many_cores_build_it(messy, store, monkeypatch, name):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 40)
+    assert len(store.publish(name, getattr(Models(messy), name), PARTITIONING[name]).inputFiles()) == 63
+
+
+def test_a_large_month_gets_several_files(as_if_large, tmp_path):
+    month = "if(id < 10, DATE '2024-01-01', DATE '2024-02-01') AS report_month"
+    rows = as_if_large.spark.range(20_000, numPartitions=8).selectExpr("md5(string(id)) AS filler", month)
+    files = TableStore(as_if_large.spark, str(tmp_path)).publish("mart", rows, BY_MONTH).inputFiles()
+    assert sum("2024-01-01" in file for file in files) == 1 and len(files) > 4
+
+
+def test_held_sources_are_picked_and_joined_by_employee_without_a_shuffle(as_if_large, messy_sql, plan, tmp_path):
+    store = TableStore(as_if_large.spark, str(tmp_path))
+    with store.transaction() as tables:
+        for name in EMPLOYEE_COLUMNS:
+            hold_source(tables, name, as_if_large[name])
+    models = Models(RawTables.from_store(store))
+    rated = plan(models.rated_people)
+    assert "SortMergeJoin" in rated and "Window" in rated and "Exchange" not in rated
+    assert "Exchange" not in plan(history_as_known(models.snapshots))
+    assert_same_rows(models.latest_employee_snapshot, messy_sql["latest_employee_snapshot"])
+    assert_same_rows(models.rated_people, Models(as_if_large).rated_people)
+    assert not store.spark.catalog.listTables(pattern="rosterlake_*")
+
+
+def test_buckets_that_a_hot_key_swells_are_read_as_plain_files(spark, store, monkeypatch):
+    monkeypatch.setattr(layouts, "_SKEWED_BYTES", 1000)
+    with store.transaction() as tables:
+        for name, key in {"even": "id", "hot": "if(id % 3 = 0, 0, id)"}.items():
+            rows = spark.range(30_000).selectExpr(f"{key} AS key", "md5(string(id)) AS filler")
+            assert tables.replace_bucketed(name, rows, Bucketing("key", 32)).count() == 30_000
+    assert (tables.bucketing("even"), tables.bucketing("hot")) == (("key", 32), None)
 
 
 def test_a_requisition_that_thousands_share_is_counted_rather_than_paired(spark):
