@@ -23,6 +23,11 @@ _SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Sketches are kept for a few thousand groups per task; the default starts sorting at 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A stream's keys are never dropped, so they belong on disk, and a batch should upload only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

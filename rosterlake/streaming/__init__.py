@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as raw files arrive.
 
-HR data comes months late and still has to count, so no watermark could ever close a key. The state
-therefore lives in stored tables rather than in the streaming engine's memory: each micro-batch
-merges into the latest row per key, withdraws what the replaced rows had contributed to the totals,
-and adds what the new ones do, all in one transaction. A replayed batch wins no key and changes
-nothing, which makes the results exactly-once.
+HR data comes months late and still has to count, so no watermark could ever close a key. Where a job
+only has to know which keys it has seen, Spark's state store keeps them. Where it needs the row that a new
+one replaces, the rows are kept in stored tables: each micro-batch merges into the latest row per key,
+withdraws what the replaced rows had contributed to the totals, and adds what the new ones do, all in one
+transaction. Either way a replayed batch changes nothing, which makes the results exactly-once.
 """

@@ -9,9 +9,11 @@ from rosterlake.incremental.state import merge_latest, merge_totals
 from rosterlake.models import attrition, employees, engagement, funnel, roster, staging
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.sources import change_files
+from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore, Transaction
-from rosterlake.streaming.runner import FILES_PER_BATCH, into_store, read_stream
+from rosterlake.streaming.runner import FILES_PER_BATCH, into_store, into_totals, read_stream
+from rosterlake.streaming.sightings import first_sightings
 
 CURRENT_EMPLOYEES = "live_employees"
 ATTRITION_TREND = "live_attrition_trend"
@@ -31,6 +33,10 @@ SOURCES = {
 # An event is backdated if it was first loaded more than this long after it took effect.
 BACKDATED_DAYS = 30
 
+# A cycle's folder is named by the year and half that its name starts with, like 20241.
+_BY_CYCLE = Partitioning("period", "try_cast(replace(left(survey_cycle, 7), ' H') AS int)", gathers=True)
+_BY_EFFECTIVE_YEAR = Partitioning("period", "year(effective_month)", gathers=True)
+
 _TREND_SPELL_COLUMNS = """employee_id department first_month last_month is_full_time
     is_excluded_termination""".split()
 
@@ -86,7 +92,7 @@ def theme_scores(raw_ees_responses: DataFrame, store: TableStore) -> DataStreamW
         return rows.groupBy(*group).agg(*named(**engagement.LIKERT_TOTALS))
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        changes = merge_latest(tables, f"{THEME_SCORES}__answers", question, order, batch)
+        changes = merge_latest(tables, f"{THEME_SCORES}__answers", question, order, batch, _BY_CYCLE)
         totals = f"{THEME_SCORES}__totals"
         merge_totals(tables, totals, group, totals_of, *changes)
         scores = engagement.theme_scores(tables.read(totals), group)
@@ -124,29 +130,22 @@ def candidate_funnel(
 def job_change_counts(raw_job_history: DataFrame, store: TableStore) -> DataStreamWriter:
     """Count job events by the month they take effect in, however late and often they are sent."""
     required = ["employee_id", "effective_date", "change_type"]
-    group = ["effective_month", "change_type", "department"]
-    events = (
-        staging.job_events(raw_job_history)
-        .dropna(subset=required)
-        .selectExpr(
-            *required,
-            "new_department AS department",
-            "trunc(effective_date, 'month') AS effective_month",
-            # Greatest for the copy that was loaded first, which is the one to keep.
-            "datediff(effective_date, date(loaded_at)) AS days_of_notice",
-        )
+    events = first_sightings(
+        staging.job_events(raw_job_history).dropna(subset=required),
+        [*required, "new_department"],
+        is_new="true",
+        proves_timely=f"datediff(date(loaded_at), effective_date) <= {BACKDATED_DAYS}",
     )
-
-    def totals_of(rows: DataFrame) -> DataFrame:
-        backdated = f"count_if(days_of_notice < -{BACKDATED_DAYS})"
-        return rows.groupBy(*group).agg(*named(event_count="count(*)", backdated_count=backdated))
-
-    def apply(tables: Transaction, batch: DataFrame) -> None:
-        name = f"{JOB_CHANGE_COUNTS}__events"
-        changes = merge_latest(tables, name, [*required, "department"], ["days_of_notice"], batch)
-        merge_totals(tables, JOB_CHANGE_COUNTS, group, totals_of, *changes)
-
-    return into_store(events, store, JOB_CHANGE_COUNTS, apply)
+    # An event counts as backdated until a copy turns up that was loaded in time.
+    differences = events.selectExpr(
+        "trunc(effective_date, 'month') AS effective_month",
+        "change_type",
+        "new_department AS department",
+        "bigint(is_new) AS event_count",
+        "bigint(is_new) - bigint(proves_timely) AS backdated_count",
+    )
+    group = ["effective_month", "change_type", "department"]
+    return into_totals(differences, store, JOB_CHANGE_COUNTS, group, _BY_EFFECTIVE_YEAR)
 
 
 def open_writer(

@@ -1,11 +1,14 @@
 """Reading a raw table as a stream, and applying its micro-batches to a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rosterlake.incremental.state import add_to_totals, replace_totals
 from rosterlake.operators.execution import scratch_scope
+from rosterlake.operators.relational import add_totals
+from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.raw import parquet_path
 from rosterlake.sources.schemas import RAW_SCHEMAS
 from rosterlake.sources.store import TableStore, Transaction
@@ -29,6 +32,12 @@ def read_stream(
     return reader.parquet(pattern)
 
 
+def _writer(
+    rows: DataFrame, store: TableStore, name: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_progress/{name}")
+
+
 def into_store(
     rows: DataFrame, store: TableStore, name: str, apply: Callable[[Transaction, DataFrame], object]
 ) -> DataStreamWriter:
@@ -38,8 +47,32 @@ def into_store(
         with scratch_scope(store.spark), store.transaction() as tables:
             apply(tables, batch)
 
-    progress = f"{store.root}/_progress/{name}"
-    return rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
+    return _writer(rows, store, name, apply_batch)
+
+
+def into_totals(
+    differences: DataFrame, store: TableStore, name: str, keys: Sequence[str], partitioning: Partitioning | None = None
+) -> DataStreamWriter:
+    """A writer that adds the ``differences`` that a stateful stream emits to the table of totals ``name``.
+
+    Adding can't be repeated, so a batch's number is committed with the table, and a replay adds nothing.
+    The first batch starts the table afresh, as the stream's state does.
+    """
+    note = f"{name}__batch"
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and store.current().notes.get(note) == batch_id:
+            # Spark saves a batch's state only if all of its rows are read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(store.spark), store.transaction() as tables:
+            tables.notes[note] = batch_id
+            if batch_id:
+                add_to_totals(tables, name, keys, add_totals([batch], [], keys))
+            else:
+                replace_totals(tables, name, keys, batch, partitioning)
+
+    return _writer(differences, store, name, add_batch).outputMode("update")
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -1,6 +1,8 @@
 """The live tables under out-of-order files, a crash and a restart."""
 
 from contextlib import contextmanager
+from datetime import date, datetime
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from rosterlake.operators.execution import concurrently
 from rosterlake.sources.store import TableStore
 from rosterlake.streaming import live_tables
 from rosterlake.streaming.runner import drain
+from tests.builders import LOADED, arrow_table, values
 from tests.comparison import assert_same_rows
 
 STATEMENTS = {
@@ -69,3 +72,45 @@ def test_a_stream_that_has_caught_up_commits_nothing(messy_dir, store):
     main(command)
     assert live_tables.JOB_CHANGE_COUNTS in caught_up
     assert store.current().manifest == caught_up.manifest
+
+
+def _count_events(store: TableStore, *events: dict) -> None:
+    """Deliver a file of made-up job events, and drain the stream."""
+    inbox = Path(store.root).with_suffix(".inbox")
+    (folder := inbox / "raw_job_history.parquet").mkdir(parents=True, exist_ok=True)
+    usual = {"effective_date": "1/15/2026", "change_type": "Hire", "loaded_at": LOADED}
+    rows = arrow_table("raw_job_history", [usual | event for event in events])
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    drain(live_tables.open_writer(live_tables.JOB_CHANGE_COUNTS, str(inbox), store))
+
+
+def test_a_timely_copy_that_comes_late_clears_an_event_once_in_either_state_store(spark, tmp_path):
+    def check(provider: str) -> None:
+        session = spark.newSession()
+        provider_class = f"org.apache.spark.sql.execution.streaming.state.{provider}StateStoreProvider"
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", provider_class)
+        session.conf.set("spark.sql.shuffle.partitions", 2)
+        store = TableStore(session, str(tmp_path / provider))
+        late, timely = ({"employee_id": "ann", "loaded_at": datetime(2026, 2, day, 23)} for day in (15, 14))
+        for events, counts in [([late], (1, 1)), ([timely, late], (1, 0)), ([timely, {"employee_id": "bob"}], (2, 1))]:
+            _count_events(store, *events)
+            assert values(store.read(live_tables.JOB_CHANGE_COUNTS)) == [(date(2026, 1, 1), "Hire", None, *counts)]
+
+    concurrently(spark, check, ["HDFSBacked", "RocksDB"])
+
+
+def test_a_small_batch_writes_as_little_after_a_long_history_as_after_a_short_one(spark, tmp_path):
+    def bytes_written(history: int) -> int:
+        root = tmp_path / str(history)
+        store = TableStore(spark, str(root))
+        events = [{"employee_id": md5(str(number).encode()).hexdigest()} for number in range(-50, history)]
+        _count_events(store, *events[50:])
+        before = set(root.rglob("*"))
+        _count_events(store, *events[:50])
+        assert values(store.read(live_tables.JOB_CHANGE_COUNTS), "event_count") == [(history + 50,)]
+        # Spark uploads a snapshot of the state now and then, in the background and not for any batch.
+        added = [file for file in set(root.rglob("*")) - before if file.suffix not in (".sst", ".zip")]
+        return sum(file.stat().st_size for file in added if file.is_file())
+
+    short, long = concurrently(spark, bytes_written, [100, 100_000])
+    assert long < 1.2 * short
