@@ -15,6 +15,9 @@ from rosterlake.operators.execution import materialize
 from rosterlake.operators.ranks import with_preceding
 from rosterlake.operators.relational import skewed_join, union_all
 
+# The children of one node are counted in so many blocks. The number also decides their order.
+_SIBLING_BLOCKS = 4096
+
 
 def _double(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
     """Extend what each node knows from ``span`` steps up and down to twice as many."""
@@ -149,3 +152,61 @@ def totals_below(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return totals.join(own, "node").selectExpr(
         "node", "height", *(f"{name} - own.{name} AS {name}" for name in measures)
     )
+
+
+def _untangled(links: DataFrame) -> DataFrame:
+    """A forest in which each loop's lowest node is a root, over its other members and all that hangs from any.
+
+    ``size`` counts a node and all below it in that forest, and ``loop`` names a member's lowest node.
+    """
+    walked, _ = _walk(links.selectExpr("node", "parent", "1L AS size"), ["size"])
+    loops = walked.where("on_loop").selectExpr("node AS parent", "lowest.node AS root")
+    moved = materialize(
+        skewed_join(walked, loops, "parent").selectExpr(
+            "node",
+            "root",
+            "if(on_loop, root, NULL) AS loop",
+            "nullif(coalesce(root, parent), node) AS parent",
+            "if(on_loop, 1L, size) AS size",
+        )
+    )
+    components = moved.where("root IS NOT NULL").groupBy(F.col("root").alias("node")).agg(*named(whole="sum(size)"))
+    return moved.join(components, "node", "left").selectExpr("node", "parent", "loop", "coalesce(whole, size) AS size")
+
+
+def _sum_upward(forest: DataFrame, value: str) -> DataFrame:
+    """Replace each node's ``value`` by its sum over the node and all above it."""
+    state, finished = forest.withColumnRenamed("parent", "ahead"), []
+    while True:
+        progress = Observation()
+        state = materialize(state.observe(progress, *named(climbing="count(ahead)")))
+        finished.append(state.where("ahead IS NULL"))
+        if not progress.get["climbing"]:
+            return union_all(finished).drop("ahead")
+        climbing = state.where("ahead IS NOT NULL")
+        # Only a node with others below it can be ahead of any.
+        onward = union_all([climbing, *finished]).where("size > 1")
+        jumped = skewed_join(climbing, onward.selectExpr("node AS ahead", f"struct(ahead, {value}) AS onward"), "ahead")
+        moves = {value: F.col(value) + F.col(f"onward.{value}"), "ahead": F.col("onward.ahead")}
+        state = jumped.withColumns(moves).drop("onward")
+
+
+def interval_labels(links: DataFrame) -> DataFrame:
+    """Add a ``position`` from 1, and the ``range_start`` and ``range_end`` of those whose line reaches the node.
+
+    The positions are those of an Euler tour, which is never walked: a node comes after its parent and after
+    the subtrees of its earlier siblings, so its position is a sum along its line. The members of a loop share
+    a range. ``links`` is read several times, so it should be materialized.
+    """
+    block = F.pmod(F.xxhash64("node"), F.lit(_SIBLING_BLOCKS))
+    siblings = with_preceding(
+        _untangled(links), ["parent"], position="node", value="size", aggregate=F.sum, name="position", block=block
+    )
+    toured = _sum_upward(siblings.withColumn("position", F.expr("coalesce(position, 0) + 1")), "position")
+    ranged = toured.selectExpr(
+        "node", "loop", "position", "struct(position AS range_start, position + size - 1 AS range_end) AS own"
+    )
+    shared = ranged.where("node = loop").selectExpr("loop", "own AS shared")
+    members = skewed_join(ranged.where("loop IS NOT NULL"), shared, "loop").withColumn("own", F.col("shared"))
+    labels = union_all([ranged.where("loop IS NULL"), members]).select("node", "position", "own.*")
+    return links.join(labels, "node")

@@ -19,15 +19,17 @@ def with_preceding(
     value: str,
     aggregate: Callable[[str], Column],
     name: str,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add the sum, minimum or maximum of ``value`` over the group's rows at earlier positions.
 
     ``position`` is a whole number, distinct within a group. A group is cut into blocks of
     positions that are scanned in parallel; each block starts from a carry row that holds the
-    aggregate of all blocks before it. The first row of a group gets null.
+    aggregate of all blocks before it. The first row of a group gets null. If a ``block``
+    is given, rows stand in the order of their blocks, and positions may be of any type.
     """
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", F.expr(f"{position} div {_BLOCK_WIDTH}"))
+    blocked = rows.withColumn("_block", F.expr(f"{position} div {_BLOCK_WIDTH}") if block is None else block)
     carries = (
         blocked.groupBy(*keys, "_block")
         .agg(aggregate(value).alias(value))

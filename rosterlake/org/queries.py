@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.history.point_in_time import job_states
 from rosterlake.models.catalog import Models
-from rosterlake.org import reporting_lines
+from rosterlake.org import membership, reporting_lines
+from rosterlake.sources.store import TableStore
 
 
 def monthly_direct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,8 @@ def leader_org_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and last year's attrition rolled up the reporting tree to each leader."""
     models = Models.open(spark, data_dir)
     return reporting_lines.leader_attrition(models.spells, models.calendar)
+
+
+def org_membership_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A lookup, stored in ``output``, that finds everyone under a leader with one range test."""
+    return membership.publish_index(Models.open(spark, data_dir).latest_employee_snapshot, TableStore(spark, output))

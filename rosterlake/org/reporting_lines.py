@@ -12,7 +12,7 @@ from rosterlake.operators.relational import skewed_join
 from rosterlake.periods import ReportingCalendar
 
 
-def _links(employees: DataFrame, **columns: Expression) -> DataFrame:
+def links_of(employees: DataFrame, **columns: Expression) -> DataFrame:
     """Each employee as a node with ``columns``; their parent is their manager, if that is known."""
     nodes = materialize(employees.select(*named(node="employee_id", manager_id="manager_id", **columns)))
     managers = nodes.selectExpr("node AS manager_id", "node AS parent")
@@ -50,7 +50,7 @@ def monthly_direct_reports(job_states: DataFrame) -> DataFrame:
 
 def total_reports(employees: DataFrame) -> DataFrame:
     """How many people are under each employee, directly and indirectly, and in how many layers."""
-    links = _links(employees, people="1L")
+    links = links_of(employees, people="1L")
     teams = links.where("parent != node").groupBy(F.col("parent").alias("node")).count()
     return (
         totals_below(links, ["people"])
@@ -70,7 +70,7 @@ def count_audit(employees: DataFrame) -> DataFrame:
 
     Only active people count as reports, but a line still runs through a manager who has left.
     """
-    links = _links(
+    links = links_of(
         employees,
         active="bigint(employment_status <=> 'Active')",
         kept_direct_reports="no_direct_reports",
@@ -94,7 +94,7 @@ def count_audit(employees: DataFrame) -> DataFrame:
 
 def chain_audit(employees: DataFrame) -> DataFrame:
     """Where each reporting line ends: at the top, at an unknown manager, or in a loop."""
-    links = _links(employees)
+    links = links_of(employees)
     ends = links.where("parent IS NULL").selectExpr(
         "node AS last_node", "if(manager_id IS NULL, 'top', 'orphan') AS chain_end"
     )
@@ -127,7 +127,7 @@ def leader_attrition(spells: DataFrame, calendar: ReportingCalendar) -> DataFram
     }
     mean_headcount = f"active_months / {len(year.months)}"
     return (
-        totals_below(_links(spells, **measures), list(measures))
+        totals_below(links_of(spells, **measures), list(measures))
         .where("height > 0")
         .selectExpr(
             "node AS leader_id",

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from rosterlake.cli import main
 from rosterlake.operators import hierarchy
+from rosterlake.org import membership, queries
 from tests.builders import frame, values
 
 
@@ -55,3 +57,34 @@ def test_totals_below(parents, links):
             weights[above] += node % 7
     expected = [(node, heights[node], weights[node]) for node in sorted(parents)]
     assert values(hierarchy.totals_below(links, ["weight"])) == expected
+
+
+def test_a_range_holds_just_the_nodes_whose_line_reaches_it(parents, links):
+    labels = {row.node: row for row in hierarchy.interval_labels(links).collect()}
+    assert sorted(row.position for row in labels.values()) == list(range(1, len(parents) + 1))
+    below = {node: [] for node in parents}
+    for node in parents:
+        for above in _line(parents, node):
+            below[above].append(labels[node].position)
+    assert all(sorted(below[node]) == list(range(row.range_start, row.range_end + 1)) for node, row in labels.items())
+
+
+def test_the_index_lists_everyone_under_a_leader_whatever_the_order_of_rows(spark, messy_dir, messy_sql, store, capsys):
+    index = queries.org_membership_index(spark, messy_dir, store.root)
+    totals = {row["employee_id"]: row["total_reports"] for row in messy_sql["org_total_reports"].to_pylist()}
+    assert dict(values(index.selectExpr("employee_id", "org_size - 1"))) == totals
+    reordered = index.select("employee_id", "manager_id").repartition(5, "manager_id")
+    assert values(membership.membership_index(reordered)) == values(index)
+
+    parents = {one: other if other in totals else None for one, other in values(index, "employee_id", "manager_id")}
+    leader = max(totals, key=totals.get)
+    under = sorted((employee,) for employee in parents if leader in _line(parents, employee)[1:])
+    assert values(membership.everyone_under(index, leader), "employee_id") == under
+    assert values(membership.cut_to_leader(reordered, index, leader), "employee_id") == under
+    assert membership.everyone_under(index, "nobody").isEmpty()
+    main(["under", leader, "--warehouse", store.root, "--rows", "999"])
+    assert under[0][0] in capsys.readouterr().out
+
+
+def test_the_index_of_nobody_is_empty(spark):
+    assert values(membership.membership_index(frame(spark, "employee_id string, manager_id string", []))) == []
