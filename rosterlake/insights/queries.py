@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.insights import backlog, hiring, narrative, pay, ratings, representation, retention, sentiment
+from rosterlake.insights.stage_durations import stage_durations
 from rosterlake.models import employees, roster
 from rosterlake.models.catalog import Models
 from rosterlake.sources.store import TableStore
@@ -89,6 +90,12 @@ def funnel_stage_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return hiring.stage_dropoff(Models.open(spark, data_dir).applications)
 
 
+def hiring_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days candidates wait from one milestone to the next, by quarter and department."""
+    models = Models.open(spark, data_dir)
+    return stage_durations(models.applications, models.title_bands)
+
+
 def open_requisition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many roles stand open in each department at each month's end, and for how long."""
     models = Models.open(spark, data_dir)
