@@ -27,15 +27,29 @@ def in_order(names: Iterable[str], **derived: Expression) -> list[Expression]:
     return [computed.get(name, name) for name in names]
 
 
+def select_list(names: Iterable[str], **derived: str) -> list[str]:
+    """Like ``in_order``, as SQL text."""
+    return [f"{derived[name]} AS {name}" if name in derived else name for name in names]
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return named(**{name: f"sum({name})" for name in names})
 
 
+def _map_sql(vocabulary: Mapping[str, str | int]) -> str:
+    entries = ", ".join(f"{word!r}, {value!r}" for word, value in vocabulary.items())
+    return f"map({entries})"
+
+
 def lookup(key: Expression, vocabulary: Mapping[str, str | int]) -> Column:
     """The value that a fixed ``vocabulary`` has for ``key``, null for any other key."""
-    entries = ", ".join(f"{word!r}, {value!r}" for word, value in vocabulary.items())
-    return F.try_element_at(F.expr(f"map({entries})"), as_column(key))
+    return F.try_element_at(F.expr(_map_sql(vocabulary)), as_column(key))
+
+
+def lookup_sql(key: str, vocabulary: Mapping[str, str | int]) -> str:
+    """Like ``lookup``, as SQL text."""
+    return f"try_element_at({_map_sql(vocabulary)}, {key})"
 
 
 def bucket(value: Expression, upper_bounds: Mapping[int, str], beyond: str) -> Column:

@@ -13,7 +13,7 @@ LEVEL_GROUPS = {
     "Director": ("M3", "M4"),
     "Senior Leadership": ("E1", "E2", "E3", "E4", "E5", "E6"),
 }
-_GROUP_OF_LEVEL = {level: group for group, levels in LEVEL_GROUPS.items() for level in levels}
+GROUP_OF_LEVEL = {level: group for group, levels in LEVEL_GROUPS.items() for level in levels}
 
 # Tenure bands by the last month of tenure that they include.
 TENURE_BUCKETS = {12: "0-1 Years", 24: "1-2 Years", 36: "2-3 Years", 48: "3-4 Years", 60: "4-5 Years"}
@@ -52,12 +52,12 @@ EXCLUDED_REASONS = (
 
 def level_group(job_level: Expression) -> Column:
     """The reporting group of a job level, null for an unlisted level."""
-    return lookup(job_level, _GROUP_OF_LEVEL)
+    return lookup(job_level, GROUP_OF_LEVEL)
 
 
 def level_rank(job_level: Expression) -> Column:
     """A number that rises with seniority, from 1; null for an unlisted level."""
-    return lookup(job_level, {level: rank for rank, level in enumerate(_GROUP_OF_LEVEL, start=1)})
+    return lookup(job_level, {level: rank for rank, level in enumerate(GROUP_OF_LEVEL, start=1)})
 
 
 def has_manager_level(job_level: Expression) -> Column:

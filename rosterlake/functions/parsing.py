@@ -1,30 +1,44 @@
-"""Readers for the text that source systems export. Unreadable text gives null, never an error."""
+"""Readers for the text that source systems export. Unreadable text gives null, never an error.
+
+Each is written as SQL text, so that the views in the catalog read exactly as the jobs do.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import Expression, as_column
-
 # Spark's own parsers also take signed years, 'NaN', '1d' and the like, so shape is checked first.
 _DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _SCORE_SHAPE = r"^\+?0*[1-5]\z"
 
 
-def parse_date(text: Expression) -> Column:
+def date_sql(text: str) -> str:
+    """SQL for ``parse_date``."""
+    return f"CASE WHEN trim({text}) RLIKE r'{_DATE_SHAPE}' THEN try_to_date(trim({text}), 'M/d/yyyy') END"
+
+
+def money_sql(text: str) -> str:
+    """SQL for ``parse_money``."""
+    bare = f"trim(translate({text}, '$,', ''))"
+    amount = f"try_cast({bare} AS double)"
+    return f"CASE WHEN {bare} RLIKE r'{_NUMBER_SHAPE}' AND abs({amount}) < double('inf') THEN {amount} END"
+
+
+def rating_sql(score: str) -> str:
+    """SQL for ``parse_rating``."""
+    return f"CASE WHEN trim({score}) RLIKE r'{_SCORE_SHAPE}' THEN 6 - try_cast(trim({score}) AS bigint) END"
+
+
+def parse_date(text: str) -> Column:
     """Read month/day/year with a four-digit year, padded or not, ignoring surrounding spaces."""
-    trimmed = F.trim(as_column(text))
-    return F.when(trimmed.rlike(_DATE_SHAPE), F.try_to_date(trimmed, "M/d/yyyy"))
+    return F.expr(date_sql(text))
 
 
-def parse_money(text: Expression) -> Column:
+def parse_money(text: str) -> Column:
     """Read an amount such as ``$91,500.00`` as a finite double."""
-    bare = F.trim(F.translate(as_column(text), "$,", ""))
-    amount = bare.try_cast("double")
-    return F.when(bare.rlike(_NUMBER_SHAPE) & (F.abs(amount) < float("inf")), amount)
+    return F.expr(money_sql(text))
 
 
-def parse_rating(score: Expression) -> Column:
+def parse_rating(score: str) -> Column:
     """Read the review tool's score, where 1 is best, as a rating from 1 to 5 where 5 is best."""
-    trimmed = F.trim(as_column(score))
-    return F.when(trimmed.rlike(_SCORE_SHAPE), 6 - trimmed.try_cast("bigint"))
+    return F.expr(rating_sql(score))

@@ -7,10 +7,11 @@ be read becomes null. Sources whose rows get corrected keep ``loaded_at``, to ra
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.columns import in_order, lookup, named
+from rosterlake.functions.columns import lookup_sql, named, select_list
 from rosterlake.functions.labels import RATING_LABELS
-from rosterlake.functions.parsing import parse_date, parse_money, parse_rating
+from rosterlake.functions.parsing import date_sql, money_sql, rating_sql
 from rosterlake.operators.relational import skewed_join
+from rosterlake.sources.schemas import RAW_SCHEMAS
 
 SNAPSHOT_COLUMNS = """employee_id work_email position_id requisition_id manager_id manager_name
     report_date employment_status full_name first_name last_name hire_date termination_date
@@ -37,57 +38,64 @@ BAND_AMOUNTS = [f"zone_{zone}_{point}_salary" for zone in "ab" for point in ("mi
 # Of all answers on a review form, only the manager's answer to this question is the rating.
 IS_OFFICIAL_RATING = "response_type = 'manager' AND question = 'Performance Category'"
 
+# What each staged source selects from its raw table. The jobs and the catalog's views share these lists.
+SNAPSHOT_FIELDS = select_list(
+    SNAPSHOT_COLUMNS,
+    employee_id="work_email",
+    manager_id="manager_email",
+    manager_name="manage_name",
+    employee_zone="pay_zone",
+    report_date=date_sql("report_date"),
+    hire_date=date_sql("hire_date"),
+    termination_date=date_sql("termination_date"),
+)
+RATING_FIELDS = select_list(
+    RATING_COLUMNS,
+    employee_id="reviewee_email",
+    overall_rating_numeric=rating_sql("score"),
+    overall_rating=lookup_sql("score_description", RATING_LABELS),
+)
+APPLICATION_FIELDS = select_list(
+    APPLICATION_COLUMNS,
+    job_title="job",
+    application_channel="source_name",
+    requisition_fill_start_date=date_sql("requisition_fill_start_date"),
+    application_date=date_sql("candidate_application_date"),
+    stage_1_interview_date=date_sql("candidate_stage_1_interview_date"),
+    stage_2_interview_date=date_sql("candidate_stage_2_interview_date"),
+    offer_extended_date=date_sql("candidate_offer_stage_entered_date"),
+    offer_accept_date=date_sql("candidate_offer_accept_date"),
+    start_date=date_sql("candidate_start_date"),
+    offer_accepted="candidate_offer_accept_date IS NOT NULL AND outcome = 'Hired'",
+)
+DURATION_FIELDS = [
+    "bigint(datediff(start_date, requisition_fill_start_date)) AS time_to_fill_days",
+    "bigint(datediff(start_date, application_date)) AS time_to_hire_days",
+]
+ANSWER_FIELDS = select_list(
+    ANSWER_COLUMNS, job_level="radford_level", ees_submission_date=date_sql("ees_submission_date")
+)
+BAND_FIELDS = select_list(
+    ["job_title", "department", "job_family", "job_code", "job_level", *BAND_AMOUNTS],
+    job_title="title",
+    **{name: money_sql(name) for name in BAND_AMOUNTS},
+)
+JOB_EVENT_FIELDS = select_list(RAW_SCHEMAS["raw_job_history"].names, effective_date=date_sql("effective_date"))
+
 
 def snapshots(raw_employees: DataFrame) -> DataFrame:
     """The HR system's month-end records, one for each raw row."""
-    return raw_employees.select(
-        in_order(
-            SNAPSHOT_COLUMNS,
-            employee_id="work_email",
-            manager_id="manager_email",
-            manager_name="manage_name",
-            employee_zone="pay_zone",
-            report_date=parse_date("report_date"),
-            hire_date=parse_date("hire_date"),
-            termination_date=parse_date("termination_date"),
-        )
-    )
+    return raw_employees.selectExpr(SNAPSHOT_FIELDS)
 
 
 def ratings(raw_performance: DataFrame) -> DataFrame:
     """The official manager ratings, on a scale where 5 is best."""
-    return raw_performance.where(IS_OFFICIAL_RATING).select(
-        in_order(
-            RATING_COLUMNS,
-            employee_id="reviewee_email",
-            overall_rating_numeric=parse_rating("score"),
-            overall_rating=lookup("score_description", RATING_LABELS),
-        )
-    )
+    return raw_performance.where(IS_OFFICIAL_RATING).selectExpr(RATING_FIELDS)
 
 
 def applications(raw_offers_hires: DataFrame) -> DataFrame:
     """Typed applications with their time to fill and to hire, not yet linked to employees."""
-    typed = raw_offers_hires.select(
-        in_order(
-            APPLICATION_COLUMNS,
-            job_title="job",
-            application_channel="source_name",
-            requisition_fill_start_date=parse_date("requisition_fill_start_date"),
-            application_date=parse_date("candidate_application_date"),
-            stage_1_interview_date=parse_date("candidate_stage_1_interview_date"),
-            stage_2_interview_date=parse_date("candidate_stage_2_interview_date"),
-            offer_extended_date=parse_date("candidate_offer_stage_entered_date"),
-            offer_accept_date=parse_date("candidate_offer_accept_date"),
-            start_date=parse_date("candidate_start_date"),
-            offer_accepted="candidate_offer_accept_date IS NOT NULL AND outcome = 'Hired'",
-        )
-    )
-    return typed.selectExpr(
-        "*",
-        "bigint(datediff(start_date, requisition_fill_start_date)) AS time_to_fill_days",
-        "bigint(datediff(start_date, application_date)) AS time_to_hire_days",
-    )
+    return raw_offers_hires.selectExpr(APPLICATION_FIELDS).selectExpr("*", *DURATION_FIELDS)
 
 
 def requisition_holders(raw_employees: DataFrame) -> DataFrame:
@@ -115,22 +123,14 @@ def link_employees(typed_applications: DataFrame, holders: DataFrame) -> DataFra
 
 def answers(raw_ees_responses: DataFrame) -> DataFrame:
     """The anonymous answers to the engagement questionnaire."""
-    return raw_ees_responses.select(
-        in_order(
-            ANSWER_COLUMNS,
-            job_level="radford_level",
-            ees_submission_date=parse_date("ees_submission_date"),
-        )
-    )
+    return raw_ees_responses.selectExpr(ANSWER_FIELDS)
 
 
 def bands(raw_comp_bands: DataFrame) -> DataFrame:
     """The pay bands, with their amounts as numbers."""
-    amounts = {name: parse_money(name) for name in BAND_AMOUNTS}
-    columns = ["job_title", "department", "job_family", "job_code", "job_level", *amounts]
-    return raw_comp_bands.select(in_order(columns, job_title="title", **amounts))
+    return raw_comp_bands.selectExpr(BAND_FIELDS)
 
 
 def job_events(raw_job_history: DataFrame) -> DataFrame:
     """The job change events, each with its old and new values side by side."""
-    return raw_job_history.withColumn("effective_date", parse_date("effective_date"))
+    return raw_job_history.selectExpr(JOB_EVENT_FIELDS)
