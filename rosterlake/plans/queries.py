@@ -1,11 +1,16 @@
 """The end-to-end jobs over a folder of raw Parquet tables. Output goes to scratch space by default."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.insights import scorecard
 from rosterlake.operators.execution import scratch_folder
 from rosterlake.periods import session_calendar
 from rosterlake.plans import build, export
+from rosterlake.quality.constraints import STANDARD_RULES, IntegrityRule
 from rosterlake.sources.raw import RawTables
+from rosterlake.sources.schemas import SOURCE_TABLES
 from rosterlake.sources.store import TableStore
 
 
@@ -24,3 +29,18 @@ def export_marts_csv(
         build.build_untested(RawTables.from_parquet(spark, data_dir), store, session_calendar(spark))
     sizes = export.export_marts(store, export_dir or scratch_folder(spark))
     return sizes.selectExpr("table_name", "row_count", "column_count", "sum(row_count) OVER () AS total_rows")
+
+
+def declared_integrity_tests(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Collection[IntegrityRule] = STANDARD_RULES
+) -> DataFrame:
+    """Build the tables in ``output``, and test the declared keys and references from staging to the marts."""
+    raw = RawTables.from_parquet(spark, data_dir, check=SOURCE_TABLES)
+    return build.build_for_integrity(raw, TableStore(spark, output), session_calendar(spark), rules)
+
+
+def department_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build six marts in ``output``, and from them each department's monthly figures beside the company's."""
+    raw, store = RawTables.from_parquet(spark, data_dir), TableStore(spark, output)
+    build.build_untested(raw, store, session_calendar(spark), scorecard.SOURCE_MARTS)
+    return scorecard.publish_scorecard(store)
