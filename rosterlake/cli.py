@@ -9,13 +9,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlake.history import as_known
 from rosterlake.incremental import schedule
 from rosterlake.incremental.refresh import refreshed_calendar
-from rosterlake.insights import narrative
+from rosterlake.insights import narrative, scorecard
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING, Models
+from rosterlake.operators.execution import materialize
+from rosterlake.org import membership
 from rosterlake.periods import CALENDAR_SETTING, ReportingCalendar
-from rosterlake.plans import build, dashboard, export
-from rosterlake.quality import builds
+from rosterlake.plans import build, dashboard, export, publish
+from rosterlake.quality import builds, constraints
 from rosterlake.quality.standard_rules import standard_rules
 from rosterlake.registry import all_queries
 from rosterlake.session import build_session
@@ -66,6 +69,12 @@ class _Context:
         rules = self.spark.read.json(self.options.rules, RAW_SCHEMAS["quality_rules"], mode="FAILFAST")
         return raw.replacing("quality_rules", rules)
 
+    def integrity_rules(self) -> Sequence[constraints.IntegrityRule]:
+        """The keys and references in ``--integrity``; else the warehouse's own, or the standard ones."""
+        if self.options.integrity:
+            return constraints.read_rules(self.spark, self.options.integrity)
+        return build.declared_integrity_rules(self.store.current()) or constraints.STANDARD_RULES
+
     def show(self, rows: DataFrame) -> None:
         rows.show(self.options.rows, truncate=False)
 
@@ -79,7 +88,14 @@ def _load(context: _Context) -> None:
 def _build(context: _Context) -> None:
     """Rebuild the calendar and all marts, and run all declared tests."""
     raw = context.with_rules(context.given(check=SOURCE_TABLES) or context.sources())
-    context.show(build.build(raw, context.store, context.calendar))
+    context.show(build.build(raw, context.store, context.calendar, context.integrity_rules()))
+
+
+def _publish(context: _Context) -> None:
+    """Build the warehouse, and publish its sources, views and marts in the catalog."""
+    raw, prefix = context.given(check=SOURCE_TABLES) or context.sources(), context.options.prefix
+    publish.publish_warehouse(raw, context.store, context.calendar, prefix)
+    print(*publish.catalog_names(prefix).values(), sep="\n")
 
 
 def _rebuild(context: _Context) -> None:
@@ -102,6 +118,14 @@ def _test(context: _Context) -> int:
     return 1 if failed else 0
 
 
+def _integrity(context: _Context) -> int:
+    """List repeated keys, dangling references and faulty rules without building; exit with 1 if there are any."""
+    models = Models(context.sources(), context.calendar, shared=True)
+    failures = materialize(build.integrity_failures(context.store.current(), models, context.integrity_rules()))
+    context.show(failures.orderBy(failures["row_count"].desc()))
+    return 0 if failures.isEmpty() else 1
+
+
 def _export(context: _Context) -> None:
     """Write the stored marts as CSV."""
     context.show(export.export_marts(context.store, context.options.to))
@@ -150,6 +174,26 @@ def _report(context: _Context) -> None:
     context.show(reports.orderBy("department", "topic"))
 
 
+def _scorecard(context: _Context) -> None:
+    """Replace the department scorecard by that of the stored marts, and show its last month."""
+    rows = scorecard.publish_scorecard(context.store)
+    context.show(rows.where(context.calendar.last(1).covers()).orderBy("department"))
+
+
+def _known(context: _Context) -> None:
+    """Show the employee history as it was known on a day, from the stored employee_history_as_known."""
+    context.show(as_known.known_on(context.store.read(as_known.TABLE), context.options.day))
+
+
+def _under(context: _Context) -> None:
+    """Show everyone under a leader, or a stored table's rows for them, from the stored org_membership_index."""
+    index, leader, table = context.store.read(membership.TABLE), context.options.leader, context.options.table
+    if table:
+        context.show(membership.cut_to_leader(context.store.read(table), index, leader))
+    else:
+        context.show(membership.everyone_under(index, leader))
+
+
 def _query(context: _Context) -> None:
     """Run a named query on --input; with --warehouse, keep its result there."""
     name, warehouse = context.options.name, context.options.warehouse
@@ -171,9 +215,10 @@ def _sql(context: _Context) -> None:
 
 
 def _tables(context: _Context) -> None:
-    """List where each stored table lies, or the folders that are no longer needed."""
+    """List where each stored table lies, or what is no longer needed of the warehouse and of the export in --to."""
     if context.options.unused:
-        print(*context.store.unused_folders(), sep="\n")
+        exports = export.earlier_exports(context.spark, context.options.to) if context.options.to else []
+        print(*context.store.unused_folders(), *exports, sep="\n")
     else:
         tables = context.store.current()
         for name in sorted(tables):
@@ -190,6 +235,7 @@ _OPTIONS = {
     "input": {"help": "folder of raw Parquet tables (default: the warehouse's own sources)"},
     "exports": {"help": "folder of the source systems' CSV exports"},
     "rules": {"help": "JSON-lines file of declared tests (default: the input's, or the standard ones)"},
+    "integrity": {"help": "JSON-lines file of keys and references (default: the warehouse's, or the standard ones)"},
     "first-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
     "last-month": {"type": _month, "metavar": "YYYY-MM", "help": "default: as in the last build"},
     "single-line": {
@@ -219,11 +265,14 @@ def _parser() -> ArgumentParser:
 
     months = "first-month last-month"
     command(_load, "exports warehouse", "single-line")
-    command(_build, "warehouse", f"input rules {months}")
+    command(_build, "warehouse", f"input rules integrity {months}")
+    published = command(_publish, "warehouse", f"input {months}")
+    published.add_argument("--prefix", default=publish.DEFAULT_PREFIX, help="what the four namespaces start with")
     rebuild = command(_rebuild, "exports warehouse", "single-line")
     rebuild.add_argument("source", choices=SOURCE_TABLES)
     test = command(_test, "", f"warehouse input rules {months}")
     test.add_argument("--model", action="append", choices=_MODELS, metavar="NAME", help="test only these")
+    command(_integrity, "", f"warehouse input integrity {months} rows")
     command(_export, "warehouse to")
     command(_dashboard, "input warehouse to", "rules last-month")
     command(_sizes, "warehouse").add_argument("--allowed-change", type=float, default=0.05, metavar="SHARE")
@@ -236,10 +285,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("table", choices=live_tables.SOURCES)
     stream.add_argument("--every", help="keep running, e.g. '5 minutes' (default: stop when caught up)")
     command(_report, "warehouse", "last-month rows")
+    command(_scorecard, "warehouse", "rows")
+    command(_known, "warehouse", "rows").add_argument("day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    under = command(_under, "warehouse", "rows")
+    under.add_argument("leader", help="an employee id")
+    under.add_argument("--table", help="a stored table with an employee_id")
     query = command(_query, "input", f"warehouse {months} rows")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command(_sql, "", f"warehouse input {months} rows").add_argument("statement")
-    command(_tables, "warehouse").add_argument("--unused", action="store_true")
+    command(_tables, "warehouse", "to").add_argument("--unused", action="store_true")
     return parser
 
 
