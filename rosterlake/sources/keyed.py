@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import null_safe_join, union_all
