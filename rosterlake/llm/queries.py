@@ -144,4 +144,4 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = token_alignment.align_tokens(read_table(spark, data_dir).select("doc_id", "text"), *encoders)
     # Packed ids are mostly zero bytes, which the default codec keeps too many of.
     aligned = materialize(aligned.drop("text"), compression="zstd")
-    return token_links.score_links(aligned, materialize(token_links.count_links(aligned)))
+    return token_links.score_links(aligned, token_links.count_links(aligned))

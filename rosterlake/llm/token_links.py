@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import named
 from rosterlake.llm.batches import flat_bytes, reduce_segments, slices
 from rosterlake.llm.token_alignment import ALIGNMENT_COLUMNS, Groups
-from rosterlake.operators.execution import materialize
+from rosterlake.operators.execution import materialize, session_settings
 from rosterlake.operators.relational import skewed_join
 
 _ID_BITS = 32
+# An aligned text has four times its bytes, so Spark's usual batches would take hundreds of megabytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "9m", "spark.sql.parquet.columnarReaderBatchSize": 128}
 _FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -55,14 +57,14 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """Each linked pair of ``id_a`` and ``id_b``, with the number of ``documents`` that link it.
+    """Each linked pair of ``id_a`` and ``id_b``, with the number of ``documents`` that link it, as saved.
 
     A pair ``is_best`` if no other of its ``id_a`` has more, so ties all are. Every row is a document,
     repeated or not. Other columns are ignored, and no rows give no rows.
     """
     # An id has no more partners than the other vocabulary has ids.
     most = F.max("documents").over(Window.partitionBy("id_a"))
-    return (
+    counts = (
         aligned.select(ALIGNMENT_COLUMNS)
         .mapInArrow(_partial_counts, "pair long, documents long")
         .groupBy("pair")
@@ -70,6 +72,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
         .select(*named(id_a=f"shiftright(pair, {_ID_BITS})", id_b=f"pair & {2**_ID_BITS - 1}"), "documents")
         .withColumn("is_best", F.col("documents") == most)
     )
+    with session_settings(aligned.sparkSession, _SMALL_BATCHES):
+        return materialize(counts)
 
 
 def _least_widespread(counts: DataFrame, most_pairs: int) -> int:
@@ -113,7 +117,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, *, broadcast_pairs: int =
     ``n_a`` and ``n_b`` count its tokens, ``n_groups`` its groups and ``n_links`` all pairs of tokens that share
     one. ``n_best`` of these have ids that are best for each other, and ``count_sum`` adds up their ids'
     documents; a pair that ``counts`` lacks has none. ``groups_sha256`` is a digest of the ids by group.
-    ``counts`` is read several times, so it should be materialized. No result depends on ``broadcast_pairs``.
+    ``counts`` may come from another corpus. No result depends on ``broadcast_pairs``.
 
     A row without tokens has zeros and an empty digest. Repeated rows are each returned, and ``doc_id`` may be
     null. Other columns are ignored, and no rows give no rows.
@@ -127,7 +131,8 @@ def score_links(aligned: DataFrame, counts: DataFrame, *, broadcast_pairs: int =
         partial(_scored, aligned.sparkSession.sparkContext.broadcast(arrays)),
         f"doc_id {aligned.select('doc_id').dtypes[0][1]}, {_FIGURES}, rare array<struct<pair long, times long>>",
     )
-    scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
+    with session_settings(aligned.sparkSession, _SMALL_BATCHES):
+        scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
     rest = (
         skewed_join(scored.select("number", F.inline("rare")), counts.where(~is_widespread), "pair", "inner")
         .groupBy("number")

@@ -82,7 +82,7 @@ def test_odd_rows_score_as_link_by_link_however_few_pairs_are_broadcast(spark, e
     rows += [(100, "a ▁ that only looks like a space"), (101, " "), (102, "a" * 3000), (103, "ab" * 700 + " " * 99)]
     aligned = materialize(align_tokens(with_clashing_columns(documents(spark, rows)), *encoders))
     assert surviving_columns(aligned) == set(CLASHING_COLUMNS) - {"ids_a"}
-    counts, expected = materialize(token_links.count_links(aligned)), scored_link_by_link(rows)
+    counts, expected = token_links.count_links(aligned), scored_link_by_link(rows)
     assert expected[100, 0, 0, 0, 0, 0, 0, ""] == 1
     for broadcast_pairs in (0, 50, 2**20):
         assert Counter(values(token_links.score_links(aligned, counts, broadcast_pairs=broadcast_pairs))) == expected
@@ -102,7 +102,7 @@ def test_no_more_pairs_are_broadcast_than_allowed(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_rows_and_no_tokens(spark, encoders, rows):
     aligned = materialize(align_tokens(documents(spark, rows), *encoders))
-    scored = token_links.score_links(aligned, materialize(token_links.count_links(aligned)))
+    scored = token_links.score_links(aligned, token_links.count_links(aligned))
     assert values(scored) == [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in rows]
 
 
