@@ -2,8 +2,8 @@
 
 Beside a fixed list of insults, a lexicon of words and stems is learned from the labels, so the model
 works in whatever languages these cover. A training text's features come from a lexicon learned without
-its fold; otherwise the trees would trust the lexicon far more than new texts allow. One fold is also
-kept from the trees, to calibrate them. Scoring is one pass without a shuffle.
+its fold; otherwise the trees would trust the lexicon far more than new texts allow. Every fifth example
+of each label is kept from the trees, to calibrate them. Scoring is one pass without a shuffle.
 """
 
 import json
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.filesystem import FileSystem
@@ -69,7 +69,7 @@ def _lexicon_of(chosen_terms: DataFrame) -> Lexicon:
     return Lexicon(pa.array([row.term for row in rows], pa.string()), strengths.T)
 
 
-def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int], max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int]) -> Lexicon:
     """The terms far more frequent in toxic texts than in others. ``sizes`` has the bytes by label and fold."""
     groups = {(label, fold): f"count_{label}_{fold}" for label in (0, 1) for fold in range(FOLDS)}
 
@@ -92,8 +92,6 @@ def _learn_lexicon(examples: DataFrame, sizes: dict[tuple[int, int], int], max_t
         .agg(*sums(groups.values()))
         .select("term", F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
         .where(F.array_max("strengths") >= STRENGTHS[0])
-        .orderBy(F.array_max("strengths").desc(), "term")
-        .limit(max_terms)
     )
 
 
@@ -110,15 +108,13 @@ def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame
     return trees.transform(rows).withColumn("raw_score", vector_to_array("probability")[1])
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, rows_per_class: int = 10_000, max_terms: int = 20_000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the texts of the ``docs`` whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
     At most ``rows_per_class`` toxic and as many other ids are used, weighted back to their true
-    shares; this also bounds the labels that are broadcast. The lexicon has at most ``max_terms``.
-    Equal texts count once, and an id with conflicting labels is toxic. If the examples are too few to
-    spare a fold with both kinds, the trees get all of them and stay uncalibrated.
+    shares; this also bounds the labels that are broadcast, and the texts that the lexicon comes from.
+    Equal texts count once, and an id with conflicting labels is toxic. The first example of each label
+    serves both the trees and their calibration, so neither lacks a label however few examples there are.
     """
     examples = materialize(
         docs.select("doc_id", "text")
@@ -133,14 +129,15 @@ def train_toxicity(
     if len(kinds) < 2:
         return ToxicityModel(only_label=float(1 in kinds))
 
-    lexicon = _learn_lexicon(examples, sizes, max_terms)
+    lexicon = _learn_lexicon(examples, sizes)
     tasks = 2 * rows_per_class // _ROWS_PER_TRAINING_TASK + 1
-    features = materialize(_with_features(examples, lexicon, F.col("fold")).drop("text")).coalesce(tasks)
-    can_calibrate = len({(label, fold == 0) for label, fold in sizes}) == 4
-    trees = GBTClassifier(weightCol="weight", **_TREES).fit(features.where("fold > 0") if can_calibrate else features)
+    drawn = _with_features(examples, lexicon, F.col("fold")).withColumn("draw", F.xxhash64("text")).drop("text")
+    number = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1
+    features = materialize(drawn.withColumn("number", number)).coalesce(tasks)
+    calibrates = F.col("number") % FOLDS == 0
+    trees = GBTClassifier(weightCol="weight", **_TREES).fit(features.where(~calibrates | (F.col("number") == 0)))
     isotonic = IsotonicRegression(featuresCol="raw_score", weightCol="weight", predictionCol="calibrated")
-    calibration = isotonic.fit(_with_raw_score(features.where("fold = 0"), trees)) if can_calibrate else None
-    return ToxicityModel(lexicon, trees, calibration)
+    return ToxicityModel(lexicon, trees, isotonic.fit(_with_raw_score(features.where(calibrates), trees)))
 
 
 def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
@@ -152,7 +149,6 @@ def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> Non
         terms = list(zip(model.lexicon.terms.to_pylist(), model.lexicon.strengths.T.tolist()))
         spark.createDataFrame(terms, "term string, strengths array<float>").write.parquet(f"{folder}/lexicon")
         model.trees.save(f"{folder}/trees")
-    if model.calibration is not None:
         model.calibration.save(f"{folder}/calibration")
     parts = [name for name in ("lexicon", "trees", "calibration") if getattr(model, name) is not None]
     contents = json.dumps({"parts": parts, "only_label": model.only_label})
@@ -181,7 +177,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return docs.withColumn("score", F.lit(model.only_label))
     rows = docs.drop("score").select("text", F.struct("*").alias("row"))
     scored = _with_raw_score(_with_features(rows, model.lexicon, F.lit(FOLDS)), model.trees)
-    if model.calibration is None:
-        return scored.select("row.*", F.col("raw_score").alias("score"))
     blend = f"calibrated + {_TIE_BREAK}D * (raw_score - calibrated)"
     return model.calibration.transform(scored).select("row.*", *named(score=blend))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rosterlake.llm import queries, toxicity
-from rosterlake.llm.toxicity_features import FOLDS, Lexicon, dense_features
+from rosterlake.llm.toxicity_features import FOLDS, INSULTS, SECOND_PERSON, STRENGTHS, Lexicon, dense_features
 from tests.builders import frame, values
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
@@ -53,6 +54,50 @@ def test_each_feature_on_a_worked_example():
     assert not dense_features(pa.array(texts), lexicon, np.zeros(4, int))["strongest"].any()
 
 
+def features_word_by_word(text: str, strengths: dict[str, float]) -> dict[str, float]:
+    written = text.split()
+    bare = [word.lower().strip("!,.?") for word in written]
+    disguised = [bool(re.search(r"[a-z][013457@$!*._-]+[a-z]", word)) for word in bare]
+    reveal = str.maketrans("01!34@5$7", "oiieaasst", "*._-")
+    plain = [word.translate(reveal) if is_disguised else word for word, is_disguised in zip(bare, disguised)]
+    learned = [max((s for term, s in strengths.items() if f"{word} ".startswith(term)), default=0) for word in plain]
+    offensive = [at for at, word in enumerate(plain) if word in INSULTS or learned[at] >= STRENGTHS[2]]
+    counts = {
+        "insults": sum(word in INSULTS for word in plain),
+        **{f"learned_from_{least}": sum(strength >= least for strength in learned) for least in STRENGTHS},
+        "offensive": len(offensive),
+        "directed": sum(any(word in SECOND_PERSON for word in plain[max(at - 4, 0) : at + 5]) for at in offensive),
+        "disguised_offensive": sum(disguised[at] for at in offensive),
+    }
+    per_word = {f"{name}_density": count for name, count in counts.items()} | {
+        "second_person_rate": sum(word in SECOND_PERSON for word in plain),
+        "capitals_rate": sum(word.isupper() and len(spelling) > 1 for word, spelling in zip(written, plain)),
+        "exclamation_rate": sum("!" in word for word in written),
+        "punctuation_rate": sum(not word.isalnum() for word in written),
+        "disguise_rate": sum(disguised),
+    }
+    rates = {name: count / max(len(written), 1) for name, count in per_word.items()}
+    return counts | rates | {"strongest": max(learned, default=0)}
+
+
+def test_the_features_are_those_of_looking_at_each_word():
+    # The insults are made up for the test.
+    words = "You your du, I OK! idiot id10t m.o.r.o.n GROLP grolpish gr0lp? blap blaps zim the of a ... 42".split()
+    strengths, chance = {"grolp": 6.0, "blap ": 4.5, "zim": 2.0}, random.Random(0)
+    texts = ["".join(chance.choice(words) + chance.choice([" ", "\n", "  "]) for _ in range(n)) for n in range(90)]
+    lexicon = Lexicon(pa.array(list(strengths)), np.tile(np.float32(list(strengths.values())), (FOLDS + 1, 1)))
+    found = dense_features(pa.array(texts), lexicon, np.full(len(texts), FOLDS))
+    for row, text in enumerate(texts):
+        assert {name: column[row] for name, column in found.items()} == features_word_by_word(text, strengths)
+
+
+def test_a_handful_of_labels_is_calibrated_like_any_other(spark):
+    docs = documents(spark, [(0, abusive(0)), *((number, prose(number, 43)) for number in (1, 2, 3))])
+    model = toxicity.train_toxicity(docs, frame(spark, LABEL_COLUMNS, [(0, 1), (1, 0), (2, 0), (3, 0)]))
+    assert model.calibration is not None
+    assert all(0 <= score <= 1 for (score,) in values(toxicity.score_toxicity(docs, model), "score"))
+
+
 def test_new_forms_of_a_learned_stem_are_caught(spark, model):
     rows = [(number, abusive(number) if number % 2 else prose(number, 43)) for number in range(1000, 1100)]
     scores = values(toxicity.score_toxicity(documents(spark, rows), model), "doc_id", "score")
