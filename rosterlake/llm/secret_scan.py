@@ -28,7 +28,8 @@ GENERAL_PATTERNS = {
 }
 PATTERNS = GENERAL_PATTERNS | {
     "service": r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,})",
-    "jwt": r"\b(eyJ[A-Za-z0-9_-]{8,400}\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]{16,})",
+    # The second form has no value. It skips a header that nothing follows, which keeps the search linear.
+    "jwt": r"\b(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]{16,})|\beyJ[A-Za-z0-9_-]{8,}",
     "url": r"://[^\s:/@]+:([^\s:/@]+)@",
     "key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s|\\[rn])([A-Za-z0-9+/=\s\\]{63,}[A-Za-z0-9+/=])",
 }
@@ -63,7 +64,7 @@ def _candidates_in(text: str) -> list[tuple]:
     found = []
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
-            if len(value := match[1]) >= _SHORTEST_VALUE:
+            if len(value := match[1] or "") >= _SHORTEST_VALUE:
                 value_hash = blake2b(value.encode(), digest_size=16).digest()
                 found.append((kind, *match.span(), *match.span(1), value_hash, _looks(kind, match)))
     return sorted(found, key=lambda candidate: candidate[1])
