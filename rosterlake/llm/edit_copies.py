@@ -122,14 +122,14 @@ def _links_to_firsts(members: DataFrame, texts: DataFrame, budget: EditBudget) -
 
 def _link_block(block: pa.Table, budget: EditBudget) -> pa.Table:
     """Compare each row that ``asks`` with the rows that answer, unless they are already connected."""
-    texts, asks = block["text"].to_pylist(), block["asks"].to_numpy()
+    texts, asks, turns = block["text"].to_pylist(), block["asks"].to_numpy(), block["turn"].to_numpy()
     components, earlier = block["component"].to_numpy().copy(), np.array(block["earlier_buckets"].to_pylist())
     tallies = np.array([np.bincount(character_classes(text), minlength=256) for text in texts], np.int32)
     allowed = np.array([budget.edits(len(text)) for text in texts])
     links = []
     for one in np.flatnonzero(asks):
-        # A pair is compared only in the first bucket that it shares.
-        others = np.flatnonzero(~asks & (earlier != earlier[one]).all(axis=1))
+        # A pair is compared only in the first bucket that it shares, and only one of the two asks.
+        others = np.flatnonzero(~asks & (turns > turns[one]) & (earlier != earlier[one]).all(axis=1))
         # An edit takes away at most one character and brings at most one.
         surplus, limits = tallies[others] - tallies[one], np.maximum(allowed[others], allowed[one])
         for other in others[np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1)) <= 2 * limits]:
@@ -164,7 +164,8 @@ def _links_of_outsiders(members: DataFrame, texts: DataFrame, budget: EditBudget
         .withColumn("own", F.expr("pmod(hash(node), if(asks, asking_blocks, answering_blocks))"))
         .withColumn("facing", F.expr("explode(sequence(0, if(asks, answering_blocks, asking_blocks) - 1))"))
         .withColumn("meeting", F.expr("if(asks, array(own, facing), array(facing, own))"))
-        .select("bucket", "meeting", "earlier_buckets", "component", "text", "asks")
+        .withColumn("turn", F.expr(f"if(component = largest, {2**63 - 1}, node)"))
+        .select("bucket", "meeting", "earlier_buckets", "component", "text", "asks", "turn")
     )
     meetings = dealt.groupBy("bucket", "meeting")
     return materialize(meetings.applyInArrow(lambda block: _link_block(block, budget), LINK_COLUMNS))

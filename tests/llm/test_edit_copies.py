@@ -93,7 +93,7 @@ def test_likeness_follows_how_much_of_the_whole_text_is_shared(spark):
     assert edits == (None, None, None, 0, 3)
 
 
-def test_the_bands_recall_texts_within_the_limit_and_no_unrelated_ones():
+def test_the_bands_recall_texts_up_to_eight_edits_apart_and_no_unrelated_ones():
     texts = [prose(seed, 100 + 2 * seed) for seed in range(400)]
     originals = fingerprints(texts)
     copies = fingerprints([mistyped(text, 1 + seed % EditBudget().least, seed) for seed, text in enumerate(texts)])
