@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
-from rosterlake.sources.keyed import rewrite_keys, rows_of_keys, upsert
+from rosterlake.sources.keyed import rows_of_keys, stale_files, upsert
 from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.store import Transaction
 
@@ -76,7 +76,9 @@ def replace_totals(
 def add_to_totals(tables: Transaction, name: str, keys: Sequence[str], difference: DataFrame) -> DataFrame:
     """Add a ``difference``, which has one row for each of its keys, to a table of totals; return it as saved."""
     difference = materialize(difference)
-    rewrite_keys(tables, name, difference.select(*keys), lambda stored: add_totals([stored, difference], [], keys))
+    stale = stale_files(tables, name, difference.select(*keys))
+    totals = add_totals([tables.read_files(name, stale), difference], [], keys)
+    tables.swap_files(name, stale, tables.write_files(name, totals, keys))
     return difference
 
 

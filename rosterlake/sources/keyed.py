@@ -8,7 +8,7 @@ and those of people who have left are never written again. Reading a table stays
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
@@ -55,10 +55,9 @@ def _crumbs(tables: Tables, name: str) -> set[str]:
     return {file for files in small.values() if len(files) >= _FOLDED_FILES for file in files}
 
 
-def rewrite_keys(tables: Transaction, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the files that hold any of ``keys`` by ``change`` of their rows, which must keep all others."""
-    stale = _files_of_keys(tables, name, keys) | _crumbs(tables, name)
-    tables.swap_files(name, stale, tables.write_files(name, change(tables.read_files(name, stale)), keys.columns))
+def stale_files(tables: Tables, name: str, keys: DataFrame) -> set[str]:
+    """The files to write again when ``keys`` change: those that hold any, and small ones that are due to be folded."""
+    return _files_of_keys(tables, name, keys) | _crumbs(tables, name)
 
 
 def upsert(
@@ -81,8 +80,10 @@ def upsert(
     rows = tables.read_files(name, written)
     if written or removed is not None:
         changed = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None)
-        rewrite_keys(tables, name, changed, lambda stored: null_safe_join(stored, changed, keys, "left_anti"))
-        tables.swap_files(name, (), written)
+        if stale := stale_files(tables, name, changed):
+            staying = null_safe_join(tables.read_files(name, stale), changed, keys, "left_anti")
+            written |= tables.write_files(name, staying, keys)
+        tables.swap_files(name, stale, written)
     return rows
 
 

@@ -112,8 +112,7 @@ class Tables:
 
     def external(self, name: str) -> ExternalTable:
         """A table as Spark's catalog can describe it."""
-        if "files" in self._entry(name):
-            raise ValueError(f"{name} is kept by key, in single files that a catalog can't name")
+        self._require_whole_folders(name)
         root, schema = self.store.files.qualified(self.store.root), self._schema(name)
         table = ExternalTable(schema, f"{root}/{name}/{self.version(name)}", self.bucketing(name))
         if not (partitioning := self.partitioning(name)):
@@ -130,6 +129,10 @@ class Tables:
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{name} has the columns {stored}, but its new rows have {rows.dtypes}")
 
+    def _require_whole_folders(self, name: str) -> None:
+        if "files" in self._entry(name):
+            raise ValueError(f"{name} is kept by key, so its partitions aren't whole folders")
+
     def _paths(self, name: str) -> list[tuple[str, str]]:
         entry, partitioning, table = self._entry(name), self.partitioning(name), f"{self.store.root}/{name}"
         if "files" in entry:
@@ -182,6 +185,7 @@ class Transaction(Tables):
 
     def replace_partitions(self, name: str, partitions: Collection[str], rows: DataFrame) -> None:
         """Write ``rows`` as the whole of some ``partitions``. The other partitions keep their files."""
+        self._require_whole_folders(name)
         self.check_columns(name, rows)
         if partitions:
             stored = self._entry(name)["partitions"]

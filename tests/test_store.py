@@ -100,5 +100,7 @@ def test_a_scope_frees_the_scratch_of_its_concurrent_jobs(spark, pairs):
 
 def test_a_cluster_is_never_given_a_folder_of_one_machine(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", {"spark.sql.warehouse.dir": "file:/jobs/spark-warehouse"}.get)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(spark)
