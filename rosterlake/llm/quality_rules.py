@@ -57,10 +57,10 @@ def _trial(sample: DataFrame, rules: Mapping[str, str], measures: Mapping[str, s
     tried = sample.selectExpr(_CONTENT)
     for name, sql in timed.items():
         tried = tried.selectExpr("*", f"{_CLOCK} AS _before_{name}", f"{sql} AS {name}", f"{_CLOCK} AS _after_{name}")
-    spans = named(**{name: f"sum(_after_{name} - _before_{name})" for name in timed})
+    spans = named(**{f"_cost_{name}": f"sum(_after_{name} - _before_{name})" for name in timed})
     groups = tried.groupBy(*verdicts).agg(F.count("*").alias("_texts"), *spans).collect()
     outcomes = Counter({frozenset(compress(rules, row)): row["_texts"] for row in groups})
-    costs = {name: max(sum(row[name] for row in groups) / max(outcomes.total(), 1), 1.0) for name in timed}
+    costs = {name: max(sum(row[f"_cost_{name}"] for row in groups) / max(outcomes.total(), 1), 1.0) for name in timed}
     return outcomes, costs, {rule: costs[name] for rule, name in zip(rules, verdicts)}
 
 

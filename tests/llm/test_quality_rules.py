@@ -101,9 +101,10 @@ def test_rules_are_ordered_by_what_they_add_in_rejections_and_in_cost():
     ]
 
 
-def test_the_trial_finds_the_cheaper_of_two_rules_that_reject_alike(spark):
+@pytest.mark.parametrize("dear", ["n_repeat_words > 0", "size(sort_array(split(content, ''))) > 9000"])
+def test_the_trial_finds_the_cheaper_of_two_rules_that_reject_alike(spark, dear):
     docs = documents(spark, [(n, f"{prose(n, 1000)} " * (1 + n % 2)) for n in range(200)])
-    rules = {"dear": "n_repeat_words > 0", "cheap": "octet_length(content) > 9000"}
+    rules = {"dear": dear, "cheap": "octet_length(content) > 9000"}
     first, second = plan_cascade(docs, rules, sample_rows=100).steps
     assert (first.rule, second.rejected_share) == ("cheap", 0)
     assert 0.3 < first.rejected_share < 0.7 and second.nanoseconds > 3 * first.nanoseconds
