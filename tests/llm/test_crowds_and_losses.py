@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm import exact_dedup, licenses, packing, secret_scan, sharding, simhash
+from rosterlake.llm import collocations, exact_dedup, licenses, packing, secret_scan, sharding, simhash, token_links
+from rosterlake.llm.token_alignment import align_tokens
+from rosterlake.llm.token_streams import load_byte_level, load_sentencepiece
 from rosterlake.operators.execution import materialize
 from tests.builders import frame, values
 from tests.llm.corpora import prose, settings
@@ -75,7 +77,14 @@ def lose_executors(spark) -> None:
         cached.unpersist(True)
 
 
+def scored_links(docs: DataFrame) -> DataFrame:
+    aligned = materialize(align_tokens(docs, load_byte_level(), load_sentencepiece()).coalesce(2))
+    return token_links.score_links(aligned, token_links.count_links(aligned), broadcast_pairs=100)
+
+
 OPERATORS = {
+    "collocations": lambda docs, _: collocations.mine_collocations(docs.withColumn("lang", F.lit("xx"))),
+    "token links": lambda docs, _: scored_links(docs),
     "exact copies": lambda docs, _: exact_dedup.exact_copies(docs),
     "near copies": lambda docs, _: simhash.drop_near_copies(docs),
     "secrets": lambda docs, _: secret_scan.redact_secrets(docs, owner="doc_id", repository="doc_id"),
