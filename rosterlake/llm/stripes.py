@@ -2,6 +2,7 @@
 
 A task builds the stripes of its texts, and Spark merges those of one prefix element by element. The
 entry ``OTHER`` counts the ends of pieces and all rare words, so a stripe adds up to its prefix's frequency.
+A counter is shuffled as text like ``of:3 and the:2``, which takes half the bytes of a map.
 
 There is a pass for each length of prefix, from the empty one on. A phrase is no more frequent than its
 parts, so each pass leaves out what the one before proved rare. For this, tasks get a bitmap of bounded
@@ -24,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from rosterlake.functions.columns import named
 from rosterlake.llm.batches import binary_array, bounds_of, flat_bytes, slices
-from rosterlake.operators.execution import materialize
+from rosterlake.operators.execution import materialize, session_settings
 from rosterlake.operators.relational import union_all
 
 OTHER = ""
@@ -40,6 +41,8 @@ _PHRASE_HASH = f"""aggregate(split(phrase, ' '), xxhash64(lang), (hash, word) ->
 _BITS_PER_PHRASE = 64
 _SHARDS_PER_PARTITION = 4
 _STRIPE_KEY = ["lang", "prefix", "shard"]
+# A pass's shuffle files go once its result is saved, and not at some later garbage collection.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Prefixes(NamedTuple):
@@ -105,13 +108,14 @@ def _stripes_of(docs: pa.RecordBatch, prefixes: Prefixes) -> Iterator[pa.RecordB
     entries, langs, words = _entries(docs, prefixes)
     key = entries.column_names[:-1]
     counted = entries.group_by([*key, "next"], use_threads=False).aggregate([([], "count_all")])
-    gathered = counted.group_by(key, use_threads=False).aggregate([("next", "list"), ("count_all", "list")])
-    for stripes in gathered.combine_chunks().to_batches():
+    counts = pc.if_else(pc.equal(counted["count_all"], 1), None, counted["count_all"]).cast("string")
+    written = pc.binary_join_element_wise(words.take(counted["next"]), counts, ":", null_handling="skip")
+    gathered = counted.append_column("entry", written).group_by(key, use_threads=False).aggregate([("entry", "list")])
+    for stripes in gathered.to_batches():
         parts = [words.take(stripes[name]) for name in key[1:-1]] or [pa.repeat("", len(stripes))]
-        following, counts = stripes["next_list"], stripes["count_all_list"]
-        counters = pa.MapArray.from_arrays(following.offsets, words.take(following.values), counts.values.cast("int32"))
-        columns = [langs.take(stripes["lang"]), pc.binary_join_element_wise(*parts, " "), stripes["shard"], counters]
-        yield pa.record_batch(columns, [*_STRIPE_KEY, "counter"])
+        prefix, counter = pc.binary_join_element_wise(*parts, " "), pc.binary_join(stripes["entry_list"], " ")
+        lang = langs.take(stripes["lang"])
+        yield pa.record_batch({"lang": lang, "prefix": prefix, "shard": stripes["shard"], "counter": counter})
 
 
 def _partial_stripes(prefixes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +129,9 @@ def _merged(partial_stripes: DataFrame, min_count: int) -> DataFrame:
     frequent = f"if(count >= {min_count} AND word != '{OTHER}', struct(word, count), NULL)"
     return (
         partial_stripes.repartition(*_STRIPE_KEY)
-        .select(*_STRIPE_KEY, F.explode("counter").alias("word", "count"))
-        .groupBy(*_STRIPE_KEY, "word")
-        .agg(F.sum("count").alias("count"))
+        .select(*_STRIPE_KEY, F.explode(F.split("counter", " ")).alias("entry"))
+        .groupBy(*_STRIPE_KEY, F.substring_index("entry", ":", 1).alias("word"))
+        .agg(*named(count="sum(if(contains(entry, ':'), bigint(substring_index(entry, ':', -1)), 1))"))
         .groupBy(*_STRIPE_KEY)
         .agg(*named(total="sum(count)", counter=f"map_from_entries(collect_list({frequent}))"))
     )
@@ -176,8 +180,9 @@ def phrase_stripes(docs: DataFrame, *, longest: int, min_count: int, filter_byte
             prefixes = _next_prefixes(passes[-1], length, most_shards, filter_bytes)
         shared = spark.sparkContext.broadcast(prefixes)
         partial_stripes = docs.select("lang", "text").mapInArrow(
-            partial(_partial_stripes, shared), "lang string, prefix string, shard int, counter map<string, int>"
+            partial(_partial_stripes, shared), "lang string, prefix string, shard int, counter string"
         )
-        passes.append(materialize(_merged(partial_stripes, min_count)).withColumn("words", F.lit(length)))
+        with session_settings(spark, _FREE_SHUFFLE):
+            passes.append(materialize(_merged(partial_stripes, min_count)).withColumn("words", F.lit(length)))
         shared.unpersist()
     return union_all(passes)
