@@ -83,11 +83,17 @@ def test_a_refresh_writes_only_the_months_it_changes_and_a_repeat_none(spark, qu
             JOBS[table](batch, store, DEFAULT_CALENDAR)
             return [folder[-10:-3] for folder in store.current().folders(table) if folder not in before]
 
+        def cells_before_2026() -> list[str]:
+            periods = {f"{month:%Y%m}" for month in _until(2025, 12).months}
+            return [] if table == "roster_mart" else store.current().folders(f"{table}__cells", periods)
+
         JOBS[table](quiet_company.loaded(before=APRIL), store, _until(2026, 2))
         assert len(months_written(quiet_company.loaded(since=APRIL))) == 63
         from_leaving = [] if table == "recruiting_mart" else ["2026-01", "2026-02", "2026-03"]
+        earlier_cells = cells_before_2026()
         # The roster shows the day of leaving in all of an employee's months.
         assert months_written(correction)[-3 if table == "roster_mart" else 0 :] == from_leaving
+        assert cells_before_2026() == earlier_cells and (earlier_cells or table == "roster_mart")
         assert months_written(correction) == []
         assert_same_rows(store.read(table), getattr(full_build, table))
 
