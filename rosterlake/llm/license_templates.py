@@ -10,7 +10,7 @@ _LEAD_INS = ("Licensed under the", "This work is licensed under the", "Released
 def _notices(identifier: str, *names: str) -> list[str]:
     """The one-line ways of declaring a license."""
     declared = [f"{lead_in} {name}" for lead_in in _LEAD_INS for name in names]
-    return [f"SPDX-License-Identifier: {identifier}", *names, *declared]
+    return [f"SPDX-License-Identifier: {identifier}", f"License: {identifier}", *names, *declared]
 
 
 def _gnu(identifier: str, title: str, version: str) -> list[str]:
@@ -52,7 +52,7 @@ TEMPLATES = {
         furnished to do so, subject to the following conditions:""",
     ],
     "Apache-2.0": [
-        *_notices("Apache-2.0", "Apache License, Version 2.0"),
+        *_notices("Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0"),
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ],

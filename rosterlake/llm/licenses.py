@@ -3,10 +3,14 @@
 Notices and license files are compared with templates by the cosine of their TF-IDF vectors over
 words and word pairs. The vectors are sparse rows that meet through an inverted index of the templates,
 and a passage that a million files repeat is scored once. Directories then inherit through a join of
-their ancestors' paths. Everything is a Spark expression, and no text but possible notices is shuffled.
+their ancestors' paths. Everything is a Spark expression.
+
+One rare word, such as the German "mit", gives a short line a high cosine. So a match also needs more than
+half of the template's *anchors*: its word pairs, or its only word. That lets the scan rule out ordinary
+prose without loss, and no text but possible notices is saved or shuffled.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,49 +33,45 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(respelled, F.lit("[a-z]+|[0-9]+([.][0-9]+)?"), 0)
 
 
-def _cues(index: DataFrame, min_cosine: float) -> list[str]:
-    """Words of the templates, of which every passage that reaches ``min_cosine`` has at least one.
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _cues(index: DataFrame) -> dict[str, str]:
+    """Anchors, of which every passage that matches has at least one; each with its most telling word.
 
-    A cosine is at most the length of the shared part of the template's unit vector. Words are left out,
-    short and widespread ones first, while the terms made of them alone stay below that in every template.
+    Anchors are left out, short and widespread ones first, while no template loses more than half of its own.
     """
-    terms_with, rarity = defaultdict(list), {}
-    for term, idf, postings in index.select("term", "idf", "postings").collect():
-        rarity[term] = len(term) * idf
-        for word in (words := set(term.split())):
-            terms_with[word].append((words, postings))
-    # Cosines are rounded before they are compared.
-    limit = max(min_cosine - 1e-9, 0) ** 2
-    left_out, squares = set(), Counter()
-    for word in sorted(terms_with, key=lambda word: (rarity[word], word)):
-        added = Counter()
-        for words, postings in terms_with[word]:
-            if words - {word} <= left_out:
-                added.update({posting.template: (posting.weight / posting.norm) ** 2 for posting in postings})
-        if all(squares[template] + square < limit for template, square in added.items()):
-            left_out.add(word)
-            squares.update(added)
-    return sorted(terms_with.keys() - left_out)
-
-
-def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
+    entries = index.select("term", "idf", F.expr("filter(postings, posting -> posting.is_anchor)")).collect()
+    rarity = {term: (len(term) * idf, term) for term, idf, _ in entries}
+    cues, left_out = {}, Counter()
+    for term, _, postings in sorted(entries, key=lambda entry: rarity[entry.term]):
+        if all(2 * (left_out[posting.template] + 1) <= posting.anchors for posting in postings):
+            left_out.update(posting.template for posting in postings)
+        else:
+            cues[term] = max(term.split(), key=rarity.get)
+    return cues
+
+
+def _passages(text: Column, is_license_file: Column, cues: Mapping[str, str]) -> Column:
     """The lines and paragraphs of a lower-case text that may be a notice, and all of a license file."""
 
     def has_cue(passage: Column) -> Column:
-        return F.arrays_overlap(_words(passage), F.lit(cues).cast("array<string>"))
+        terms = F.transform(F.array(_words(passage)), _terms)[0]
+        return F.exists(terms, lambda term: term.isin(*cues))
 
     parts = F.array_union(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
-    notices = F.when(has_cue(text), F.filter(parts, has_cue)).otherwise(F.array())
+    may_have_cue = F.exists(_words(text), lambda word: word.isin(*set(cues.values())))
+    notices = F.when(may_have_cue, F.filter(parts, has_cue)).otherwise(F.array())
     return F.array_union(notices, F.array_compact(F.array(F.when(is_license_file, text))))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of neighbouring words in each ``passage``."""
-    words = _words(F.col("passage"))
-    pairs = "array_compact(transform(words, (word, place) -> word || ' ' || get(words, place + 1)))"
     return (
-        passages.select(*keys, words.alias("words"))
-        .select(*keys, F.explode(F.expr(f"words || {pairs}")).alias("term"))
+        passages.select(*keys, _words(F.col("passage")).alias("words"))
+        .select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy(*keys, "term")
         .agg(*named(tf="1 + ln(count(*))"))
     )
@@ -89,13 +89,15 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
         .withColumn("idf", 1 + F.ln(len(templates) / licenses_with_term))
         .withColumn("weight", F.expr("tf * idf"))
         .withColumn("norm", F.sqrt(F.sum(F.expr("weight * weight")).over(same_template)))
+        .withColumn("is_anchor", F.col("term").contains(" ") | (F.count("*").over(same_template) == 1))
+        .withColumn("anchors", F.count_if("is_anchor").over(same_template))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight", "norm")).alias("postings"))
+        .agg(*named(postings="collect_list(struct(template, license, weight, norm, is_anchor, anchors))"))
     )
 
 
 def _matches(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``match`` of each ``passage_key`` whose best template reaches ``min_cosine``.
+    """The ``match`` of each ``passage_key`` that reaches ``min_cosine`` with a template and has most of its anchors.
 
     Its first field orders matches by how much wording they share, so that a license's grant outranks
     the "all rights reserved" above it.
@@ -109,9 +111,9 @@ def _matches(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFr
     )
     return (
         weighted.select("passage_key", "own_weight", "own_norm", F.inline("postings"))
-        .groupBy("passage_key", "template", "license", "norm")
-        .agg(*named(cosine="round(sum(own_weight * weight / own_norm) / norm, 9)"))
-        .where(F.col("cosine") >= min_cosine)
+        .groupBy("passage_key", "template", "license", "norm", "anchors")
+        .agg(*named(cosine="round(sum(own_weight * weight / own_norm) / norm, 9)", anchored="count_if(is_anchor)"))
+        .where((F.col("cosine") >= min_cosine) & F.expr("2 * anchored > anchors"))
         .groupBy("passage_key")
         .agg(*named(best="max(struct(cosine, license, norm))"))
         .withColumn("shared", F.expr("round(best.cosine * best.norm, 6)"))
@@ -160,7 +162,7 @@ def scan_licenses(
         F.lower("text").alias("text"),
     )
     index = materialize(_template_index(files.sparkSession, templates))
-    possible = _passages(F.col("text"), F.col("is_license_file"), _cues(index, min_cosine))
+    possible = _passages(F.col("text"), F.col("is_license_file"), _cues(index))
     found = located.withColumn("passages", possible).drop("text")
     saved = materialize(found.withColumn("number", F.monotonically_increasing_id()))
 

@@ -1,7 +1,8 @@
+import random
 import re
 import textwrap
 from collections import Counter
-from math import log, sqrt
+from math import hypot, log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,5 +107,66 @@ def test_matches_are_those_of_scoring_every_passage(spark, monkeypatch, min_cosi
     assert found == values(scan_licenses(files, min_cosine=min_cosine), "doc_id", "license")
 
 
+def test_a_word_or_a_number_of_a_license_is_no_notice(spark):
+    texts = ["Komm mit", "Mit.", "Version 2.0", "divided by 4.0", "apache", "all rights", "License: MIT"]
+    rows = [(-1, "app", "COPYING", TEMPLATES["GPL-3.0"][-1]), *((n, "app", "x", text) for n, text in enumerate(texts))]
+    found = values(scan_licenses(frame(spark, COLUMNS, rows)).where("doc_id >= 0"), "doc_id", "license", "basis")
+    assert found == [*((number, "GPL-3.0", "inherited") for number in range(6)), (6, "MIT", "notice")]
+
+
+def terms_of(text: str) -> Counter:
+    words = [found[0] for found in re.finditer(r"[a-z]+|\d+(\.\d+)?", text.lower().replace("licenc", "licens"))]
+    return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
+
+
+WORDINGS = [(name, terms_of(text)) for name, texts in TEMPLATES.items() for text in texts]
+LICENSES_WITH = Counter(term for _, term in {(name, term) for name, terms in WORDINGS for term in terms})
+
+
+def weights_of(terms: Counter) -> dict[str, float]:
+    licenses = len(TEMPLATES)
+    return {t: (1 + log(n)) * (1 + log(licenses / LICENSES_WITH.get(t, licenses))) for t, n in terms.items()}
+
+
+def match_against_every_template(text: str, is_license_file: bool) -> tuple:
+    matches = []
+    for passage in {*text.split("\n"), *text.split("\n\n"), *[text] * is_license_file}:
+        own, scored = weights_of(terms_of(passage)), []
+        for name, terms in WORDINGS:
+            anchors = [term for term in terms if " " in term] or terms
+            if 2 * sum(term in own for term in anchors) > len(anchors):
+                theirs = weights_of(terms)
+                shared = sum(weight * own.get(term, 0) for term, weight in theirs.items()) / hypot(*own.values())
+                scored.append((round(shared / hypot(*theirs.values()), 9), name, round(shared, 6)))
+        matches += [(shared, name) for cosine, name, shared in sorted(scored)[-1:] if cosine >= 0.6]
+    return max(matches, default=())
+
+
+def test_a_random_tree_is_licensed_as_by_scoring_everything_and_walking_up(spark):
+    chance, wordings = random.Random(0), [" ".join(text.split()) for texts in TEMPLATES.values() for text in texts]
+    rows, own, licensed = [], {}, {}
+    for number in range(300):
+        words = chance.choice(wordings).split()[chance.choice([0, 0, 1, 2, 99]) :]
+        text = chance.choice(["\n", "\n\n", " "]).join([prose(number, chance.choice([1, 30])), " ".join(words)])
+        folder = (chance.choice("rs"), *chance.choices("abc", k=chance.randint(0, 4)))
+        is_license_file = number % 12 == 0
+        rows.append((number, folder[0], "/".join([*folder[1:], f"LICENSE-{number}" if is_license_file else "x"]), text))
+        own[number] = folder, is_license_file, match_against_every_template(text, is_license_file)
+        if is_license_file:
+            licensed[folder] = max(licensed.get(folder, ()), own[number][-1])
+    expected = []
+    for number, (folder, is_license_file, match) in own.items():
+        above = [licensed[folder[:depth]] for depth in range(len(folder), 0, -1) if folder[:depth] in licensed]
+        decisive = [match] if match or is_license_file else above
+        expected.append((number, (decisive[0] or ["NOASSERTION"])[-1] if decisive else None))
+    assert values(scan_licenses(frame(spark, COLUMNS, rows)), "doc_id", "license") == expected
+
+
+def test_ordinary_prose_is_ruled_out_in_the_scan(spark):
+    cues = licenses._cues(licenses._template_index(spark, TEMPLATES))
+    text = "this is not the one that was with your friends, and it is free.\n\nyou may see some of the work in 2.0"
+    assert spark.range(1).select(licenses._passages(F.lit(text), F.lit(False), cues)).first() == ([],)
+
+
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, COLUMNS, [])).count() == 0
