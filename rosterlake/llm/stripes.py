@@ -13,6 +13,7 @@ The stripe of a very frequent prefix is cut into shards by the next word, which
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,7 @@ _PHRASE_HASH = f"""aggregate(split(phrase, ' '), xxhash64(lang), (hash, word) ->
     (shiftleft(hash, {_ROTATION}) | shiftrightunsigned(hash, {64 - _ROTATION})) ^ xxhash64(word))"""
 _BITS_PER_PHRASE = 64
 _SHARDS_PER_PARTITION = 4
+_COMBINED_BYTES = 10 * 2**20
 _STRIPE_KEY = ["lang", "prefix", "shard"]
 # A pass's shuffle files go once its result is saved, and not at some later garbage collection.
 _FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -66,8 +68,8 @@ class Prefixes(NamedTuple):
 
 
 def _hashes(values: pa.DictionaryArray) -> np.ndarray:
-    spellings = values.dictionary.cast(pa.large_binary()).to_pylist()
-    return np.array([xxh64_intdigest(value, _SPARK_SEED) for value in spellings], np.uint64)[values.indices.to_numpy()]
+    spellings = values.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, spellings, repeat(_SPARK_SEED)), np.uint64)[values.indices.to_numpy()]
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -81,8 +83,8 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     return words, pieces, np.searchsorted(bounds + np.arange(len(bounds)), starts) - 1
 
 
-def _entries(docs: pa.RecordBatch, prefixes: Prefixes) -> tuple[pa.Table, pa.Array, pa.Array]:
-    """A row for each occurrence of a prefix, in numbers, with the languages and the words that these stand for."""
+def _occurrences(docs: pa.RecordBatch, prefixes: Prefixes) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
+    """The language, words, shard and next word of each prefix in the texts, as numbers; then what these stand for."""
     (words, pieces, owners), langs = _words(docs["text"]), docs["lang"].dictionary_encode()
     length, count = prefixes.length, len(words)
     numbers, word_hashes = (np.pad(values, (0, length)) for values in (words.indices.to_numpy(), _hashes(words)))
@@ -95,43 +97,58 @@ def _entries(docs: pa.RecordBatch, prefixes: Prefixes) -> tuple[pa.Table, pa.Arr
     starts = np.flatnonzero(is_prefix)
     # The longer phrase can be frequent only if it is so without its first word too.
     goes_on = np.append(is_prefix, length == 0)[starts + 1] & (pieces[starts + length] == pieces[starts])
-    columns = {
-        "lang": langs.indices.to_numpy()[owners[starts]],
-        **{f"word_{place}": numbers[starts + place] for place in range(length)},
-        "shard": (word_hashes[starts + length] % prefixes.shards_of(hashes[starts])).astype(np.int32),
-        "next": np.where(goes_on, numbers[starts + length], len(words.dictionary)),
-    }
-    return pa.table(columns), langs.dictionary, pa.concat_arrays([words.dictionary.cast("string"), pa.array([OTHER])])
+    columns = [
+        langs.indices.to_numpy()[owners[starts]],
+        *(numbers[starts + place] for place in range(length)),
+        (word_hashes[starts + length] % prefixes.shards_of(hashes[starts])).astype(np.int32),
+        np.where(goes_on, numbers[starts + length], len(words.dictionary)),
+    ]
+    return columns, langs.dictionary, pa.concat_arrays([words.dictionary.cast("string"), pa.array([OTHER])])
+
+
+def _numbered(columns: list[np.ndarray]) -> np.ndarray:
+    """A number from 0, without gaps, for each distinct row of some columns of natural numbers."""
+    codes = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        base = int(column.max()) + 1
+        codes = (codes if (int(codes.max()) + 1) * base < 2**63 else _numbered([codes])) * base + column
+    return pa.array(codes).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _stripes_of(docs: pa.RecordBatch, prefixes: Prefixes) -> Iterator[pa.RecordBatch]:
-    entries, langs, words = _entries(docs, prefixes)
-    key = entries.column_names[:-1]
-    counted = entries.group_by([*key, "next"], use_threads=False).aggregate([([], "count_all")])
-    counts = pc.if_else(pc.equal(counted["count_all"], 1), None, counted["count_all"]).cast("string")
-    written = pc.binary_join_element_wise(words.take(counted["next"]), counts, ":", null_handling="skip")
-    gathered = counted.append_column("entry", written).group_by(key, use_threads=False).aggregate([("entry", "list")])
-    for stripes in gathered.to_batches():
-        parts = [words.take(stripes[name]) for name in key[1:-1]] or [pa.repeat("", len(stripes))]
-        prefix, counter = pc.binary_join_element_wise(*parts, " "), pc.binary_join(stripes["entry_list"], " ")
-        lang = langs.take(stripes["lang"])
-        yield pa.record_batch({"lang": lang, "prefix": prefix, "shard": stripes["shard"], "counter": counter})
+    (*key, following), langs, words = _occurrences(docs, prefixes)
+    if not len(following):
+        return
+    stripes = _numbered(key)
+    examples = np.empty(stripes.max() + 1, np.int64)
+    examples[stripes] = np.arange(len(stripes))
+    lang, *prefix, shard = (column[examples] for column in key)
+
+    entries, counts = np.unique(stripes * len(words) + following, return_counts=True)
+    owners, following = np.divmod(entries, len(words))
+    repeats = pa.array(counts, mask=counts == 1).cast("string")
+    written = pc.binary_join_element_wise(words.take(following), repeats, ":", null_handling="skip")
+    counter = pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(np.bincount(owners)), written), " ")
+    prefix = pc.binary_join_element_wise(*map(words.take, prefix), " ") if prefix else pa.repeat("", len(lang))
+    yield pa.record_batch({"lang": langs.take(lang), "prefix": prefix, "shard": shard, "counter": counter})
 
 
 def _partial_stripes(prefixes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _COMBINED_BYTES):
             yield from _stripes_of(batch[part], prefixes.value)
 
 
 def _merged(partial_stripes: DataFrame, min_count: int) -> DataFrame:
     """The sum of each prefix's stripes, as its ``total`` and the ``counter`` of its frequent next words."""
-    frequent = f"if(count >= {min_count} AND word != '{OTHER}', struct(word, count), NULL)"
+    frequent = f"if(word != '{OTHER}', struct(word, count), NULL)"
     return (
         partial_stripes.repartition(*_STRIPE_KEY)
         .select(*_STRIPE_KEY, F.explode(F.split("counter", " ")).alias("entry"))
         .groupBy(*_STRIPE_KEY, F.substring_index("entry", ":", 1).alias("word"))
         .agg(*named(count="sum(if(contains(entry, ':'), bigint(substring_index(entry, ':', -1)), 1))"))
+        .groupBy(*_STRIPE_KEY, *named(word=f"if(count >= {min_count}, word, '{OTHER}')"))
+        .agg(F.sum("count").alias("count"))
         .groupBy(*_STRIPE_KEY)
         .agg(*named(total="sum(count)", counter=f"map_from_entries(collect_list({frequent}))"))
     )

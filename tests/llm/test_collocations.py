@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -82,6 +83,11 @@ def test_the_stripe_of_a_word_that_is_half_of_all_is_merged_in_many_shards(spark
     assert max(total for total, _ in shards) < 6000 / 8
 
 
+def test_prefixes_are_told_apart_where_their_numbers_would_overflow():
+    columns = [np.array([0, 4, 0, 4]), *[np.array([0, 0, 0, 2**31 - 1])] * 3]
+    assert stripes._numbered(columns).tolist() == [0, 1, 0, 2]
+
+
 def test_the_first_of_a_large_group_are_found_over_several_heats(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2990, 'large', NULL) AS kind")
     with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
