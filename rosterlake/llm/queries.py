@@ -100,13 +100,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with shards balanced by bytes and equal texts kept together."""
-    return sharding.shard_documents(read_table(spark, data_dir).select("doc_id", "text"), SHARDS).select(
-        "doc_id",
-        "size",
-        *named(text_crc32="crc32(coalesce(text, ''))", law="'bytes'"),
-        "shard",
-        "slot",
-        *named(grown_shard="int(NULL)"),
+    text = F.coalesce("text", F.lit(""))
+    summaries = read_table(spark, data_dir).select(
+        "doc_id", *named(group=F.xxhash64(text), size=F.octet_length(text) + 1, text_crc32=F.crc32(text))
+    )
+    # Saved, so that the texts are read once, and not again to sample the ranges.
+    sharded = sharding.shard_documents(materialize(summaries), SHARDS, group=F.col("group"), size=F.col("size"))
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.columns import named
 from rosterlake.llm.ordering import constant_array, count_at_most, with_position
 
 _TOTALS_PER_PASS = 4096
@@ -99,7 +100,7 @@ def shard_documents(
 
     A null text is empty, a null group is group 0, and a text of any length stays whole. Within a
     group, slots follow ``doc_id``, nulls first; repeated rows each get their own. Columns named like
-    the results are replaced, and no rows give no rows.
+    the results are replaced, all others stay, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
@@ -107,14 +108,15 @@ def shard_documents(
     group = F.xxhash64(text) if group is None else F.coalesce(group.cast("long"), F.lit(0))
     size = F.octet_length(text) + 1 if size is None else F.greatest(size, F.lit(1))
     # The input split lets a range end among rows that share both their group and their id.
-    sized = docs.withColumns({"_key": group, "_split": F.spark_partition_id(), "size": size.cast("long")})
+    sized = docs.select(
+        "doc_id", *named(_key=group, _split=F.spark_partition_id(), size=size.cast("long"), row=F.struct("*"))
+    )
     ordered = with_position(sized, ["_key", "doc_id", "_split"], "_position")
     firsts = _first_positions(ordered, shards)
-    return (
-        ordered.withColumn("shard", count_at_most(F.col("_position"), firsts, "bigint") - 1)
-        .withColumn("slot", F.col("_position") - F.get(constant_array(firsts, "bigint"), "shard"))
-        .drop("_key", "_split", "_position")
-    )
+    shard = count_at_most(F.col("_position"), firsts, "bigint") - 1
+    slot = F.col("_position") - F.get(constant_array(firsts, "bigint"), "shard")
+    own = [F.col("row")[name].alias(name) for name in docs.drop("size", "shard", "slot").columns]
+    return ordered.withColumn("shard", shard).select(*own, "size", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

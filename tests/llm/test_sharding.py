@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import queries, sharding
 from tests.builders import frame, values
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING_COLUMNS, documents, odd_rows, prose, surviving_columns, with_clashing_columns
 
 
 def least_largest_shard(sizes: list[int], shards: int) -> int:
@@ -67,6 +67,11 @@ def test_odd_rows(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "shards")), *columns) == values(sharded, *columns)
 
 
+def test_only_columns_named_like_the_results_are_replaced(spark):
+    sharded = sharding.shard_documents(with_clashing_columns(documents(spark, [(1, "one"), (2, "two")])), 2)
+    assert surviving_columns(sharded) == set(CLASHING_COLUMNS) - {"size", "shard", "slot"}
+
+
 def test_no_rows_and_no_shards(spark):
     assert sharding.shard_documents(documents(spark, []), 8).count() == 0
     with pytest.raises(ValueError, match="at least 1"):
