@@ -5,7 +5,8 @@ coded in the longest context that has seen it; every longer one costs an escape,
 number of different bytes seen there (method C), and rules its bytes out below. The statistics are
 frozen, so a text's code length under each language is exact. The shortest code names the language.
 
-Counting runs over all labelled texts, summed in each task before the shuffle. Scoring has no shuffle.
+Counting runs over a bounded number of labelled texts for each language, summed in each task before the
+shuffle. So the model, which every task gets, doesn't grow with the corpus. Scoring has no shuffle.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,21 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named
 from rosterlake.llm.batches import flat_bytes, reduce_segments, slices, text_or_empty, with_computed
+from rosterlake.llm.ordering import first_per_group
 from rosterlake.operators.execution import materialize
 
 UNDETERMINED = "und"
+ROWS_PER_LANGUAGE = 4000
 
 # A gram is up to seven bytes in one number, the newest lowest, under a marker bit that gives its length.
 _LONGEST_GRAM = 7
+_ORDER = 3
 # Stands before each text as the context of its first bytes. It never occurs in UTF-8.
 _START = 0xFF
 _BYTES_AT_ONCE = 2**21
 _LETTER = r"\p{L}"
+# What any text may cost beyond its limit for each byte, so that a name or a link doesn't condemn a short one.
+_SPARE_BITS = 256
 _COUNT_COLUMNS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 
 
@@ -105,7 +111,36 @@ class LanguageModel(NamedTuple):
         return bits
 
 
-def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
+class CrossFittedModel(NamedTuple):
+    """Models of the same languages for the texts of even and of odd length, each learned from the others."""
+
+    for_even: LanguageModel
+    for_odd: LanguageModel
+
+    @property
+    def trees(self) -> dict[str, ContextTree]:
+        """One tree of each language, in alphabetical order."""
+        return self.for_even.trees
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The bits of each whole text (columns) in each language (rows), under the model that hasn't seen it."""
+        bits, parities = np.zeros((len(self.trees), len(texts))), pc.binary_length(texts).to_numpy() % 2
+        for parity, model in enumerate(self):
+            bits[:, parities == parity] = model.code_lengths(texts.filter(parities == parity))
+        return bits
+
+
+def _examples(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """The distinct texts of each ``lang``, as far as they are among the ``rows_per_language`` of least hash."""
+    texts = labelled.where("lang IS NOT NULL").select(*named(lang="string(lang)", text=text_or_empty()))
+    draws = texts.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    drawn = first_per_group(draws, "lang", ["draw"], rows_per_language, spread_by="draw")
+    one_per_language = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"))
+    chosen = texts.join(F.broadcast(one_per_language), "lang").where("xxhash64(text) <= last_draw")
+    return chosen.select("lang", "text").distinct()
+
+
+def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     """How often each gram of up to ``order`` + 1 bytes occurs in each language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +154,7 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = F.array(*(F.col("gram").bitwiseAND(marker - 1) + marker for marker in markers))
     return (
-        labelled.where("lang IS NOT NULL")
-        .select(*named(lang="string(lang)", text=text_or_empty()))
-        .mapInArrow(count, "lang string, gram long, count long")
+        examples.mapInArrow(count, "lang string, gram long, count long")
         .where(F.col("gram").bitwiseAND(0xFF) != _START)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
@@ -140,9 +173,16 @@ def _trees(pruned_counts: DataFrame) -> dict[str, ContextTree]:
 
 
 def train_languages(
-    labelled: DataFrame, *, order: int = 3, grams_per_language: int | None = None, grams_in_all: int | None = None
+    labelled: DataFrame,
+    *,
+    rows_per_language: int = ROWS_PER_LANGUAGE,
+    order: int = _ORDER,
+    grams_per_language: int | None = None,
+    grams_in_all: int | None = None,
 ) -> LanguageModel:
-    """Learn each ``lang`` from every whole ``text`` that has it; rows that lack either are skipped.
+    """Learn each ``lang`` from up to ``rows_per_language`` whole texts that have it, chosen by their hash.
+
+    Rows that lack a ``lang`` or a ``text`` are skipped, and equal texts count once.
 
     Every gram is kept unless a bound is given. Then a tree is pruned to the at most ``grams_per_language``
     most frequent grams, or to its equal share of ``grams_in_all`` if that is less. This bounds the model that
@@ -150,10 +190,11 @@ def train_languages(
     """
     if not 0 <= order < _LONGEST_GRAM:
         raise ValueError(f"order must be from 0 to {_LONGEST_GRAM - 1}, not {order}")
+    examples = _examples(labelled, rows_per_language)
     if grams_per_language is None and grams_in_all is None:
-        return LanguageModel(_trees(_gram_counts(labelled, order)), order)
+        return LanguageModel(_trees(_gram_counts(examples, order)), order)
     # Counts are graded in eighths of a doubling, so a language has a few hundred grades at most.
-    counts = materialize(_gram_counts(labelled, order)).withColumn("grade", F.floor(8 * F.log2("count")))
+    counts = materialize(_gram_counts(examples, order)).withColumn("grade", F.floor(8 * F.log2("count")))
     share = None if grams_in_all is None else grams_in_all // max(counts.select("lang").distinct().count(), 1)
     as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     one_per_language = (
@@ -181,13 +222,13 @@ def load_languages(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(_trees(counts), order or 0)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | CrossFittedModel) -> DataFrame:
     """Add each whole text's ``lang_pred``, its probability ``score`` and its ``bits_per_byte``.
 
     Only the text is read, so other columns may be null and rows repeated. A tie goes to the first
     language of the alphabet. A text that is null or has no letter, and any text under a model without
-    languages, is ``und`` with score 0 and null bits. Columns named like the results are replaced, and
-    no rows give no rows.
+    languages, is ``und`` with score 0 and null bits. Columns named like the results are replaced, all
+    others stay, and no rows give no rows.
     """
     names = np.array([*model.trees, UNDETERMINED])
 
@@ -221,3 +262,33 @@ def drop_unidentified(
     identified = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return identified.where(is_clear).select("row.*")
+
+
+def _cross_fitted(examples: DataFrame) -> CrossFittedModel:
+    even, odd = (_trees(_gram_counts(examples.where(F.octet_length("text") % 2 == half), _ORDER)) for half in (0, 1))
+    # A language that only one half has must make do with that half's tree.
+    return CrossFittedModel(*(LanguageModel(dict(sorted(trees.items())), _ORDER) for trees in (even | odd, odd | even)))
+
+
+def relabel_languages(
+    docs: DataFrame, *, rows_per_language: int = ROWS_PER_LANGUAGE, min_score: float = 0.5
+) -> DataFrame:
+    """The documents whose language is clear, with ``lang`` set to it, as learned from the documents' own labels.
+
+    No text vouches for itself: each is scored by a model learned from the other half of the examples. It goes
+    if it is ``und``, if no language reaches ``min_score``, or if it is noise: coded in more bits for each byte
+    than halfway from its language's held-out median to 8, and at least one more than that median.
+
+    A null ``lang`` is filled in. Without any labelled text that has a letter, all texts that have one stay as
+    they are. Repeated rows fare alike, all other columns stay, and no rows give no rows.
+    """
+    examples = materialize(_examples(docs.where(F.col("text").rlike(_LETTER)), rows_per_language))
+    model = _cross_fitted(examples)
+    if not model.trees:
+        return drop_unidentified(docs, model.for_even)
+    usual = identify_languages(examples, model).groupBy("lang").agg(F.median("bits_per_byte")).collect()
+    limits = F.create_map(*(F.lit(value) for lang, bits in usual for value in (lang, max((bits + 8) / 2, bits + 1))))
+    limit = limits[F.col("lang_pred")] + F.try_divide(F.lit(_SPARE_BITS), F.octet_length("text"))
+    identified = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+    clear = identified.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= limit))
+    return clear.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")

@@ -1,3 +1,5 @@
+import random
+from base64 import b64encode
 from collections import Counter, defaultdict
 from math import log2
 
@@ -7,7 +9,15 @@ import pytest
 
 from rosterlake.llm import language, queries
 from tests.builders import frame, values
-from tests.llm.corpora import documents, final_plan, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING_COLUMNS,
+    documents,
+    final_plan,
+    odd_rows,
+    prose,
+    surviving_columns,
+    with_clashing_columns,
+)
 
 # Made-up languages that differ in their letters.
 LETTERS = {"aa": "abcdeéf", "bb": "defghöi"}
@@ -97,6 +107,7 @@ def test_odd_rows(spark, model):
             assert lang in ({"bb"} if doc_id == 2 else LETTERS) and 0.5 <= score <= 1 and bits > 0
         else:
             assert (lang, score, bits) == ("und", 0, None)
+    assert surviving_columns(identified) == set(CLASHING_COLUMNS) - {"lang_pred", "score"}
     assert language.identify_languages(documents(spark, []), model).count() == 0
 
 
@@ -122,3 +133,23 @@ def test_held_out_documents_are_identified(spark, data_root):
     held_out = values(found.where("held_out"), "lang", "lang_pred")
     assert 200 < len(held_out) < 300
     assert np.mean([lang == predicted for lang, predicted in held_out]) > 0.97
+
+
+def test_each_language_is_learned_from_a_bounded_number_of_distinct_texts(spark):
+    rows = [("aa", prose(seed % 200, 5)) for seed in range(600)] + [("bb", "one"), ("bb", "one"), ("bb", "two")]
+    assert Counter(lang for lang, _ in values(language._examples(labelled(spark, rows), 10))) == {"aa": 10, "bb": 2}
+
+
+def test_relabelling_drops_noise_corrects_wrong_labels_and_keeps_clean_texts(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "lang")
+    clean = values(docs.where("length(text) > 200 AND text NOT RLIKE '!!|###'"))
+    german = [text[100:] for _, text, lang in clean if lang == "de"][:20]
+    # The noise is made up for the test.
+    noise = [(-100 - n, b64encode(random.Random(n).randbytes(600)).decode()[n:], "en") for n in range(20)]
+    mislabelled = [(-1 - n, text, None if n % 2 else "en") for n, text in enumerate(german)]
+    extra = frame(spark, "doc_id long, text string, lang string", noise + mislabelled)
+    found = dict(values(language.relabel_languages(docs.union(extra)), "doc_id", "lang"))
+    assert not found.keys() & {doc_id for doc_id, *_ in noise}
+    assert [found.get(doc_id) for doc_id, *_ in mislabelled] == ["de"] * 20
+    assert found.keys() >= {doc_id for doc_id, *_ in clean}
+    assert np.mean([found[doc_id] == lang for doc_id, _, lang in clean]) > 0.99
