@@ -39,14 +39,15 @@ def hold_source(tables: Transaction, table: str, rows: DataFrame) -> DataFrame:
     """Store a raw table in a warehouse, which from now on reads it from there; return it as stored.
 
     Those about employees are bucketed alike, so the shuffle by employee is paid once and not by every job.
-    A warehouse keeps its first number of buckets, by default that of shuffle partitions, unless it is set anew.
+    A warehouse keeps its first number of buckets unless that is set anew. By default it is the number of
+    shuffle partitions or, where nobody has chosen that, of cores.
     """
     known_sources(tables)[table] = None
     if table not in EMPLOYEE_COLUMNS:
         return tables.replace(table, rows)
-    settings = tables.store.spark.conf
-    usual = tables.notes.get("buckets") or settings.get("spark.sql.shuffle.partitions")
-    tables.notes["buckets"] = buckets = int(settings.get(BUCKETS_SETTING, str(usual)))
+    spark = tables.store.spark
+    usual = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    tables.notes["buckets"] = buckets = int(spark.conf.get(BUCKETS_SETTING, None) or tables.notes.get("buckets", usual))
     return tables.replace_bucketed(table, rows, Bucketing(EMPLOYEE_COLUMNS[table], buckets))
 
 
