@@ -82,7 +82,8 @@ def upsert(
         changed = union_all(frame.select(*keys) for frame in (rows, removed) if frame is not None)
         if stale := stale_files(tables, name, changed):
             staying = null_safe_join(tables.read_files(name, stale), changed, keys, "left_anti")
-            written |= tables.write_files(name, staying, keys)
+            # Without the shuffle, a task for each small file would write as many again.
+            written |= tables.write_files(name, staying.hint("rebalance", keys[0]), keys)
         tables.swap_files(name, stale, written)
     return rows
 

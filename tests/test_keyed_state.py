@@ -21,6 +21,8 @@ KEYS, FILE_ROWS = 200_000, 2000
 def session(spark):
     own = spark.newSession()
     own.conf.set(FILE_ROWS_SETTING, FILE_ROWS)
+    # As on a cluster, each of a few small files is read by a task of its own.
+    own.conf.set("spark.sql.files.minPartitionNum", 12)
     return own
 
 
