@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.history.versions import EXPORT_KEY, TRACKED, corrected_exports, versions
-from rosterlake.incremental.state import distinct_values, merge_latest
+from rosterlake.incremental.state import distinct_values, merge_versions
 from rosterlake.models import staging
 from rosterlake.operators.execution import scratch_scope
+from rosterlake.operators.relational import latest_per_key
 from rosterlake.sources.keyed import rows_of_keys, upsert
 from rosterlake.sources.layouts import by_month_of
 from rosterlake.sources.store import TableStore
@@ -33,10 +34,11 @@ def merge_snapshots(raw_employees: DataFrame, store: TableStore) -> None:
     """Merge a batch of HR rows. Only the employees whose history it contradicts are restated."""
     batch = corrected_exports(staging.snapshots(raw_employees)).select(*EXPORT_KEY, *TRACKED, "loaded_at")
     with scratch_scope(store.spark), store.transaction() as tables:
-        added = merge_latest(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch, by_month_of("report_date")).added
+        added = merge_versions(tables, _EXPORTS, EXPORT_KEY, ["loaded_at"], batch, by_month_of("report_date")).added
         if _EXPORTS in tables.before:
             stored = rows_of_keys(tables, TABLE, added.select("employee_id"))
             affected = distinct_values("employee_id", _contradicting(added, stored))
-            upsert(tables, TABLE, ["employee_id"], versions(rows_of_keys(tables, _EXPORTS, affected)))
+            exports = latest_per_key(rows_of_keys(tables, _EXPORTS, affected), EXPORT_KEY, ["loaded_at"])
+            upsert(tables, TABLE, ["employee_id"], versions(exports))
         else:
             tables.replace_keyed(TABLE, versions(added), ["employee_id"])

@@ -1,7 +1,7 @@
 """The kinds of stored state that incremental and streaming jobs keep, and how a batch changes them.
 
 State is kept by key, in a folder for each period if its key has a time part. A batch looks only into the
-folders of its own periods, and rewrites only the files that hold a key that it changes.
+folders of its own periods, and rewrites at most the files that hold a key that it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.execution import materialize
 from rosterlake.operators.relational import add_totals, latest_per_key, null_safe_join, union_all
-from rosterlake.sources.keyed import rows_of_keys, stale_files, upsert
+from rosterlake.sources.keyed import append_versions, rows_of_keys, stale_files, upsert
 from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.store import Transaction
 
@@ -41,6 +41,19 @@ def differing(now: DataFrame, then: DataFrame) -> DataFrame:
     return union_all([now, then]).groupBy(*now.columns).count().where("count = 1").drop("count")
 
 
+def _start(
+    tables: Transaction, name: str, keys: Sequence[str], rows: DataFrame, partitioning: Partitioning | None
+) -> Changes:
+    added = tables.replace_keyed(name, rows, keys, partitioning)
+    return Changes(added, added.limit(0))
+
+
+def _newer(arrived: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``arrived`` rows that are greater than all ``stored`` ones of their key."""
+    contest = union_all([arrived, stored.withColumn("_is_held", F.lit(True))])
+    return latest_per_key(contest, keys, [*order, "_is_held"]).where("_is_held IS NULL").drop("_is_held")
+
+
 def merge_latest(
     tables: Transaction,
     name: str,
@@ -56,16 +69,35 @@ def merge_latest(
     """
     arrived = latest_per_key(rows, keys, order) if order else rows
     if name not in tables:
-        added = tables.replace_keyed(name, arrived, keys, partitioning)
-        return Changes(added, added.limit(0))
+        return _start(tables, name, keys, arrived, partitioning)
     arrived = materialize(arrived)
     stored = rows_of_keys(tables, name, arrived.select(*keys))
-    contest = union_all([arrived, stored.withColumn("_is_held", F.lit(True))])
-    winners = latest_per_key(contest, keys, [*order, "_is_held"]).where("_is_held IS NULL")
-    added = upsert(tables, name, keys, winners.drop("_is_held"))
+    added = upsert(tables, name, keys, _newer(arrived, stored, keys, order))
     return Changes(added, only(stored, added, *keys))
 
 
+def merge_versions(
+    tables: Transaction,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows: DataFrame,
+    partitioning: Partitioning | None = None,
+) -> Changes:
+    """Like ``merge_latest``, with the same result, for state that is looked up by key but never read whole.
+
+    What a batch writes follows its changes, wherever their keys lie. In return the table may also hold a
+    key's earlier versions, so whoever looks one up must take its latest row.
+    """
+    arrived = latest_per_key(rows, keys, order)
+    if name not in tables:
+        return _start(tables, name, keys, arrived, partitioning)
+    arrived = materialize(arrived)
+    stored = rows_of_keys(tables, name, arrived.select(*keys))
+    added = append_versions(tables, name, keys, order, _newer(arrived, stored, keys, order))
+    return Changes(added, latest_per_key(only(stored, added, *keys), keys, order))
+
+
 def replace_totals(
     tables: Transaction, name: str, keys: Sequence[str], totals: DataFrame, partitioning: Partitioning | None = None
 ) -> DataFrame:

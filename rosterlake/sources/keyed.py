@@ -5,6 +5,9 @@ has a time part. A lookup opens only the folders of its periods, and Parquet's s
 rule out the files there that lack its keys. A change adds files for its own rows, and rewrites just the
 files that held their keys: none for new keys. Rows that change often thus gather in files of their own,
 and those of people who have left are never written again. Reading a table stays a bare scan.
+
+A table that is only ever looked up needn't have one row for each key. As a table of *versions*, it leaves
+outdated rows where they lie, so that changes that are scattered over all of its files rewrite none of them.
 """
 
 from collections import defaultdict
@@ -14,25 +17,27 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame
 
 from rosterlake.operators.execution import materialize
-from rosterlake.operators.relational import null_safe_join, union_all
+from rosterlake.operators.relational import latest_per_key, null_safe_join, union_all
 from rosterlake.sources.layouts import Partitioning, file_rows
 from rosterlake.sources.store import Tables, Transaction
 
-# Up to so many values are handed to the Parquet reader. More would rule out few files.
+# Up to so many values are handed to the Parquet reader. Of more it gets the lowest, since ids rise with time.
 _PUSHED_VALUES = 256
 # So many files of less than this part of a full one are folded into one.
 _FOLDED_FILES = 16
+# A file of versions is written again by a batch that outdates at least this share of its rows.
+_OUTDATED_SHARE = 0.25
 
 
 def _narrowed(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
     """A scan with all stored rows that agree with a row of ``wanted``, and as few others as can be skipped."""
     stored, (key, kind) = tables.read(name, tables.partitions_of(name, wanted)), wanted.dtypes[0]
+    lowest = wanted.select(key).distinct().orderBy(key).limit(_PUSHED_VALUES + 1)
     # In hexadecimal, any text and any date comes back from Python as it was.
-    values = wanted.selectExpr(f"hex(string({key}))").distinct().limit(_PUSHED_VALUES + 1).collect()
-    if len(values) > _PUSHED_VALUES:
-        return stored
-    listed = ", ".join(f"CAST(string(X'{value}') AS {kind})" for (value,) in values if value is not None)
-    return stored.where(f"{key} IN ({listed or 'NULL'}) OR {key} IS NULL AND {(None,) in values}")
+    values = lowest.selectExpr(f"hex(string({key}))").collect()
+    listed = [f"CAST(string(X'{value}') AS {kind})" for (value,) in values if value is not None]
+    is_wanted = f">= {listed[0]}" if len(values) > _PUSHED_VALUES else f"IN ({', '.join(listed) or 'NULL'})"
+    return stored.where(f"{key} {is_wanted} OR {key} IS NULL AND {(None,) in values}")
 
 
 def rows_of_keys(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
@@ -40,10 +45,10 @@ def rows_of_keys(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
     return null_safe_join(_narrowed(tables, name, wanted), wanted, wanted.columns, "left_semi")
 
 
-def _files_of_keys(tables: Tables, name: str, wanted: DataFrame) -> set[str]:
+def _matches_by_file(tables: Tables, name: str, wanted: DataFrame) -> dict[str, int]:
     located = _narrowed(tables, name, wanted).select(*wanted.columns, tables.file_of_row(name).alias("_file"))
     holding = null_safe_join(located, wanted, wanted.columns, "left_semi")
-    return {file for (file,) in holding.select("_file").distinct().collect()}
+    return dict(holding.groupBy("_file").count().collect())
 
 
 def _crumbs(tables: Tables, name: str) -> set[str]:
@@ -55,9 +60,13 @@ def _crumbs(tables: Tables, name: str) -> set[str]:
     return {file for files in small.values() if len(files) >= _FOLDED_FILES for file in files}
 
 
-def stale_files(tables: Tables, name: str, keys: DataFrame) -> set[str]:
-    """The files to write again when ``keys`` change: those that hold any, and small ones that are due to be folded."""
-    return _files_of_keys(tables, name, keys) | _crumbs(tables, name)
+def stale_files(tables: Tables, name: str, keys: DataFrame, min_share: float = 0) -> set[str]:
+    """The files to write again when ``keys`` change: those that hold any, and small ones that are due to be folded.
+
+    A file is spared if the keys have less than ``min_share`` of its rows.
+    """
+    sizes, matches = tables.files(name), _matches_by_file(tables, name, keys)
+    return {file for file, rows in matches.items() if rows >= min_share * sizes[file]} | _crumbs(tables, name)
 
 
 def upsert(
@@ -88,6 +97,24 @@ def upsert(
     return rows
 
 
+def append_versions(
+    tables: Transaction, name: str, keys: Sequence[str], order: Sequence[str], rows: DataFrame
+) -> DataFrame:
+    """Add ``rows``, each greater by ``order`` than all stored rows with its ``keys``, and return them as saved.
+
+    Those older rows go only from the files of which they are a good part, and when small files are folded.
+    So a full export takes the place of the one before it, and a few corrections write nothing but themselves.
+    """
+    written = tables.write_files(name, rows, keys)
+    rows = tables.read_files(name, written)
+    if written:
+        if stale := stale_files(tables, name, rows.select(*keys), _OUTDATED_SHARE):
+            staying = null_safe_join(tables.read_files(name, stale), rows.select(*keys), keys, "left_anti")
+            written |= tables.write_files(name, latest_per_key(staying, keys, order), keys)
+        tables.swap_files(name, stale, written)
+    return rows
+
+
 def upsert_partitions(
     tables: Transaction, name: str, keys: Sequence[str], rows: DataFrame, partitioning: Partitioning
 ) -> DataFrame:

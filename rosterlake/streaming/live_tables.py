@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake.functions.columns import named
 from rosterlake.incremental.candidate_merge import STATE_ORDER, exported_states
-from rosterlake.incremental.state import merge_latest, merge_totals
+from rosterlake.incremental.state import merge_latest, merge_totals, merge_versions
 from rosterlake.models import attrition, employees, engagement, funnel, roster, staging
 from rosterlake.periods import DEFAULT_CALENDAR, ReportingCalendar
 from rosterlake.sources import change_files
@@ -68,7 +68,7 @@ def attrition_trend(
     def apply(tables: Transaction, batch: DataFrame) -> None:
         if tables.notes.setdefault(ATTRITION_TREND, str(since)) != str(since):
             raise ValueError(f"{ATTRITION_TREND} starts in {tables.notes[ATTRITION_TREND]}, not in {since}")
-        changes = merge_latest(tables, f"{ATTRITION_TREND}__spells", ["employee_id"], order, batch)
+        changes = merge_versions(tables, f"{ATTRITION_TREND}__spells", ["employee_id"], order, batch)
         moves = f"{ATTRITION_TREND}__moves"
         merge_totals(tables, moves, ["report_month", "department"], moves_of, *changes)
         counts = attrition.monthly_counts(tables.read(moves), ["department"], calendar)
@@ -92,7 +92,7 @@ def theme_scores(raw_ees_responses: DataFrame, store: TableStore) -> DataStreamW
         return rows.groupBy(*group).agg(*named(**engagement.LIKERT_TOTALS))
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        changes = merge_latest(tables, f"{THEME_SCORES}__answers", question, order, batch, _BY_CYCLE)
+        changes = merge_versions(tables, f"{THEME_SCORES}__answers", question, order, batch, _BY_CYCLE)
         totals = f"{THEME_SCORES}__totals"
         merge_totals(tables, totals, group, totals_of, *changes)
         scores = engagement.theme_scores(tables.read(totals), group)
@@ -114,7 +114,7 @@ def candidate_funnel(
 
     def count_states(tables: Transaction, states: DataFrame) -> None:
         name = f"{CANDIDATE_FUNNEL}__states"
-        changes = merge_latest(tables, name, ["candidate_id"], STATE_ORDER, states.select(columns))
+        changes = merge_versions(tables, name, ["candidate_id"], STATE_ORDER, states.select(columns))
         merge_totals(tables, CANDIDATE_FUNNEL, ["requisition_id"], totals_of, *changes)
 
     def apply(tables: Transaction, lines: DataFrame) -> None:

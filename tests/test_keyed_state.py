@@ -1,5 +1,6 @@
 """What a batch reads and writes of a large state follows the batch."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -8,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterlake.incremental import history_merge
-from rosterlake.incremental.state import Changes, add_to_totals, merge_latest, replace_totals
+from rosterlake.incremental.state import Changes, add_to_totals, merge_latest, merge_versions, replace_totals
 from rosterlake.sources import keyed
 from rosterlake.sources.layouts import FILE_ROWS_SETTING, by_month_of
 from rosterlake.sources.store import TableStore
-from tests.builders import employee, raw_tables, values
+from tests.builders import employee, frame, raw_tables, values
 
 KEYS, FILE_ROWS = 200_000, 2000
 
@@ -37,15 +38,20 @@ def numbered(store: TableStore, start: int, stop: int, version: int):
     return store.spark.range(start, stop).selectExpr("md5(string(id)) AS key", f"{version} AS n")
 
 
-def merge(store: TableStore, start: int, stop: int, version: int) -> tuple[Changes, dict, dict]:
+def merge(store: TableStore, start: int, stop: int, version: int, how=merge_latest) -> tuple[Changes, dict, dict]:
     """The changes that a batch makes, and the rows of the files that it adds and that it drops."""
     with store.transaction() as tables:
         before = dict(tables.files("state")) if "state" in tables else {}
-        changes = merge_latest(tables, "state", ["key"], ["n"], numbered(store, start, stop, version))
+        changes = how(tables, "state", ["key"], ["n"], numbered(store, start, stop, version))
     after = tables.files("state")
     return changes, dict(after.items() - before.items()), dict(before.items() - after.items())
 
 
+def rows_read(scan) -> int:
+    """How many rows the Parquet reader gave for a DataFrame that has been collected."""
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def test_fifty_new_keys_write_fifty_rows_and_a_repeat_none(large):
     _, added, dropped = merge(large, -50, 0, version=1)
     assert (sum(added.values()), dropped) == (50, {})
@@ -78,8 +84,46 @@ def test_a_lookup_skips_the_files_that_lack_its_keys(large):
 
     scan = keyed._narrowed(large.current(), "state", numbered(large, -1000, -950, 0).select("key"))
     assert scan.collect() == []
-    metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    assert metrics.apply("numOutputRows").value() <= 3 * FILE_ROWS
+    assert rows_read(scan) <= 3 * FILE_ROWS
+
+
+def test_a_large_batch_of_recent_ids_skips_the_files_of_older_ones(session, tmp_path):
+    def ids(start: int, stop: int):
+        return session.range(start - 1, stop).selectExpr(f"nullif(id, {start - 1}) AS key")
+
+    with TableStore(session, str(tmp_path)).transaction() as tables:
+        tables.replace_keyed("state", ids(0, 10_500), ["key"])
+    scan = keyed._narrowed(tables, "state", ids(9_900, 11_000))
+    assert {key for (key,) in scan.collect()} == {None, *range(9_900, 10_500)}
+    assert rows_read(scan) <= 2 * FILE_ROWS
+
+
+def test_fifty_scattered_changes_write_fifty_versions_and_a_full_export_leaves_no_old_ones(store):
+    merge(store, 0, KEYS, version=1, how=merge_versions)
+    changes, added, dropped = merge(store, 100, 150, version=2, how=merge_versions)
+    assert (sum(added.values()), dropped) == (50, {})
+    assert values(changes.withdrawn) == values(numbered(store, 100, 150, 1))
+    assert merge(store, 0, 150, version=1, how=merge_versions)[1:] == ({}, {})
+
+    changes, added, dropped = merge(store, 100, 150, version=3, how=merge_versions)
+    assert sum(added.values()) == sum(dropped.values()) == 50
+    assert values(changes.withdrawn) == values(numbered(store, 100, 150, 2))
+    merge(store, 0, KEYS, version=4, how=merge_versions)
+    assert values(store.read("state").groupBy("n").count()) == [(4, KEYS)]
+
+
+def test_versions_give_the_changes_that_a_dictionary_does_through_folds_and_rewrites(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "_FOLDED_FILES", 3)
+    chance, keys, latest = random.Random(1), [None, *map(str, range(30))], {}
+    for number, size in enumerate([90, 5, 5, 5, 0, 40, 5]):
+        batch = [(key, chance.randrange(number, number + 4)) for key in chance.choices(keys, k=size)]
+        before = dict(latest)
+        for key, n in batch:
+            latest[key] = max(n, latest.get(key, n))
+        with store.transaction() as tables:
+            changes = merge_versions(tables, "state", ["key"], ["n"], frame(spark, "key string, n int", batch))
+        expected = latest.items() - before.items(), before.items() - latest.items()
+        assert [sorted(values(rows), key=str) for rows in changes] == [sorted(rows, key=str) for rows in expected]
 
 
 def test_small_files_are_folded_before_they_pile_up(session, tmp_path, monkeypatch):

@@ -74,14 +74,33 @@ def test_a_stream_that_has_caught_up_commits_nothing(messy_dir, store):
     assert store.current().manifest == caught_up.manifest
 
 
+def _deliver_and_drain(store: TableStore, table: str, rows: list[dict]) -> None:
+    inbox, source = Path(store.root).with_suffix(".inbox"), live_tables.SOURCES[table]
+    (folder := inbox / f"{source}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(source, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    drain(live_tables.open_writer(table, str(inbox), store))
+
+
 def _count_events(store: TableStore, *events: dict) -> None:
     """Deliver a file of made-up job events, and drain the stream."""
-    inbox = Path(store.root).with_suffix(".inbox")
-    (folder := inbox / "raw_job_history.parquet").mkdir(parents=True, exist_ok=True)
     usual = {"effective_date": "1/15/2026", "change_type": "Hire", "loaded_at": LOADED}
-    rows = arrow_table("raw_job_history", [usual | event for event in events])
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
-    drain(live_tables.open_writer(live_tables.JOB_CHANGE_COUNTS, str(inbox), store))
+    _deliver_and_drain(store, live_tables.JOB_CHANGE_COUNTS, [usual | event for event in events])
+
+
+def test_answers_that_are_sent_again_count_once_and_rewrite_no_earlier_state(store):
+    def answer(people: range, score: int, day: int) -> dict[str, int]:
+        # The answers are made up for the test.
+        form = {"ees_cycle": "2025 H1", "ees_question": "Why?", "response_likert": score}
+        rows = [form | {"anonymized_user_id": str(person), "loaded_at": datetime(2025, 5, day)} for person in people]
+        _deliver_and_drain(store, live_tables.THEME_SCORES, rows)
+        return store.current().files(f"{live_tables.THEME_SCORES}__answers")
+
+    first = answer(range(10_000), score=1, day=1)
+    answer(range(0, 10_000, 100), score=5, day=2)
+    last = answer(range(0, 10_000, 1000), score=2, day=3)
+    assert first.items() <= last.items() and sum(last.values()) == 10_110
+    scores = values(store.read(live_tables.THEME_SCORES), "response_count", "theme_avg_score", "favorable_pct")
+    assert scores == [pytest.approx((10_000, 1.037, 0.009))]
 
 
 def test_a_timely_copy_that_comes_late_clears_an_event_once_in_either_state_store(spark, tmp_path):
