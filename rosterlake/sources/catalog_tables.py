@@ -6,6 +6,7 @@ Every entry is an external table over folders of a store, so making or dropping
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from rosterlake.sources.layouts import NULL_PARTITION, Bucketing
 
 # The property that marks a catalog entry as this library's, and tells what it shows.
 VERSION_PROPERTY = "rosterlake.version"
+_SHAPE_PROPERTY = "rosterlake.shape"
 
 
 def quoted(text: str) -> str:
@@ -32,9 +34,15 @@ class ExternalTable(NamedTuple):
     partition_column: str | None = None
     partitions: Mapping[str, str] | None = None
 
+    @property
+    def shape(self) -> str:
+        """A digest of all that the catalog knows of the table, but for where it lies."""
+        return sha256(f"{self.schema.simpleString()} {self.bucketing} {self.partition_column}".encode()).hexdigest()
+
     def create(self, spark: SparkSession, name: str) -> None:
         """Enter the table in the catalog, under a ``name`` that is free."""
-        clauses = [f"LOCATION {quoted(self.folder)}", f"TBLPROPERTIES ('{VERSION_PROPERTY}' = {quoted(self.folder)})"]
+        properties = f"'{VERSION_PROPERTY}' = {quoted(self.folder)}, '{_SHAPE_PROPERTY}' = '{self.shape}'"
+        clauses = [f"LOCATION {quoted(self.folder)}", f"TBLPROPERTIES ({properties})"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({self.partition_column})")
         if self.bucketing:
@@ -74,23 +82,33 @@ def write_buckets(rows: DataFrame, folder: str, bucketing: Bucketing) -> None:
         dealt.drop("_bucket").write.bucketBy(buckets, column).sortBy(column).saveAsTable(name, "parquet", path=folder)
 
 
-def shown_version(spark: SparkSession, name: str) -> str | None:
-    """What a table or view of this library shows; None if the name is free. Anyone else's entry is refused."""
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
     if not spark.catalog.tableExists(name):
-        return None
+        return {}
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if VERSION_PROPERTY not in properties:
         raise FileExistsError(f"{name} is in the catalog, but wasn't published from a warehouse")
-    return properties[VERSION_PROPERTY]
+    return properties
+
+
+def shown_version(spark: SparkSession, name: str) -> str | None:
+    """What a table or view of this library shows; None if the name is free. Anyone else's entry is refused."""
+    return _properties(spark, name).get(VERSION_PROPERTY)
 
 
 def show(spark: SparkSession, name: str, table: ExternalTable) -> None:
     """Make the catalog's ``<namespace>.<table>`` of this ``name`` be ``table``, unless it is already.
 
-    The entry is completed under another name first, so no reader sees some partitions old and some new.
-    After a stop, the next call starts that draft again.
+    A table without partitions whose shape stays is pointed at its new folder in one step, so its name is never
+    missing. Any other entry is completed under another name first, so no reader sees some partitions old and
+    some new. After a stop, the next call starts that draft again.
     """
-    if shown_version(spark, name) == table.folder:
+    shown = _properties(spark, name)
+    if shown.get(VERSION_PROPERTY) == table.folder:
+        return
+    if shown.get(_SHAPE_PROPERTY) == table.shape and not table.partition_column:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(table.folder)}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {quoted(table.folder)})")
         return
     draft = f"{name}__draft"
     if shown_version(spark, draft):

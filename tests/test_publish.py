@@ -69,6 +69,22 @@ def test_a_name_follows_each_commit_partition_by_partition(spark, tmp_path, mont
     assert tables.read("mart").count() == 2
 
 
+def test_a_table_without_partitions_keeps_its_entry_until_its_columns_change(spark, tmp_path, monthly):
+    def shown() -> tuple[list, str | None]:
+        reader = spark.newSession()
+        return values(reader.table("moving.mart")), reader.catalog.getTable("moving.mart").description
+
+    store = TableStore(spark, str(tmp_path / "the team's warehouse"))
+    with store.transaction() as tables:
+        tables.replace("mart", monthly((JANUARY, 1)))
+        tables.show_in_catalog({"mart": "moving.mart"})
+    spark.sql("ALTER TABLE moving.mart SET TBLPROPERTIES ('comment' = 'a note by a reader')")
+    store.publish("mart", monthly((FEBRUARY, 2)))
+    assert shown() == ([(FEBRUARY, 2)], "a note by a reader")
+    store.publish("mart", monthly((FEBRUARY, 3)).select("n"))
+    assert shown() == ([(3,)], None)
+
+
 def test_a_stop_leaves_the_earlier_table_whole_and_the_next_commit_catches_up(spark, store, monthly, monkeypatch):
     def stop_after_the_draft(table, spark, name):
         create(table, spark, name)
