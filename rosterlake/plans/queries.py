@@ -21,13 +21,17 @@ def warehouse_build(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def export_marts_csv(
-    spark: SparkSession, data_dir: str, export_dir: str | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    warehouse: str | None = None,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Deliver the marts of ``warehouse``, or else newly built ones, as CSV in ``export_dir``, with their sizes."""
     store = TableStore(spark, warehouse)
     if warehouse is None:
         build.build_untested(RawTables.from_parquet(spark, data_dir), store, session_calendar(spark))
-    sizes = export.export_marts(store, export_dir or scratch_folder(spark))
+    sizes = export.export_marts(store, export_dir or scratch_folder(spark), compression)
     return sizes.selectExpr("table_name", "row_count", "column_count", "sum(row_count) OVER () AS total_rows")
 
 
