@@ -128,13 +128,14 @@ def _integrity(context: _Context) -> int:
 
 def _export(context: _Context) -> None:
     """Write the stored marts as CSV."""
-    context.show(export.export_marts(context.store, context.options.to))
+    context.show(export.export_marts(context.store, context.options.to, context.options.compression))
 
 
 def _dashboard(context: _Context) -> None:
     """Take in the new rows in --input, rebuild and test all marts, and replace the CSV export."""
     batch = context.with_rules(context.given(check=[*SOURCE_TABLES, "raw_ats_lines"]))
-    context.show(dashboard.refresh_dashboard(batch, context.calendar.last_month, context.store, context.options.to))
+    options, last_month = context.options, context.calendar.last_month
+    context.show(dashboard.refresh_dashboard(batch, last_month, context.store, options.to, options.compression))
 
 
 def _sizes(context: _Context) -> int:
@@ -246,6 +247,7 @@ _OPTIONS = {
         "help": "exports without line breaks inside fields, whose files can be read by many tasks each",
     },
     "to": {"help": "the folder to write to"},
+    "compression": {"choices": ["gzip"], "help": "how to compress the CSV files (default: not at all)"},
     "rows": {"type": int, "default": 50, "help": "how many rows of the result to print"},
 }
 
@@ -273,8 +275,8 @@ def _parser() -> ArgumentParser:
     test = command(_test, "", f"warehouse input rules {months}")
     test.add_argument("--model", action="append", choices=_MODELS, metavar="NAME", help="test only these")
     command(_integrity, "", f"warehouse input integrity {months} rows")
-    command(_export, "warehouse to")
-    command(_dashboard, "input warehouse to", "rules last-month")
+    command(_export, "warehouse to", "compression")
+    command(_dashboard, "input warehouse to", "rules last-month compression")
     command(_sizes, "warehouse").add_argument("--allowed-change", type=float, default=0.05, metavar="SHARE")
     compare = command(_compare, "warehouse", "to rows")
     compare.add_argument("--published", required=True, help="location of the build that readers have now")
