@@ -75,7 +75,8 @@ def test_marts_use_neither_cross_joins_nor_python(shared_models, plan, name):
 def test_a_grid_is_shuffled_once_to_its_files_and_a_roster_never(shared_models, plan, name):
     after_the_months = plan(PARTITIONING[name].deal(getattr(shared_models, name))).partition("Generate")[0]
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*(REBALANCE|ENSURE)", after_the_months)
-    assert shuffles == ([] if name in ("roster_mart", "workforce_detail_wide") else [("report_month", "REBALANCE")])
+    in_place = ("roster_mart", "workforce_detail_wide", "recruiting_mart")
+    assert shuffles == ([] if name in in_place else [("report_month", "REBALANCE")])
 
 
 @pytest.mark.parametrize("name", ["roster_mart", "workforce_mart"])
