@@ -1,12 +1,12 @@
 """Checks of the finished marts: that they add up, leave no gaps and hold plausible values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import lookup, named, rows_of, sums
-from rosterlake.functions.dates import month_boundaries
+from rosterlake.functions.dates import month_boundaries, month_number
 from rosterlake.functions.pay import PLAUSIBLE_COMPA_RATIOS
 from rosterlake.models import recruiting
 from rosterlake.models.attrition import SEGMENT_RATE_SPANS
@@ -59,21 +59,34 @@ def reconcile(models: Mapping[str, DataFrame], calendar: ReportingCalendar) -> D
     )
 
 
+def _cell_tallies(mart: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Counts that add up to a mart's distinct ``cells`` and to its ``rows``.
+
+    Each month is a bit, so a segment's rows come down to a number for every 64 months, not to a group each.
+    """
+    month = F.coalesce(month_number("report_month"), F.lit(0))
+    return (
+        mart.select(*dimensions, *named(day="day(report_month)", word=F.shiftright(month, 6), bit=F.pmod(month, 64)))
+        .groupBy(*dimensions, "day", "word")
+        .agg(*named(cells="bit_count(bit_or(shiftleft(1L, int(bit))))", rows="count(*)"))
+        .select("cells", "rows")
+    )
+
+
 def completeness(name: str, mart: DataFrame, segments: DataFrame, calendar: ReportingCalendar) -> DataFrame:
     """One row that compares the cells a mart has with those that its grid's ``segments`` call for."""
     dimensions = segments.columns
     has_null = " OR ".join(f"{dimension} IS NULL" for dimension in dimensions)
     expected = segments.selectExpr("1 AS segments", f"int({has_null}) AS with_null")
-    present = mart.groupBy("report_month", *dimensions).count().selectExpr("1 AS cells", "count AS rows")
-    expected_cells = f"count(segments) * {len(calendar.months)}"
-    return union_all([expected, present]).agg(
+    expected_cells, present_cells = f"count(segments) * {len(calendar.months)}", "coalesce(sum(cells), 0)"
+    return union_all([expected, _cell_tallies(mart, dimensions)]).agg(
         *named(
             table_name=F.lit(name),
             segments="count(segments)",
             segments_with_null="coalesce(sum(with_null), 0)",
             expected_cells=expected_cells,
-            present_cells="count(cells)",
-            missing_cells=f"{expected_cells} - count(cells)",
+            present_cells=present_cells,
+            missing_cells=f"{expected_cells} - {present_cells}",
             mart_rows="coalesce(sum(rows), 0)",
         )
     )
