@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.sources.layouts import NULL_PARTITION, Bucketing
+from rosterlake.sources.layouts import NULL_PARTITION, Bucketing, codec
 
 # The property that marks a catalog entry as this library's, and tells what it shows.
 VERSION_PROPERTY = "rosterlake.version"
@@ -79,7 +79,8 @@ def write_buckets(rows: DataFrame, folder: str, bucketing: Bucketing) -> None:
     column, buckets = bucketing
     dealt = rows.withColumn("_bucket", F.pmod(F.hash(column), F.lit(buckets))).hint("rebalance", "_bucket")
     with _borrowed_name(rows.sparkSession) as name:
-        dealt.drop("_bucket").write.bucketBy(buckets, column).sortBy(column).saveAsTable(name, "parquet", path=folder)
+        writer = dealt.drop("_bucket").write.bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(name, "parquet", path=folder, compression=codec(rows.sparkSession))
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:

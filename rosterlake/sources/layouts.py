@@ -59,6 +59,11 @@ def by_month_of(day: str) -> Partitioning:
     return Partitioning("period", f"year({day}) * 100 + month({day})", gathers=True)
 
 
+def codec(spark: SparkSession) -> str:
+    """How tables are compressed: with Zstandard, unless the session has chosen a codec for Parquet."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def file_rows(spark: SparkSession) -> int:
     """The most rows in a file of a table that is kept by key; so also the most that one key's change rewrites."""
     return int(spark.conf.get(FILE_ROWS_SETTING, "100000"))
@@ -68,6 +73,7 @@ def write_for_lookups(rows: DataFrame, folder: str, keys: Sequence[str], partiti
     """Write files of bounded size, each sorted by ``keys`` and with a Bloom filter on the first of them."""
     folders = [partitioning.column] if partitioning else []
     options = {
+        "compression": codec(rows.sparkSession),
         "maxRecordsPerFile": file_rows(rows.sparkSession),
         f"parquet.bloom.filter.enabled#{keys[0]}": True,
         # A lookup asks each filter about hundreds of keys. Of ten sizes, the least that is this exact is kept.

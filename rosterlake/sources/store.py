@@ -27,7 +27,7 @@ from rosterlake.filesystem import FileSystem
 from rosterlake.operators.execution import concurrently, scratch_folder
 from rosterlake.sources import catalog_tables
 from rosterlake.sources.catalog_tables import ExternalTable
-from rosterlake.sources.layouts import NULL_PARTITION, Bucketing, Partitioning, write_for_lookups
+from rosterlake.sources.layouts import NULL_PARTITION, Bucketing, Partitioning, codec, write_for_lookups
 
 _VERSION_PATTERN = "version=" + "[0-9]" * 8 + "-" + "[0-9a-f]" * 8
 # What stands for the whole of an unpartitioned table.
@@ -239,10 +239,10 @@ class Transaction(Tables):
         folder = f"{self.store.root}/{name}/{version}"
         if partitioning:
             column = partitioning.column
-            partitioning.deal(rows).write.parquet(folder, partitionBy=column)
+            partitioning.deal(rows).write.parquet(folder, partitionBy=column, compression=codec(self.store.spark))
             written = [part.removeprefix(f"{column}=") for part in self.store.files.names(f"{folder}/{column}=*")]
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=codec(self.store.spark))
             written = [_ONLY_PARTITION]
         if strays := kept.keys() & written:
             raise ValueError(f"{name} got rows for the partitions {sorted(strays)}, which were to be kept")
