@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import Expression, named, rows_of, sums
 from rosterlake.functions.dates import month_boundaries
-from rosterlake.operators.scaffold import fill_months, measures_of
+from rosterlake.operators.execution import task_count
+from rosterlake.operators.scaffold import deal_runs, fill_months, in_runs, measures_of
 from rosterlake.periods import ReportingCalendar
 
 _LEVEL_CHANGE = "_change"
-_MONTHS_PER_RUN = 6
+# So many wide monthly rows fit a task's memory when it sorts them into their files.
+_TASK_MONTHS = 500_000
 _NO_FIGURES: Mapping[str, Expression] = {}
 
 
@@ -45,15 +47,16 @@ def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool
 
 
 def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Like ``expand_months``, with each task generating only a few of the months.
+    """Like ``expand_months``, with each task generating a bounded number of rows, of only a few months.
 
     A table stored by month then gets files in proportion to its bytes, whatever the size of the cluster.
     What is shuffled for this is a spell's row for each run of months, never the monthly rows.
+    The spells are counted, so save them first, and they are dealt by their first column, such as an id.
     """
-    months = calendar.months
-    runs = [months[start : start + _MONTHS_PER_RUN] for start in range(0, len(months), _MONTHS_PER_RUN)]
-    pieces = rows_of(*(_clipped(run[0], run[-1]) | {"_run": str(number)} for number, run in enumerate(runs)))
-    return _generate_months(spells.select("*", pieces).where("_from <= _to").hint("rebalance", "_run").drop("_run"))
+    tasks = task_count(spells.sparkSession, spells.count() * len(calendar.months), _TASK_MONTHS)
+    first, last = F.greatest("first_month", "_from"), F.least("last_month", "_to")
+    pieces = deal_runs(in_runs(spells, calendar).where(first <= last), spells.columns[:1], calendar, tasks)
+    return _generate_months(pieces.withColumns({"_from": first, "_to": last}))
 
 
 def spell_moves(
