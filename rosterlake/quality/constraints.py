@@ -1,7 +1,8 @@
 """Declared integrity rules: keys of several columns, and references from one model to another.
 
 A rule is a record, so a new one needs no new code. Rows are counted by the rule's columns before they are
-shuffled or joined, so a value that most rows hold costs no more than any other.
+shuffled or joined, so a value that most rows hold costs no more than any other. The keys of the monthly
+models are many and wide, and nearly all distinct, so only their hashes are shuffled to find those worth counting.
 """
 
 import json
@@ -15,7 +16,7 @@ from rosterlake.filesystem import FileSystem
 from rosterlake.functions.columns import named
 from rosterlake.models import attrition, compensation, recruiting, workforce
 from rosterlake.models.catalog import INTERMEDIATE, MARTS, STAGING
-from rosterlake.operators.execution import concurrently
+from rosterlake.operators.execution import concurrently, materialize
 from rosterlake.operators.relational import union_all
 from rosterlake.quality.integrity import GRAINS
 
@@ -81,11 +82,23 @@ def _values(model: DataFrame | None, columns: Sequence[str] | None) -> DataFrame
     return model.selectExpr(*(f"{name} AS part_{place}" for place, name in enumerate(columns)))
 
 
+def _judged_by_hash(keys: DataFrame) -> DataFrame:
+    """Count the ``keys`` that share their hash with another row. All others pass, and share one row of nulls."""
+    hashed = keys.withColumn("hash", F.xxhash64(*keys.columns))
+    tallies = hashed.groupBy("hash").count().selectExpr("if(count > 1, hash, NULL) AS hash", "count")
+    shared = materialize(tallies.groupBy("hash").agg(*named(row_count="sum(count)")))
+    counted = hashed.join(shared, "hash", "left_semi").groupBy(*keys.columns).agg(*named(row_count="count(*)"))
+    alone = shared.where("hash IS NULL").selectExpr("row_count", "false AS fails")
+    return union_all([counted.withColumn("fails", F.col("row_count") > 1), alone])
+
+
 def _judged(rule: IntegrityRule, models: Mapping[str, DataFrame]) -> DataFrame | None:
-    """Each distinct value of a rule's columns, its ``row_count`` and whether it ``fails``; None for a faulty rule."""
+    """The values of a rule's columns, their ``row_count`` and whether each ``fails``; None for a faulty rule."""
     own = _values(models.get(rule.model_name), rule.columns)
     if own is None:
         return None
+    if rule.test_kind == "key" and "report_month" in rule.columns:
+        return _judged_by_hash(own)
     counted = own.groupBy(*own.columns).agg(*named(row_count="count(*)"))
     if rule.test_kind == "key":
         return counted.withColumn("fails", F.col("row_count") > 1)
@@ -103,8 +116,8 @@ def _judge_all(
     names = [name for name in (*STAGING, *INTERMEDIATE, *MARTS) if any(name in rule.models for rule in rules)]
     models = dict(zip(names, concurrently(spark, open_model, names)))
     return [
-        ([F.lit(getattr(rule, name)).cast("string").alias(name) for name in _NAMES], _judged(rule, models))
-        for rule in rules
+        ([F.lit(getattr(rule, name)).cast("string").alias(name) for name in _NAMES], values)
+        for rule, values in zip(rules, concurrently(spark, lambda rule: _judged(rule, models), rules))
     ]
 
 
