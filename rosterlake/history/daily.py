@@ -1,7 +1,7 @@
 """Daily snapshots with change tracking, so that mid-month moves show on their exact dates.
 
 Versions are worked out from the few days on which anything can change. The days themselves are
-generated last, from the versions, and are never shuffled.
+generated last, from the versions, and are never shuffled or sorted.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,8 @@ from rosterlake.functions.columns import named
 from rosterlake.history.point_in_time import job_timelines
 from rosterlake.history.versions import JOB_ATTRIBUTES
 from rosterlake.operators.asof import in_force
-from rosterlake.operators.spells import expand_months
+from rosterlake.operators.execution import session_settings
+from rosterlake.operators.spells import expand_months_for_writing
 from rosterlake.periods import ReportingCalendar
 from rosterlake.sources.layouts import Partitioning
 from rosterlake.sources.store import TableStore
@@ -66,14 +67,14 @@ def job_versions(latest_snapshots: DataFrame, job_events: DataFrame, calendar: R
 
 
 def daily_snapshots(versions: DataFrame, calendar: ReportingCalendar) -> DataFrame:
-    """Each version on each of its days. Months are dealt to tasks first, so that each gets few files."""
+    """Each version on each of its days. A task gets a few months, and gives one after the other."""
     spells = versions.selectExpr(
         "*", "trunc(valid_from, 'month') AS first_month", "trunc(last_date, 'month') AS last_month"
     )
     first, last = "greatest(valid_from, report_month)", "least(last_date, last_day(report_month))"
     return (
-        expand_months(spells, calendar)
-        .hint("rebalance", "report_month")
+        expand_months_for_writing(spells, calendar)
+        .sortWithinPartitions("report_month")
         .withColumn("day", F.expr(f"explode(sequence(unix_date({first}), unix_date({last})))"))
         .withColumn("snapshot_date", F.date_from_unix_date("day"))
         .select("employee_id", "snapshot_date", *_TRACKED, "version_no", "valid_from", "valid_to")
@@ -84,4 +85,6 @@ def publish_snapshots(versions: DataFrame, store: TableStore, calendar: Reportin
     """Replace the stored versions and daily snapshots together, and return the snapshots."""
     with store.transaction() as tables:
         stored = tables.replace(VERSIONS, versions)
-        return tables.replace(SNAPSHOTS, daily_snapshots(stored, calendar), _BY_MONTH_OF_DAY)
+        # The days come month by month. Spark can't tell, and sorts them unless a task may keep its files open.
+        with session_settings(store.spark, {"spark.sql.maxConcurrentOutputFileWriters": len(calendar.months) + 1}):
+            return tables.replace(SNAPSHOTS, daily_snapshots(stored, calendar), _BY_MONTH_OF_DAY)
