@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.incremental.roster_refresh import refresh_roster
+from rosterlake.incremental.segment_marts import refresh_recruiting
 from rosterlake.models import recruiting
 from rosterlake.operators import spells
 from rosterlake.periods import DEFAULT_CALENDAR
@@ -39,3 +40,8 @@ def test_a_build_writes_its_two_largest_marts_in_small_tasks(company, store):
 def test_a_refresh_writes_the_roster_in_small_tasks(company, store):
     refresh_roster(company, store, DEFAULT_CALENDAR)
     assert_written_by_small_tasks(store.read("roster_mart"))
+
+
+def test_a_refresh_writes_the_recruiting_mart_in_small_tasks(company, store):
+    refresh_recruiting(company, store, DEFAULT_CALENDAR)
+    assert_written_by_small_tasks(store.read("recruiting_mart"))
