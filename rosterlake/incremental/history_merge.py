@@ -8,7 +8,7 @@ from rosterlake.incremental.state import distinct_values, merge_versions
 from rosterlake.models import staging
 from rosterlake.operators.execution import scratch_scope
 from rosterlake.operators.relational import latest_per_key
-from rosterlake.sources.keyed import rows_of_keys, upsert
+from rosterlake.sources.keyed import rows_by_key, rows_of_keys, upsert
 from rosterlake.sources.layouts import by_month_of
 from rosterlake.sources.store import TableStore
 
@@ -38,7 +38,7 @@ def merge_snapshots(raw_employees: DataFrame, store: TableStore) -> None:
         if _EXPORTS in tables.before:
             stored = rows_of_keys(tables, TABLE, added.select("employee_id"))
             affected = distinct_values("employee_id", _contradicting(added, stored))
-            exports = latest_per_key(rows_of_keys(tables, _EXPORTS, affected), EXPORT_KEY, ["loaded_at"])
+            exports = latest_per_key(rows_by_key(tables, _EXPORTS, affected), EXPORT_KEY, ["loaded_at"])
             upsert(tables, TABLE, ["employee_id"], versions(exports))
         else:
             tables.replace_keyed(TABLE, versions(added), ["employee_id"])

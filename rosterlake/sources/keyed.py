@@ -45,6 +45,12 @@ def rows_of_keys(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
     return null_safe_join(_narrowed(tables, name, wanted), wanted, wanted.columns, "left_semi")
 
 
+def rows_by_key(tables: Tables, name: str, wanted: DataFrame) -> DataFrame:
+    """Like ``rows_of_keys`` for one column without nulls; one shuffle serves the join and later windows by that key."""
+    (key,) = wanted.columns
+    return _narrowed(tables, name, wanted).join(wanted, key, "left_semi").repartition(key)
+
+
 def _matches_by_file(tables: Tables, name: str, wanted: DataFrame) -> dict[str, int]:
     located = _narrowed(tables, name, wanted).select(*wanted.columns, tables.file_of_row(name).alias("_file"))
     holding = null_safe_join(located, wanted, wanted.columns, "left_semi")
