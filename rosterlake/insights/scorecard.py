@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.columns import lookup, named, sums
 from rosterlake.functions.dates import month_number
 from rosterlake.functions.labels import HIGH_RATING
+from rosterlake.operators.execution import materialize, scratch_scope
 from rosterlake.operators.relational import null_safe_join
 from rosterlake.sources.store import TableStore
 
@@ -52,9 +53,11 @@ def _with_benchmark(rows: DataFrame, mart: DataFrame, name: str) -> DataFrame:
 
 def _with_time_to_fill(rows: DataFrame, mart: DataFrame) -> DataFrame:
     days = "try_divide(sum(ttm_sum_time_to_fill), sum(ttm_external_hires_for_ttf))"
-    departments = mart.groupBy("report_month", "department").agg(*named(dept_ttm_avg_time_to_fill=days))
-    company = mart.groupBy("report_month").agg(*named(orgwide_ttm_avg_time_to_fill="max(orgwide_ttm_avg_time_to_fill)"))
-    return _with_figure(rows, "report_month", departments, company)
+    company = named(orgwide_ttm_avg_time_to_fill="max(orgwide_ttm_avg_time_to_fill)")
+    # Saved, so that the largest mart is read once.
+    both = materialize(mart.groupBy("report_month", "department").agg(*named(dept_ttm_avg_time_to_fill=days), *company))
+    monthly = both.groupBy("report_month").agg(*company)
+    return _with_figure(rows, "report_month", both.drop("orgwide_ttm_avg_time_to_fill"), monthly)
 
 
 def _with_share(rows: DataFrame, mart: DataFrame, cycle: str, name: str, part: str, whole: str) -> DataFrame:
@@ -86,5 +89,5 @@ def scorecard(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish_scorecard(store: TableStore) -> DataFrame:
     """Replace a warehouse's scorecard by that of its stored marts, and return it."""
-    with store.transaction() as tables:
+    with scratch_scope(store.spark), store.transaction() as tables:
         return tables.replace(TABLE, scorecard({name: tables.read(name) for name in SOURCE_MARTS}))
