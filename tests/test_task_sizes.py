@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rosterlake.incremental.roster_refresh import refresh_roster
 from rosterlake.incremental.segment_marts import refresh_recruiting
 from rosterlake.models import recruiting
+from rosterlake.models.catalog import PARTITIONING, Models
 from rosterlake.operators import spells
 from rosterlake.periods import DEFAULT_CALENDAR
 from rosterlake.plans.build import build_untested
@@ -45,3 +46,8 @@ def test_a_refresh_writes_the_roster_in_small_tasks(company, store):
 def test_a_refresh_writes_the_recruiting_mart_in_small_tasks(company, store):
     refresh_recruiting(company, store, DEFAULT_CALENDAR)
     assert_written_by_small_tasks(store.read("recruiting_mart"))
+
+
+@pytest.mark.parametrize("name", ["recruiting_mart"])
+def test_a_table_on_its_own_is_written_in_small_tasks(company, store, name):
+    assert_written_by_small_tasks(store.publish(name, getattr(Models(company), name), PARTITIONING[name]))
