@@ -14,23 +14,28 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of
 from rosterlake.history.versions import EXPORT_KEY, TRACKED
-from rosterlake.operators.execution import evaluated_once
+from rosterlake.operators.execution import evaluated_once, task_count
 from rosterlake.operators.relational import latest_per_key
 from rosterlake.operators.spells import monthly_totals, spell_moves
 from rosterlake.periods import ReportingCalendar
 
 TABLE = "employee_history_as_known"
 
+# A task sorts its snapshots several times over, and holds all these sorts at once.
+_TASK_SNAPSHOTS = 250_000
+
 
 def _without(rows: DataFrame, is_idle: Column) -> DataFrame:
     return rows.withColumn("is_idle", is_idle).where("is_idle IS NOT TRUE").drop("is_idle")
 
 
-def _telling_snapshots(snapshots: DataFrame) -> DataFrame:
+def _telling_snapshots(snapshots: DataFrame, tasks: int | None) -> DataFrame:
     """The snapshots that may open a version, each known from its load until a correction replaces it."""
     dated = evaluated_once(snapshots, "report_date").dropna(subset=EXPORT_KEY)
     loads = dated.select(*EXPORT_KEY, "loaded_at", *named(known_from="date(loaded_at)", state=F.struct(*TRACKED)))
     daily = latest_per_key(loads, [*EXPORT_KEY, "known_from"], ["loaded_at"]).drop("loaded_at")
+    if tasks:
+        daily = daily.repartition(tasks, "employee_id")
 
     in_order = Window.partitionBy("employee_id").orderBy("report_date", "known_from")
     is_unchanged = F.lag("state").over(in_order) == F.col("state")
@@ -58,16 +63,22 @@ def _facts_by_day(telling: DataFrame) -> DataFrame:
     return starts.withColumns({"valid_from": F.col("report_date"), "valid_to": F.lead("report_date").over(history)})
 
 
-def history_as_known(snapshots: DataFrame) -> DataFrame:
+def tasks_for(snapshots: DataFrame) -> int:
+    """The number of tasks at which the memory of each doesn't grow with the ``snapshots``."""
+    return task_count(snapshots.sparkSession, snapshots.count(), _TASK_SNAPSHOTS)
+
+
+def history_as_known(snapshots: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row for each fact and unbroken run of days on which the loads so far implied it.
 
     ``known_from`` is the run's first day, and ``known_to`` the first day without the fact, or null. A fact
-    that is replaced on its first day never shows, and repeated rows change nothing.
+    that is replaced on its first day never shows, and repeated rows change nothing. Give ``tasks`` unless the
+    snapshots are few, or bucketed by employee.
     """
     fact = ["employee_id", "valid_from", "valid_to", "state"]
     run = F.col("day_no") - F.row_number().over(Window.partitionBy(*fact).orderBy("day_no"))
     return (
-        _facts_by_day(_telling_snapshots(snapshots))
+        _facts_by_day(_telling_snapshots(snapshots, tasks))
         .withColumn("run", run)
         .groupBy(*fact, "run")
         .agg(*named(known_from="min(day)", known_to="max_by(next_day, day)"))

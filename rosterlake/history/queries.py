@@ -22,7 +22,8 @@ def employee_change_history(spark: SparkSession, data_dir: str, output: str | No
 
 def employee_history_as_known(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Employee versions by when they held and when they were known, stored as a table in ``output``."""
-    facts = as_known.history_as_known(Models.open(spark, data_dir).snapshots)
+    snapshots = Models.open(spark, data_dir).snapshots
+    facts = as_known.history_as_known(snapshots, as_known.tasks_for(snapshots))
     return TableStore(spark, output).publish(as_known.TABLE, facts)
 
 
