@@ -48,6 +48,6 @@ def test_a_refresh_writes_the_recruiting_mart_in_small_tasks(company, store):
     assert_written_by_small_tasks(store.read("recruiting_mart"))
 
 
-@pytest.mark.parametrize("name", ["recruiting_mart", "roster_mart"])
+@pytest.mark.parametrize("name", ["recruiting_mart", "roster_mart", "workforce_detail_wide"])
 def test_a_table_on_its_own_is_written_in_small_tasks(company, store, name):
     assert_written_by_small_tasks(store.publish(name, getattr(Models(company), name), PARTITIONING[name]))
