@@ -1,17 +1,20 @@
 """Refreshing the roster mart: new months for everyone, and all months of those who changed.
 
-Only the months that this touches are written again. In them, everyone else's rows are carried over.
+Only the months that this touches are written again. In them, everyone else's rows are carried over
+from file to file, and never shuffled.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.incremental.refresh import Refresh, State, refreshing
 from rosterlake.incremental.state import differing, distinct_values, only
 from rosterlake.models import employees, roster
-from rosterlake.operators.execution import materialize, together
+from rosterlake.operators.execution import materialize, session_settings, together
 from rosterlake.operators.relational import union_all
+from rosterlake.operators.screen import KeyScreen
 from rosterlake.operators.spells import expand_months
 from rosterlake.periods import ReportingCalendar
 from rosterlake.sources.keyed import upsert
@@ -19,6 +22,9 @@ from rosterlake.sources.layouts import BY_MONTH_IN_PLACE
 from rosterlake.sources.raw import RawTables
 from rosterlake.sources.store import TableStore
 
+# A task sorts the rows that it carries into their files, and they take ten times their stored bytes there.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def _merge_batch(run: Refresh) -> DataFrame | None:
     """Merge the batch; return the employees whose profile may have changed, or None for all."""
@@ -64,18 +70,19 @@ def _restate(run: Refresh, touched: DataFrame) -> None:
     old_and_new = differing(profiles, run.before.read("profiles", touched))
     changed = materialize(old_and_new.select("employee_id", "first_month", "last_month"))
     restated = {month for (month,) in expand_months(changed, calendar).select("report_month").distinct().collect()}
-
-    def others(rows: DataFrame) -> DataFrame:
-        return rows.join(changed, "employee_id", "left_anti")
-
-    fresh, reflagged = [roster.monthly_roster(only(profiles, changed, "employee_id"), calendar, latest)], set()
+    # The few who pass the screen unchanged get the rows that they had, from their stored profiles.
+    screen, everyone = KeyScreen(changed.select("employee_id")), run.now.read("profiles")
+    fresh, reflagged = [roster.monthly_roster(screen.passed(everyone, "employee_id"), calendar, latest)], set()
     if latest != was_latest:
         # Everyone else only gains the new months, and has the flag moved to the latest of them.
         recent = calendar.since(min(latest, was_latest))
-        fresh.append(roster.monthly_roster(others(run.now.read("profiles")), recent, latest))
+        fresh.append(roster.monthly_roster(screen.stopped(everyone, "employee_id"), recent, latest))
         reflagged = set(recent.months)
-    carried = others(run.stored_months(restated - reflagged))
-    run.replace_months(restated | reflagged, carried.unionByName(roster.mart(union_all(fresh))))
+    months = sorted(restated | reflagged)
+    carried = screen.stopped(run.stored_months(restated - reflagged), "employee_id")
+    rewritten = roster.mart(union_all(fresh)).where(F.col("report_month").isin(months))
+    with session_settings(run.batch.spark, _SMALL_SPLITS):
+        run.replace_months(months, carried.unionByName(rewritten))
 
 
 def refresh_roster(batch: RawTables, store: TableStore, calendar: ReportingCalendar) -> None:
