@@ -29,6 +29,9 @@ ATTRIBUTION_COLUMNS = [
 
 # So many rows of the mart fit a task's memory when it sorts them into their files.
 _TASK_ROWS = 800_000
+# The order of segments in those files. Names come first, as only they multiply when the company grows.
+_NAMES = ["candidate_hiring_manager", "candidate_recruiter"]
+_FILE_ORDER = [*_NAMES, *(name for name in DIMENSIONS if name not in _NAMES)]
 
 # What one placed application adds to its cell. Internal moves are kept out of time to fill.
 _ACTIVITY = {
@@ -236,7 +239,7 @@ def segment_figures(recruiting_cells: DataFrame, calendar: ReportingCalendar) ->
     )
     tasks = task_count(counted.sparkSession, segments(recruiting_cells).count() * len(calendar.months), _TASK_ROWS)
     return (
-        fill_months_for_writing(sparse_trailing_sums(counted, DIMENSIONS, totals), DIMENSIONS, calendar, tasks)
+        fill_months_for_writing(sparse_trailing_sums(counted, DIMENSIONS, totals), _FILE_ORDER, calendar, tasks)
         .fillna(0, list(totals))
         .selectExpr("report_month", *DIMENSIONS, *columns)
     )

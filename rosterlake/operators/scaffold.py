@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.columns import named, rows_of
 from rosterlake.functions.dates import month_boundaries, quarter_label
-from rosterlake.operators.execution import spread, task_count
+from rosterlake.operators.execution import materialize, spread
 from rosterlake.periods import ReportingCalendar
 
 PERIOD_COLUMNS = ("report_month", "report_quarter", "flag_end_of_quarter", "flag_latest_report")
 
 _MONTHS_PER_RUN = 12
-# The parts into which the rows of one month can be divided among tasks.
-_SHARES = 2**20
 
 
 def measures_of(cells: DataFrame, dimensions: Sequence[str]) -> list[str]:
@@ -38,14 +36,13 @@ def _place_of_run(calendar: ReportingCalendar) -> tuple[Column, Column]:
     return month_boundaries(F.lit(calendar.first_month), "_from"), month_boundaries("_from", "_to") + 1
 
 
-def deal_runs(pieces: DataFrame, keys: Sequence[str], calendar: ReportingCalendar, tasks: int) -> DataFrame:
-    """Give each task an equal stretch of rows that are ``in_runs``: a few runs, or a share of one by ``keys``.
+def deal_runs(pieces: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Give each task an equal stretch of rows that are ``in_runs``: a few runs, or a range of ``keys`` in one.
 
-    A task that generates their months then writes few files, however many tasks there are.
+    A task that generates their months then writes few files, however many tasks there are. Rows that share
+    their first keys lie side by side, so a file stores those values once, however many others the table has.
     """
-    start, length = _place_of_run(calendar)
-    place = start * _SHARES + length * F.pmod(F.xxhash64(*keys), _SHARES)
-    return pieces.repartitionById(tasks, F.floor(place * tasks / (len(calendar.months) * _SHARES)).cast("int"))
+    return pieces.repartitionByRange(tasks, "_from", *keys).sortWithinPartitions(*keys)
 
 
 def month_grid(segments: DataFrame, calendar: ReportingCalendar) -> DataFrame:
@@ -90,12 +87,15 @@ def fill_months_for_writing(
     """Like ``fill_months``, with each of so many ``tasks`` generating only a few of the months.
 
     What is shuffled for this is a segment's row for each run of months, never the monthly rows.
+    Segments are dealt in the order of ``dimensions``, so name first those that have the most values.
     """
+    # Saved, since the ranges are found in a pass of their own.
+    segments = materialize(_with_cell_lists(cells, dimensions, calendar))
     own = F.filter("cell", lambda cell: cell["report_month"].between(F.col("_from"), F.col("_to")))
-    pieces = in_runs(_with_cell_lists(cells, dimensions, calendar), calendar).withColumn("cell", own)
+    pieces = in_runs(segments, calendar).withColumn("cell", own)
     start, length = _place_of_run(calendar)
     months = F.slice(calendar.month_array(), (start + 1).cast("int"), length.cast("int"))
-    return _filled(deal_runs(pieces, dimensions, calendar, tasks), dimensions, measures_of(cells, dimensions), months)
+    return _filled(deal_runs(pieces, dimensions, tasks), dimensions, measures_of(cells, dimensions), months)
 
 
 def with_period_columns(rows: DataFrame, calendar: ReportingCalendar) -> DataFrame:

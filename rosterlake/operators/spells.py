@@ -46,16 +46,16 @@ def expand_months(spells: DataFrame, calendar: ReportingCalendar, keep_all: bool
     return _generate_months(spells.select("*", *span), keep_all)
 
 
-def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar) -> DataFrame:
+def expand_months_for_writing(spells: DataFrame, calendar: ReportingCalendar, order: Sequence[str] = ()) -> DataFrame:
     """Like ``expand_months``, with each task generating a bounded number of rows, of only a few months.
 
     A table stored by month then gets files in proportion to its bytes, whatever the size of the cluster.
     What is shuffled for this is a spell's row for each run of months, never the monthly rows.
-    The spells are counted, so save them first, and they are dealt by their first column, such as an id.
+    The spells are counted, so save them first. They are dealt by ``order``, then by their first column, such as an id.
     """
     tasks = task_count(spells.sparkSession, spells.count() * len(calendar.months), _TASK_MONTHS)
     first, last = F.greatest("first_month", "_from"), F.least("last_month", "_to")
-    pieces = deal_runs(in_runs(spells, calendar).where(first <= last), spells.columns[:1], calendar, tasks)
+    pieces = deal_runs(in_runs(spells, calendar).where(first <= last), [*order, spells.columns[0]], tasks)
     return _generate_months(pieces.withColumns({"_from": first, "_to": last}))
 
 
