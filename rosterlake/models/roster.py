@@ -49,6 +49,9 @@ _FROM_SNAPSHOT = """employee_id full_name department sub_department team job_tit
     employee_zone manager_id hire_date termination_date termination_reason gender employment_type
     salary no_direct_reports manager_status""".split()
 
+# Colleagues share many of their values, and these take less room where they lie side by side.
+_FILE_ORDER = ["department", "sub_department", "team", "manager_id"]
+
 
 def employment_spells(snapshots: DataFrame, since: date, keep: Sequence[str] = ()) -> DataFrame:
     """Each snapshot as a spell with its roster attributes, and with the columns to ``keep``.
@@ -138,7 +141,7 @@ def monthly_roster(
     person_profiles: DataFrame, calendar: ReportingCalendar, latest: date | Column | None
 ) -> DataFrame:
     """The roster of ``person_profiles``; ``flag_latest_report`` marks the month ``latest``."""
-    return _with_month_facts(expand_months_for_writing(person_profiles, calendar)).select(
+    return _with_month_facts(expand_months_for_writing(person_profiles, calendar, _FILE_ORDER)).select(
         in_order(
             ROSTER_COLUMNS,
             report_quarter=quarter_label("report_month"),
